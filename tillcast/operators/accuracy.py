@@ -1,0 +1,80 @@
+"""Forecast errors and the metrics that summarise them (Hyndman and Koehler, 2006)."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tillcast.frames import derive, summarise
+from tillcast.functions.arrays import differences, running_sum
+from tillcast.functions.dates import MONTHS_PER_YEAR
+from tillcast.operators.intervals import CONFIDENCE_LEVELS, bounds
+from tillcast.operators.panel import MonthSpan
+from tillcast.operators.series import series_keys
+
+# Aggregates over ``error``, ``actual`` and ``scale``. A miss of a zero actual makes the MAPE infinite, and a hit
+# of one is left out.
+METRICS = {
+    "n_points": "count(error)",
+    "bias": "avg(error)",
+    "rmse": "sqrt(avg(error * error))",
+    "mase": "try_divide(avg(abs(error)), max(scale))",
+    "mape": "100 * avg(CASE WHEN actual != 0 THEN abs(error / actual) WHEN error != 0 THEN double('Infinity') END)",
+    "nonzero_mape": "100 * avg(abs(try_divide(error, actual)))",
+}
+SCORES = ("rmse", "mase", "mape")
+
+
+def with_errors(forecasts: DataFrame, history: DataFrame, span: MonthSpan, origin: str, noise: float = 0.0) -> DataFrame:
+    """Add each forecast's ``actual`` from a series table that covers ``span``, its ``error`` and its ``scale``.
+
+    The actual is null outside the span, and 0 for a series that the history lacks. Errors smaller than ``noise``
+    count as 0. The scale is the series' mean absolute year-on-year change up to the expression ``origin``.
+    """
+    keys = series_keys(history)
+    swings = running_sum(f"transform({differences('values', MONTHS_PER_YEAR)}, change -> abs(change))")
+    joined = forecasts.join(history.selectExpr(*keys, "values", f"{swings} AS swings"), keys, "left")
+    aligned = derive(
+        joined,
+        actual=f"IF({span.holds('month')}, coalesce(get(values, {span.position('month')}), 0D), NULL)",
+        pairs=f"least({span.position(origin)} + 1 - {MONTHS_PER_YEAR}, array_size(swings))",
+    )
+    return aligned.selectExpr(
+        *forecasts.columns,
+        "actual",
+        f"IF(abs(actual - mean) < {noise}, 0D, actual - mean) AS error",
+        "try_divide(get(swings, pairs - 1), pairs) AS scale",
+    )
+
+
+def score(errors: DataFrame, keys: Sequence[str], metrics: Sequence[str] = SCORES, /, **custom: str) -> DataFrame:
+    """The named :data:`METRICS` per key, and any ``custom`` aggregates. Null errors are not scored."""
+    unknown = [name for name in metrics if name not in METRICS]
+    if unknown:
+        raise ValueError(f"Choose metrics from {list(METRICS)}, not {unknown}.")
+    return summarise(errors, keys, **{name: METRICS[name] for name in metrics}, **custom)
+
+
+def coverage(errors: DataFrame, keys: Sequence[str], levels: Sequence[int] = CONFIDENCE_LEVELS) -> DataFrame:
+    """Per key and ``confidence``, how many actuals fell below, inside and above the forecasts' intervals."""
+    tallies = []
+    for level in levels:
+        lower, upper = bounds(level)
+        below, above = f"count_if(actual < {lower})", f"count_if(actual > {upper})"
+        inside = f"count(1) - {below} - {above}"
+        tallies.append(f"struct({level} AS confidence, {below} AS n_below, {inside} AS n_inside, {above} AS n_above)")
+    usable = errors.where("actual IS NOT NULL AND mean IS NOT NULL AND variance IS NOT NULL")
+    counts = summarise(usable, keys, tallies=f"array({', '.join(tallies)})").selectExpr(*keys, "inline(tallies)")
+    return derive(counts, coverage="n_inside / (n_below + n_inside + n_above)")
+
+
+def rolling_baseline_errors(series: DataFrame, steps: int) -> DataFrame:
+    """Both baselines' errors 1 to ``steps`` months ahead (``h``), from every origin with a full year of history."""
+    ahead = derive(series, h=f"explode(sequence(1, {steps}))").where(f"size(values) >= {MONTHS_PER_YEAR} + h")
+    targets = derive(ahead, target=f"explode(sequence({MONTHS_PER_YEAR} - 1 + h, size(values) - 1))")
+    whole_years = f"{MONTHS_PER_YEAR} * int(ceil(h / {MONTHS_PER_YEAR}))"
+    models = targets.selectExpr("*", f"stack(2, 'Naive_base', h, 'Seasonal_naive_base', {whole_years}) AS (model, lag)")
+    return models.selectExpr(
+        *series_keys(series), "model", "h", "values[target] AS actual", "values[target] - values[target - lag] AS error"
+    )

@@ -1,0 +1,117 @@
+"""Forecasts filed by outside teams. Each market is a group of stores whose aggregates cover only its own leaves."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from tillcast.columns import LEAF_KEYS, RATES
+from tillcast.frames import derive, summarise
+from tillcast.functions.dates import date_literal
+from tillcast.functions.numbers import lenient_sum, whole
+from tillcast.operators.accuracy import score, with_errors
+from tillcast.operators.hierarchy import DEPARTMENTS, levels_in, rollup
+from tillcast.operators.intervals import bounds
+from tillcast.operators.panel import MonthSpan
+from tillcast.operators.selection import best_model
+from tillcast.operators.series import to_series
+from tillcast.operators.workdays import with_working_days
+from tillcast.reconciliation.methods import ALL_METHODS, reconcile
+
+FILING_KEYS = ("market_id", "origin", "measure", "model")
+
+# The rows that are reconciled together, and the columns that identify one row.
+GROUP_KEYS = (*FILING_KEYS, "month")
+ROW_KEYS = (*FILING_KEYS, *LEAF_KEYS, "month")
+
+# Sources compete separately for each of these.
+CONTEST_KEYS = ("market_id", *LEAF_KEYS, "measure")
+
+
+def node_errors(filed: DataFrame, rates: DataFrame, forecasts: DataFrame | None = None) -> DataFrame:
+    """The errors of the filed rows, or of ``forecasts`` derived from them, on all levels."""
+    span = MonthSpan.of(rates)
+    leaves = filed.where(DEPARTMENTS.is_leaf).select("market_id", *LEAF_KEYS).distinct()
+    sums = rollup(
+        rates.join(leaves, list(LEAF_KEYS)),
+        DEPARTMENTS,
+        ["market_id", "month"],
+        {name: f"sum({name})" for name in RATES},
+        levels_in(filed, DEPARTMENTS),
+    )
+    history = to_series(sums, ["market_id", *LEAF_KEYS], RATES, span)
+    return with_errors(filed if forecasts is None else forecasts, history, span, "origin")
+
+
+def leaf_errors(filed: DataFrame, rates: DataFrame) -> DataFrame:
+    """The errors of the filed leaf rows, which need no sums."""
+    span = MonthSpan.of(rates)
+    return with_errors(filed.where(DEPARTMENTS.is_leaf), to_series(rates, LEAF_KEYS, RATES, span), span, "origin")
+
+
+def filed_at(filed: DataFrame, origin: date) -> DataFrame:
+    """The rows of one origin."""
+    return filed.where(f"origin = {date_literal(origin)}")
+
+
+def holdout_scores(filed: DataFrame, rates: DataFrame, cutoff: date) -> DataFrame:
+    """Each source's scores per market, leaf and measure, from its forecasts filed at the cutoff."""
+    errors = leaf_errors(filed_at(filed, cutoff), rates)
+    return score(errors, [*CONTEST_KEYS, "model"], ["mape", "mase", "n_points"], n_actuals="count(actual)")
+
+
+def newest_winning_forecasts(filed: DataFrame, rates: DataFrame, cutoff: date) -> DataFrame:
+    """The leaf rows of each market's latest origin that come from the source that won their holdout."""
+    winners = best_model(holdout_scores(filed, rates, cutoff), CONTEST_KEYS)
+    won = filed.where(DEPARTMENTS.is_leaf).join(winners, [*CONTEST_KEYS, "model"], "left_semi")
+    latest = summarise(filed, ["market_id"], origin="max(origin)")
+    return won.join(latest, ["market_id", "origin"], "left_semi").select(*ROW_KEYS, "mean", "variance")
+
+
+def full_year_outlook(winning: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per market, node and measure, the origin year's actual totals so far plus the forecasts for its rest."""
+    rest = summarise(
+        with_working_days(winning.where("month > origin AND year(month) = year(origin)")),
+        [*CONTEST_KEYS, "origin"],
+        forecast_rest=lenient_sum(whole("mean * days")),
+        is_incomplete="bool_or(mean IS NULL)",
+    )
+    total = "IF(measure = 'daily_sales', sales_amount, qty_sold)"
+    leaves = summarise(
+        rest.join(rates, list(LEAF_KEYS), "left"),
+        [*CONTEST_KEYS, "forecast_rest", "is_incomplete"],
+        actual_to_date=lenient_sum(f"IF(month BETWEEN trunc(origin, 'year') AND origin, {total}, NULL)"),
+    )
+    sums = {
+        "actual_to_date": "sum(actual_to_date)",
+        "forecast_rest": "sum(forecast_rest)",
+        "full_year": "sum(actual_to_date) + sum(forecast_rest)",
+        "n_leaves": "count(1)",
+        "n_incomplete": "count_if(is_incomplete)",
+    }
+    return rollup(leaves, DEPARTMENTS, ["market_id", "measure"], sums).select(
+        "market_id", "level", *LEAF_KEYS, "measure", *sums
+    )
+
+
+def method_comparison(filed: DataFrame, rates: DataFrame, cutoff: date) -> DataFrame:
+    """The holdout RMSE per measure, source, level and method, over the points that all methods forecast."""
+    reconciled = reconcile(filed_at(filed, cutoff), DEPARTMENTS, GROUP_KEYS)
+    points = summarise(reconciled.where("mean IS NOT NULL"), ROW_KEYS, variants="collect_list(struct(method, mean))")
+    shared = points.where(f"size(variants) = {len(ALL_METHODS)}").selectExpr(*ROW_KEYS, "inline(variants)")
+    errors = derive(node_errors(filed, rates, shared).where("actual IS NOT NULL"), level=DEPARTMENTS.level)
+    return score(errors, ["measure", "model", "level", "method"], ["n_points", "rmse"])
+
+
+def breaches(rates: DataFrame, filed: DataFrame, confidence: int = 90) -> DataFrame:
+    """The filed leaf rows whose interval misses the actual rate. ``rates`` may be a stream."""
+    lower, upper = bounds(confidence)
+    intervals = filed.where(f"{DEPARTMENTS.is_leaf} AND mean IS NOT NULL AND variance IS NOT NULL")
+    compared = rates.join(intervals, [*LEAF_KEYS, "month"]).selectExpr(
+        *ROW_KEYS,
+        f"CASE measure {' '.join(f'WHEN {name!r} THEN {name}' for name in RATES)} END AS actual",
+        f"{lower} AS lower_bound",
+        f"{upper} AS upper_bound",
+    )
+    return derive(compared, direction="int(actual > upper_bound) - int(actual < lower_bound)").where("direction != 0")

@@ -1,0 +1,136 @@
+"""Candidates, which are model families in reconciliation variants, and the choice among them on a holdout."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from tillcast.frames import derive, other_columns, summarise
+from tillcast.functions.dates import date_literal
+from tillcast.models.families import ALL_FAMILIES, BASELINES, TO_YEAR_END, fit_models, forecast
+from tillcast.operators.accuracy import score, with_errors
+from tillcast.operators.hierarchy import DEPARTMENTS, Hierarchy
+from tillcast.operators.panel import MonthSpan
+from tillcast.operators.quantiles import exact_median
+from tillcast.operators.series import node_series, series_keys, to_series, until
+from tillcast.reconciliation.exact import reconcile_exactly
+from tillcast.reconciliation.methods import ALL_METHODS, UNRECONCILED, Solver, reconcile
+from tillcast.sources.scratch import materialise
+
+DEFAULT_CUTOFF = date(2015, 11, 1)
+HOLDOUT_MONTHS = 6
+
+# Scores are compared at this many decimals and smaller errors count as none, so rounding never picks a winner.
+MAPE_DECIMALS = 9
+ERROR_NOISE = 1e-6
+
+
+@dataclass(frozen=True)
+class Contest:
+    """Which candidates compete, and on which months.
+
+    Attributes:
+        families: the model families to fit.
+        methods: the reconciliation variants of each family.
+        cutoff: the last training month. None holds out the last ``holdout_months`` of the history.
+        holdout_months: how many months after the cutoff are scored.
+        hierarchy: the nodes over which forecasts are reconciled.
+        solver: the least-squares solver that suits the hierarchy.
+        mape_decimals: the precision at which scores are compared.
+    """
+
+    families: tuple[str, ...] = ALL_FAMILIES
+    methods: tuple[str, ...] = ALL_METHODS
+    cutoff: date | None = DEFAULT_CUTOFF
+    holdout_months: int = HOLDOUT_MONTHS
+    hierarchy: Hierarchy = DEPARTMENTS
+    solver: Solver = field(default=reconcile_exactly, repr=False)
+    mape_decimals: int = MAPE_DECIMALS
+
+    def series(self, panel: DataFrame, measures: Sequence[str], span: MonthSpan) -> DataFrame:
+        """The series needed to forecast a panel's leaves: all nodes, unless nothing is reconciled."""
+        if self.methods == UNRECONCILED:
+            return to_series(panel, self.hierarchy.keys, measures, span)
+        return node_series(panel, self.hierarchy, measures, span)
+
+    def candidates(self, series: DataFrame, steps: int | str = TO_YEAR_END) -> DataFrame:
+        """Every candidate's forecasts. ``model`` is the family followed by the method, such as 'ETS_mint'."""
+        base = forecast(fit_models(series, self.families), steps).drop("h")
+        if self.methods == UNRECONCILED:
+            return base
+        group = other_columns(base, "level", *self.hierarchy.keys, "mean", "variance", "resid_var")
+        reconciled = reconcile(materialise(base), self.hierarchy, group, self.methods, self.solver)
+        return derive(reconciled, model="left(model, length(model) - length('base')) || method").drop("method")
+
+    def holdout_scores(self, series: DataFrame, span: MonthSpan, leaves_only: bool = False) -> DataFrame:
+        """Fit and reconcile on the months through the cutoff alone, and score each candidate on those after it."""
+        series = materialise(series)
+        forecasts = self.candidates(until(series, self._origin(span)), self.holdout_months)
+        if leaves_only:
+            forecasts, series = forecasts.where(self.hierarchy.is_leaf), series.where(self.hierarchy.is_leaf)
+        errors = with_errors(forecasts, series, span, self._origin(span), ERROR_NOISE)
+        return score(errors, [*series_keys(series), "model"])
+
+    def winning_forecasts(self, series: DataFrame, span: MonthSpan, steps: int | str = TO_YEAR_END) -> DataFrame:
+        """For each leaf series, the forecasts of the candidate that won its holdout, refitted on all months.
+
+        The holdout fits and the final fits run as one job, told apart by a key.
+        """
+        series, keys = materialise(series), series_keys(series)
+        both = derive(series, is_holdout="explode(array(true, false))")
+        forecasts = self.candidates(
+            until(both, f"IF(is_holdout, {self._origin(span)}, last_month)"),
+            f"IF(is_holdout, {self.holdout_months}, {steps})",
+        )
+        is_leaf = self.hierarchy.is_leaf
+        errors = with_errors(forecasts.where(is_leaf), series.where(is_leaf), span, self._origin(span), ERROR_NOISE)
+        # Final forecasts lie beyond the span, so they have no errors and do not count in the score.
+        ahead = "collect_list(IF(is_holdout, NULL, struct(month, mean, variance)))"
+        scores = score(errors, [*keys, "model"], ["mape"], ahead=ahead)
+        return best_model(scores, keys, self.mape_decimals).selectExpr(*keys, "model", "inline(ahead)")
+
+    def _origin(self, span: MonthSpan) -> str:
+        if self.cutoff is None:
+            return f"add_months({date_literal(span.last)}, -{self.holdout_months})"
+        return date_literal(self.cutoff.replace(day=1))
+
+
+FULL_CONTEST = Contest()
+BASELINE_CONTEST = Contest(families=BASELINES, methods=UNRECONCILED)
+
+
+def _by_mape(keys: Sequence[str], decimals: int, *tie_breaks: str) -> str:
+    order = ", ".join([f"round(mape, {decimals}) NULLS LAST", *tie_breaks])
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+
+
+def mark_winners(scores: DataFrame, keys: Sequence[str], decimals: int = MAPE_DECIMALS) -> DataFrame:
+    """Add ``is_winner``, true for one model per key: the lowest ``mape``, null last, ties to the first name."""
+    return derive(scores, is_winner=f"row_number() {_by_mape(keys, decimals, 'model')} = 1")
+
+
+def best_model(scores: DataFrame, keys: Sequence[str], decimals: int = MAPE_DECIMALS) -> DataFrame:
+    """The rows that :func:`mark_winners` marks."""
+    return mark_winners(scores, keys, decimals).where("is_winner").drop("is_winner")
+
+
+def tied_for_best(scores: DataFrame, keys: Sequence[str], decimals: int = MAPE_DECIMALS) -> DataFrame:
+    """All models that share the lowest ``mape`` of their key, with their number in ``n_tied``."""
+    window = _by_mape(keys, decimals)
+    return derive(scores, rank=f"rank() {window}", n_tied=f"count(1) {window}").where("rank = 1").drop("rank")
+
+
+def leaderboard(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From :func:`mark_winners`: per key, the series entered, failed and won, and the median scores."""
+    marked = materialise(marked)
+    counts = summarise(marked, keys, n_series="count(1)", n_failed="count_if(n_points = 0)", wins="count_if(is_winner)")
+    values = marked.selectExpr(*keys, "stack(2, 'mape', nullif(mape, double('Infinity')), 'mase', mase) AS (metric, score)")
+    medians = summarise(
+        exact_median(values, [*keys, "metric"], "score"),
+        keys,
+        **{f"median_{name}": f"max(IF(metric = '{name}', median, NULL))" for name in ("mape", "mase")},
+    )
+    return counts.join(medians, list(keys), "left")
