@@ -57,7 +57,8 @@ class Blocks:
         mean, variance, weight = np.nan_to_num(forecasts, nan=1.0)[..., None]
         sums = cover * present[:, :, None]
         if below is None:
-            below = Message(0, mean[:, :leaves], *((sums * part)[:, :leaves] for part in (weight, variance)))
+            own = sums[:, :leaves]
+            below = Message(0, own @ mean[:, :leaves], own * weight[:, :leaves], own * variance[:, :leaves])
             mean, variance, weight, sums = (part[:, leaves:] for part in (mean, variance, weight, sums))
 
         reach = sums @ below.matrix
