@@ -1,7 +1,7 @@
 """Exponential smoothing state space models, with the form chosen by AICc (Hyndman et al., 2008).
 
-Spark pairs every series with the forms that suit it, fits the pairs in vectorised batches and keeps each
-series' best. Forecasts are Spark expressions over the final states.
+Spark decides which forms suit each series, has each form estimated on vectorised batches of series and keeps
+every series' best. Forecasts are Spark expressions over the final states.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillcast.frames import derive, summarise
+from tillcast.frames import derive
 from tillcast.functions.arrays import array_sum, is_constant, let
 from tillcast.functions.dates import MONTHS_PER_YEAR
 from tillcast.models.least_squares import PERFECT_FIT, corrected_aic, minimise_squares
@@ -48,12 +49,15 @@ class Form(NamedTuple):
         return bounds
 
     @property
-    def min_length(self) -> int:
-        """The fewest values that give starting states and a finite AICc."""
-        return len(self.bounds) + 3 if self.season == "N" else 2 * MONTHS_PER_YEAR
+    def suits_series(self) -> str:
+        """An expression for whether a series' values vary, are enough for a finite AICc and have the right sign."""
+        min_length = len(self.bounds) + 3 if self.season == "N" else 2 * MONTHS_PER_YEAR
+        sign = "array_min(values) > 0" if "M" in self else "true"
+        return f"size(values) >= {min_length} AND NOT {is_constant('values')} AND {sign}"
 
 
-# The simplest form comes first. An additive error with a multiplicative season is numerically unstable.
+# The simplest form comes first and is tried on every series. An additive error with a multiplicative season is
+# numerically unstable.
 FORMS = sorted(
     (Form(*parts) for parts in product("AM", ("N", "A", "Ad"), "NAM") if (parts[0], parts[2]) != ("A", "M")),
     key=lambda form: len(form.bounds),
@@ -62,21 +66,20 @@ FORMS = sorted(
 
 def fit(series: DataFrame) -> DataFrame:
     """Fit every suitable form to each series by maximum likelihood and keep the one with the lowest AICc."""
-    keys = [*series_keys(series), "origin"]
-    forms = ", ".join(
-        f"struct({number} AS form, {form.min_length} AS min_length, {'M' in form} AS needs_positive)"
-        for number, form in enumerate(FORMS)
-    )
-    suits = f"size(values) >= min_length AND NOT {is_constant('values')} AND (array_min(values) > 0 OR NOT needs_positive)"
-    pairs = series.selectExpr("*", "last_month AS origin", f"inline(array({forms}))").where(f"form = 0 OR {suits}")
     estimate = series_udf(
         lambda observed, number: fit_form(observed, FORMS[number]),
         f"spec string, aicc double, resid_var double, residuals array<double>, ets {STATE_TYPE}",
     )
-    fits = derive(pairs.withColumn("fit", estimate("values", "form")), fit="IF(fit.ets.sigma2 >= 0, fit, NULL)")
+    offered = (F.expr(f"IF({number == 0} OR {form.suits_series}, {number}, NULL)") for number, form in enumerate(FORMS))
+    fits = series.withColumn("fits", F.array(*(estimate("values", form) for form in offered)))
     # A perfect fit has no AICc and so sorts first.
-    best = summarise(fits, keys, fit="min_by(fit, struct(fit IS NULL, fit.aicc, form))")
-    return best.selectExpr(*keys, "fit.*", "IF(fit IS NULL, 'failed', 'ok') AS status")
+    best = let(
+        "get(usable, array_min(transform(usable, (fit, place) -> struct(fit.aicc AS aicc, place AS place))).place)",
+        usable="filter(fits, fit -> fit.ets.sigma2 IS NOT NULL)",
+    )
+    return derive(fits, fit=best).selectExpr(
+        *series_keys(series), "last_month AS origin", "fit.*", "IF(fit IS NULL, 'failed', 'ok') AS status"
+    )
 
 
 def _damped(steps: str) -> str:

@@ -18,7 +18,8 @@ def series_udf(compute: Callable[..., Mapping], fields: str, min_length: int = 1
     """Wrap ``compute(matrix, *settings)`` as a function of a ``values`` column and of setting columns.
 
     ``compute`` gets series of equal length and settings as the rows of a matrix, and returns one entry per
-    row for each of ``fields``. The result is a struct, null for a series that is too short or not finite.
+    row for each of ``fields``. The result is a struct. It is null for a null setting, and for a series that is
+    too short or not finite.
     """
     schema = StructType.fromDDL(fields)
     result_type = to_arrow_type(schema)
@@ -29,7 +30,7 @@ def series_udf(compute: Callable[..., Mapping], fields: str, min_length: int = 1
         results, places, done = [pa.array([], result_type)], np.full(len(values), -1), 0
         for kind, rows in zip(kinds.to_pylist(), members):
             length, *setting = kind.values()
-            if length is None or length < min_length:
+            if None in kind.values() or length < min_length:
                 continue
             matrix = to_numpy(values.take(rows).flatten()).reshape(len(rows), length)
             usable = np.flatnonzero(np.isfinite(matrix).all(axis=1))
@@ -42,7 +43,7 @@ def series_udf(compute: Callable[..., Mapping], fields: str, min_length: int = 1
         return pa.concat_arrays(results).take(pa.array(places, mask=places < 0))
 
     # The results are repeatable. The flag only stops the optimizer from evaluating the function twice.
-    return F.arrow_udf(run, schema, F.ArrowUDFType.SCALAR).asNondeterministic()
+    return F.arrow_udf(run, schema).asNondeterministic()
 
 
 def group_rows(keys: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:

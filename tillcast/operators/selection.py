@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,7 @@ class Contest:
         methods: the reconciliation variants of each family.
         cutoff: the last training month. None holds out the last ``holdout_months`` of the history.
         holdout_months: how many months after the cutoff are scored.
+        steps: how many months to forecast after the history, as a number or an expression over its ``origin``.
         hierarchy: the nodes over which forecasts are reconciled.
         solver: the least-squares solver that suits the hierarchy.
         mape_decimals: the precision at which scores are compared.
@@ -46,6 +47,7 @@ class Contest:
     methods: tuple[str, ...] = ALL_METHODS
     cutoff: date | None = DEFAULT_CUTOFF
     holdout_months: int = HOLDOUT_MONTHS
+    steps: int | str = TO_YEAR_END
     hierarchy: Hierarchy = DEPARTMENTS
     solver: Solver = field(default=reconcile_exactly, repr=False)
     mape_decimals: int = MAPE_DECIMALS
@@ -56,9 +58,9 @@ class Contest:
             return to_series(panel, self.hierarchy.keys, measures, span)
         return node_series(panel, self.hierarchy, measures, span)
 
-    def candidates(self, series: DataFrame, steps: int | str = TO_YEAR_END) -> DataFrame:
+    def candidates(self, series: DataFrame) -> DataFrame:
         """Every candidate's forecasts. ``model`` is the family followed by the method, such as 'ETS_mint'."""
-        base = forecast(fit_models(series, self.families), steps).drop("h")
+        base = forecast(fit_models(series, self.families), self.steps).drop("h")
         if self.methods == UNRECONCILED:
             return base
         group = other_columns(base, "level", *self.hierarchy.keys, "mean", "variance", "resid_var")
@@ -68,23 +70,21 @@ class Contest:
     def holdout_scores(self, series: DataFrame, span: MonthSpan, leaves_only: bool = False) -> DataFrame:
         """Fit and reconcile on the months through the cutoff alone, and score each candidate on those after it."""
         series = materialise(series)
-        forecasts = self.candidates(until(series, self._origin(span)), self.holdout_months)
+        forecasts = replace(self, steps=self.holdout_months).candidates(until(series, self._origin(span)))
         if leaves_only:
             forecasts, series = forecasts.where(self.hierarchy.is_leaf), series.where(self.hierarchy.is_leaf)
         errors = with_errors(forecasts, series, span, self._origin(span), ERROR_NOISE)
         return score(errors, [*series_keys(series), "model"])
 
-    def winning_forecasts(self, series: DataFrame, span: MonthSpan, steps: int | str = TO_YEAR_END) -> DataFrame:
+    def winning_forecasts(self, series: DataFrame, span: MonthSpan) -> DataFrame:
         """For each leaf series, the forecasts of the candidate that won its holdout, refitted on all months.
 
         The holdout fits and the final fits run as one job, told apart by a key.
         """
         series, keys = materialise(series), series_keys(series)
         both = derive(series, is_holdout="explode(array(true, false))")
-        forecasts = self.candidates(
-            until(both, f"IF(is_holdout, {self._origin(span)}, last_month)"),
-            f"IF(is_holdout, {self.holdout_months}, {steps})",
-        )
+        both = until(both, f"IF(is_holdout, {self._origin(span)}, last_month)")
+        forecasts = replace(self, steps=f"IF(is_holdout, {self.holdout_months}, {self.steps})").candidates(both)
         is_leaf = self.hierarchy.is_leaf
         errors = with_errors(forecasts.where(is_leaf), series.where(is_leaf), span, self._origin(span), ERROR_NOISE)
         # Final forecasts lie beyond the span, so they have no errors and do not count in the score.

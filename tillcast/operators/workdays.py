@@ -44,10 +44,11 @@ def count_working_days(spine: DataFrame) -> DataFrame:
 
 
 def with_working_days(panel: DataFrame, working_days: DataFrame | None = None) -> DataFrame:
-    """Add the ``days`` of each row's month: from a table if one is given, otherwise by the built-in rule."""
+    """Add the ``days`` of each row's month: from a table where it has that month, otherwise by the built-in rule."""
     if working_days is None:
         return derive(panel, days=working_days_in("month"))
-    return panel.join(working_days, "month", "left").select(*panel.columns, "days")
+    listed = panel.join(working_days, "month", "left")
+    return listed.selectExpr(*panel.columns, f"coalesce(days, {working_days_in('month')}) AS days")
 
 
 def with_daily_rates(totals: DataFrame, working_days: DataFrame | None = None, rounded: bool = True) -> DataFrame:

@@ -7,29 +7,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.columns import LEAF_KEYS, RATES
+from tillcast.columns import LEAF_KEYS
 from tillcast.models import quick
 from tillcast.models.families import ALL_FAMILIES, describe_fits, fit_models, forecast
 from tillcast.models.stationarity import with_differencing_order
 from tillcast.operators.accuracy import rolling_baseline_errors, score
 from tillcast.operators.decomposition import with_strengths
-from tillcast.operators.hierarchy import DEPARTMENTS
-from tillcast.operators.panel import MonthSpan
 from tillcast.operators.selection import DEFAULT_CUTOFF, HOLDOUT_MONTHS
-from tillcast.operators.series import node_series, until
+from tillcast.operators.series import until
+from tillcast.plans.inputs import load_node_series
 from tillcast.sources.scratch import output_location
 from tillcast.sources.storage import table_path, write_table
-from tillcast.sources.tables import read_table
 
 SERIES_KEYS = ("level", *LEAF_KEYS, "measure")
 
 
-def load_node_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both rates of every node, over all months of the folder's rate panel."""
-    rates = read_table(spark, data_dir, "dept_rates")
-    return node_series(rates, DEPARTMENTS, RATES, MonthSpan.of(rates))
-
-
 def seasonal_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how seasonal and how trended each series is, and whether it needs seasonal differencing."""
     return with_strengths(load_node_series(spark, data_dir)).drop("last_month", "values")

@@ -11,34 +11,53 @@ from typing import NamedTuple
 import numpy as np
 
 
-class Message(NamedTuple):
-    """What a block tells its parent or its children. Messages from siblings add up.
+class Estimate(NamedTuple):
+    """What a block tells its parent. The estimates of siblings add up.
+
+    Attributes:
+        missing: the numbers of blocks with a null mean and with a null variance.
+        totals: the block's totals, as far as its own subtree knows them.
+        give: how far the totals yield to a pull.
+        covariance: that of the totals.
+    """
+
+    missing: np.ndarray
+    totals: np.ndarray
+    give: np.ndarray
+    covariance: np.ndarray
 
-    Upwards, ``vector`` estimates the block's totals and ``matrix`` says how far they yield to a pull.
-    Downwards, ``vector`` is that pull and ``matrix`` says how far it eases as the estimates rise.
-    ``covariance`` belongs to ``vector``. ``missing`` counts the blocks with a null mean and with a null variance.
+
+class Pull(NamedTuple):
+    """What a block tells its children.
+
+    Attributes:
+        missing: whether any block of the group has a null mean, and a null variance.
+        force: the pull on each child's totals.
+        stiffness: how far the force eases as the children's estimates rise.
+        covariance: that of the sum of the children's estimates.
+        noise: a square root of the covariance that the force gets from all other forecasts. The covariance
+            itself would lose the small directions when weights differ by many orders of magnitude.
     """
 
     missing: np.ndarray
-    vector: np.ndarray
-    matrix: np.ndarray
+    force: np.ndarray
+    stiffness: np.ndarray
     covariance: np.ndarray
+    noise: np.ndarray
+
 
-    @staticmethod
-    def width(leaves: int) -> int:
-        """The length of one flattened message."""
-        return 2 + leaves + 2 * leaves**2
+def flatten(message: Estimate | Pull) -> np.ndarray:
+    """One row of numbers per block."""
+    return np.hstack([part.reshape(len(part), -1) for part in message])
 
-    @classmethod
-    def unflatten(cls, rows: np.ndarray, leaves: int) -> Message:
-        """The inverse of :meth:`flatten`."""
-        missing, vector, matrix, covariance = np.split(rows, np.cumsum([2, leaves, leaves**2]), axis=1)
-        square = (len(rows), leaves, leaves)
-        return cls(missing, vector[:, :, None], matrix.reshape(square), covariance.reshape(square))
 
-    def flatten(self) -> np.ndarray:
-        """One row of numbers per block."""
-        return np.hstack([part.reshape(len(part), -1) for part in self])
+def add_up(kind: type[Estimate | Pull], numbers: np.ndarray, lengths: np.ndarray, leaves: int) -> Estimate | Pull:
+    """Per block, the sum of the flattened messages, possibly none, that fill its next ``lengths`` numbers."""
+    sizes = [2, leaves] + [leaves**2] * (len(kind._fields) - 2)
+    sums = np.zeros((len(lengths), sum(sizes)))
+    np.add.at(sums, np.repeat(np.arange(len(sums)), lengths // sum(sizes)), numbers.reshape(-1, sum(sizes)))
+    missing, vector, *matrices = np.split(sums, np.cumsum(sizes[:-1]), axis=1)
+    return kind(missing, vector[:, :, None], *(matrix.reshape(len(sums), leaves, leaves) for matrix in matrices))
 
 
 class Blocks:
@@ -49,51 +68,55 @@ class Blocks:
     bottom of the tree have no ``below``: their leaf forecasts take its place.
     """
 
-    def __init__(self, cover: np.ndarray, present: np.ndarray, forecasts: np.ndarray, below: Message | None):
+    def __init__(self, cover: np.ndarray, present: np.ndarray, forecasts: np.ndarray, below: Estimate | None):
         leaves = cover.shape[1]
-        identity = np.eye(leaves)
         no_mean, no_variance, no_weight = np.isnan(forecasts).any(axis=2)
         missing = np.column_stack([no_mean | no_weight, no_variance]).astype(float)
         mean, variance, weight = np.nan_to_num(forecasts, nan=1.0)[..., None]
         sums = cover * present[:, :, None]
         if below is None:
             own = sums[:, :leaves]
-            below = Message(0, own @ mean[:, :leaves], own * weight[:, :leaves], own * variance[:, :leaves])
+            below = Estimate(0, own @ mean[:, :leaves], own * weight[:, :leaves], own * variance[:, :leaves])
             mean, variance, weight, sums = (part[:, leaves:] for part in (mean, variance, weight, sums))
 
-        reach = sums @ below.matrix
-        system = reach @ sums.mT + weight * np.eye(sums.shape[1])
-        gain, self._lever = np.split(np.linalg.solve(system, np.concatenate([reach, sums], axis=2)).mT, 2, axis=1)
-        self._kept = identity - gain @ sums
-        self._gap = mean - sums @ below.vector
+        reach = sums @ below.give
+        self._system = reach @ sums.mT + weight * np.eye(sums.shape[1])
+        gain = np.linalg.solve(self._system, reach).mT
+        self._kept = np.eye(leaves) - gain @ sums
+        self._gap = mean - sums @ below.totals
         self._cover, self._sums, self._gain, self._variance, self._below = cover, sums, gain, variance, below
-        self.estimate = Message(
+        self.estimate = Estimate(
             missing + below.missing,
-            below.vector + gain @ self._gap,
-            self._kept @ below.matrix @ self._kept.mT + gain @ (weight * gain.mT),
+            below.totals + gain @ self._gap,
+            self._kept @ below.give @ self._kept.mT + gain @ (weight * gain.mT),
             self._kept @ below.covariance @ self._kept.mT + gain @ (variance * gain.mT),
         )
 
-    def settle(self, above: Message) -> tuple[np.ndarray, np.ndarray]:
+    def settle(self, above: Pull) -> tuple[np.ndarray, np.ndarray]:
         """The reconciled mean and variance of every product node, NaN where a null has spread."""
-        missing, totals, give, covariance = self.estimate
-        echo = give @ above.matrix @ covariance
-        covariance = covariance - echo - echo.mT + give @ above.covariance @ give
-        mean = (self._cover @ (totals + give @ above.vector))[:, :, 0]
+        missing, totals, give, own = self.estimate
+        share, noise = give @ above.stiffness, give @ above.noise
+        echo = share @ own
+        covariance = own - echo - echo.mT + share @ above.covariance @ share.mT + noise @ noise.mT
+        mean = (self._cover @ (totals + give @ above.force))[:, :, 0]
         variance = np.maximum(((self._cover @ covariance) * self._cover).sum(axis=2), 0)
         missing = missing + above.missing
         mean[missing[:, 0] > 0] = np.nan
         variance[missing.any(axis=1)] = np.nan
         return mean, variance
 
-    def pull(self, above: Message) -> Message:
+    def pull(self, above: Pull) -> Pull:
         """The message for the blocks' children."""
-        lever, kept, sums, prior = self._lever, self._kept, self._sums, self._below.covariance
-        stiffness, noise = lever @ sums, self._variance * lever.mT
-        echo = kept.mT @ above.matrix @ (self._gain @ noise - kept @ prior @ stiffness.mT)
-        return Message(
+        lever, kept = np.linalg.solve(self._system, self._sums).mT, self._kept
+        passed_on = kept.mT @ above.stiffness
+        spreads, axes = np.linalg.eigh(above.covariance - self.estimate.covariance)
+        from_own = (lever - passed_on @ self._gain) * np.sqrt(self._variance).mT
+        from_siblings = passed_on @ (axes * np.sqrt(np.maximum(spreads, 0))[:, None, :])
+        noise = np.concatenate([from_own, from_siblings, kept.mT @ above.noise], axis=2)
+        return Pull(
             self.estimate.missing + above.missing,
-            lever @ self._gap + kept.mT @ above.vector,
-            stiffness + kept.mT @ above.matrix @ kept,
-            lever @ noise + stiffness @ prior @ stiffness.mT + kept.mT @ above.covariance @ kept - echo - echo.mT,
+            lever @ self._gap + kept.mT @ above.force,
+            lever @ self._sums + passed_on @ kept,
+            self._below.covariance,
+            np.linalg.qr(noise.mT, mode="r").mT,
         )

@@ -21,7 +21,7 @@ from tillcast.frames import derive, lookup_table, other_columns, summarise, unio
 from tillcast.functions.arrays import EMPTY
 from tillcast.operators.batches import group_rows, to_arrow, to_numpy
 from tillcast.operators.hierarchy import Hierarchy, is_aggregated
-from tillcast.reconciliation.blocks import Blocks, Message
+from tillcast.reconciliation.blocks import Blocks, Estimate, Pull, add_up, flatten
 from tillcast.sources.scratch import materialise
 
 # Blocks are dense in the product tree. Larger trees need the iterative solver.
@@ -107,7 +107,7 @@ def _report_up(tier: DataFrame, parent_keys: list[str], cover: np.ndarray) -> Da
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             steps = _in_steps(batch.columns[len(parent_keys) :], cover)
-            estimates = np.vstack([_load_blocks(cover, *columns).estimate.flatten() for columns in steps])
+            estimates = np.vstack([flatten(_load_blocks(cover, *columns).estimate) for columns in steps])
             parents, children = group_rows(pa.table(batch.select(parent_keys)))
             sums = np.stack([estimates[rows].sum(axis=0) for rows in children])
             yield from parents.append_column("below", to_arrow(sums, _NUMBERS)).to_batches()
@@ -120,20 +120,20 @@ def _settle(tier: DataFrame, keys: list[str], cover: np.ndarray) -> DataFrame:
     """Each block's ``nodes`` with a ``result``: their reconciled values, and the pull on the block's children."""
 
     def settle_step(above: pa.Array, below: pa.Array, slots: pa.Array, *forecasts: pa.Array) -> pa.Array:
-        blocks, message = _load_blocks(cover, below, slots, *forecasts), _sum_messages(above, cover.shape[1])
+        blocks, message = _load_blocks(cover, below, slots, *forecasts), _receive(Pull, above, cover)
         offsets = pa.array(np.concatenate([[0], np.cumsum(to_numpy(slots.value_lengths()))]), pa.int32())
         values = [
             pa.ListArray.from_arrays(offsets, to_arrow(matrix[_cells(slots)], pa.float64()))
             for matrix in blocks.settle(message)
         ]
-        pull = below if below.null_count else to_arrow(blocks.pull(message).flatten(), _NUMBERS)
+        pull = below if below.null_count else to_arrow(flatten(blocks.pull(message)), _NUMBERS)
         return pa.StructArray.from_arrays([*values, pull], ["mean", "variance", "pull"])
 
     def settle(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([settle_step(*step) for step in _in_steps(columns, cover)])
 
     fields = "mean array<double>, variance array<double>, pull array<double>"
-    result = F.arrow_udf(settle, fields, F.ArrowUDFType.SCALAR).asNondeterministic()
+    result = F.arrow_udf(settle, fields).asNondeterministic()
     return tier.select(*keys, "nodes", result("above", "below", *_NODE_NUMBERS).alias("result"))
 
 
@@ -154,13 +154,8 @@ def _load_blocks(cover: np.ndarray, below: pa.Array, slots: pa.Array, *forecasts
     dense = np.ones((len(forecasts), *present.shape))
     for target, column in zip(dense, forecasts):
         target[cells] = to_numpy(column.flatten())
-    return Blocks(cover, present, dense, None if below.null_count else _sum_messages(below, cover.shape[1]))
+    return Blocks(cover, present, dense, None if below.null_count else _receive(Estimate, below, cover))
 
 
-def _sum_messages(messages: pa.Array, leaves: int) -> Message:
-    """The sum of the flattened messages, possibly none, that each row holds end to end."""
-    width = Message.width(leaves)
-    owners = np.repeat(np.arange(len(messages)), to_numpy(messages.value_lengths()) // width)
-    sums = np.zeros((len(messages), width))
-    np.add.at(sums, owners, to_numpy(messages.flatten()).reshape(-1, width))
-    return Message.unflatten(sums, leaves)
+def _receive(kind: type[Estimate | Pull], messages: pa.Array, cover: np.ndarray) -> Estimate | Pull:
+    return add_up(kind, to_numpy(messages.flatten()), to_numpy(messages.value_lengths()), cover.shape[1])
