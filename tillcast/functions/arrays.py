@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 EMPTY = "CAST(array() AS array<double>)"
 
@@ -74,10 +74,11 @@ def sorted_quantile(ordered: str, share: float) -> str:
     return f"({below} + ({position} - floor({position})) * ({above} - {below}))"
 
 
-def padded(rows: str, index: str, wanted: str, filler: Mapping[str, str]) -> str:
-    """An array of structs plus one struct for every ``wanted`` value that their ``index`` field lacks.
+def padded(rows: str, wanted: str, fields: Mapping[str, str], fillers: Sequence[str]) -> str:
+    """An array of structs plus one struct for every ``wanted`` value that their first field lacks.
 
-    The index is the structs' first field; ``filler`` gives the other fields of the added structs, in order.
+    ``fields`` gives the structs' names and types, and ``fillers`` the values of all but the first in added structs.
     """
-    fields = "".join(f", {value} AS {name}" for name, value in filler.items())
-    return f"({rows} || transform(array_except({wanted}, {rows}.{index}), gap -> struct(gap AS {index}{fields})))"
+    index, layout = next(iter(fields)), ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
+    others = "".join(f", array_repeat({filler}, size({wanted}) - size({rows}))" for filler in fillers)
+    return f"({rows} || CAST(arrays_zip(array_except({wanted}, {rows}.{index}){others}) AS array<struct<{layout}>>))"

@@ -21,6 +21,10 @@ MIN_ROOT = 1.01
 # Autocovariances are integrated from the spectrum, at this many frequencies more than the lags wanted.
 SPARE_FREQUENCIES = 192
 
+# Spectra are formed for this many models at a time. That fits the CPU cache, and matrix products of one fixed
+# shape round the same way whatever else is in the batch.
+SPECTRA_PER_STEP = 96
+
 
 def polynomials(points: np.ndarray) -> list[np.ndarray]:
     """The coefficients of the four lag polynomials, each starting with 1."""
@@ -82,10 +86,17 @@ class Predictor:
         return (values - predicted) * np.sqrt(np.exp(np.log(variances).mean(axis=0)) / variances)
 
     def _autocovariances(self, points: np.ndarray) -> np.ndarray:
-        gains = []
-        for polynomial, waves in zip(polynomials(points), self._waves):
-            size = len(polynomial)
-            products = [(polynomial[lag:] * polynomial[: size - lag]).sum(axis=0) for lag in range(size)]
-            gains.append(np.column_stack(products)[:, None, :] @ waves)
-        ar, ma, seasonal_ar, seasonal_ma = gains
-        return ((ma * seasonal_ma / (ar * seasonal_ar)) @ self._to_lags)[:, 0].T.copy()
+        count = points.shape[1]
+        squares = [_lag_products(each) for each in polynomials(np.pad(points, ((0, 0), (0, -count % SPECTRA_PER_STEP))))]
+        covariances = np.empty((len(squares[0]), self._to_lags.shape[1]))
+        for start in range(0, count, SPECTRA_PER_STEP):
+            step = slice(start, start + SPECTRA_PER_STEP)
+            ar, ma, seasonal_ar, seasonal_ma = (square[step] @ waves for square, waves in zip(squares, self._waves))
+            covariances[step] = (ma * seasonal_ma / (ar * seasonal_ar)) @ self._to_lags
+        return covariances[:count].T.copy()
+
+
+def _lag_products(polynomial: np.ndarray) -> np.ndarray:
+    """One row per column: the sums of products of its coefficients 0, 1, 2 ... places apart."""
+    size = len(polynomial)
+    return np.column_stack([np.einsum("ij,ij->j", polynomial[lag:], polynomial[: size - lag]) for lag in range(size)])

@@ -11,9 +11,13 @@ from collections.abc import Callable
 import numpy as np
 
 MAX_STEPS = 50
-RELATIVE_GAIN = 1e-5
 NUDGE = 1e-7
-POINTS_PER_CALL = 2048
+POINTS_PER_CALL = 1920
+
+# Shares of the sum of squares. A problem is solved when its next step promises less than the first. After a step
+# that gained less than the second, Gauss-Newton would crawl, so secant updates take over (Fletcher and Xu, 1987).
+FINAL_GAIN = 1e-5
+SLOW_GAIN = 5e-3
 
 # On data scaled to about 1, a sum of squares this small is a perfect fit.
 PERFECT_FIT = 1e-16
@@ -37,15 +41,17 @@ def minimise_squares(
         products = _inner_products(residuals, active, trial, free[active])
         better = (products[:, 0, 0] < cost[active]) & np.isfinite(products).all(axis=(1, 2))
         moved, products = active[better], products[better]
-        best[moved], cost[moved] = trial[better], products[:, 0, 0]
-        gradient[moved], curvature[moved] = products[:, 0, 1:], products[:, 1:, 1:]
+        learnt, is_sound = _secant_update(curvature[moved], trial[better] - best[moved], products[:, 0, 1:] - gradient[moved])
+        is_slow = products[:, 0, 0] > (1 - SLOW_GAIN) * cost[moved]
+        curvature[moved] = np.where((is_slow & is_sound)[:, None, None], learnt, products[:, 1:, 1:])
+        best[moved], cost[moved], gradient[moved] = trial[better], products[:, 0, 0], products[:, 0, 1:]
         damping[active] = np.maximum(damping[active] * np.where(better, 0.2, 10), 1e-9)
 
         active = active[np.isfinite(cost[active]) & (cost[active] > PERFECT_FIT)]
         here, slope = best[active], gradient[active] / cost[active, None]
         movable = free[active] & ~((here <= lower) & (slope > 0)) & ~((here >= upper) & (slope < 0))
         step = _damped_step(curvature[active] / cost[active, None, None], slope, damping[active], movable)
-        promising = -(slope * step).sum(axis=1) > RELATIVE_GAIN
+        promising = -(slope * step).sum(axis=1) > FINAL_GAIN
         active, trial = active[promising], np.clip(here + step, lower, upper)[promising]
         if not len(active):
             break
@@ -73,6 +79,18 @@ def _inner_products(residuals: Residuals, problems: np.ndarray, points: np.ndarr
     return vectors @ vectors.mT
 
 
+def _secant_update(curvature: np.ndarray, step: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The BFGS update for a step and its change of gradient, and whether it stays safely positive definite."""
+    expected = (curvature @ step[:, :, None])[:, :, 0]
+    found_bend, expected_bend = (step * change).sum(axis=1), (step * expected).sum(axis=1)
+    is_sound = (expected_bend > 0) & (found_bend > 0.05 * expected_bend)
+
+    def outer(vector: np.ndarray, bend: np.ndarray) -> np.ndarray:
+        return vector[:, :, None] * (vector / np.where(is_sound, bend, 1)[:, None])[:, None, :]
+
+    return curvature + outer(change, found_bend) - outer(expected, expected_bend), is_sound
+
+
 def _damped_step(curvature: np.ndarray, slope: np.ndarray, damping: np.ndarray, movable: np.ndarray) -> np.ndarray:
     diagonal = np.arange(slope.shape[1])
     system = curvature * (movable[:, :, None] & movable[:, None, :])

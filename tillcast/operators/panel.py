@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -85,9 +85,13 @@ def fill_gaps(panel: DataFrame, keys: Sequence[str], zeros: Sequence[str], span:
     Inserted rows have ``is_filled`` true, 0 in the ``zeros`` columns and null in the others.
     """
     values = other_columns(panel, *keys, "month")
-    types = dict(panel.dtypes)
-    filler = {name: f"CAST({0 if name in zeros else 'NULL'} AS {types[name]})" for name in values}
-    fields = ", ".join(["month", *values, "false AS is_filled"])
-    packed = summarise(panel, keys, present=f"collect_list(struct({fields}))")
+    fields = {"month": "date", **dict(panel.select(*values).dtypes), "is_filled": "boolean"}
+    packed = summarise(derive(panel, is_filled="false"), keys, present=f"collect_list(struct({', '.join(fields)}))")
+    fillers = [*("0" if name in zeros else "NULL" for name in values), "true"]
+    return packed.selectExpr(*keys, f"inline({every_month(fields, fillers, span)})")
+
+
+def every_month(fields: Mapping[str, str], fillers: Sequence[str], span: MonthSpan | None) -> str:
+    """An expression for ``present``, an array of structs that start with a month, plus the months it lacks."""
     wanted = span.months if span else month_sequence("array_min(present.month)", "array_max(present.month)")
-    return packed.selectExpr(*keys, f"inline({padded('present', 'month', wanted, {**filler, 'is_filled': 'true'})})")
+    return padded("present", wanted, fields, fillers)

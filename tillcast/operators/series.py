@@ -12,10 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillcast.frames import derive, other_columns, summarise
-from tillcast.functions.arrays import drop_last, padded
+from tillcast.functions.arrays import drop_last
 from tillcast.functions.dates import date_literal, month_sequence, months_from
 from tillcast.operators.hierarchy import Hierarchy, rollup
-from tillcast.operators.panel import MonthSpan
+from tillcast.operators.panel import MonthSpan, every_month
 
 # The months of a series row's values.
 SERIES_MONTHS = month_sequence("add_months(last_month, 1 - size(values))", "last_month")
@@ -39,8 +39,8 @@ def to_series(
 
 def pack_months(gathered: DataFrame, measures: Sequence[str], span: MonthSpan | None = None) -> DataFrame:
     """Like :func:`to_series`, for rows that hold ``present``: structs of a month and the measures as doubles."""
-    wanted = span.months if span else month_sequence("array_min(present.month)", "array_max(present.month)")
-    dense = derive(gathered, dense=f"sort_array({padded('present', 'month', wanted, dict.fromkeys(measures, '0D'))})")
+    fields = {"month": "date", **dict.fromkeys(measures, "double")}
+    dense = derive(gathered, dense=f"sort_array({every_month(fields, ['0D'] * len(measures), span)})")
     pairs = ", ".join(f"'{name}', dense.{name}" for name in measures)
     return dense.selectExpr(
         *other_columns(gathered, "present"),

@@ -68,10 +68,10 @@ class UnitSheet:
         """Add ``prices``: cents by week, null where there is no price. Repeated price rows count once."""
         count = len(self._weeks)
         listed = summarise(self.number_weeks(prices), LISTING_KEYS, listed="collect_set(struct(week, cents))")
-        every_week = padded("listed", "week", f"sequence(0, {count - 1})", {"cents": "bigint(NULL)"})
+        every_week = padded("listed", f"sequence(0, {count - 1})", {"week": "int", "cents": "bigint"}, ["NULL"])
         conflict = "raise_error(format_string('Item %s has two prices in one week in store %s', item_id, store_id))"
         packed = derive(listed, prices=f"sort_array({every_week}).cents")
-        return self.attach(packed.selectExpr(*LISTING_KEYS, f"IF(size(prices) = {count}, prices, {conflict}) AS prices"))
+        return self.attach(derive(packed.drop("listed"), prices=f"IF(size(prices) = {count}, prices, {conflict})"))
 
     def by_day(self) -> DataFrame:
         """One row per sheet row and day, with ``qty_sold`` and the fields of :class:`Day`."""

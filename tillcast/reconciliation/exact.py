@@ -57,7 +57,7 @@ def reconcile_exactly(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequenc
     settled = [materialise(_settle(derive(tiers[0], above=EMPTY), place_keys[0], cover))]
     for depth, tier in enumerate(tiers[1:], start=1):
         above = settled[-1].selectExpr(*place_keys[depth - 1], "result.pull AS above")
-        settled.append(_settle(tier.join(above, place_keys[depth - 1]), place_keys[depth], cover))
+        settled.append(_settle(tier.join(above, place_keys[depth - 1], "left"), place_keys[depth], cover))
 
     rows = union_all(settled).selectExpr("*", "posexplode(nodes) AS (place, node)")
     source = {name: f"node.{name}" for name in forecasts.columns} | {name: name for name in group}

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Keeps the ids that the feed monitor has seen off the executors' heaps.
+    # Keeps the feed monitor's count per report off the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

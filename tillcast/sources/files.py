@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def version(spark: SparkSession, path: str) -> str | None:
     """The location, size and time of last change of a file or folder, or None if it is absent."""
     file_system, location = _locate(spark, path)

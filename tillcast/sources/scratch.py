@@ -1,9 +1,11 @@
-"""Intermediate results that outlive any executor."""
+"""Intermediate results, kept so that losing an executor loses none of them for good."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,3 +37,12 @@ def materialise(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage with a reliable checkpoint."""
     shared_dir(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame, with its partitioning, on the executors for the length of a block."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -7,33 +7,42 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillcast.errors import InputError
 from tillcast.sources import files
 from tillcast.sources.storage import replacing_writer, table_path
-from tillcast.sources.tables import declared_schema, read_table
+from tillcast.sources.tables import declared_schema, read_table, table_version
 
 DEFAULT_BATCHES = 3
 
-
-def read_feed(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, with the declared schema of table ``name``."""
-    return spark.readStream.schema(declared_schema(name)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+# A long backlog is read in more batches, so that a restart repeats a bounded amount of work.
+MAX_FILES_PER_BATCH = 10_000
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, output_dir: str, batches: int) -> DataFrame:
-    """A stored feed as a stream of about ``batches`` batches.
+    """A stored feed as a stream with its declared schema, in about ``batches`` batches of whole files.
 
-    A folder of enough Parquet files is read in place. Any other table is first split into files under
-    ``output_dir``, once, so that a restart meets the same files.
+    A folder of Parquet files is read in place and may grow between runs. A single file, or CSV, is first split
+    into Parquet files under ``output_dir``.
     """
-    source, landing = table_path(data_dir, name), f"{output_dir}/landing/{name}"
-    table = read_table(spark, data_dir, name)
-    count = len(table.inputFiles())
-    if files.is_complete(spark, landing) or count < batches or not files.exists(spark, source):
-        if not files.is_complete(spark, landing):
-            pieces = batches * ceil(table.rdd.getNumPartitions() / batches)
-            replacing_writer(table.repartition(max(pieces, batches))).parquet(landing)
-        source, count = landing, len(spark.read.schema(table.schema).parquet(landing).inputFiles())
-    return read_feed(spark, source, name, ceil(count / batches))
+    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if not files.is_folder(spark, folder):
+        folder = f"{output_dir}/landing/{name}"
+        table = _split_once(table, table_version(spark, data_dir, name), folder, batches)
+    per_batch = min(max(ceil(len(table.inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(declared_schema(name)).option("maxFilesPerTrigger", per_batch).parquet(folder)
+
+
+def _split_once(table: DataFrame, version: str, folder: str, batches: int) -> DataFrame:
+    """Split a table into files only the first time, because a restarted stream knows its files by name."""
+    spark, marker = table.sparkSession, f"{folder}/_SOURCE"
+    landed = files.read_marker(spark, marker)
+    if not landed:
+        pieces = batches * max(ceil(table.rdd.getNumPartitions() / batches), 1)
+        replacing_writer(table.repartition(pieces)).parquet(folder)
+        files.write_marker(spark, marker, version)
+    elif landed != version:
+        raise InputError(f"The feed behind {folder} has changed. Deliver a feed that grows as a folder of files.")
+    return spark.read.schema(table.schema).parquet(folder)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -6,29 +6,31 @@ partitions that the batch touched. It returns its table as stored once it has ca
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillcast.columns import LEAF_KEYS, PRICE_KEYS
-from tillcast.frames import derive, summarise, union_all
+from tillcast.frames import derive, newest, summarise, union_all
 from tillcast.functions.numbers import lenient_sum
 from tillcast.operators.corrections import (
     CELL_KEYS,
     REPORT_ORDER,
     REVENUE,
-    REVISION_ORDER,
     WEEK_BLOCK,
     date_reports,
     invalid_reports,
     valid_reports,
     with_price,
 )
-from tillcast.sources.storage import PartitionedTable, in_partitions, replacing_writer, table_path
+from tillcast.sources.scratch import cached
+from tillcast.sources.storage import PartitionedTable, replacing_writer, table_path
 from tillcast.streaming.feeds import catch_up
 
 LATE_AFTER_DAYS = 7
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def keep_latest_units(reports: DataFrame, calendar: DataFrame, output_dir: str) -> DataFrame:
     """Keep ``latest_units``, the winning report per item, store and day, and quarantine invalid reports."""
@@ -45,48 +47,49 @@ def keep_latest_units(reports: DataFrame, calendar: DataFrame, output_dir: str)
 
 def keep_monthly_totals(reports: DataFrame, calendar: DataFrame, prices: DataFrame, output_dir: str) -> DataFrame:
     """Keep ``monthly_totals`` per leaf and reported month. Each report is priced once, when it arrives."""
-    valid = valid_reports(date_reports(reports, calendar))
-    priced = with_price(_no_rows_like(valid), prices)
-
-    def total(units: DataFrame) -> DataFrame:
-        return summarise(units, [*LEAF_KEYS, "month"], n_reports="count(1)", qty_sold="sum(qty_sold)", sales_amount=REVENUE)
-
-    ledger = PartitionedTable.like(priced, table_path(output_dir, "priced_units"), "month")
-    totals = PartitionedTable.like(total(priced), table_path(output_dir, "monthly_totals"), "month")
-
-    def apply(batch: DataFrame, _: int) -> None:
-        months = ledger.upsert(with_price(batch, prices), CELL_KEYS, REPORT_ORDER)
-        totals.replace_partitions(total(ledger.read(months)))
-
-    return _maintain(totals, valid, apply)
+    sums = {"n_reports": "count(1)", "qty_sold": "sum(qty_sold)", "sales_amount": REVENUE}
+    return _keep_totals(
+        valid_reports(date_reports(reports, calendar)),
+        table_path(output_dir, "monthly_totals"),
+        partition="month",
+        keys=CELL_KEYS,
+        order_by=REPORT_ORDER,
+        enrich=lambda winners: with_price(winners, prices),
+        total=lambda ledger: summarise(ledger, [*LEAF_KEYS, "month"], **sums),
+    )
 
 
 def keep_weekly_revenue(
     reports: DataFrame, revisions: DataFrame, calendar: DataFrame, prices: DataFrame, output_dir: str
 ) -> DataFrame:
-    """Keep ``weekly_revenue`` per leaf from two streams. A revision also reprices reports that came before it."""
-    valid = derive(valid_reports(date_reports(reports, calendar)).drop("date", "month"), week_block=WEEK_BLOCK)
-    revisions, prices = derive(revisions, week_block=WEEK_BLOCK), derive(prices, week_block=WEEK_BLOCK)
-    units = PartitionedTable.like(valid, table_path(output_dir, "weekly_units"), "week_block")
-    revised = PartitionedTable.like(revisions, table_path(output_dir, "winning_revisions"), "week_block")
-
-    def total(blocks: set) -> DataFrame:
-        return summarise(
-            with_price(units.read(blocks), in_partitions(prices, "week_block", blocks), revised.read(blocks)),
-            [*LEAF_KEYS, "wm_yr_wk", "week_block"],
-            qty_sold="sum(qty_sold)",
-            unpriced_units=lenient_sum("IF(sell_price IS NULL, qty_sold, 0)"),
-            sales_amount=REVENUE,
-        )
-
-    totals = PartitionedTable.like(total(set()), table_path(output_dir, "weekly_revenue"), "week_block")
-
-    def apply(batch: DataFrame, _: int) -> None:
-        blocks = units.upsert(batch.where("report_id IS NOT NULL").select(*valid.columns), CELL_KEYS, REPORT_ORDER)
-        blocks |= revised.upsert(batch.where("report_id IS NULL").select(*revisions.columns), PRICE_KEYS, REVISION_ORDER)
-        totals.replace_partitions(total(blocks))
-
-    return _maintain(totals, union_all([valid, revisions]), apply).drop("week_block")
+    """Keep ``weekly_revenue`` per leaf from two streams.
+
+    Reports and revisions share one ledger, so a revision also reprices the reports that came before it.
+    """
+    valid = valid_reports(date_reports(reports, calendar)).drop("date", "month")
+    entries = union_all([valid, derive(revisions, revision="struct(sell_price)").drop("sell_price")])
+    totals = _keep_totals(
+        derive(entries, week_block=WEEK_BLOCK),
+        table_path(output_dir, "weekly_revenue"),
+        partition="week_block",
+        keys=[*CELL_KEYS, "wm_yr_wk"],
+        order_by=[*REPORT_ORDER, "revision_id"],
+        enrich=lambda winners: with_price(winners, prices),
+        total=_weekly_revenue,
+    )
+    return totals.drop("week_block")
+
+
+def _weekly_revenue(ledger: DataFrame) -> DataFrame:
+    shared = derive(ledger, revision=f"max(revision) OVER (PARTITION BY {', '.join(PRICE_KEYS)})")
+    repriced = derive(shared, sell_price="IF(revision IS NULL, sell_price, revision.sell_price)")
+    return summarise(
+        repriced.where("report_id IS NOT NULL"),
+        [*LEAF_KEYS, "wm_yr_wk", "week_block"],
+        qty_sold="sum(qty_sold)",
+        unpriced_units=lenient_sum("IF(sell_price IS NULL, qty_sold, 0)"),
+        sales_amount=REVENUE,
+    )
 
 
 def keep_intake_counts(reports: DataFrame, calendar: DataFrame, output_dir: str) -> DataFrame:
@@ -95,34 +98,47 @@ def keep_intake_counts(reports: DataFrame, calendar: DataFrame, output_dir: str)
         "report_id",
         "store_id",
         "date(received_at) AS received_on",
+        "trunc(date(received_at), 'month') AS received_in",
         f"""CASE WHEN defect IS NOT NULL THEN 'invalid'
                  WHEN datediff(date(received_at), date) > {LATE_AFTER_DAYS} THEN 'late'
                  ELSE 'timely' END AS verdict""",
     )
-    # Every row is counted once as a delivery, and every distinct report once more under its verdict.
-    counts = summarise(
-        union_all([derive(arrivals, verdict="'delivery'"), arrivals.dropDuplicates(["report_id"])]),
-        ["store_id", "received_on"],
-        n_rows="count_if(verdict = 'delivery')",
-        n_redelivered="count_if(verdict = 'delivery') - count_if(verdict != 'delivery')",
-        **{f"n_{verdict}": f"count_if(verdict = '{verdict}')" for verdict in ("invalid", "late", "timely")},
+    counts = {"n_rows": "sum(deliveries)", "n_redelivered": "sum(deliveries - 1)"}
+    counts |= {f"n_{verdict}": f"count_if(verdict = '{verdict}')" for verdict in ("invalid", "late", "timely")}
+    # Unlike dropping duplicates, counting reduces a flood of redeliveries before the shuffle.
+    totals = _keep_totals(
+        summarise(arrivals, arrivals.columns, deliveries="count(1)"),
+        table_path(output_dir, "report_intake"),
+        partition="received_in",
+        keys=arrivals.columns,
+        order_by=["deliveries"],
+        total=lambda ledger: summarise(ledger, ["store_id", "received_on", "received_in"], **counts),
     )
-    counts = derive(counts, month="trunc(received_on, 'month')")
-    intake = PartitionedTable.like(counts, table_path(output_dir, "report_intake"), "month")
-    return _maintain(intake, counts, lambda batch, _: intake.upsert(batch, ["store_id", "received_on"])).drop("month")
+    return totals.drop("received_in")
+
 
+def _keep_totals(
+    entries: DataFrame,
+    path: str,
+    partition: str,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    total: Step,
+    enrich: Step = lambda winners: winners,
+) -> DataFrame:
+    """Keep, at ``path``, the ``total`` of a ledger that holds the newest entry per key after ``enrich``."""
+    layout = enrich(entries.sparkSession.createDataFrame([], entries.schema))
+    ledger = PartitionedTable.like(layout, f"{path}.ledger", partition)
+    totals = PartitionedTable.like(total(layout), path, partition)
 
-def _maintain(table: PartitionedTable, stream: DataFrame, apply: Callable[[DataFrame, int], object]) -> DataFrame:
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def apply(batch: DataFrame, _: int) -> None:
+        with cached(newest(batch, keys, order_by)) as winners:
+            touched = ledger.upsert(enrich(winners), keys, order_by)
+        totals.replace_partitions(total(ledger.read(touched)))
 
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(apply_cached), f"{table.path}.checkpoint")
-    return table.read()
+    return _maintain(totals, entries, apply)
 
 
-def _no_rows_like(stream: DataFrame) -> DataFrame:
-    return stream.sparkSession.createDataFrame([], stream.schema)
+def _maintain(table: PartitionedTable, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataFrame:
+    catch_up(stream.writeStream.outputMode("update").foreachBatch(apply), f"{table.path}.checkpoint")
+    return table.read()
