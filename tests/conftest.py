@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import unit_sheet, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +14,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "2g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Hundreds of finished plans would otherwise stay on a small heap.
@@ -41,13 +44,36 @@ def odd_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def result_of(spark):
-    """Run a job on a folder once per session and return its rows as a pandas frame."""
-    results = {}
+def empty_dir(tmp_path_factory):
+    tables = {**dict.fromkeys(odd_tables.build(), []), "unit_sheet": unit_sheet(["d_1"], [])}
+    return write_tables(tmp_path_factory.mktemp("empty"), **tables)
+
+
+@pytest.fixture(scope="session")
+def start_job(spark):
+    """Run a job on a folder once per session, on a thread, and return the future of its Arrow table.
+
+    On tiny inputs a job mostly waits for Spark, so running several at once shortens the suite a lot.
+    """
+    pool = ThreadPoolExecutor(max_workers=4)
 
     def run(job, data_dir):
-        if (job, data_dir) not in results:
-            results[job, data_dir] = job(spark, data_dir).toArrow()
-        return results[job, data_dir].to_pandas()
+        return job(spark, data_dir).toArrow()
+
+    yield cache(partial(pool.submit, run))
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def result_of(start_job):
+    """A job's rows on a folder, as a pandas frame."""
+    return lambda job, data_dir: start_job(job, data_dir).result().to_pandas()
+
 
-    return run
+@pytest.fixture
+def job_result(request, start_job, job, folder):
+    """The Arrow table of a test's ``job`` on its ``folder``. The test's other selected cases start as well."""
+    for item in request.session.items:
+        if getattr(item, "function", None) is request.function:
+            start_job(item.callspec.params["job"], request.getfixturevalue(item.callspec.params["folder"]))
+    return start_job(job, request.getfixturevalue(folder)).result()

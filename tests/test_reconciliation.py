@@ -78,12 +78,15 @@ def test_a_store_without_its_state_is_refused(spark):
         reconcile(nodes, DEPARTMENTS, [], ["mint_ols"])
 
 
-def test_too_many_products_are_refused_before_they_are_collected(spark):
-    nodes = spark.range(exact.MAX_PRODUCT_NODES + 1).selectExpr(
-        "'T' AS state_id", "'S' AS store_id", "'C' AS cat_id", "string(id) AS dept_id", "1D AS mean", "1D AS variance"
-    )
-    with pytest.raises(ReconciliationError, match="product nodes"):
-        reconcile(nodes, DEPARTMENTS, [], ["mint_ols"])
+def test_the_trees_swap_roles_when_only_the_geography_fits_a_block(spark, assortment, monkeypatch):
+    nodes = spark.createDataFrame(assortment)
+    monkeypatch.setattr(exact, "MAX_BLOCK_NODES", 20)
+    result = reconcile(nodes, ITEMS, [], ["mint"]).toPandas().sort_values(ITEM_NODE)
+    assert_close([result["mean"], result.variance], brute_force.reconcile(assortment, ITEM_NODE, "mint"))
+
+    monkeypatch.setattr(exact, "MAX_BLOCK_NODES", 10)
+    with pytest.raises(ReconciliationError, match="Both trees"):
+        reconcile(nodes, ITEMS, [], ["mint"])
 
 
 def test_methods_are_compared_on_the_points_they_all_forecast(result_of, data_dir):

@@ -5,10 +5,11 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_same_rows, tuples
-from tillcast.errors import TillcastError
+from tillcast.errors import InputError, OutputError, TillcastError
 from tillcast.sources.csv_files import write_report
 from tillcast.sources.scratch import shared_dir
-from tillcast.sources.storage import PartitionedTable
+from tillcast.sources.storage import PartitionedTable, write_table
+from tillcast.sources.tables import read_table
 
 SCHEMA = "key string, version int, value int, period int"
 
@@ -46,6 +47,24 @@ def test_a_partition_lost_while_publishing_is_restored_by_the_next_merge(spark,
     assert tuples(stored.read(), "key", "value") == [("a", 11), ("b", 20), ("c", 31), ("d", 40)]
 
 
+def test_what_the_library_did_not_write_is_never_replaced(spark, tmp_path):
+    theirs = tmp_path / "item_months.parquet"
+    theirs.write_text("someone else's")
+    with pytest.raises(OutputError, match="not the output of an earlier run"):
+        write_table(spark.range(1), str(theirs))
+    assert theirs.read_text() == "someone else's"
+
+
+def test_a_half_written_table_is_not_read(spark, tmp_path):
+    days = spark.range(1).selectExpr("current_date() AS month", "id AS days")
+    with pytest.raises(Exception, match="stopped"):
+        write_table(days.where("raise_error('stopped') IS NULL"), f"{tmp_path}/working_days.parquet")
+    with pytest.raises(InputError, match="half written"):
+        read_table(spark, str(tmp_path), "working_days")
+    write_table(days, f"{tmp_path}/working_days.parquet")
+    assert read_table(spark, str(tmp_path), "working_days").count() == 1
+
+
 def test_a_report_has_a_header_na_for_null_no_exponents_and_reads_back(spark, tmp_path):
     ids = ["NA", " padded ", 'a,"b"', "two\nlines", "", "back\\slash", "#1"]
     rows = [(name, date(2016, 6, 1), 10**15, None) for name in ids]

@@ -7,7 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests import odd_tables
 from tests.support import assert_same_rows, run_sql, table, write_tables
+from tillcast.errors import InputError
 from tillcast.plans import feeds, feeds_sql
+from tillcast.streaming.feeds import replay_table
 
 JOBS = {
     feeds.stream_latest_units: (["unit_reports"], feeds_sql.LATEST_UNITS),
@@ -68,6 +70,13 @@ def test_tables_are_current_after_each_delivery_and_survive_a_stop(spark, tmp_pa
     assert_same_rows(job(spark, arrivals.path, output_dir, batches=1), final)
 
 
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path):
+    rates = odd_tables.build()["dept_rates"]
+    replay_table(spark, write_tables(tmp_path, dept_rates=rates[:9]), "dept_rates", f"{tmp_path}/out", 2)
+    with pytest.raises(InputError, match="has changed"):
+        replay_table(spark, write_tables(tmp_path, dept_rates=rates), "dept_rates", f"{tmp_path}/out", 2)
+
+
 def test_a_single_file_is_read_in_batches_once_and_invalid_reports_are_quarantined(spark, odd_dir, tmp_path):
     for _ in range(2):
         feeds.stream_latest_units(spark, odd_dir, str(tmp_path), batches=2)

@@ -9,6 +9,10 @@ class InputError(TillcastError):
     """An input table is absent, unfinished or lacks a needed column."""
 
 
+class OutputError(TillcastError):
+    """A job's target holds something that the library did not write."""
+
+
 class PanelError(TillcastError):
     """A monthly panel has a null month, or more than one row for a series and month."""
 

@@ -47,3 +47,9 @@ def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
     return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema)))
+
+
+def numbering(frame: DataFrame, keys: Sequence[str], values: Iterable[Sequence], name: str) -> DataFrame:
+    """A lookup table that gives each listed value of a frame's ``keys`` its place in the list, as ``name``."""
+    schema = f"{name} int, {frame.select(*keys).schema.toNullable().toDDL()}"
+    return lookup_table(frame.sparkSession, [(place, *value) for place, value in enumerate(values)], schema)

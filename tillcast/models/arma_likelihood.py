@@ -87,7 +87,8 @@ class Predictor:
 
     def _autocovariances(self, points: np.ndarray) -> np.ndarray:
         count = points.shape[1]
-        squares = [_lag_products(each) for each in polynomials(np.pad(points, ((0, 0), (0, -count % SPECTRA_PER_STEP))))]
+        whole_steps = np.pad(points, ((0, 0), (0, -count % SPECTRA_PER_STEP)))
+        squares = [_lag_products(polynomial) for polynomial in polynomials(whole_steps)]
         covariances = np.empty((len(squares[0]), self._to_lags.shape[1]))
         for start in range(0, count, SPECTRA_PER_STEP):
             step = slice(start, start + SPECTRA_PER_STEP)

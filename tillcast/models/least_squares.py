@@ -41,7 +41,8 @@ def minimise_squares(
         products = _inner_products(residuals, active, trial, free[active])
         better = (products[:, 0, 0] < cost[active]) & np.isfinite(products).all(axis=(1, 2))
         moved, products = active[better], products[better]
-        learnt, is_sound = _secant_update(curvature[moved], trial[better] - best[moved], products[:, 0, 1:] - gradient[moved])
+        taken, change = trial[better] - best[moved], products[:, 0, 1:] - gradient[moved]
+        learnt, is_sound = _secant_update(curvature[moved], taken, change)
         is_slow = products[:, 0, 0] > (1 - SLOW_GAIN) * cost[moved]
         curvature[moved] = np.where((is_slow & is_sound)[:, None, None], learnt, products[:, 1:, 1:])
         best[moved], cost[moved], gradient[moved] = trial[better], products[:, 0, 0], products[:, 0, 1:]

@@ -8,7 +8,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tillcast.frames import derive, summarise
-from tillcast.functions.arrays import EMPTY, array_mean, centred, differences, dot, drop_first, drop_last, is_constant, let
+from tillcast.functions.arrays import (
+    EMPTY,
+    array_mean,
+    centred,
+    differences,
+    dot,
+    drop_first,
+    drop_last,
+    is_constant,
+    let,
+)
 from tillcast.functions.dates import MONTHS_PER_YEAR
 from tillcast.models import ets
 from tillcast.models.families import TO_YEAR_END
@@ -97,7 +107,8 @@ def forecast_seasonal_autoregression(series: DataFrame, steps: int | str = TO_YE
         return f"coalesce(try_element_at(path, -{months}), get(values, size(values) + size(path) - {months}))"
 
     change = f"line.intercept + line.phi * ({earlier(1)} - {earlier(MONTHS_PER_YEAR + 1)})"
-    path = f"aggregate(sequence(1, steps), {EMPTY}, (path, step) -> path || array({earlier(MONTHS_PER_YEAR)} + ({change})))"
+    following = f"{earlier(MONTHS_PER_YEAR)} + ({change})"
+    path = f"aggregate(sequence(1, steps), {EMPTY}, (path, step) -> path || array({following}))"
     return fitted.selectExpr("*", f"posexplode({path}) AS (place, mean)").selectExpr(
         *series_keys(series), "add_months(origin, place + 1) AS month", "line.*", "mean"
     )

@@ -14,8 +14,9 @@ KPSS_CRITICAL = 0.463
 def kpss_statistic(values: str) -> str:
     """An expression for the statistic of an array; null if it is constant or has fewer than three values."""
     weighted = f"IF(lag = 0, 1, 2) * (1 - lag / (lags + 1)) * {dot('deviations', drop_first('deviations', 'lag'))}"
+    long_run = array_sum(f"transform(sequence(0, lags), lag -> {weighted})")
     statistic = let(
-        f"try_divide({dot('walk', 'walk')}, size(sample) * {array_sum(f'transform(sequence(0, lags), lag -> {weighted})')})",
+        f"try_divide({dot('walk', 'walk')}, size(sample) * {long_run})",
         deviations=centred("sample"),
         walk=running_sum("deviations"),
         lags="int(4 * pow(size(sample) / 100, 0.25))",

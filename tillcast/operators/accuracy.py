@@ -26,7 +26,7 @@ METRICS = {
 SCORES = ("rmse", "mase", "mape")
 
 
-def with_errors(forecasts: DataFrame, history: DataFrame, span: MonthSpan, origin: str, noise: float = 0.0) -> DataFrame:
+def with_errors(forecasts: DataFrame, history: DataFrame, span: MonthSpan, origin: str, noise: float = 0) -> DataFrame:
     """Add each forecast's ``actual`` from a series table that covers ``span``, its ``error`` and its ``scale``.
 
     The actual is null outside the span, and 0 for a series that the history lacks. Errors smaller than ``noise``

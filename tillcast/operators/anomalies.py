@@ -92,10 +92,13 @@ def clean_series(series: DataFrame, rule: CleaningRule = DEFAULT_RULE) -> DataFr
     return flag_and_clean(decompose(series, rule.trend_window).drop("season", "trend", "status"), rule)
 
 
-def cleaned_totals(facts: DataFrame, keys: Sequence[str], span: MonthSpan, rule: CleaningRule = DEFAULT_RULE) -> DataFrame:
+def cleaned_totals(
+    facts: DataFrame, keys: Sequence[str], span: MonthSpan, rule: CleaningRule = DEFAULT_RULE
+) -> DataFrame:
     """A panel without gaps of whole monthly totals, each measure cleaned on its own."""
     cleaned = clean_series(total_series(facts, keys, span), rule)
-    return summarise(cleaned, [*keys, "month"], **{name: f"max(IF(measure = '{name}', cleaned, NULL))" for name in TOTALS})
+    by_measure = {name: f"max(IF(measure = '{name}', cleaned, NULL))" for name in TOTALS}
+    return summarise(cleaned, [*keys, "month"], **by_measure)
 
 
 def monthly_impact(cleaned: DataFrame) -> DataFrame:

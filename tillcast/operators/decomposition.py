@@ -74,7 +74,8 @@ def with_strengths(series: DataFrame, trend_window: int = TREND_WINDOW) -> DataF
         seasonal_strength=strength("season"),
         trend_strength=strength("trend"),
     )
-    return derive(measured, is_seasonal=f"coalesce(seasonal_strength > {SEASONAL_THRESHOLD}, false)").drop("parts", "noise")
+    is_seasonal = f"coalesce(seasonal_strength > {SEASONAL_THRESHOLD}, false)"
+    return derive(measured, is_seasonal=is_seasonal).drop("parts", "noise")
 
 
 def _with_components(series: DataFrame, trend_window: int) -> DataFrame:

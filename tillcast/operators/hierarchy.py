@@ -105,6 +105,17 @@ def rollup(
     return nodes.selectExpr("level", *keys, *by, *aggregates)
 
 
+def sum_from_items(facts: DataFrame, by: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    """Like :func:`rollup` over :data:`ITEMS`, for aggregates that can be applied again to their own results.
+
+    The nine levels above the items are summed from department totals, so a fact is handled four times, not twelve.
+    """
+    with_item = [level for level in ITEMS.levels if "item_id" in ITEMS.keys_kept(level)]
+    above = rollup(summarise(facts, [*DEPARTMENTS.keys, *by], **sums), DEPARTMENTS, by, sums)
+    above = derive(derive(above, item_id=f"'{AGGREGATED}'"), level=ITEMS.level)
+    return rollup(facts, ITEMS, by, sums, with_item).unionByName(above)
+
+
 def membership(leaves: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     """One row per distinct leaf and node that covers it, with the number of leaves under that node."""
     node_keys = {

@@ -13,7 +13,7 @@ from tillcast.operators.workdays import with_working_days
 
 CONFIDENCE_LEVELS = (50, 60, 70, 80, 90)
 
-# The report's column prefix for each measure. A report row needs a forecast of the first one.
+# The report's column prefix for each measure.
 REPORT_PREFIXES = {"daily_sales": "sales_", "daily_qty": "qty_"}
 
 
@@ -46,13 +46,13 @@ def report_columns(levels: Sequence[int] = CONFIDENCE_LEVELS) -> dict[str, str]:
 def side_by_side_report(forecasts: DataFrame, keys: Sequence[str], working_days: DataFrame | None = None) -> DataFrame:
     """One row per key and ``key_date`` with monthly revenue, monthly units and the intervals of both.
 
-    ``forecasts`` has at most one row per key, measure and month.
+    ``forecasts`` has at most one row per key, measure and month. A forecast of units alone gives no row.
     """
     moments = {
         f"{prefix}{name}": f"max(IF(measure = '{measure}', {name}, NULL))"
         for measure, prefix in REPORT_PREFIXES.items()
         for name in ("mean", "variance")
     }
-    paired = summarise(forecasts, [*keys, "month"], **moments, is_led=f"bool_or(measure = '{next(iter(REPORT_PREFIXES))}')")
-    amounts = derive(with_working_days(paired.where("is_led"), working_days), **report_columns())
+    paired = summarise(forecasts, [*keys, "month"], **moments, has_sales="bool_or(measure = 'daily_sales')")
+    amounts = derive(with_working_days(paired.where("has_sales"), working_days), **report_columns())
     return amounts.selectExpr(*keys, "month AS key_date", *report_columns())

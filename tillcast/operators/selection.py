@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillcast.frames import derive, other_columns, summarise
+from tillcast.frames import derive, other_columns, summarise, union_all
 from tillcast.functions.dates import date_literal
 from tillcast.models.families import ALL_FAMILIES, BASELINES, TO_YEAR_END, fit_models, forecast
 from tillcast.operators.accuracy import score, with_errors
@@ -17,7 +17,7 @@ from tillcast.operators.panel import MonthSpan
 from tillcast.operators.quantiles import exact_median
 from tillcast.operators.series import node_series, series_keys, to_series, until
 from tillcast.reconciliation.exact import reconcile_exactly
-from tillcast.reconciliation.methods import ALL_METHODS, UNRECONCILED, Solver, reconcile
+from tillcast.reconciliation.methods import ALL_METHODS, UNRECONCILED, WEIGHTS, Solver, reconcile
 from tillcast.sources.scratch import materialise
 
 DEFAULT_CUTOFF = date(2015, 11, 1)
@@ -60,38 +60,50 @@ class Contest:
 
     def candidates(self, series: DataFrame) -> DataFrame:
         """Every candidate's forecasts. ``model`` is the family followed by the method, such as 'ETS_mint'."""
-        base = forecast(fit_models(series, self.families), self.steps).drop("h")
-        if self.methods == UNRECONCILED:
-            return base
-        group = other_columns(base, "level", *self.hierarchy.keys, "mean", "variance", "resid_var")
-        reconciled = reconcile(materialise(base), self.hierarchy, group, self.methods, self.solver)
-        return derive(reconciled, model="left(model, length(model) - length('base')) || method").drop("method")
+        base = self._base_forecasts(series)
+        return base if self.methods == UNRECONCILED else self._variants(materialise(base), self.methods)
 
-    def holdout_scores(self, series: DataFrame, span: MonthSpan, leaves_only: bool = False) -> DataFrame:
+    def holdout_scores(self, series: DataFrame, span: MonthSpan) -> DataFrame:
         """Fit and reconcile on the months through the cutoff alone, and score each candidate on those after it."""
-        series = materialise(series)
-        forecasts = replace(self, steps=self.holdout_months).candidates(until(series, self._origin(span)))
-        if leaves_only:
-            forecasts, series = forecasts.where(self.hierarchy.is_leaf), series.where(self.hierarchy.is_leaf)
-        errors = with_errors(forecasts, series, span, self._origin(span), ERROR_NOISE)
-        return score(errors, [*series_keys(series), "model"])
+        series, origin = materialise(series), self._origin(span)
+        forecasts = replace(self, steps=self.holdout_months).candidates(until(series, origin))
+        return score(with_errors(forecasts, series, span, origin, ERROR_NOISE), [*series_keys(series), "model"])
 
     def winning_forecasts(self, series: DataFrame, span: MonthSpan) -> DataFrame:
         """For each leaf series, the forecasts of the candidate that won its holdout, refitted on all months.
 
         The holdout fits and the final fits run as one job, told apart by a key.
         """
-        series, keys = materialise(series), series_keys(series)
-        both = derive(series, is_holdout="explode(array(true, false))")
-        both = until(both, f"IF(is_holdout, {self._origin(span)}, last_month)")
-        forecasts = replace(self, steps=f"IF(is_holdout, {self.holdout_months}, {self.steps})").candidates(both)
+        series, keys, origin = materialise(series), series_keys(series), self._origin(span)
+        both = until(derive(series, is_holdout="explode(array(true, false))"), f"IF(is_holdout, {origin}, last_month)")
+        forecasts = replace(self, steps=f"IF(is_holdout, {self.holdout_months}, {self.steps})")._contenders(both)
         is_leaf = self.hierarchy.is_leaf
-        errors = with_errors(forecasts.where(is_leaf), series.where(is_leaf), span, self._origin(span), ERROR_NOISE)
+        errors = with_errors(forecasts.where(is_leaf), series.where(is_leaf), span, origin, ERROR_NOISE)
         # Final forecasts lie beyond the span, so they have no errors and do not count in the score.
         ahead = "collect_list(IF(is_holdout, NULL, struct(month, mean, variance)))"
         scores = score(errors, [*keys, "model"], ["mape"], ahead=ahead)
         return best_model(scores, keys, self.mape_decimals).selectExpr(*keys, "model", "inline(ahead)")
 
+    def _contenders(self, series: DataFrame) -> DataFrame:
+        """The candidates without those that can only tie with their base forecast at a leaf, and so lose by name.
+
+        Summing upwards leaves a leaf as it is, and no method changes the baselines, which are coherent already.
+        """
+        if self.methods == UNRECONCILED or "base" not in self.methods:
+            return self.candidates(series)
+        base = materialise(self._base_forecasts(series))
+        methods = [method for method in self.methods if method in WEIGHTS]
+        incoherent = base.where(~base.model.isin([f"{family}_base" for family in BASELINES]))
+        return union_all([base, self._variants(incoherent, methods)]) if methods else base
+
+    def _base_forecasts(self, series: DataFrame) -> DataFrame:
+        return forecast(fit_models(series, self.families), self.steps).drop("h")
+
+    def _variants(self, base: DataFrame, methods: Sequence[str]) -> DataFrame:
+        group = other_columns(base, "level", *self.hierarchy.keys, "mean", "variance", "resid_var")
+        reconciled = reconcile(base, self.hierarchy, group, methods, self.solver)
+        return derive(reconciled, model="left(model, length(model) - length('base')) || method").drop("method")
+
     def _origin(self, span: MonthSpan) -> str:
         if self.cutoff is None:
             return f"add_months({date_literal(span.last)}, -{self.holdout_months})"
@@ -127,7 +139,8 @@ def leaderboard(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
     """From :func:`mark_winners`: per key, the series entered, failed and won, and the median scores."""
     marked = materialise(marked)
     counts = summarise(marked, keys, n_series="count(1)", n_failed="count_if(n_points = 0)", wins="count_if(is_winner)")
-    values = marked.selectExpr(*keys, "stack(2, 'mape', nullif(mape, double('Infinity')), 'mase', mase) AS (metric, score)")
+    finite = derive(marked, mape="nullif(mape, double('Infinity'))")
+    values = finite.unpivot(list(keys), ["mape", "mase"], "metric", "score")
     medians = summarise(
         exact_median(values, [*keys, "metric"], "score"),
         keys,

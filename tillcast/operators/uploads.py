@@ -76,7 +76,8 @@ _REJECTED_TEXT = "IF(status = 'ok', NULL, line) AS line"
 
 
 def _content(lines: DataFrame, kind: str) -> DataFrame:
-    return derive(lines.where(f"kind = '{kind}'"), content=r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    without_return = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    return derive(lines.where(f"kind = '{kind}'"), content=without_return)
 
 
 def _headers(lines: DataFrame, kind: str) -> DataFrame:

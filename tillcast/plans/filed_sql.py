@@ -124,4 +124,5 @@ rolled AS (
 SELECT * REPLACE ({labelled(LEAF)}) FROM rolled"""
 
 FILED_REPORT = f"""
-WITH {_WINNING}, {calendar_for("winning")} {side_by_side("winning", "market_id, store_id, state_id, dept_id, cat_id")}"""
+WITH {_WINNING}, {calendar_for("winning")}
+{side_by_side("winning", "market_id, store_id, state_id, dept_id, cat_id")}"""

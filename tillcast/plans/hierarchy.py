@@ -34,7 +34,7 @@ def hierarchy_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum monthly units and revenue on all twelve levels, from one item in one store up to the total."""
     sums = {"qty_sold": lenient_sum("qty_sold"), "sales_amount": as_money(lenient_sum("sales_amount"))}
-    nodes = hierarchy.rollup(dated(read_table(spark, data_dir, "item_months")), ITEMS, ["month"], sums)
+    nodes = hierarchy.sum_from_items(dated(read_table(spark, data_dir, "item_months")), ["month"], sums)
     return nodes.selectExpr(
         f"{hierarchy.depth_name(ITEMS.product)} AS product_level",
         f"{hierarchy.depth_name(ITEMS.geography)} AS geo_level",

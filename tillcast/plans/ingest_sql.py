@@ -43,7 +43,8 @@ _FIELD = '("([^"]|"")*"|[^",]*)'
 
 _UPLOADS = f"""
 content AS (
-    SELECT *, regexp_replace(if(line_no = 1, regexp_replace(line, '^' || chr(65279), ''), line), chr(13) || '$', '') AS text
+    SELECT *, regexp_replace(if(line_no = 1, regexp_replace(line, '^' || chr(65279), ''), line),
+                             chr(13) || '$', '') AS text
     FROM upload_lines),
 split AS (
     SELECT file_id, kind, line_no, text,

@@ -14,7 +14,7 @@ from tillcast.operators.panel import MonthSpan
 from tillcast.operators.series import to_series
 from tillcast.sources import files
 from tillcast.sources.scratch import output_location
-from tillcast.sources.storage import PartitionedTable, replacing_writer, table_path
+from tillcast.sources.storage import PartitionedTable, replace_output, table_path
 from tillcast.sources.tables import read_table
 
 _FORECAST_KEYS = [*LEAF_KEYS, "measure", "month"]
@@ -36,7 +36,7 @@ def monthly_forecast_refresh(
         folder = f"{path}/origin={close.isoformat()}"
         if origin or not files.is_complete(spark, folder):
             current = _forecast_at(rates, MonthSpan(span.first, close))
-            replacing_writer(_with_change(current, archive, close)).parquet(folder)
+            replace_output(_with_change(current, archive, close), folder)
     return archive.read()
 
 

@@ -18,7 +18,7 @@ MAPE = "100 * avg(CASE WHEN actual <> 0 THEN abs(error / actual) WHEN error <> 0
 
 def half_even(number: str) -> str:
     """A number rounded half to even, as a BIGINT."""
-    return f"(CASE WHEN ({number}) - floor({number}) = 0.5 THEN 2 * round(({number}) / 2) ELSE round({number}) END)::BIGINT"
+    return f"if(({number}) - floor({number}) = 0.5, 2 * round(({number}) / 2), round({number}))::BIGINT"
 
 
 def labelled(keys: str) -> str:
@@ -146,7 +146,8 @@ winning_reports AS (
 REVISED_PRICES = """
 winning_revisions AS (
     SELECT store_id, item_id, wm_yr_wk, sell_price, revision_id FROM price_revisions
-    QUALIFY row_number() OVER (PARTITION BY store_id, item_id, wm_yr_wk ORDER BY received_at DESC, revision_id DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY store_id, item_id, wm_yr_wk ORDER BY received_at DESC, revision_id DESC) = 1),
 revised_prices AS (
     FROM winning_revisions WHERE sell_price IS NOT NULL
     UNION ALL BY NAME

@@ -9,6 +9,7 @@ is linear in the number of stores and no task ever holds a whole group.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,16 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import AGGREGATED
 from tillcast.errors import ReconciliationError
-from tillcast.frames import derive, lookup_table, other_columns, summarise, union_all
+from tillcast.frames import derive, numbering, other_columns, summarise, union_all
 from tillcast.functions.arrays import EMPTY
 from tillcast.operators.batches import group_rows, to_arrow, to_numpy
 from tillcast.operators.hierarchy import Hierarchy, is_aggregated
 from tillcast.reconciliation.blocks import Blocks, Estimate, Pull, add_up, flatten
 from tillcast.sources.scratch import materialise
 
-# Blocks are dense in the product tree. Larger trees need the iterative solver.
-MAX_PRODUCT_NODES = 500
+# Blocks are dense in one tree, whose nodes are collected. If the product tree has more nodes than this, the two
+# trees swap roles. If both have, only the iterative solver will do.
+MAX_BLOCK_NODES = 500
 
 # The stores of one state are spread over this many tasks, each of which reports one partial sum.
 SALTS = 64
@@ -42,7 +44,14 @@ def reconcile_exactly(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequenc
     ``variance`` becomes that of the new mean, for uncorrelated forecasts. Aggregates may be absent. A null mean
     or weight blanks its whole group, and a null variance blanks the group's variances.
     """
-    products = _product_nodes(forecasts, hierarchy)
+    for oriented in (hierarchy, Hierarchy(product=hierarchy.geography, geography=hierarchy.product)):
+        products = _product_nodes(forecasts, oriented)
+        if len(products) <= MAX_BLOCK_NODES:
+            return _sweep(forecasts, oriented, group, products)
+    raise ReconciliationError(f"Both trees have more than {MAX_BLOCK_NODES} nodes. Use the iterative solver.")
+
+
+def _sweep(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str], products: list) -> DataFrame:
     cover = cover_matrix(products, [node for node in products if AGGREGATED not in node])
     blocks = materialise(_gather_blocks(forecasts, hierarchy, group, products))
     place_keys = [[*group, *hierarchy.geography[:depth]] for depth in range(len(hierarchy.geography) + 1)]
@@ -73,12 +82,10 @@ def cover_matrix(nodes: Sequence[tuple[str, ...]], leaves: Sequence[tuple[str, .
 
 
 def _product_nodes(forecasts: DataFrame, hierarchy: Hierarchy) -> list[tuple[str, ...]]:
-    """The distinct product nodes, leaves first."""
-    pairs = zip(hierarchy.geography, hierarchy.geography[1:])
-    strays = " OR ".join(["false", *(f"{is_aggregated(parent)} AND NOT {is_aggregated(child)}" for parent, child in pairs)])
-    found = summarise(forecasts, hierarchy.product, strays=f"bool_or({strays})").limit(MAX_PRODUCT_NODES + 1).collect()
-    if len(found) > MAX_PRODUCT_NODES:
-        raise ReconciliationError(f"Exact reconciliation takes at most {MAX_PRODUCT_NODES} product nodes.")
+    """The distinct product nodes, leaves first; or, if they are too many for a block, just enough to show that."""
+    flags = [is_aggregated(key) for key in hierarchy.geography]
+    strays = " OR ".join(["false", *(f"{parent} AND NOT {child}" for parent, child in pairwise(flags))])
+    found = summarise(forecasts, hierarchy.product, strays=f"bool_or({strays})").limit(MAX_BLOCK_NODES + 1).collect()
     if any(row.strays for row in found):
         raise ReconciliationError(f"A node sums over one of {hierarchy.geography} but keeps a finer one.")
     return sorted((tuple(row[:-1]) for row in found), key=lambda node: (AGGREGATED in node, node))
@@ -86,8 +93,7 @@ def _product_nodes(forecasts: DataFrame, hierarchy: Hierarchy) -> list[tuple[str
 
 def _gather_blocks(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str], products: list) -> DataFrame:
     *parents, finest = hierarchy.geography
-    fields = "".join(f", {key} string" for key in hierarchy.product)
-    slots = lookup_table(forecasts.sparkSession, [(slot, *node) for slot, node in enumerate(products)], f"slot int{fields}")
+    slots = numbering(forecasts, hierarchy.product, products, "slot")
     placed = derive(forecasts.join(slots, list(hierarchy.product)), salt=f"pmod(xxhash64({finest}), {SALTS})")
     node = ", ".join(other_columns(placed, *group, *hierarchy.geography, "salt"))
     blocks = summarise(
@@ -95,7 +101,8 @@ def _gather_blocks(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[s
         [*group, *hierarchy.geography, "salt"],
         nodes=f"collect_list(struct({node}))",
     )
-    return derive(blocks.drop("salt"), depth=" + ".join(f"int(NOT {is_aggregated(key)})" for key in hierarchy.geography))
+    depth = " + ".join(f"int(NOT {is_aggregated(key)})" for key in hierarchy.geography)
+    return derive(blocks.drop("salt"), depth=depth)
 
 
 _NODE_NUMBERS = ("nodes.slot", "nodes.mean", "nodes.variance", "nodes.weight")

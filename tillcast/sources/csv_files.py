@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillcast.sources.storage import replacing_writer
+from tillcast.sources.storage import replace_output
 
 NULL_TEXT = "NA"
 
@@ -35,7 +35,7 @@ def write_report(report: DataFrame, path: str) -> DataFrame:
 
     A report's text columns are ids and never null, so an id spelt ``NA`` survives the round trip.
     """
-    replacing_writer(report).options(**DIALECT).csv(path)
+    replace_output(report, path, "csv", **DIALECT)
     return read_report(report.sparkSession, path, report.schema)
 
 

@@ -24,11 +24,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
-def version(spark: SparkSession, path: str) -> str | None:
-    """The location, size and time of last change of a file or folder, or None if it is absent."""
+def version(spark: SparkSession, path: str) -> str:
+    """The location, size and time of last change of a file or folder."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
     status, size = file_system.getFileStatus(location), file_system.getContentSummary(location).getLength()
     return f"{status.getPath().toString()} {size} {status.getModificationTime()}"
 

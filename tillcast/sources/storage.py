@@ -1,39 +1,58 @@
-"""Stored Parquet tables: replace one whole, replace some partitions, or upsert rows."""
+"""Stored tables: replace one whole, replace some partitions, or upsert rows.
+
+Only the library's own earlier output is ever replaced. A job that finds anything else at its target stops.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.errors import OutputError
 from tillcast.frames import derive, newest
 from tillcast.sources import files
 
+# Replace the whole target and mark success, whatever the session's defaults are.
+_WHOLE_TARGET = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a named table lies, so that one job's output folder can be the next job's input folder."""
     return f"{folder}/{name}.parquet"
 
 
-def replacing_writer(frame: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole target and marks success, whatever the session's defaults."""
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    return frame.write.mode("overwrite").options(**options)
+def replace_output(frame: DataFrame, path: str, file_format: str = "parquet", **options: str | None) -> None:
+    """Write a frame in place of whatever an earlier run wrote at ``path``."""
+    _claim(frame.sparkSession, path)
+    frame.write.save(path, file_format, "overwrite", **_WHOLE_TARGET, **options)
 
 
 def write_table(frame: DataFrame, path: str, partition: str | None = None) -> DataFrame:
-    """Replace a table and return it as stored."""
-    replacing_writer(frame).parquet(path, partitionBy=partition)
+    """Replace a Parquet table and return it as stored."""
+    replace_output(frame, path, partitionBy=partition)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
 
 
-def in_partitions(frame: DataFrame, column: str, values: Collection) -> DataFrame:
-    """The rows whose ``column`` is among ``values``, which may include None."""
-    wanted = F.col(column).isin([value for value in values if value is not None])
-    return frame.where(wanted | F.isnull(column) if None in values else wanted)
+def is_half_written(spark: SparkSession, path: str) -> bool:
+    """Whether a job began to replace the output at ``path`` and did not finish."""
+    return files.exists(spark, _claim_marker(path)) and not files.is_complete(spark, path)
+
+
+def _claim_marker(path: str) -> str:
+    folder, separator, name = path.rstrip("/").rpartition("/")
+    return f"{folder}{separator}.{name}.tillcast"
+
+
+def _claim(spark: SparkSession, path: str) -> None:
+    if files.exists(spark, _claim_marker(path)):
+        return
+    if files.exists(spark, path):
+        raise OutputError(f"{path} exists and is not the output of an earlier run. Choose another output folder.")
+    files.write_marker(spark, _claim_marker(path))
 
 
 @dataclass(frozen=True)
@@ -53,17 +72,29 @@ class PartitionedTable:
         """The table at ``path`` that has the columns of ``frame``."""
         return cls(frame.sparkSession, path, frame.schema, partition)
 
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return files.exists(self.spark, self.path)
+
+    def is_initialised(self) -> bool:
+        """Whether :meth:`initialise` has finished and nothing has replaced the table since."""
+        return files.exists(self.spark, f"{self.path}/_INITIALISED")
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All stored rows, or those of some partitions. A table not yet written is empty."""
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
-        return rows if partitions is None else in_partitions(rows, self.partition, partitions)
+        if partitions is None:
+            return rows
+        wanted = F.col(self.partition).isin([value for value in partitions if value is not None])
+        return rows.where(wanted | F.isnull(self.partition) if None in partitions else wanted)
 
     def initialise(self, rows: DataFrame) -> None:
-        """Store the first contents, unless an earlier run has done so."""
-        if not files.is_complete(self.spark, self.path):
-            replacing_writer(self._clustered(rows)).parquet(self.path, partitionBy=self.partition)
+        """Store the first contents, in place of anything that an earlier run left."""
+        self._publish_staged()
+        replace_output(self._clustered(rows), self.path, partitionBy=self.partition)
+        files.write_marker(self.spark, f"{self.path}/_INITIALISED")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and leave the others as stored."""
@@ -83,7 +114,7 @@ class PartitionedTable:
         if touched:
             both = derive(self.read(touched), is_change="false").unionByName(derive(changes, is_change="true"))
             merged = newest(both, keys, [*order_by, "is_change"]).drop("is_change")
-            replacing_writer(self._clustered(merged)).parquet(self._staging)
+            replace_output(self._clustered(merged), self._staging)
             self._publish_staged()
         return touched
 
@@ -98,8 +129,8 @@ class PartitionedTable:
             files.write_marker(self.spark, published)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, partitionBy=self.partition)
+        _claim(self.spark, self.path)
+        rows.write.save(self.path, "parquet", "overwrite", self.partition, partitionOverwriteMode="dynamic")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; Spark splits a large partition over several tasks."""

@@ -14,7 +14,7 @@ from tillcast.errors import InputError
 from tillcast.functions.text import quoted
 from tillcast.sources import files
 from tillcast.sources.csv_files import read_csv, read_header
-from tillcast.sources.storage import table_path
+from tillcast.sources.storage import is_half_written, table_path
 
 # The unit sheet starts with a row label and the item keys. Every later column is a day.
 SHEET_ID_COLUMNS = 6
@@ -63,14 +63,16 @@ def declared_schema(name: str) -> str:
     return ", ".join(f"{column} {data_type}" for column, data_type in SCHEMAS[name].items())
 
 
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the folder holds the table in either format."""
-    return files.exists(spark, table_path(data_dir, name)) or files.exists(spark, csv_path(data_dir, name))
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The path of a folder's table, or None if it has none. Parquet takes precedence over CSV."""
+    paths = table_path(data_dir, name), csv_path(data_dir, name)
+    return next((path for path in paths if files.exists(spark, path)), None)
 
 
 def table_version(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """A text that changes when the table is replaced or extended, or None if the folder lacks it."""
-    return files.version(spark, table_path(data_dir, name)) or files.version(spark, csv_path(data_dir, name))
+    path = find_table(spark, data_dir, name)
+    return path and files.version(spark, path)
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -94,13 +96,15 @@ def read_unit_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _open(spark: SparkSession, data_dir: str, name: str, csv_type: Callable[[int, str], str]) -> DataFrame:
-    parquet, csv = table_path(data_dir, name), csv_path(data_dir, name)
-    if files.exists(spark, parquet):
-        return spark.read.parquet(parquet)
-    if not files.exists(spark, csv):
-        raise InputError(f"Table {name} not found: there is neither {parquet} nor {csv}.")
-    fields = (f"{quoted(column)} {csv_type(at, column)}" for at, column in enumerate(read_header(spark, csv)))
-    return read_csv(spark, csv, ", ".join(fields))
+    path = find_table(spark, data_dir, name)
+    if path is None:
+        raise InputError(f"Table {name} not found: {data_dir} has neither {name}.parquet nor {name}.csv.")
+    if is_half_written(spark, path):
+        raise InputError(f"Table {name} is half written. Run the job that writes {path} again.")
+    if path == table_path(data_dir, name):
+        return spark.read.parquet(path)
+    fields = (f"{quoted(column)} {csv_type(at, column)}" for at, column in enumerate(read_header(spark, path)))
+    return read_csv(spark, path, ", ".join(fields))
 
 
 def _require_columns(name: str, present: Sequence[str], needed: Iterable[str]) -> None:

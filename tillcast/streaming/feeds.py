@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.errors import InputError
 from tillcast.sources import files
-from tillcast.sources.storage import replacing_writer, table_path
+from tillcast.sources.storage import replace_output, table_path
 from tillcast.sources.tables import declared_schema, read_table, table_version
 
 DEFAULT_BATCHES = 3
@@ -38,7 +38,7 @@ def _split_once(table: DataFrame, version: str, folder: str, batches: int) -> Da
     landed = files.read_marker(spark, marker)
     if not landed:
         pieces = batches * max(ceil(table.rdd.getNumPartitions() / batches), 1)
-        replacing_writer(table.repartition(pieces)).parquet(folder)
+        replace_output(table.repartition(pieces), folder)
         files.write_marker(spark, marker, version)
     elif landed != version:
         raise InputError(f"The feed behind {folder} has changed. Deliver a feed that grows as a folder of files.")

@@ -9,7 +9,7 @@ from tillcast.frames import derive, summarise
 from tillcast.models.families import fit_models, forecast
 from tillcast.operators.markets import breaches
 from tillcast.operators.series import pack_months
-from tillcast.sources.storage import replacing_writer, table_path
+from tillcast.sources.storage import replace_output, table_path
 from tillcast.streaming.feeds import catch_up
 
 
@@ -32,6 +32,6 @@ def keep_naive_forecasts(rates: DataFrame, output_dir: str) -> DataFrame:
         *LEAF_KEYS, "measure", "month", "n_months", "mean", "variance"
     )
     path = table_path(output_dir, "naive_forecasts")
-    writer = forecasts.writeStream.outputMode("complete").foreachBatch(lambda batch, _: replacing_writer(batch).parquet(path))
+    writer = forecasts.writeStream.outputMode("complete").foreachBatch(lambda batch, _: replace_output(batch, path))
     catch_up(writer, f"{path}.checkpoint")
     return rates.sparkSession.read.schema(forecasts.schema).parquet(path)

@@ -24,7 +24,7 @@ from tillcast.operators.corrections import (
     with_price,
 )
 from tillcast.sources.scratch import cached
-from tillcast.sources.storage import PartitionedTable, replacing_writer, table_path
+from tillcast.sources.storage import PartitionedTable, replace_output, table_path
 from tillcast.streaming.feeds import catch_up
 
 LATE_AFTER_DAYS = 7
@@ -39,7 +39,7 @@ def keep_latest_units(reports: DataFrame, calendar: DataFrame, output_dir: str)
     quarantine = table_path(output_dir, "rejected_reports")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        replacing_writer(invalid_reports(batch)).parquet(f"{quarantine}/batch={batch_id}")
+        replace_output(invalid_reports(batch), f"{quarantine}/batch={batch_id}")
         units.upsert(valid_reports(batch), CELL_KEYS, REPORT_ORDER)
 
     return _maintain(units, dated, apply)
