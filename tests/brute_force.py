@@ -12,9 +12,8 @@ def stl(observed, window=61):
     trend, weights = np.zeros(length), np.ones(length)
     for _ in range(16):
         detrended = observed - trend
-        means = np.array(
-            [np.average(detrended[at::12], weights=weights[at::12] if weights[at::12].any() else None) for at in range(12)]
-        )
+        by_month = [weights[at::12] if weights[at::12].any() else None for at in range(12)]
+        means = np.array([np.average(detrended[at::12], weights=by_month[at]) for at in range(12)])
         season = (means - means.mean())[time % 12]
         for at in time:
             distance = np.abs(time - at)

@@ -58,7 +58,7 @@ def build():
 def _daily_tables(random):
     labels = [f"d_{number}" for number in random.permutation(SHEET_DAYS)]
     labels += ["d.1", "d 2", "d`3", *(f"extra_{number}" for number in range(6))]
-    rows = [(item, [_maybe(random, int(units)) for units in random.integers(-1, 40, len(labels))]) for item in ITEMS[2:]]
+    rows = [(item, [_maybe(random, int(cell)) for cell in random.integers(-1, 40, len(labels))]) for item in ITEMS[2:]]
     rows += [(ITEMS[0], [None] * len(labels)), (ITEMS[1], [2_000_000_000] * len(labels))]
     prices = [
         (item[3], item[0], week, _maybe(random, _money(random.integers(-10, 900) / 100)))
@@ -97,15 +97,19 @@ def _upload_lines():
     ids = "id,item_id,dept_id,cat_id,store_id,state_id"
     long_header = ",".join(f'"d_{number}"' for number in range(3000))
     files = [
-        ("prices", ['﻿"sell_price", remark ,wm_yr_wk,item_id,store_id\r', '1.5,"a, ""b""",7,I1," N_1 "\r', "", "\r",
+        ("prices", ['\N{BYTE ORDER MARK}"sell_price", remark ,wm_yr_wk,item_id,store_id\r',
+                    '1.5,"a, ""b""",7,I1," N_1 "\r', "", "\r",
                     "NA,,7,I1,N_1", '"NA",,007,"I""1",na', "1,,7,,N_1", "1.234,,7,I1,N_1", '"1,5",,7,I1,N_1',
-                    "$1,,NA,I1,N_1", "1,,1234567890,I1,N_1", "1,,٣,I1,N_1", "-9999999999999999.99,,7,I1,N_1",
+                    "$1,,NA,I1,N_1", "1,,1234567890,I1,N_1", "1,,\N{ARABIC-INDIC DIGIT THREE},I1,N_1",
+                    "-9999999999999999.99,,7,I1,N_1",
                     "1.,,7,I1,N_1", '1,a"b,7,I1,N_1', '1, "b",7,I1,N_1', '1,"b"c,7,I1,N_1', '1,"b,7,I1,N_1', "1,,7,I1",
-                    "1,,7,I1,N_1,", " ", "1,,7\t,I1,N_1", "1,,7 ,I1,N_1", "sell_price,remark,wm_yr_wk,item_id,store_id"]),
+                    "1,,7,I1,N_1,", " ", "1,,7\t,I1,N_1", "1,,7\N{LINE SEPARATOR},I1,N_1",
+                    "sell_price,remark,wm_yr_wk,item_id,store_id"]),
         ("prices", ["store_id,item_id,week,sell_price", "N_1,I1,7,1.00"]),
         ("prices", ['store_id,item_id,wm_yr_wk,"sell_price', "N_1,I1,7,1.00"]),
         ("prices", ["store_id,item_id,wm_yr_wk,sell_price"]),
-        ("units", [f"﻿{ids}, d_1 ,other\r", ",I1,D,C,S,T, 1,-2\r", 'x,I1,D,C,S,T,NA,""', 'x,"I,1",D,C,S,T,"3",0',
+        ("units", [f"\N{BYTE ORDER MARK}{ids}, d_1 ,other\r",
+                   ",I1,D,C,S,T, 1,-2\r", 'x,I1,D,C,S,T,NA,""', 'x,"I,1",D,C,S,T,"3",0',
                    "x,NA,D,C,S,T,1,1", "x,I1,D,C,S,T,1.0,1", "x,I1,D,C,S,T,1234567890,1", "x,I1,D,C,S,T,+1,1",
                    "x,I1,D,C,S,T,1", 'x,I"1,D,C,S,T,1,1', f"{ids},d_1,other", ""]),
         ("units", [ids, "x,I1,D,C,S,T"]),
@@ -134,7 +138,7 @@ def _item_months(random):
 
 def _closures():
     whole_month = [("N_10", date(2014, 2, day)) for day in range(1, 29)]
-    days = [None, date(2014, 7, 4), date(2014, 7, 5), date(2014, 7, 7), date(2014, 7, 7), date(2016, 12, 30), date(2020, 1, 2)]
+    days = [None, *(date(2014, 7, day) for day in (4, 5, 7, 7)), date(2016, 12, 30), date(2020, 1, 2)]
     return whole_month + [("N_1", day) for day in days] + [("unknown", date(2014, 7, 7))]
 
 
@@ -158,7 +162,10 @@ def _rates(random):
         for leaf, (present, rate) in zip(LEAVES, shapes)
         for step, month in enumerate(present)
     ]
-    return [(*leaf, month, _maybe(random, rate * 7), _maybe(random, rate * 21), rate, rate // 3) for leaf, month, rate in rates]
+    return [
+        (*leaf, month, _maybe(random, rate * 7), _maybe(random, rate * 21), rate, rate // 3)
+        for leaf, month, rate in rates
+    ]
 
 
 def _nodes_above(leaves):
@@ -170,8 +177,13 @@ def _nodes_above(leaves):
 
 
 def _filed_forecasts(random):
-    without_rates, without_leaves = ("S", "S_9", "C", "D_1"), [("E", AGGREGATED, "Q", "Q_1"), ("N", "N_2", "C", AGGREGATED)]
-    markets = {1: _nodes_above(LEAVES[:8]) + without_leaves, 2: _nodes_above([*LEAVES[7:], without_rates]), 3: LEAVES[9:11]}
+    without_rates = ("S", "S_9", "C", "D_1")
+    without_leaves = [("E", AGGREGATED, "Q", "Q_1"), ("N", "N_2", "C", AGGREGATED)]
+    markets = {
+        1: _nodes_above(LEAVES[:8]) + without_leaves,
+        2: _nodes_above([*LEAVES[7:], without_rates]),
+        3: LEAVES[9:11],
+    }
     origins = {date(2015, 11, 1): months(2015, 12, 3), date(2016, 5, 1): months(2016, 11, 3)}
     rows = []
     for (market, nodes), origin, measure, model in product(markets.items(), origins, RATES, ["Zed", "alpha", "beta"]):
@@ -183,8 +195,9 @@ def _filed_forecasts(random):
             # The first two sources agree on every mean, so they tie.
             mean = float(random.integers(-200, 4000) / 8 if model == "beta" else 37.5 * (number % 13))
             moments = mean, float(random.choice([0, 2.25, 900, 4e5])), float(random.choice([0, 1.5, 700, 3e5]))
-            rows.append((market, origin, measure, model, *node, month, *(_maybe(random, each, 0.003) for each in moments)))
-    failed = [(3, date(2015, 11, 1), "daily_sales", "failed", *LEAVES[0], month, None, None, None) for month in MONTHS[-2:]]
+            moments = [_maybe(random, moment, 0.003) for moment in moments]
+            rows.append((market, origin, measure, model, *node, month, *moments))
+    failed = [(3, min(origins), "daily_sales", "failed", *LEAVES[0], month, None, None, None) for month in MONTHS[-2:]]
     return rows + failed
 
 

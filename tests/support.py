@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillcast.columns import ITEM_KEYS, LEAF_KEYS
+from tillcast.columns import ITEM_KEYS, LEAF_KEYS, RATES
+from tillcast.plans.hierarchy_sql import NODE_RATES
 from tillcast.sources.tables import SCHEMAS
 
 LEAF = list(LEAF_KEYS)
@@ -56,7 +57,8 @@ def write_tables(folder, **tables):
 def series_table(spark, last_month=date(2016, 5, 1), **series):
     """A series table with one row per keyword, identified by ``name``."""
     values = pa.array([[float(value) for value in each] for each in series.values()], pa.list_(pa.float64()))
-    return spark.createDataFrame(pa.table({"name": list(series), "last_month": [last_month] * len(series), "values": values}))
+    last_months = [last_month] * len(series)
+    return spark.createDataFrame(pa.table({"name": list(series), "last_month": last_months, "values": values}))
 
 
 def run_sql(statement, data_dir):
@@ -68,6 +70,12 @@ def run_sql(statement, data_dir):
         return connection.sql(statement).to_arrow_table()
 
 
+def node_rates(data_dir):
+    """One row per node, measure and month with its ``value``, in month order, computed without Spark."""
+    nodes = run_sql(NODE_RATES, data_dir).to_pandas()
+    return nodes.melt([*LEAF, "month"], list(RATES), "measure").sort_values("month")
+
+
 def assert_close(actual, expected, tolerance=1e-8):
     """Numbers are equal within a relative and absolute tolerance, and missing in the same places."""
     np.testing.assert_allclose(np.asarray(actual, float), np.asarray(expected, float), rtol=tolerance, atol=tolerance)
@@ -76,9 +84,10 @@ def assert_close(actual, expected, tolerance=1e-8):
 def assert_same_rows(actual, expected):
     """Two results have the same columns, types and rows, in any order."""
     actual, expected = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert len(actual) == len(expected)
-    order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda each: pa.types.is_floating(each.type))]
+    exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in exact_first]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):

@@ -8,13 +8,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tests import brute_force
-from tests.support import ITEM, LEAF, SERIES, assert_close, run_sql, series_table, tuples
+from tests.support import ITEM, SERIES, assert_close, node_rates, run_sql, series_table, tuples
 from tillcast.models import arima, ets, naive
 from tillcast.models.arma_likelihood import Predictor, is_stable, polynomials
 from tillcast.models.families import fit_models, forecast
 from tillcast.models.least_squares import minimise_squares
 from tillcast.operators.batches import to_arrow
-from tillcast.plans import hierarchy, items, items_sql, models
+from tillcast.plans import items, items_sql, models
 
 TIME = np.arange(96)
 WAVE = np.sin(TIME * np.pi / 6)
@@ -105,9 +105,9 @@ def test_an_unknown_family_is_refused(spark):
 
 def test_the_minimiser_respects_bounds_and_fixed_parameters():
     targets = np.array([[0.5, 0.25], [3.0, -0.5], [0.5, 0.25]])
-    free = np.array([[True, True], [True, True], [True, False]])
+    free, limit = np.array([[True, True], [True, True], [True, False]]), np.ones(2)
     points, _ = minimise_squares(
-        lambda problems, trial: np.exp(trial) - np.exp(targets[problems].T), np.zeros((3, 2)), free, -np.ones(2), np.ones(2)
+        lambda problems, trial: np.exp(trial) - np.exp(targets[problems].T), np.zeros((3, 2)), free, -limit, limit
     )
     assert_close(points, [[0.5, 0.25], [1.0, -0.5], [0.5, 0.0]], 0.06)
 
@@ -159,7 +159,8 @@ def test_arma_predictions_match_the_dense_gaussian_formulas():
     deviations, past = noise(9, 50), covariances[:50, :50]
     predicted, variances = (column[:, 0] for column in Predictor(56).predict(2 + deviations[:, None], point))
     assert_close(np.log(variances[:50]).sum(), np.linalg.slogdet(past)[1])
-    assert_close(((2 + deviations - predicted[:50]) ** 2 / variances[:50]).sum(), deviations @ np.linalg.solve(past, deviations))
+    errors = 2 + deviations - predicted[:50]
+    assert_close((errors**2 / variances[:50]).sum(), deviations @ np.linalg.solve(past, deviations))
     assert_close(predicted[50:], 2 + covariances[50:, :50] @ np.linalg.solve(past, deviations))
 
 
@@ -206,7 +207,7 @@ def test_arima_forecasts_are_the_conditional_means_of_the_fitted_model(spark, di
 
 @pytest.mark.parametrize("job", [models.forecast_ets, models.forecast_arima])
 def test_held_out_months_are_forecast_better_than_by_last_year(result_of, medium_dir, job):
-    rates = result_of(hierarchy.hierarchy_rollup, medium_dir).melt([*LEAF, "month"], ["daily_sales", "daily_qty"], "measure")
+    rates = node_rates(medium_dir)
     rows = rates.merge(result_of(job, medium_dir), how="left").sort_values("month")
     model_mase, last_year_mase = [], []
     for _, series in rows.groupby(SERIES):
@@ -228,13 +229,14 @@ def test_arima_orders_stay_within_their_limits(result_of, medium_dir):
     for spec in set(result_of(models.forecast_arima, medium_dir).spec):
         *numbers, constant = re.fullmatch(r"ARIMA\((.),(.),(.)\)\((.),(.),(.)\)\[12\]( with constant)?", spec).groups()
         ar, diffs, ma, seasonal_ar, seasonal_diffs, seasonal_ma = map(int, numbers)
-        assert max(ar, ma) <= 5 and max(seasonal_ar, seasonal_ma, diffs) <= 2 and ar + ma + seasonal_ar + seasonal_ma <= 6
+        assert max(ar, ma) <= 5 and max(seasonal_ar, seasonal_ma, diffs) <= 2
+        assert ar + ma + seasonal_ar + seasonal_ma <= 6
         assert seasonal_diffs <= 1 and (not constant or diffs + seasonal_diffs <= 1)
 
 
 def test_the_model_table_has_one_residual_per_month(result_of, odd_dir):
-    rates = result_of(hierarchy.hierarchy_rollup, odd_dir).melt([*LEAF, "month"], ["daily_sales", "daily_qty"], "measure")
-    history = rates.sort_values("month").groupby(SERIES).value.agg(list).reset_index()
+    rates = node_rates(odd_dir)
+    history = rates.groupby(SERIES).value.agg(list).reset_index()
     fits = result_of(models.fit_model_table, odd_dir).merge(history)
     assert len(fits) == 4 * len(history) and set(fits.status) == {"ok"}
     for fit in fits.itertuples():

@@ -104,7 +104,7 @@ def test_methods_are_compared_on_the_points_they_all_forecast(result_of, data_di
 
 
 def test_the_item_hierarchy_matches_the_dense_projection(result_of, data_dir):
-    totals = result_of(hierarchy.item_hierarchy_rollup, data_dir).pivot(index=ITEM_NODE, columns="month", values="qty_sold")
+    totals = result_of(hierarchy.item_hierarchy_rollup, data_dir).pivot(index=ITEM_NODE, columns="month").qty_sold
     medians = totals.fillna(0).iloc[:, -12:].median(axis=1).rename("mean").reset_index().assign(variance=0.0)
     result = result_of(items.reconcile_item_hierarchy, data_dir).sort_values(ITEM_NODE)
     assert_close(result.base_mean, medians["mean"])

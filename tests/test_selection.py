@@ -5,21 +5,30 @@ import pandas as pd
 import pytest
 
 from tests import brute_force, odd_tables
-from tests.support import LEAF, SERIES, assert_close, assert_same_rows, months, run_sql, tuples, write_tables
+from tests.support import (
+    LEAF,
+    SERIES,
+    assert_close,
+    assert_same_rows,
+    months,
+    node_rates,
+    run_sql,
+    tuples,
+    write_tables,
+)
 from tillcast.errors import PanelError
 from tillcast.operators.accuracy import score
 from tillcast.operators.quantiles import exact_median
 from tillcast.operators.selection import best_model, tied_for_best
-from tillcast.plans import filed, forecast, forecast_sql, hierarchy, models, models_sql, prepare
+from tillcast.plans import filed, forecast, forecast_sql, models, models_sql, prepare
 from tillcast.plans.shared_sql import Z_SCORES
 
 CUTOFF = date(2015, 11, 1)
 CANDIDATE = [*SERIES, "model"]
 
 
-def node_history(result_of, data_dir):
-    rates = result_of(hierarchy.hierarchy_rollup, data_dir).melt([*LEAF, "month"], ["daily_sales", "daily_qty"], "measure")
-    return rates.pivot(index=SERIES, columns="month", values="value")
+def node_history(data_dir):
+    return node_rates(data_dir).pivot(index=SERIES, columns="month", values="value")
 
 
 def rate_rows(periods):
@@ -32,7 +41,7 @@ def rate_rows(periods):
 
 def test_all_sixteen_candidates_follow_from_the_base_forecasts(result_of, odd_dir):
     rows = result_of(forecast.candidate_forecasts, odd_dir).sort_values(LEAF)
-    assert rows.model.nunique() == 16 and len(rows) == 16 * 7 * len(node_history(result_of, odd_dir))
+    assert rows.model.nunique() == 16 and len(rows) == 16 * 7 * len(node_history(odd_dir))
     groups = dict(list(rows.groupby(["model", "measure", "month"])))
     for (model, *rest), base in groups.items():
         for method in ("bu", "mint", "mint_ols") if model.endswith("_base") else ():
@@ -54,7 +63,7 @@ def test_scores_are_those_of_candidates_that_never_saw_the_holdout(spark, result
     training = [row for row in rates if row[4] <= CUTOFF]
     training += [(*leaf, CUTOFF, 0, 0, 0, 0) for leaf in {row[:4] for row in rates} - {row[:4] for row in training}]
     blind = forecast.candidate_forecasts(spark, write_tables(tmp_path, dept_rates=training), steps=6).toPandas()
-    history, scores = node_history(result_of, odd_dir), result_of(forecast.candidate_accuracy, odd_dir)
+    history, scores = node_history(odd_dir), result_of(forecast.candidate_accuracy, odd_dir)
     expected = []
     for key, means in blind.pivot(index=CANDIDATE, columns="month", values="mean").iterrows():
         values = history.loc[key[:-1]].to_numpy(float)
@@ -65,7 +74,8 @@ def test_scores_are_those_of_candidates_that_never_saw_the_holdout(spark, result
 def test_each_leaf_takes_its_lowest_mape_and_ties_go_to_the_first_name(result_of, odd_dir):
     scores = result_of(forecast.candidate_accuracy, odd_dir).query("level == 0")
     ranked = scores.assign(rounded=scores.mape.round(9)).sort_values([*SERIES, "rounded", "model"])
-    expected, winners = ranked.drop_duplicates(SERIES), result_of(forecast.holdout_model_selection, odd_dir).sort_values(SERIES)
+    expected = ranked.drop_duplicates(SERIES)
+    winners = result_of(forecast.holdout_model_selection, odd_dir).sort_values(SERIES)
     assert list(winners.model) == list(expected.model)
     assert_close(winners[["rmse", "mase", "mape"]], expected[["rmse", "mase", "mape"]])
     assert not winners.model.str.contains("_bu|aive_mint").any()
@@ -99,7 +109,8 @@ def test_ties_infinity_and_null_in_the_ranking(spark):
 
 
 def test_metrics_on_a_worked_example(spark):
-    errors = spark.createDataFrame(pd.DataFrame({"actual": [15.0, 25, 35, 50, 20], "error": [3.0, 3, 1, 6, 8], "scale": 3.0}))
+    rows = pd.DataFrame({"actual": [15.0, 25, 35, 50, 20], "error": [3.0, 3, 1, 6, 8], "scale": 3.0})
+    errors = spark.createDataFrame(rows)
     result = score(errors, [], ["rmse", "mape", "mase"], worst="max(abs(error))").first()
     assert_close(result, [4.878524, 17.371429, 1.4, 8], 1e-6)
 
@@ -125,7 +136,7 @@ def test_medians_are_exact_beyond_the_sketchs_accuracy(spark):
         "pair": np.array([1.0, 2.0]),
         "single": np.array([7.0]),
     }
-    rows = spark.createDataFrame(pd.concat(pd.DataFrame({"key": key, "score": values}) for key, values in groups.items()))
+    rows = spark.createDataFrame(pd.concat(pd.DataFrame({"key": key, "score": groups[key]}) for key in groups))
     medians = dict(tuples(exact_median(rows, ["key"], "score", accuracy=100)))
     assert medians == {key: np.median(values) for key, values in groups.items()}
 
@@ -146,7 +157,8 @@ def test_history_that_starts_after_the_cutoff_is_still_forecast(spark, tmp_path)
 
 def test_without_a_cutoff_the_last_six_months_are_held_out(spark, tmp_path):
     data_dir = write_tables(tmp_path, dept_rates=rate_rows(months(2019, 1, 33)))
-    assert_same_rows(*(forecast.baseline_year_end_report(spark, data_dir, cutoff=each) for each in (None, date(2021, 3, 1))))
+    latest = forecast.baseline_year_end_report(spark, data_dir, cutoff=None)
+    assert_same_rows(latest, forecast.baseline_year_end_report(spark, data_dir, cutoff=date(2021, 3, 1)))
 
 
 @pytest.mark.parametrize("length", [1, 12, 13])

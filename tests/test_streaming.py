@@ -35,7 +35,7 @@ class Arrivals:
             rows = rows.sort_by([("month" if name == "dept_rates" else "received_at", "descending")])
             size = 60 if name == "dept_rates" else len(rows) // 2
             (self._folder / f"{name}.parquet").mkdir(exist_ok=True)
-            pq.write_table(rows[size:] if number else rows[:size], self._folder / f"{name}.parquet" / f"{number}.parquet")
+            pq.write_table(rows[size:] if number else rows[:size], self._folder / f"{name}.parquet/{number}.parquet")
 
 
 def fail_after_writing_a_batch(patch):
@@ -80,7 +80,8 @@ def test_a_single_file_that_has_changed_is_refused(spark, tmp_path):
 def test_a_single_file_is_read_in_batches_once_and_invalid_reports_are_quarantined(spark, odd_dir, tmp_path):
     for _ in range(2):
         feeds.stream_latest_units(spark, odd_dir, str(tmp_path), batches=2)
-    invalid = "SELECT report_id FROM unit_reports LEFT JOIN day_calendar USING (d) WHERE date IS NULL OR qty_sold IS NULL"
+    invalid = """SELECT report_id FROM unit_reports LEFT JOIN day_calendar USING (d)
+                 WHERE date IS NULL OR qty_sold IS NULL"""
     rejected = spark.read.parquet(f"{tmp_path}/rejected_reports.parquet")
     assert_same_rows(rejected.select("report_id"), run_sql(invalid, odd_dir))
     assert rejected.select("batch").distinct().count() == 2

@@ -138,10 +138,8 @@ def search_orders(values: np.ndarray, with_constant: bool) -> tuple[list[Order],
     Returns the orders, a column of parameters for each, and their scaled sums of squares.
     """
     length, count = values.shape
-    predictor, means = Predictor(length), values.T.copy().mean(axis=1)
     limits = [min(most, (length - 1) // spacing) for most, spacing in zip(MAX_TERMS, SPACINGS)]
     room = min(MAX_TOTAL_TERMS, max(length - 4, 0))
-    upper = np.array([MAX_PARTIAL] * sum(MAX_TERMS) + [np.inf])
 
     def is_allowed(order: Order) -> bool:
         within = all(0 <= used <= limit for used, limit in zip(order.terms, limits))
@@ -149,17 +147,13 @@ def search_orders(values: np.ndarray, with_constant: bool) -> tuple[list[Order],
 
     first = [Order(tuple(map(min, terms, limits)), with_constant) for terms in STARTING_TERMS]
     first = list(dict.fromkeys(filter(is_allowed, [*first, Order(STARTING_TERMS[0], False)])))
-    orders, points = [None] * count, np.zeros((count, len(upper)))
+    orders, points = [None] * count, np.zeros((count, sum(MAX_TERMS) + 1))
     scores, costs = np.full((2, count), np.inf)
     pending, tried = [(column, order) for column in range(count) for order in first], set()
     while pending:
         tried.update(pending)
         columns, free = np.array([column for column, _ in pending]), np.array([order.free for _, order in pending])
-        starts = np.column_stack([points[columns, :-1], means[columns]]) * free
-        found, found_costs = minimise_squares(
-            lambda problems, trial: predictor.likelihood_residuals(values.take(columns[problems], axis=1), trial),
-            starts, free, -upper, upper,
-        )
+        found, found_costs = _estimate(values.take(columns, axis=1), points[columns], free)
         found_scores = _aicc(np.maximum(found_costs, PERFECT_FIT), free.sum(axis=1), length)
         found_scores[~is_stable(found.T)] = np.inf
         improved = {}
@@ -172,6 +166,27 @@ def search_orders(values: np.ndarray, with_constant: bool) -> tuple[list[Order],
     return orders, points.T.copy(), costs
 
 
+def _estimate(values: np.ndarray, guesses: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Maximise each column's likelihood over its ``free`` parameters, starting from the incumbent order's."""
+    # No order uses more than a few of the parameters, so the minimiser gets only those, and the mean.
+    terms = np.argsort(~free[:, :-1], axis=1, kind="stable")[:, :MAX_TOTAL_TERMS]
+    slots = np.column_stack([terms, np.full(len(terms), -1)])
+    predictor, upper = Predictor(len(values)), np.array([MAX_PARTIAL] * MAX_TOTAL_TERMS + [np.inf])
+
+    def unpack(problems: np.ndarray, packed: np.ndarray) -> np.ndarray:
+        points = np.zeros((free.shape[1], len(problems)))
+        np.put_along_axis(points, slots[problems].T, packed, axis=0)
+        return points
+
+    def residuals(problems: np.ndarray, packed: np.ndarray) -> np.ndarray:
+        return predictor.likelihood_residuals(values.take(problems, axis=1), unpack(problems, packed))
+
+    starts = np.column_stack([guesses[:, :-1], values.T.copy().mean(axis=1)]) * free
+    packed_starts, packed_free = (np.take_along_axis(each, slots, axis=1) for each in (starts, free))
+    found, costs = minimise_squares(residuals, packed_starts, packed_free, -upper, upper)
+    return unpack(np.arange(len(found)), found.T).T, costs
+
+
 def _aicc(squares: np.ndarray, parameters: np.ndarray, length: int) -> np.ndarray:
     return corrected_aic(length * (np.log(2 * np.pi * squares / length) + 1), parameters, length)
 

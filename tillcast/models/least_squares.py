@@ -7,12 +7,13 @@ problems share its batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
 import numpy as np
 
 MAX_STEPS = 50
 NUDGE = 1e-7
-POINTS_PER_CALL = 1920
+POINTS_PER_CALL = 960
 
 # Shares of the sum of squares. A problem is solved when its next step promises less than the first. After a step
 # that gained less than the second, Gauss-Newton would crawl, so secant updates take over (Fletcher and Xu, 1987).
@@ -68,16 +69,17 @@ def corrected_aic(deviance: np.ndarray, parameters: int | np.ndarray, length: in
 def _inner_products(residuals: Residuals, problems: np.ndarray, points: np.ndarray, free: np.ndarray) -> np.ndarray:
     """Per problem, all inner products among its residuals (index 0) and their finite-difference derivatives."""
     count, size = points.shape
-    owner, parameter = np.nonzero(free)
-    owners = np.concatenate([np.arange(count), owner])
-    probes = points[owners]
-    probes[np.arange(count, len(owners)), parameter] += NUDGE
-    calls = np.array_split(np.arange(len(owners)), -(-len(owners) // POINTS_PER_CALL))
-    values = np.vstack([residuals(problems[owners[call]], probes[call].T.copy()).T for call in calls])
-    vectors = np.zeros((count, size + 1, values.shape[1]))
-    vectors[:, 0] = values[:count]
-    vectors[owner, parameter + 1] = (values[count:] - values[owner]) / NUDGE
-    return vectors @ vectors.mT
+    used = np.column_stack([np.ones(count, bool), free])
+    nudges, products = NUDGE * np.eye(size + 1, size, -1), []
+    for call in np.array_split(np.arange(count), ceil(used.sum() / POINTS_PER_CALL)):
+        owner, probe = np.nonzero(used[call])
+        values = residuals(problems[call[owner]], (points[call[owner]] + nudges[probe]).T.copy())
+        vectors = np.zeros((len(call), size + 1, len(values)))
+        vectors[owner, probe] = values.T
+        vectors[:, 1:] -= vectors[:, :1].copy()
+        products.append(vectors @ vectors.mT)
+    scale = used / np.array([1] + [NUDGE] * size)
+    return np.concatenate(products) * scale[:, :, None] * scale[:, None, :]
 
 
 def _secant_update(curvature: np.ndarray, step: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
