@@ -74,6 +74,11 @@ def sorted_quantile(ordered: str, share: float) -> str:
     return f"({below} + ({position} - floor({position})) * ({above} - {below}))"
 
 
+def median(values: str) -> str:
+    """The middle element or, of an even number, the mean of the middle two; null for none."""
+    return let(sorted_quantile("ordered", 0.5), ordered=f"sort_array({values})")
+
+
 def padded(rows: str, wanted: str, fields: Mapping[str, str], fillers: Sequence[str]) -> str:
     """An array of structs plus one struct for every ``wanted`` value that their first field lacks.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillcast.frames import derive, summarise
+from tillcast.frames import derive
 from tillcast.functions.arrays import (
     EMPTY,
     array_mean,
@@ -24,20 +24,21 @@ from tillcast.models import ets
 from tillcast.models.families import TO_YEAR_END
 from tillcast.operators.batches import series_udf
 from tillcast.operators.panel import MonthSpan
-from tillcast.operators.series import pack_months, series_keys
+from tillcast.operators.series import series_keys, to_series
 
 SMOOTHING_WEIGHTS = np.arange(1, 100) / 100
 
 
-def simple_smoothing(panel: DataFrame, keys: Sequence[str], measure: str, span: MonthSpan) -> DataFrame:
+def simple_smoothing(facts: DataFrame, keys: Sequence[str], measure: str, span: MonthSpan) -> DataFrame:
     """Per series, the smoothing weight with the least squared one-step error, and the level it ends on.
 
     A series runs from its own first month through the end of the span; absent months are 0.
     """
-    gathered = summarise(
-        panel, keys, first_month="min(month)", present=f"collect_list(struct(month, double({measure}) AS {measure}))"
+    lead_in = "int(array_position(transform(values, value -> value IS NULL), false) - 1)"
+    series = derive(
+        to_series(facts, keys, [measure], span, aggregate="sum({})".format, absent="NULL"),
+        values=f"transform({drop_first('values', lead_in)}, value -> coalesce(value, 0D))",
     )
-    series = derive(pack_months(gathered, [measure], span), values=drop_first("values", span.position("first_month")))
     smooth = series_udf(_best_weight, "n_months int, alpha double, sse double, forecast double")
     return series.withColumn("fit", smooth("values")).select(*keys, "fit.*")
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from tillcast.columns import TOTALS
 from tillcast.frames import derive, other_columns, summarise
-from tillcast.functions.arrays import let, sorted_quantile
+from tillcast.functions.arrays import let, median, sorted_quantile
 from tillcast.functions.dates import MONTHS_PER_YEAR
-from tillcast.functions.numbers import as_money, whole
+from tillcast.functions.numbers import as_money, to_cents, whole
 from tillcast.operators.decomposition import MIN_LENGTH, TREND_WINDOW, decompose
-from tillcast.operators.panel import MonthSpan, dated, monthly_totals
+from tillcast.operators.packing import fold_blocks
+from tillcast.operators.panel import MonthSpan
 from tillcast.operators.series import to_series
 
 FENCE_WIDTH = 1.5
@@ -21,6 +22,8 @@ FENCE_WIDTH = 1.5
 # A remainder this close to a fence counts as on it, so rounding noise never flags a month.
 FENCE_TOLERANCE = 5e-7
 
+_ARRAYS = ("month", "observed", "remainder")
+
 
 @dataclass(frozen=True)
 class CleaningRule:
@@ -54,7 +57,7 @@ def flag_and_clean(remainders: DataFrame, rule: CleaningRule = DEFAULT_RULE) ->
     Adds the normal band, a ``direction`` of -1, 0 or 1, and the ``cleaned`` whole number. If more months lie
     outside the fences than the rule allows, the furthest are flagged, then the earliest.
     """
-    keys = other_columns(remainders, "month", "observed", "remainder")
+    keys = other_columns(remainders, *_ARRAYS)
     ordered = derive(remainders, ordered="sort_array(remainder)")
     quartiles = derive(ordered, q1=sorted_quantile("ordered", 0.25), q3=sorted_quantile("ordered", 0.75))
 
@@ -83,8 +86,10 @@ def flag_and_clean(remainders: DataFrame, rule: CleaningRule = DEFAULT_RULE) ->
 
 
 def total_series(facts: DataFrame, keys: Sequence[str], span: MonthSpan, measures: Sequence[str] = TOTALS) -> DataFrame:
-    """The series that get cleaned: monthly totals per key over the whole span, 0 where absent or null."""
-    return to_series(monthly_totals(dated(facts), keys), keys, measures, span)
+    """The series that get cleaned: monthly totals per key, 0 for a month with no fact or with a null one."""
+    # Whole hundredths add up exactly as doubles, and NaN carries a null through the sum.
+    hundredths = derive(facts, **{name: f"coalesce(double({to_cents(name)}), double('NaN'))" for name in measures})
+    return to_series(hundredths, keys, measures, span, lambda value: f"nanvl({lenient_sum(value)}, 0D) / 100")
 
 
 def clean_series(series: DataFrame, rule: CleaningRule = DEFAULT_RULE) -> DataFrame:
@@ -114,18 +119,21 @@ def monthly_impact(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_median_remainders(panel: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+def seasonal_median_remainders(facts: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Input for :func:`flag_and_clean` that expects each month at its series' median for that calendar month.
 
-    This is much cheaper than a decomposition and copes with gaps. Series that are too short are left out.
+    This is much cheaper than a decomposition and copes with gaps. Series that are too short come out empty.
     """
-    points = f"sort_array(collect_list(struct(month, month(month) AS phase, double({measure}) AS observed)))"
-    series = summarise(panel, keys, points=points).where(f"size(points) >= {MIN_LENGTH}")
-    median = let(
-        sorted_quantile("peers", 0.5), peers="sort_array(filter(points, point -> point.phase = phase).observed)"
-    )
-    remainder = let(
-        "transform(points, point -> point.observed - medians[point.phase - 1])",
-        medians=f"transform(sequence(1, {MONTHS_PER_YEAR}), phase -> {median})",
+    calendar_month = f"(year(month) * {MONTHS_PER_YEAR} + month(month) - 1)"
+    years = fold_blocks(facts, keys, calendar_month, [measure], lambda value: f"double(sum({value}))")
+    series = summarise(years, keys, years=f"sort_array(collect_list(struct(block AS year, {measure} AS totals)))")
+    peers = "array_compact(transform(years, each -> each.totals[phase]))"
+    every_point = """flatten(transform(years, each -> transform(each.totals, (total, phase) -> struct(
+        make_date(each.year, phase + 1, 1) AS month, total AS observed, total - medians[phase] AS remainder))))"""
+    points = let(
+        f"filter({every_point}, point -> point.observed IS NOT NULL)",
+        medians=f"transform(sequence(0, {MONTHS_PER_YEAR - 1}), phase -> {median(peers)})",
     )
-    return series.selectExpr(*keys, "points.month", "points.observed", f"{remainder} AS remainder")
+    known = derive(series, points=points)
+    arrays = (f"IF(size(points) >= {MIN_LENGTH}, points.{name}, array()) AS {name}" for name in _ARRAYS)
+    return known.selectExpr(*keys, *arrays)

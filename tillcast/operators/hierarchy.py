@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import AGGREGATED
-from tillcast.frames import derive, summarise
+from tillcast.frames import derive, summarise, union_all
 from tillcast.sources.scratch import materialise
 
 # Distinct counts are exact up to 2 ** 13 values, and have a standard error of about 1.1% beyond.
@@ -105,15 +105,26 @@ def rollup(
     return nodes.selectExpr("level", *keys, *by, *aggregates)
 
 
-def sum_from_items(facts: DataFrame, by: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
-    """Like :func:`rollup` over :data:`ITEMS`, for aggregates that can be applied again to their own results.
+def sum_up(
+    leaves: DataFrame,
+    hierarchy: Hierarchy,
+    by: Sequence[str],
+    sums: Mapping[str, str],
+    widest_key: str,
+    levels: Sequence[int] | None = None,
+) -> DataFrame:
+    """A cheaper :func:`rollup` for aggregates that can be applied again to their own results.
 
-    The nine levels above the items are summed from department totals, so a fact is handled four times, not twelve.
+    The levels that sum over ``widest_key``, the key with most values, start from totals that have already lost it.
     """
-    with_item = [level for level in ITEMS.levels if "item_id" in ITEMS.keys_kept(level)]
-    above = rollup(summarise(facts, [*DEPARTMENTS.keys, *by], **sums), DEPARTMENTS, by, sums)
-    above = derive(derive(above, item_id=f"'{AGGREGATED}'"), level=ITEMS.level)
-    return rollup(facts, ITEMS, by, sums, with_item).unionByName(above)
+    kept = [key for key in hierarchy.keys if key != widest_key]
+    narrowed = derive(summarise(leaves, [*kept, *by], **sums), **{widest_key: f"'{AGGREGATED}'"})
+    parts = []
+    for rows, bit in ((leaves, 0), (narrowed, hierarchy.bits[widest_key])):
+        wanted = [level for level in levels or hierarchy.levels if level & hierarchy.bits[widest_key] == bit]
+        if wanted:
+            parts.append(rollup(rows, hierarchy, by, sums, wanted))
+    return union_all(parts)
 
 
 def membership(leaves: DataFrame, hierarchy: Hierarchy) -> DataFrame:

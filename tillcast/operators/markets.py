@@ -15,7 +15,7 @@ from tillcast.operators.hierarchy import DEPARTMENTS, levels_in, rollup
 from tillcast.operators.intervals import bounds
 from tillcast.operators.panel import MonthSpan
 from tillcast.operators.selection import best_model
-from tillcast.operators.series import to_series
+from tillcast.operators.series import node_arrays, stack_measures, to_series
 from tillcast.operators.workdays import with_working_days
 from tillcast.reconciliation.methods import ALL_METHODS, reconcile
 
@@ -33,14 +33,9 @@ def node_errors(filed: DataFrame, rates: DataFrame, forecasts: DataFrame | None
     """The errors of the filed rows, or of ``forecasts`` derived from them, on all levels."""
     span = MonthSpan.of(rates)
     leaves = filed.where(DEPARTMENTS.is_leaf).select("market_id", *LEAF_KEYS).distinct()
-    sums = rollup(
-        rates.join(leaves, list(LEAF_KEYS)),
-        DEPARTMENTS,
-        ["market_id", "month"],
-        {name: f"sum({name})" for name in RATES},
-        levels_in(filed, DEPARTMENTS),
-    )
-    history = to_series(sums, ["market_id", *LEAF_KEYS], RATES, span)
+    levels = levels_in(filed, DEPARTMENTS)
+    sums = node_arrays(rates.join(leaves, list(LEAF_KEYS)), DEPARTMENTS, RATES, span, ["market_id"], levels)
+    history = stack_measures(sums.drop("level"), RATES, date_literal(span.last))
     return with_errors(filed if forecasts is None else forecasts, history, span, "origin")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillcast.errors import PanelError
 from tillcast.frames import derive, other_columns, summarise
 from tillcast.functions.arrays import padded
-from tillcast.functions.dates import date_literal, month_sequence, months_from
+from tillcast.functions.dates import MONTHS_PER_YEAR, date_literal, month_sequence, months_from
 from tillcast.functions.numbers import as_money, strict_sum
 
 
@@ -27,6 +27,13 @@ class MonthSpan:
         """The span of a table's non-null months."""
         return cls(*panel.selectExpr("min(month)", "max(month)").first())
 
+    @property
+    def length(self) -> int:
+        """The number of months."""
+        if self.first is None:
+            return 0
+        return (self.last.year - self.first.year) * MONTHS_PER_YEAR + self.last.month - self.first.month + 1
+
     @property
     def months(self) -> str:
         """An expression for the array of the span's months."""
@@ -91,7 +98,7 @@ def fill_gaps(panel: DataFrame, keys: Sequence[str], zeros: Sequence[str], span:
     return packed.selectExpr(*keys, f"inline({every_month(fields, fillers, span)})")
 
 
-def every_month(fields: Mapping[str, str], fillers: Sequence[str], span: MonthSpan | None) -> str:
+def every_month(fields: Mapping[str, str], fillers: Sequence[str], span: MonthSpan | None = None) -> str:
     """An expression for ``present``, an array of structs that start with a month, plus the months it lacks."""
     wanted = span.months if span else month_sequence("array_min(present.month)", "array_max(present.month)")
     return padded("present", wanted, fields, fillers)

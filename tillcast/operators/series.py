@@ -6,16 +6,18 @@ computed per series needs no further shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillcast.frames import derive, other_columns, summarise
+from tillcast.frames import derive, other_columns
 from tillcast.functions.arrays import drop_last
 from tillcast.functions.dates import date_literal, month_sequence, months_from
+from tillcast.functions.numbers import lenient_sum
 from tillcast.operators.hierarchy import Hierarchy, rollup
-from tillcast.operators.panel import MonthSpan, every_month
+from tillcast.operators.packing import block_sum, fold_blocks, join_blocks
+from tillcast.operators.panel import MonthSpan
 
 # The months of a series row's values.
 SERIES_MONTHS = month_sequence("add_months(last_month, 1 - size(values))", "last_month")
@@ -27,36 +29,54 @@ def series_keys(series: DataFrame) -> list[str]:
 
 
 def to_series(
-    panel: DataFrame, keys: Sequence[str], measures: Sequence[str], span: MonthSpan | None = None
+    facts: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    span: MonthSpan,
+    aggregate: Callable[[str], str] = lenient_sum,
+    absent: str = "0",
 ) -> DataFrame:
-    """Pack a panel with one row per key and month into one series per key and ``measure``.
+    """One series per key and ``measure``, with the ``aggregate`` of the facts in each month of ``span``.
 
-    Each series covers ``span`` or, without one, its own first month to its last. Absent and null values are 0.
+    ``absent`` must be what the aggregate gives for no facts.
     """
-    fields = ", ".join(f"coalesce(double({name}), 0D) AS {name}" for name in measures)
-    return pack_months(summarise(panel, keys, present=f"collect_list(struct(month, {fields}))"), measures, span)
-
-
-def pack_months(gathered: DataFrame, measures: Sequence[str], span: MonthSpan | None = None) -> DataFrame:
-    """Like :func:`to_series`, for rows that hold ``present``: structs of a month and the measures as doubles."""
-    fields = {"month": "date", **dict.fromkeys(measures, "double")}
-    dense = derive(gathered, dense=f"sort_array({every_month(fields, ['0D'] * len(measures), span)})")
-    pairs = ", ".join(f"'{name}', dense.{name}" for name in measures)
-    return dense.selectExpr(
-        *other_columns(gathered, "present"),
-        "try_element_at(dense, -1).month AS last_month",
-        f"stack({len(measures)}, {pairs}) AS (measure, values)",
-    )
+    arrays = join_blocks(_fold_years(facts, keys, measures, span, aggregate), measures, span.length, absent)
+    return stack_measures(arrays, measures, date_literal(span.last))
 
 
-def node_panel(panel: DataFrame, hierarchy: Hierarchy, measures: Sequence[str]) -> DataFrame:
-    """Sum the measures of a leaf panel for every node and month that has a row."""
-    return rollup(panel, hierarchy, ["month"], {name: f"sum({name})" for name in measures})
+def node_arrays(
+    facts: DataFrame,
+    hierarchy: Hierarchy,
+    measures: Sequence[str],
+    span: MonthSpan,
+    by: Sequence[str] = (),
+    levels: Sequence[int] | None = None,
+) -> DataFrame:
+    """Sum leaf facts into one row per node and value of ``by``, with an array over ``span`` for each measure."""
+    leaves = _fold_years(facts, [*hierarchy.keys, *by], measures, span, lenient_sum)
+    nodes = rollup(leaves, hierarchy, [*by, "block"], {name: block_sum(name) for name in measures}, levels)
+    return join_blocks(nodes, measures, span.length, "0")
 
 
-def node_series(panel: DataFrame, hierarchy: Hierarchy, measures: Sequence[str], span: MonthSpan) -> DataFrame:
+def node_series(facts: DataFrame, hierarchy: Hierarchy, measures: Sequence[str], span: MonthSpan) -> DataFrame:
     """One series per node of the hierarchy and measure."""
-    return to_series(node_panel(panel, hierarchy, measures), ["level", *hierarchy.keys], measures, span)
+    return stack_measures(node_arrays(facts, hierarchy, measures, span), measures, date_literal(span.last))
+
+
+def stack_measures(arrays: DataFrame, measures: Sequence[str], last_month: str) -> DataFrame:
+    """A series table from rows with one array per measure, all ending at the expression ``last_month``."""
+    pairs = ", ".join(f"'{name}', CAST({name} AS array<double>)" for name in measures)
+    return arrays.selectExpr(
+        *other_columns(arrays, *measures, "last_month"),
+        f"{last_month} AS last_month",
+        f"stack({len(measures)}, {pairs}) AS (measure, values)",
+    )
+
+
+def _fold_years(
+    facts: DataFrame, keys: Sequence[str], measures: Sequence[str], span: MonthSpan, aggregate: Callable[[str], str]
+) -> DataFrame:
+    return fold_blocks(facts.where(span.holds("month")), keys, span.position("month"), measures, aggregate)
 
 
 def until(series: DataFrame, cutoff: date | str) -> DataFrame:

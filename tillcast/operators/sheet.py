@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from tillcast.columns import ITEM_KEYS
 from tillcast.errors import InputError
 from tillcast.frames import derive, lookup_table, summarise
-from tillcast.functions.arrays import padded
 from tillcast.functions.numbers import from_cents, lenient_sum, to_cents
 from tillcast.functions.text import quoted
+from tillcast.operators.packing import fold_blocks, join_blocks
 from tillcast.sources.tables import SHEET_ID_COLUMNS
 
 LISTING_KEYS = ["store_id", "item_id"]
@@ -66,12 +66,13 @@ class UnitSheet:
 
     def with_prices(self, prices: DataFrame) -> UnitSheet:
         """Add ``prices``: cents by week, null where there is no price. Repeated price rows count once."""
-        count = len(self._weeks)
-        listed = summarise(self.number_weeks(prices), LISTING_KEYS, listed="collect_set(struct(week, cents))")
-        every_week = padded("listed", f"sequence(0, {count - 1})", {"week": "int", "cents": "bigint"}, ["NULL"])
         conflict = "raise_error(format_string('Item %s has two prices in one week in store %s', item_id, store_id))"
-        packed = derive(listed, prices=f"sort_array({every_week}).cents")
-        return self.attach(derive(packed.drop("listed"), prices=f"IF(size(prices) = {count}, prices, {conflict})"))
+
+        def only_price(cents: str) -> str:
+            return f"IF(min({cents}) < max({cents}), {conflict}, max({cents}))"
+
+        blocks = fold_blocks(self.number_weeks(prices), LISTING_KEYS, "week", ["cents"], only_price)
+        return self.attach(join_blocks(blocks, ["cents"], len(self._weeks), "NULL").toDF(*LISTING_KEYS, "prices"))
 
     def by_day(self) -> DataFrame:
         """One row per sheet row and day, with ``qty_sold`` and the fields of :class:`Day`."""

@@ -60,6 +60,13 @@ def with_daily_rates(totals: DataFrame, working_days: DataFrame | None = None, r
     return derive(with_working_days(totals, working_days), daily_sales=rate("sales_amount"), daily_qty=rate("qty_sold"))
 
 
+def per_working_day(series: DataFrame, span: MonthSpan) -> DataFrame:
+    """Divide the values of a series table over ``span`` by their months' working days, without rounding."""
+    counts = series.sparkSession.sql(f"SELECT transform({span.months}, month -> {working_days_in('month')})").first()[0]
+    divisors = f"array({', '.join(map(str, counts or []))})"
+    return derive(series, values=f"zip_with(values, {divisors}, (total, days) -> total / days)")
+
+
 def open_days(stores: DataFrame, closures: DataFrame, span: MonthSpan) -> DataFrame:
     """Per store and month of the span, the working days lost to closures and those that remain."""
     closed = summarise(

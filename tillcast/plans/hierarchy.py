@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.columns import LEAF_KEYS, RATES, TOTALS
+from tillcast.frames import derive
 from tillcast.functions.numbers import as_money, lenient_sum
 from tillcast.operators import hierarchy
 from tillcast.operators.hierarchy import DEPARTMENTS, ITEMS
-from tillcast.operators.panel import MonthSpan, dated, fill_gaps
-from tillcast.operators.series import node_panel
+from tillcast.operators.panel import MonthSpan, dated
+from tillcast.operators.series import node_arrays
 from tillcast.sources.tables import read_table
 
 NESTED_KEYS = {
@@ -22,8 +23,9 @@ NESTED_KEYS = {
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum both rates on all nine levels and over every month: the series that get forecast."""
     rates = read_table(spark, data_dir, "dept_rates")
-    nodes = node_panel(rates, DEPARTMENTS, RATES)
-    return fill_gaps(nodes, ["level", *LEAF_KEYS], zeros=RATES, span=MonthSpan.of(rates)).drop("is_filled")
+    span = MonthSpan.of(rates)
+    nodes = derive(node_arrays(rates, DEPARTMENTS, RATES, span), month=span.months)
+    return nodes.selectExpr("level", *LEAF_KEYS, f"inline(arrays_zip(month, {', '.join(RATES)}))")
 
 
 def hierarchy_membership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def hierarchy_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum monthly units and revenue on all twelve levels, from one item in one store up to the total."""
     sums = {"qty_sold": lenient_sum("qty_sold"), "sales_amount": as_money(lenient_sum("sales_amount"))}
-    nodes = hierarchy.sum_from_items(dated(read_table(spark, data_dir, "item_months")), ["month"], sums)
+    nodes = hierarchy.sum_up(dated(read_table(spark, data_dir, "item_months")), ITEMS, ["month"], sums, "item_id")
     return nodes.selectExpr(
         f"{hierarchy.depth_name(ITEMS.product)} AS product_level",
         f"{hierarchy.depth_name(ITEMS.geography)} AS geo_level",

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.columns import ITEM_KEYS, RATES
-from tillcast.frames import summarise
+from tillcast.columns import RATES
 from tillcast.operators.hierarchy import DEPARTMENTS
 from tillcast.operators.panel import MonthSpan, dated
 from tillcast.operators.series import node_series
@@ -27,8 +26,3 @@ def load_node_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_known_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item facts that have both a month and units."""
     return dated(read_table(spark, data_dir, "item_months")).where("qty_sold IS NOT NULL")
-
-
-def units_by_item(facts: DataFrame) -> DataFrame:
-    """Units per item, store and month."""
-    return summarise(facts, [*ITEM_KEYS, "month"], qty_sold="sum(qty_sold)")

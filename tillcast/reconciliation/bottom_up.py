@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from tillcast.frames import derive
 from tillcast.functions.numbers import strict_sum
-from tillcast.operators.hierarchy import Hierarchy, levels_in, rollup
+from tillcast.operators.hierarchy import Hierarchy, levels_in, sum_up
+
+_SUMS = ("n_leaves", "leaf_mean", "leaf_variance")
 
 
 def with_leaf_sums(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str]) -> DataFrame:
@@ -16,18 +18,17 @@ def with_leaf_sums(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[s
 
     A sum is 0 over no leaves, and null if a leaf's value is.
     """
-    sums = rollup(
-        forecasts.where(hierarchy.is_leaf),
+    leaves = derive(forecasts.where(hierarchy.is_leaf), n_leaves="1", leaf_mean="mean", leaf_variance="variance")
+    sums = sum_up(
+        leaves,
         hierarchy,
         group,
-        {"n_leaves": "count(1)", "leaf_mean": strict_sum("mean"), "leaf_variance": strict_sum("variance")},
+        {name: strict_sum(name) for name in _SUMS},
+        hierarchy.geography[-1],
         [level for level in levels_in(forecasts, hierarchy) if level],
     )
     joined = forecasts.where(f"NOT {hierarchy.is_leaf}").join(sums.drop("level"), [*group, *hierarchy.keys], "left")
-    return joined.selectExpr(
-        *forecasts.columns,
-        *(f"IF(n_leaves IS NULL, 0, {name}) AS {name}" for name in ("n_leaves", "leaf_mean", "leaf_variance")),
-    )
+    return joined.selectExpr(*forecasts.columns, *(f"IF(n_leaves IS NULL, 0, {name}) AS {name}" for name in _SUMS))
 
 
 def reconcile_bottom_up(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str]) -> DataFrame:

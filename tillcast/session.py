@@ -6,8 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+START_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
+# Applied only where the cluster has no setting of its own.
+DEFAULT_SETTINGS = {
+    # Prices and units compress to about a byte per row, and one packed row is a whole series. Spark's usual sizes
+    # in bytes would give each task far too much to do.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Keeps the feed monitor's count per report off the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,4 +24,9 @@ SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and its resources come from ``spark-submit`` unless given."""
-    return SparkSession.builder.appName("tillcast").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("tillcast").config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark

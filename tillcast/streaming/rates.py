@@ -8,7 +8,8 @@ from tillcast.columns import LEAF_KEYS, RATES
 from tillcast.frames import derive, summarise
 from tillcast.models.families import fit_models, forecast
 from tillcast.operators.markets import breaches
-from tillcast.operators.series import pack_months
+from tillcast.operators.panel import every_month
+from tillcast.operators.series import stack_measures
 from tillcast.sources.storage import replace_output, table_path
 from tillcast.streaming.feeds import catch_up
 
@@ -26,8 +27,11 @@ def keep_naive_forecasts(rates: DataFrame, output_dir: str) -> DataFrame:
     The state is each leaf's months so far, so a late month takes its proper place. A month close changes every
     leaf, so the table is replaced whole.
     """
-    fields = ", ".join(f"double({name}) AS {name}" for name in RATES)
-    series = pack_months(summarise(rates, LEAF_KEYS, present=f"collect_set(struct(month, {fields}))"), RATES)
+    fields = {"month": "date", **dict.fromkeys(RATES, "bigint")}
+    arrived = summarise(rates, LEAF_KEYS, present=f"collect_set(struct({', '.join(fields)}))", last_month="max(month)")
+    dense = derive(arrived, dense=f"sort_array({every_month(fields, ['0'] * len(RATES))})")
+    arrays = dense.selectExpr(*LEAF_KEYS, "last_month", *(f"dense.{name}" for name in RATES))
+    series = stack_measures(arrays, RATES, "last_month")
     forecasts = forecast(fit_models(derive(series, n_months="size(values)"), ["Naive"]), steps=1).select(
         *LEAF_KEYS, "measure", "month", "n_months", "mean", "variance"
     )
