@@ -11,7 +11,7 @@ from tillcast.columns import TOTALS
 from tillcast.frames import derive, other_columns, summarise
 from tillcast.functions.arrays import let, median, sorted_quantile
 from tillcast.functions.dates import MONTHS_PER_YEAR
-from tillcast.functions.numbers import as_money, to_cents, whole
+from tillcast.functions.numbers import as_money, lenient_sum, to_cents, whole
 from tillcast.operators.decomposition import MIN_LENGTH, TREND_WINDOW, decompose
 from tillcast.operators.packing import fold_blocks
 from tillcast.operators.panel import MonthSpan
