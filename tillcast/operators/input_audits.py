@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from tillcast.columns import LEAF_KEYS, PRICE_KEYS
+from tillcast.columns import LEAF_KEYS
 from tillcast.frames import derive, summarise, union_all
 from tillcast.functions.numbers import from_cents, lenient_sum
 from tillcast.operators.anomalies import fences
@@ -13,6 +15,9 @@ from tillcast.operators.sheet import LISTING_KEYS, UnitSheet
 # The quantile sketch's rank error is at most the inverse of this.
 SKETCH_ACCURACY = 1000
 
+# The checks that need no comparison of the sheet with the prices.
+_ROW_CHECKS = ("null_cell", "negative_cell", "repeated_price", "null_price", "nonpositive_price", "unknown_week")
+
 
 def count_defects(sheet: UnitSheet, calendar: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per ``check_name`` with its number of ``violations``, 0 included."""
@@ -37,9 +42,6 @@ def count_defects(sheet: UnitSheet, calendar: DataFrame, prices: DataFrame) -> D
     return union_all(row.unpivot([], None, "check_name", "violations") for row in (totals, calendar_totals))
 
 
-_ROW_CHECKS = ("null_cell", "negative_cell", "repeated_price", "null_price", "nonpositive_price", "unknown_week")
-
-
 def _sheet_tallies(sheet: UnitSheet) -> DataFrame:
     suspect = derive(sheet.rows, suspect="filter(cells, cell -> coalesce(cell, -1) < 0)")
     return derive(suspect, negative_cell="size(array_compact(suspect))").selectExpr(
@@ -48,15 +50,23 @@ def _sheet_tallies(sheet: UnitSheet) -> DataFrame:
 
 
 def _price_tallies(prices: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Distinct weeks are counted as bits, so that up to 64 price rows leave the scan as one."""
     weeks = calendar.selectExpr("wm_yr_wk", "true AS is_known").distinct()
-    distinct = summarise(prices, [*PRICE_KEYS, "sell_price"], copies="count(1)")
-    return distinct.join(weeks, "wm_yr_wk", "left").selectExpr(
-        *LISTING_KEYS,
-        "1 AS price_rows",
-        "copies - 1 AS repeated_price",
-        "int(sell_price IS NULL) AS null_price",
-        "int(sell_price <= 0) AS nonpositive_price",
-        "int(is_known IS NULL) AS unknown_week",
+    bits = derive(
+        prices.join(weeks, "wm_yr_wk", "left"), word="shiftright(wm_yr_wk, 6)", bit="shiftleft(1L, int(wm_yr_wk & 63))"
+    )
+
+    def weeks_with(condition: str) -> str:
+        return f"bit_count(bit_or(IF({condition}, bit, 0L)))"
+
+    return summarise(
+        bits,
+        [*LISTING_KEYS, "word"],
+        price_rows=weeks_with("true"),
+        repeated_price=f"count(1) - {weeks_with('true')}",
+        null_price=weeks_with("sell_price IS NULL"),
+        nonpositive_price=weeks_with("sell_price <= 0"),
+        unknown_week=weeks_with("is_known IS NULL"),
     )
 
 
@@ -96,7 +106,10 @@ def reported_days(sheet: UnitSheet) -> DataFrame:
 
 def revenue_fences(sheet: UnitSheet, prices: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Sketched quartiles, and the fences they imply, of the revenue of priced days with sales."""
-    selling = sheet.with_prices(prices).by_day().where("qty_sold > 0 AND get(prices, week) IS NOT NULL")
+    priced = sheet.with_prices(prices)
+    # A task that meets many groups sorts its rows before it sketches them, so the groups are gathered while packed.
+    priced = replace(priced, rows=priced.rows.hint("rebalance", *keys))
+    selling = priced.by_day().where("qty_sold > 0 AND get(prices, week) IS NOT NULL")
     sketched = summarise(
         selling,
         keys,

@@ -12,7 +12,7 @@ from tillcast.errors import PanelError
 from tillcast.frames import derive, other_columns, summarise
 from tillcast.functions.arrays import padded
 from tillcast.functions.dates import MONTHS_PER_YEAR, date_literal, month_sequence, months_from
-from tillcast.functions.numbers import as_money, strict_sum
+from tillcast.functions.numbers import from_cents, strict_sum, to_cents
 
 
 @dataclass(frozen=True)
@@ -55,9 +55,9 @@ def dated(facts: DataFrame) -> DataFrame:
 
 def monthly_totals(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum units and revenue per key and month. One missing input makes that measure's total missing."""
-    return summarise(
-        facts, [*keys, "month"], qty_sold=strict_sum("qty_sold"), sales_amount=as_money(strict_sum("sales_amount"))
-    )
+    in_cents = derive(facts, cents=to_cents("sales_amount"))
+    sums = {"qty_sold": strict_sum("qty_sold"), "sales_amount": from_cents(strict_sum("cents"))}
+    return summarise(in_cents, [*keys, "month"], **sums)
 
 
 def describe_index(panel: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.columns import LEAF_KEYS, RATES, TOTALS
+from tillcast.columns import LEAF_KEYS, RATES
 from tillcast.frames import derive
-from tillcast.functions.numbers import as_money, lenient_sum
+from tillcast.functions.numbers import from_cents, lenient_sum, to_cents
 from tillcast.operators import hierarchy
 from tillcast.operators.hierarchy import DEPARTMENTS, ITEMS
 from tillcast.operators.panel import MonthSpan, dated
@@ -35,14 +35,16 @@ def hierarchy_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum monthly units and revenue on all twelve levels, from one item in one store up to the total."""
-    sums = {"qty_sold": lenient_sum("qty_sold"), "sales_amount": as_money(lenient_sum("sales_amount"))}
-    nodes = hierarchy.sum_up(dated(read_table(spark, data_dir, "item_months")), ITEMS, ["month"], sums, "item_id")
+    facts = derive(dated(read_table(spark, data_dir, "item_months")), cents=to_cents("sales_amount"))
+    sums = {name: lenient_sum(name) for name in ("qty_sold", "cents")}
+    nodes = hierarchy.sum_up(facts, ITEMS, ["month"], sums, "item_id")
     return nodes.selectExpr(
         f"{hierarchy.depth_name(ITEMS.product)} AS product_level",
         f"{hierarchy.depth_name(ITEMS.geography)} AS geo_level",
         *ITEMS.keys,
         "month",
-        *TOTALS,
+        "qty_sold",
+        f"{from_cents('cents')} AS sales_amount",
     )
 
 

@@ -104,7 +104,7 @@ class PartitionedTable:
         """Merge ``changes`` into the partitions they touch, and return those partitions.
 
         Per key, the row that sorts last by ``order_by`` stays; a change wins a tie. A key must determine its
-        partition. ``changes`` is read twice, so it should be cheap, cached or materialised.
+        partition. ``changes`` should hold few rows per key, and is read more than once.
 
         Spark does not swap partitions atomically, so the merged rows are staged first. If a merge stops while
         publishing, the next one publishes the staged rows again before it reads the table.
@@ -113,8 +113,10 @@ class PartitionedTable:
         touched = {row[0] for row in changes.select(self.partition).distinct().collect()}
         if touched:
             both = derive(self.read(touched), is_change="false").unionByName(derive(changes, is_change="true"))
-            merged = newest(both, keys, [*order_by, "is_change"]).drop("is_change")
-            replace_output(self._clustered(merged), self._staging)
+            # One shuffle by range both pairs the keys and clusters the partitions, splitting the large ones.
+            order = list(dict.fromkeys([self.partition, *keys]))
+            merged = newest(both.repartitionByRange(*order), order, [*order_by, "is_change"])
+            replace_output(merged.drop("is_change"), self._staging)
             self._publish_staged()
         return touched
 

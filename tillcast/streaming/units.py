@@ -40,7 +40,7 @@ def keep_latest_units(reports: DataFrame, calendar: DataFrame, output_dir: str)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         replace_output(invalid_reports(batch), f"{quarantine}/batch={batch_id}")
-        units.upsert(valid_reports(batch), CELL_KEYS, REPORT_ORDER)
+        units.upsert(newest(valid_reports(batch), CELL_KEYS, REPORT_ORDER), CELL_KEYS, REPORT_ORDER)
 
     return _maintain(units, dated, apply)
 
