@@ -1,5 +1,7 @@
 """Building small tables and comparing results."""
 
+import contextlib
+import io
 from datetime import date
 from pathlib import Path
 
@@ -97,6 +99,13 @@ def assert_same_rows(actual, expected):
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
+def plan_of(frame):
+    """A DataFrame's physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def tuples(frame, *columns):
     """Some columns of a DataFrame as sorted tuples, nulls first."""
     rows = map(tuple, (frame.select(*columns) if columns else frame).collect())

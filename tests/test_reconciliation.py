@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import numpy as np
@@ -5,14 +6,14 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.support import LEAF, assert_close, tuples
+from tests.support import LEAF, assert_close, plan_of, tuples
 from tillcast.columns import AGGREGATED
 from tillcast.errors import ReconciliationError
 from tillcast.frames import derive
 from tillcast.operators.hierarchy import DEPARTMENTS, ITEMS, Hierarchy, rollup
 from tillcast.operators.markets import GROUP_KEYS, ROW_KEYS
 from tillcast.plans import filed, hierarchy, items
-from tillcast.reconciliation import exact
+from tillcast.reconciliation import exact, iterative, trees
 from tillcast.reconciliation.iterative import reconcile_leaves
 from tillcast.reconciliation.methods import reconcile
 
@@ -139,6 +140,17 @@ def test_weighted_groups_of_items_are_solved_together_and_a_null_blanks_only_its
     assert_close(result.query("run == 'all' and method == 'mint' and item_id == 'I1'").variance, variances)
 
 
+def test_a_full_assortment_is_solved_at_once_with_split_trees_and_no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_WHOLE_TREE", 5)
+    monkeypatch.setattr(iterative, "MAX_BROADCAST_CELLS", 0)
+    leaves = [(f"T{at % 2}", f"S{at}", "C", f"D{item % 2}", f"I{item}") for at in range(6) for item in range(8)]
+    nodes = random_forecasts(spark, leaves, ITEMS).assign(weight=1.0)
+    result = reconcile_leaves(spark.createDataFrame(nodes), ITEMS, [], max_steps=4)
+    assert not re.search("Cartesian|NestedLoop", plan_of(result))
+    expected = brute_force.reconcile(nodes, ITEM_NODE, "mint_ols")[0][(nodes[ITEM_NODE] != AGGREGATED).all(axis=1)]
+    assert_close(result.toPandas().sort_values(ITEM_NODE)["mean"], expected, 1e-5)
+
+
 def test_the_item_solver_fails_rather_than_return_a_rough_answer(spark, assortment):
     with pytest.raises(ReconciliationError, match="did not reach"):
         reconcile_leaves(spark.createDataFrame(assortment.assign(weight=1.0)), ITEMS, [], max_steps=2)

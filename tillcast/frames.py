@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The number of pieces into which a hot group is split.
+SALTS = 128
+
 
 def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns given as Spark SQL expressions."""
@@ -27,6 +30,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def other_columns(frame: DataFrame, *excluded: str) -> list[str]:
     """The frame's columns, in order, without ``excluded``."""
     return [name for name in frame.columns if name not in excluded]
@@ -42,6 +50,26 @@ def newest(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Da
     return winners.selectExpr(*(name if name in keys else f"winner.{name}" for name in frame.columns))
 
 
+def with_group_sums(frame: DataFrame, keys: Sequence[str], salt_by: Sequence[str], /, **values: str) -> DataFrame:
+    """Add to each row the sums of ``values`` over all rows with its keys.
+
+    Without ``salt_by`` this is a window, and each group must fit one task. With it, a group is split by those
+    columns, and only the sums of its pieces meet.
+    """
+    over = f"OVER (PARTITION BY {', '.join(keys)})"
+    if not salt_by:
+        return derive(frame, **{name: f"sum({value}) {over}" for name, value in values.items()})
+    salted = derive(frame, salt=salt(salt_by))
+    pieces = summarise(salted, [*keys, "salt"], **{name: f"sum({value})" for name, value in values.items()})
+    totals = derive(pieces, **{name: f"sum({name}) {over}" for name in values})
+    return salted.drop(*values).join(totals, [*keys, "salt"]).drop("salt")
+
+
+def salt(columns: Sequence[str]) -> str:
+    """An expression that deals rows into :data:`SALTS` pieces by some columns, the same way on every retry."""
+    return f"pmod(xxhash64({', '.join(columns)}), {SALTS})"
+
+
 def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A broadcast table of rows already held in memory, whose number the caller has bounded."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import AGGREGATED
-from tillcast.frames import derive, summarise, union_all
-from tillcast.sources.scratch import materialise
+from tillcast.frames import derive, summarise, union_all, with_group_sums
 
 # Distinct counts are exact up to 2 ** 13 values, and have a standard error of about 1.1% beyond.
 SKETCH_BITS = 13
@@ -134,9 +133,8 @@ def membership(leaves: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     }
     levels = f"explode(array({', '.join(map(str, hierarchy.levels))}))"
     links = derive(derive(leaves.select(*hierarchy.keys).distinct(), level=levels), **node_keys)
-    # Spark splits the join's hot top nodes only if no aggregation sits between the shuffle and the join.
-    sizes = materialise(summarise(links, list(node_keys), node_leaves="count(1)"))
-    return links.join(sizes, list(node_keys)).select(*links.columns, "node_leaves")
+    counted = with_group_sums(links, list(node_keys), hierarchy.geography, node_leaves="1")
+    return counted.select(*links.columns, "node_leaves")
 
 
 def distinct_counts(rows: DataFrame, hierarchy: Hierarchy, by: Sequence[str], column: str) -> DataFrame:

@@ -1,15 +1,25 @@
 """The small-matrix algebra of one place in the geography tree, for a batch of such blocks at once.
 
 A block's unknowns are its totals per product leaf. What lies below it estimates them, its own forecasts
-refine that estimate, and what lies above it adds a final correction.
+refine that estimate, and what lies above it adds a final correction. ``docs/reconciliation.md`` gives the
+equations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from tillcast.columns import AGGREGATED
+
+
+def cover_matrix(nodes: Sequence[tuple[str, ...]], leaves: Sequence[tuple[str, ...]]) -> np.ndarray:
+    """One row per node and one column per leaf, with 1 where the node covers the leaf."""
+    covers = [all(key in (AGGREGATED, own) for key, own in zip(node, leaf)) for node in nodes for leaf in leaves]
+    return np.array(covers, float).reshape(len(nodes), len(leaves))
+
 
 class Estimate(NamedTuple):
     """What a block tells its parent. The estimates of siblings add up.

@@ -18,20 +18,17 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import AGGREGATED
 from tillcast.errors import ReconciliationError
-from tillcast.frames import derive, numbering, other_columns, summarise, union_all
+from tillcast.frames import derive, numbering, other_columns, salt, summarise, union_all
 from tillcast.functions.arrays import EMPTY
 from tillcast.operators.batches import group_rows, to_arrow, to_numpy
 from tillcast.operators.hierarchy import Hierarchy, is_aggregated
-from tillcast.reconciliation.blocks import Blocks, Estimate, Pull, add_up, flatten
+from tillcast.reconciliation.blocks import Blocks, Estimate, Pull, add_up, cover_matrix, flatten
 from tillcast.sources.scratch import materialise
 
 # Blocks are dense in one tree, whose nodes are collected. If the product tree has more nodes than this, the two
 # trees swap roles. If both have, only the iterative solver will do.
 MAX_BLOCK_NODES = 500
 
-# The stores of one state are spread over this many tasks, each of which reports one partial sum.
-SALTS = 64
-
 # Matrix entries handled at once, which bounds a task's memory.
 ENTRIES_PER_STEP = 200_000
 
@@ -75,12 +72,6 @@ def _sweep(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str], pro
     return rows.selectExpr(*(f"{expression} AS {name}" for name, expression in source.items()))
 
 
-def cover_matrix(nodes: Sequence[tuple[str, ...]], leaves: Sequence[tuple[str, ...]]) -> np.ndarray:
-    """One row per node and one column per leaf, with 1 where the node covers the leaf."""
-    covers = [all(key in (AGGREGATED, own) for key, own in zip(node, leaf)) for node in nodes for leaf in leaves]
-    return np.array(covers, float).reshape(len(nodes), len(leaves))
-
-
 def _product_nodes(forecasts: DataFrame, hierarchy: Hierarchy) -> list[tuple[str, ...]]:
     """The distinct product nodes, leaves first; or, if they are too many for a block, just enough to show that."""
     flags = [is_aggregated(key) for key in hierarchy.geography]
@@ -94,7 +85,8 @@ def _product_nodes(forecasts: DataFrame, hierarchy: Hierarchy) -> list[tuple[str
 def _gather_blocks(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str], products: list) -> DataFrame:
     *parents, finest = hierarchy.geography
     slots = numbering(forecasts, hierarchy.product, products, "slot")
-    placed = derive(forecasts.join(slots, list(hierarchy.product)), salt=f"pmod(xxhash64({finest}), {SALTS})")
+    # The stores of one state go to a fixed number of tasks, each of which later reports one partial sum.
+    placed = derive(forecasts.join(slots, list(hierarchy.product)), salt=salt([finest]))
     node = ", ".join(other_columns(placed, *group, *hierarchy.geography, "salt"))
     blocks = summarise(
         placed.repartition(*group, *parents, "salt"),

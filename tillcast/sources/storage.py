@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.errors import OutputError
-from tillcast.frames import derive, newest
+from tillcast.frames import derive, newest, no_rows
 from tillcast.sources import files
 
 # Replace the whole target and mark success, whatever the session's defaults are.
@@ -83,7 +83,7 @@ class PartitionedTable:
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All stored rows, or those of some partitions. A table not yet written is empty."""
         if not self.exists():
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
         if partitions is None:
             return rows

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillcast.columns import LEAF_KEYS, PRICE_KEYS
-from tillcast.frames import derive, newest, summarise, union_all
+from tillcast.frames import derive, newest, no_rows, summarise, union_all
 from tillcast.functions.numbers import lenient_sum
 from tillcast.operators.corrections import (
     CELL_KEYS,
@@ -127,7 +127,7 @@ def _keep_totals(
     enrich: Step = lambda winners: winners,
 ) -> DataFrame:
     """Keep, at ``path``, the ``total`` of a ledger that holds the newest entry per key after ``enrich``."""
-    layout = enrich(entries.sparkSession.createDataFrame([], entries.schema))
+    layout = enrich(no_rows(entries.sparkSession, entries.schema))
     ledger = PartitionedTable.like(layout, f"{path}.ledger", partition)
     totals = PartitionedTable.like(total(layout), path, partition)
 
