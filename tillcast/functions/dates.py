@@ -61,11 +61,6 @@ def is_holiday(day: str) -> str:
     return f"({' OR '.join(fixed + floating)})"
 
 
-def is_working_day(day: str) -> str:
-    """Whether a date is a weekday and no holiday."""
-    return f"({is_weekday(day)} AND NOT {is_holiday(day)})"
-
-
 def working_days_in(month: str) -> str:
     """The number of working days in the month that starts on ``month``, without visiting its days."""
 

@@ -7,16 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.frames import derive, summarise
-from tillcast.functions.dates import date_literal, is_holiday, is_weekday, is_working_day, working_days_in
+from tillcast.functions.dates import date_literal, is_holiday, is_weekday, working_days_in
 from tillcast.functions.numbers import whole_quotient
 from tillcast.operators.panel import MonthSpan
 
 
-def through_year_end(span: MonthSpan) -> MonthSpan:
-    """The span extended to December of its last year, which is as far as forecasts reach."""
-    return MonthSpan(span.first, span.last and span.last.replace(month=12))
-
-
 def day_spine(spark: SparkSession, span: MonthSpan, holidays: DataFrame | None = None) -> DataFrame:
     """One row per date from the span's first month through 31 December of its last year.
 
@@ -67,13 +62,10 @@ def per_working_day(series: DataFrame, span: MonthSpan) -> DataFrame:
     return derive(series, values=f"zip_with(values, {divisors}, (total, days) -> total / days)")
 
 
-def open_days(stores: DataFrame, closures: DataFrame, span: MonthSpan) -> DataFrame:
-    """Per store and month of the span, the working days lost to closures and those that remain."""
-    closed = summarise(
-        derive(closures.where(is_working_day("closed_on")), month="trunc(closed_on, 'month')"),
-        ["store_id", "month"],
-        closed_days="count(DISTINCT closed_on)",
-    )
-    months = derive(stores.select("store_id").distinct(), month=f"explode({span.months})")
+def open_days(stores: DataFrame, closures: DataFrame, spine: DataFrame) -> DataFrame:
+    """Per store and month of a day spine, the working days lost to closures and those that remain."""
+    lost = closures.join(spine.where("is_working_day").selectExpr("date AS closed_on", "month"), "closed_on")
+    closed = summarise(lost, ["store_id", "month"], closed_days="count(DISTINCT closed_on)")
+    months = derive(stores.select("store_id").distinct(), month=f"explode({MonthSpan.of(spine).months})")
     joined = months.join(closed, ["store_id", "month"], "left").fillna({"closed_days": 0})
-    return derive(joined, days=f"{working_days_in('month')} - closed_days")
+    return derive(with_working_days(joined, count_working_days(spine)), days="days - closed_days")

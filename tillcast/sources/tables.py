@@ -31,6 +31,7 @@ SCHEMAS = {
     "upload_lines": {"file_id": "bigint", "kind": "string", "line_no": "int", "line": "string"},
     "item_months": {**_ITEM, "month": "date", "qty_sold": "bigint", "sales_amount": MONEY},
     "store_closures": {"store_id": "string", "closed_on": "date"},
+    "holidays": {"date": "date"},
     "working_days": {"month": "date", "days": "bigint"},
     "dept_rates": {**_LEAF, "month": "date", **dict.fromkeys(TOTALS + RATES, "bigint")},
     "filed_forecasts": {
@@ -88,6 +89,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.selectExpr(*(f"CAST({column} AS {data_type}) AS {column}" for column, data_type in declared.items()))
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """Like :func:`read_table`, but None if the folder has no such table."""
+    return read_table(spark, data_dir, name) if find_table(spark, data_dir, name) else None
+
+
 def read_unit_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide sheet of daily units: six id columns, then any number of day columns."""
     sheet = _open(spark, data_dir, "unit_sheet", lambda position, _: "string" if position < SHEET_ID_COLUMNS else "int")
