@@ -9,9 +9,9 @@ from tests import brute_force
 from tests.support import LEAF, assert_close, plan_of, tuples
 from tillcast.columns import AGGREGATED
 from tillcast.errors import ReconciliationError
+from tillcast.evaluation.markets import GROUP_KEYS, ROW_KEYS
 from tillcast.frames import derive
 from tillcast.operators.hierarchy import DEPARTMENTS, ITEMS, Hierarchy, rollup
-from tillcast.operators.markets import GROUP_KEYS, ROW_KEYS
 from tillcast.plans import filed, hierarchy, items
 from tillcast.reconciliation import exact, iterative, trees
 from tillcast.reconciliation.iterative import reconcile_leaves

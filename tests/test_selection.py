@@ -17,9 +17,9 @@ from tests.support import (
     write_tables,
 )
 from tillcast.errors import PanelError
-from tillcast.operators.accuracy import score
+from tillcast.evaluation.accuracy import score
+from tillcast.evaluation.selection import best_model, tied_for_best
 from tillcast.operators.quantiles import exact_median
-from tillcast.operators.selection import best_model, tied_for_best
 from tillcast.plans import filed, forecast, forecast_sql, models, models_sql, prepare
 from tillcast.plans.shared_sql import Z_SCORES
 
@@ -161,6 +161,11 @@ def test_without_a_cutoff_the_last_six_months_are_held_out(spark, tmp_path):
     assert_same_rows(latest, forecast.baseline_year_end_report(spark, data_dir, cutoff=date(2021, 3, 1)))
 
 
+@pytest.mark.parametrize("job", [filed.best_model_per_leaf, models.forecast_ets])
+def test_other_jobs_also_find_the_cutoff_six_months_back(spark, start_job, odd_dir, job):
+    assert_same_rows(job(spark, odd_dir, cutoff=None), start_job(job, odd_dir).result())
+
+
 @pytest.mark.parametrize("length", [1, 12, 13])
 def test_short_histories_blank_what_they_cannot_support(spark, tmp_path, length):
     data_dir = write_tables(tmp_path, dept_rates=rate_rows(months(2015, 3, length)))

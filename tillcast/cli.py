@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillcast.errors import TillcastError
+from tillcast.evaluation.accuracy import METRICS
 from tillcast.models.families import ALL_FAMILIES
-from tillcast.operators.accuracy import METRICS
 from tillcast.plans import (
     cleaning,
     corrections,

@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillcast.columns import LEAF_KEYS, RATES
+from tillcast.evaluation.accuracy import score, with_errors
+from tillcast.evaluation.selection import best_model, training_end
 from tillcast.frames import derive, summarise
 from tillcast.functions.dates import date_literal
 from tillcast.functions.numbers import lenient_sum, whole
-from tillcast.operators.accuracy import score, with_errors
 from tillcast.operators.hierarchy import DEPARTMENTS, levels_in, rollup
 from tillcast.operators.intervals import bounds
 from tillcast.operators.panel import MonthSpan
-from tillcast.operators.selection import best_model
 from tillcast.operators.series import node_arrays, stack_measures, to_series
 from tillcast.operators.workdays import with_working_days
 from tillcast.reconciliation.methods import ALL_METHODS, reconcile
@@ -45,18 +45,19 @@ def leaf_errors(filed: DataFrame, rates: DataFrame) -> DataFrame:
     return with_errors(filed.where(DEPARTMENTS.is_leaf), to_series(rates, LEAF_KEYS, RATES, span), span, "origin")
 
 
-def filed_at(filed: DataFrame, origin: date) -> DataFrame:
-    """The rows of one origin."""
-    return filed.where(f"origin = {date_literal(origin)}")
+def filed_for_holdout(filed: DataFrame, rates: DataFrame, cutoff: date | None) -> DataFrame:
+    """The rows whose origin is the cutoff or, without one, six months before the rates end."""
+    last_month = None if cutoff else MonthSpan.of(rates).last
+    return filed.where(f"origin = {training_end(cutoff, date_literal(last_month))}")
 
 
-def holdout_scores(filed: DataFrame, rates: DataFrame, cutoff: date) -> DataFrame:
+def holdout_scores(filed: DataFrame, rates: DataFrame, cutoff: date | None) -> DataFrame:
     """Each source's scores per market, leaf and measure, from its forecasts filed at the cutoff."""
-    errors = leaf_errors(filed_at(filed, cutoff), rates)
+    errors = leaf_errors(filed_for_holdout(filed, rates, cutoff), rates)
     return score(errors, [*CONTEST_KEYS, "model"], ["mape", "mase", "n_points"], n_actuals="count(actual)")
 
 
-def newest_winning_forecasts(filed: DataFrame, rates: DataFrame, cutoff: date) -> DataFrame:
+def newest_winning_forecasts(filed: DataFrame, rates: DataFrame, cutoff: date | None) -> DataFrame:
     """The leaf rows of each market's latest origin that come from the source that won their holdout."""
     winners = best_model(holdout_scores(filed, rates, cutoff), CONTEST_KEYS)
     won = filed.where(DEPARTMENTS.is_leaf).join(winners, [*CONTEST_KEYS, "model"], "left_semi")
@@ -90,9 +91,9 @@ def full_year_outlook(winning: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def method_comparison(filed: DataFrame, rates: DataFrame, cutoff: date) -> DataFrame:
+def method_comparison(filed: DataFrame, rates: DataFrame, cutoff: date | None) -> DataFrame:
     """The holdout RMSE per measure, source, level and method, over the points that all methods forecast."""
-    reconciled = reconcile(filed_at(filed, cutoff), DEPARTMENTS, GROUP_KEYS)
+    reconciled = reconcile(filed_for_holdout(filed, rates, cutoff), DEPARTMENTS, GROUP_KEYS)
     points = summarise(reconciled.where("mean IS NOT NULL"), ROW_KEYS, variants="collect_list(struct(method, mean))")
     shared = points.where(f"size(variants) = {len(ALL_METHODS)}").selectExpr(*ROW_KEYS, "inline(variants)")
     errors = derive(node_errors(filed, rates, shared).where("actual IS NOT NULL"), level=DEPARTMENTS.level)

@@ -8,10 +8,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillcast.evaluation.accuracy import score, with_errors
 from tillcast.frames import derive, other_columns, summarise, union_all
 from tillcast.functions.dates import date_literal
 from tillcast.models.families import ALL_FAMILIES, BASELINES, TO_YEAR_END, fit_models, forecast
-from tillcast.operators.accuracy import score, with_errors
 from tillcast.operators.hierarchy import DEPARTMENTS, Hierarchy
 from tillcast.operators.panel import MonthSpan
 from tillcast.operators.quantiles import exact_median
@@ -28,6 +28,11 @@ MAPE_DECIMALS = 9
 ERROR_NOISE = 1e-6
 
 
+def training_end(cutoff: date | None, last_month: str, holdout_months: int = HOLDOUT_MONTHS) -> str:
+    """An expression for the cutoff's month or, without one, for the month that leaves a holdout to ``last_month``."""
+    return date_literal(cutoff.replace(day=1)) if cutoff else f"add_months({last_month}, -{holdout_months})"
+
+
 @dataclass(frozen=True)
 class Contest:
     """Which candidates compete, and on which months.
@@ -65,7 +70,7 @@ class Contest:
 
     def holdout_scores(self, series: DataFrame, span: MonthSpan) -> DataFrame:
         """Fit and reconcile on the months through the cutoff alone, and score each candidate on those after it."""
-        series, origin = materialise(series), self._origin(span)
+        series, origin = materialise(series), self._cutoff_in(span)
         forecasts = replace(self, steps=self.holdout_months).candidates(until(series, origin))
         return score(with_errors(forecasts, series, span, origin, ERROR_NOISE), [*series_keys(series), "model"])
 
@@ -74,7 +79,7 @@ class Contest:
 
         The holdout fits and the final fits run as one job, told apart by a key.
         """
-        series, keys, origin = materialise(series), series_keys(series), self._origin(span)
+        series, keys, origin = materialise(series), series_keys(series), self._cutoff_in(span)
         both = until(derive(series, is_holdout="explode(array(true, false))"), f"IF(is_holdout, {origin}, last_month)")
         forecasts = replace(self, steps=f"IF(is_holdout, {self.holdout_months}, {self.steps})")._contenders(both)
         is_leaf = self.hierarchy.is_leaf
@@ -104,10 +109,8 @@ class Contest:
         reconciled = reconcile(base, self.hierarchy, group, methods, self.solver)
         return derive(reconciled, model="left(model, length(model) - length('base')) || method").drop("method")
 
-    def _origin(self, span: MonthSpan) -> str:
-        if self.cutoff is None:
-            return f"add_months({date_literal(span.last)}, -{self.holdout_months})"
-        return date_literal(self.cutoff.replace(day=1))
+    def _cutoff_in(self, span: MonthSpan) -> str:
+        return training_end(self.cutoff, date_literal(span.last), self.holdout_months)
 
 
 FULL_CONTEST = Contest()

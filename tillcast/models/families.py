@@ -43,9 +43,10 @@ class Family:
     searches: bool = False
 
 
+# The slowest family comes first, so that the quicker ones fill the cores that it leaves idle.
 FAMILIES = {
-    "ETS": Family(ets.fit, "ets", ets.PATH, searches=True),
     "ARIMA": Family(arima.fit, "arima", arima.PATH, searches=True),
+    "ETS": Family(ets.fit, "ets", ets.PATH, searches=True),
     "Naive": Family(partial(naive.fit, lag=1), "naive", naive.PATH),
     "Seasonal_naive": Family(partial(naive.fit, lag=MONTHS_PER_YEAR), "naive", naive.PATH),
 }

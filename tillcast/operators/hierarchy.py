@@ -142,8 +142,10 @@ def distinct_counts(rows: DataFrame, hierarchy: Hierarchy, by: Sequence[str], co
     sketches = summarise(
         rows, [*hierarchy.keys, *by], n_rows="count(1)", sketch=f"theta_sketch_agg(xxhash64({column}), {SKETCH_BITS})"
     )
-    estimate = f"theta_sketch_estimate(theta_union_agg(sketch, {SKETCH_BITS}))"
-    return rollup(sketches, hierarchy, by, {"n_rows": "sum(n_rows)", "n_distinct": estimate})
+    merges = {"n_rows": "sum(n_rows)", "sketch": f"theta_union_agg(sketch, {SKETCH_BITS})"}
+    above = sum_up(sketches, hierarchy, by, merges, hierarchy.geography[-1], hierarchy.levels[1:])
+    nodes = union_all([above, derive(sketches, level="0")])
+    return derive(nodes, n_distinct="theta_sketch_estimate(sketch)").drop("sketch")
 
 
 def nesting_conflicts(facts: DataFrame, relations: Mapping[str, tuple[str, str]]) -> DataFrame:

@@ -7,7 +7,6 @@ computed per series needs no further shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -79,9 +78,8 @@ def _fold_years(
     return fold_blocks(facts.where(span.holds("month")), keys, span.position("month"), measures, aggregate)
 
 
-def until(series: DataFrame, cutoff: date | str) -> DataFrame:
-    """Cut each series after the month ``cutoff``, given as a date or as an expression."""
-    end = date_literal(cutoff) if isinstance(cutoff, date) else cutoff
+def until(series: DataFrame, end: str) -> DataFrame:
+    """Cut each series after the month that the expression ``end`` gives."""
     return derive(
         series,
         values=drop_last("values", f"greatest({months_from(end, 'last_month')}, 0)"),

@@ -8,18 +8,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.columns import LEAF_KEYS
+from tillcast.evaluation import accuracy, markets, selection
+from tillcast.evaluation.markets import CONTEST_KEYS, FILING_KEYS, GROUP_KEYS, ROW_KEYS
+from tillcast.evaluation.selection import DEFAULT_CUTOFF
 from tillcast.frames import derive
-from tillcast.operators import accuracy, intervals, markets, selection
+from tillcast.operators import intervals
 from tillcast.operators.hierarchy import DEPARTMENTS
-from tillcast.operators.markets import CONTEST_KEYS, FILING_KEYS, GROUP_KEYS, ROW_KEYS
-from tillcast.operators.selection import DEFAULT_CUTOFF
 from tillcast.operators.workdays import with_working_days
 from tillcast.plans.forecast import REPORT_KEYS
 from tillcast.reconciliation.bottom_up import with_leaf_sums
 from tillcast.reconciliation.methods import reconcile
-from tillcast.sources.csv_files import write_report
+from tillcast.sources.csv_files import csv_path, write_report
 from tillcast.sources.scratch import output_location
-from tillcast.sources.tables import csv_path, read_table
+from tillcast.sources.tables import read_table
 
 
 def _filed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def reconcile_wls_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reconciled(spark, data_dir, "mint")
 
 
-def reconciliation_gain(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def reconciliation_gain(spark: SparkSession, data_dir: str, cutoff: date | None = DEFAULT_CUTOFF) -> DataFrame:
     """Show on which levels each reconciliation method improves each source's holdout RMSE."""
     return markets.method_comparison(*_filed_and_rates(spark, data_dir), cutoff)
 
@@ -79,26 +80,26 @@ def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.coverage(markets.leaf_errors(*_filed_and_rates(spark, data_dir)), ["measure", "model"])
 
 
-def lowest_mape_with_ties(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def lowest_mape_with_ties(spark: SparkSession, data_dir: str, cutoff: date | None = DEFAULT_CUTOFF) -> DataFrame:
     """List all sources that share the lowest holdout MAPE of a leaf and measure."""
     scores = markets.holdout_scores(*_filed_and_rates(spark, data_dir), cutoff)
     return selection.tied_for_best(scores, CONTEST_KEYS).select(*CONTEST_KEYS, "model", "mape", "n_tied")
 
 
-def best_model_per_leaf(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def best_model_per_leaf(spark: SparkSession, data_dir: str, cutoff: date | None = DEFAULT_CUTOFF) -> DataFrame:
     """Pick exactly one source per leaf and measure by holdout MAPE."""
     scores = markets.holdout_scores(*_filed_and_rates(spark, data_dir), cutoff)
     return selection.best_model(scores, CONTEST_KEYS).select(*CONTEST_KEYS, "model", "mape")
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def model_leaderboard(spark: SparkSession, data_dir: str, cutoff: date | None = DEFAULT_CUTOFF) -> DataFrame:
     """Compare the sources over all leaves: wins, failures and median scores."""
     scores = markets.holdout_scores(*_filed_and_rates(spark, data_dir), cutoff)
     marked = selection.mark_winners(scores, CONTEST_KEYS)
     return selection.leaderboard(marked.where("n_actuals > 0"), ["measure", "model"])
 
 
-def winning_forecasts(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def winning_forecasts(spark: SparkSession, data_dir: str, cutoff: date | None = DEFAULT_CUTOFF) -> DataFrame:
     """Keep, per leaf and measure, the newest forecasts of the source that won the holdout."""
     return markets.newest_winning_forecasts(*_filed_and_rates(spark, data_dir), cutoff)
 
@@ -115,14 +116,14 @@ def monthly_amount_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(with_working_days(leaves), **columns).select(*ROW_KEYS, "days", *columns)
 
 
-def year_end_outlook(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def year_end_outlook(spark: SparkSession, data_dir: str, cutoff: date | None = DEFAULT_CUTOFF) -> DataFrame:
     """Add the winning forecasts to the year's actual totals, on every level of each market."""
     filed, rates = _filed_and_rates(spark, data_dir)
     return markets.full_year_outlook(markets.newest_winning_forecasts(filed, rates, cutoff), rates)
 
 
 def publish_filed_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date | None = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Write ``filed_report.csv``: each leaf's winning revenue and unit forecasts side by side."""
     report = intervals.side_by_side_report(winning_forecasts(spark, data_dir, cutoff), ["market_id", *REPORT_KEYS])

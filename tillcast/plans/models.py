@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.columns import LEAF_KEYS
+from tillcast.evaluation.accuracy import rolling_baseline_errors, score
+from tillcast.evaluation.selection import DEFAULT_CUTOFF, HOLDOUT_MONTHS, training_end
 from tillcast.models import quick
 from tillcast.models.families import ALL_FAMILIES, describe_fits, fit_models, forecast
 from tillcast.models.stationarity import with_differencing_order
-from tillcast.operators.accuracy import rolling_baseline_errors, score
 from tillcast.operators.decomposition import with_strengths
-from tillcast.operators.selection import DEFAULT_CUTOFF, HOLDOUT_MONTHS
 from tillcast.operators.series import until
 from tillcast.plans.inputs import load_node_series
 from tillcast.sources.scratch import output_location
@@ -42,18 +42,19 @@ def forecast_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(fit_models(load_node_series(spark, data_dir), ["Seasonal_naive"])).drop("model")
 
 
-def forecast_ets(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def forecast_ets(spark: SparkSession, data_dir: str, cutoff: date | None = DEFAULT_CUTOFF) -> DataFrame:
     """Forecast each series' holdout months by exponential smoothing of an automatically chosen form."""
     return _forecast_holdout(load_node_series(spark, data_dir), "ETS", cutoff)
 
 
-def forecast_arima(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def forecast_arima(spark: SparkSession, data_dir: str, cutoff: date | None = DEFAULT_CUTOFF) -> DataFrame:
     """Forecast each series' holdout months by seasonal ARIMA of automatically chosen orders."""
     return _forecast_holdout(load_node_series(spark, data_dir), "ARIMA", cutoff)
 
 
-def _forecast_holdout(series: DataFrame, family: str, cutoff: date) -> DataFrame:
-    forecasts = forecast(fit_models(until(series, cutoff), [family]), HOLDOUT_MONTHS, keep=["spec", "status"])
+def _forecast_holdout(series: DataFrame, family: str, cutoff: date | None) -> DataFrame:
+    training = until(series, training_end(cutoff, "last_month"))
+    forecasts = forecast(fit_models(training, [family]), HOLDOUT_MONTHS, keep=["spec", "status"])
     return forecasts.select(*SERIES_KEYS, "month", "spec", "mean", "variance", "status")
 
 

@@ -13,7 +13,7 @@ from tillcast.columns import ITEM_KEYS, LEAF_KEYS, MONEY, RATES, TOTALS
 from tillcast.errors import InputError
 from tillcast.functions.text import quoted
 from tillcast.sources import files
-from tillcast.sources.csv_files import read_csv, read_header
+from tillcast.sources.csv_files import csv_path, read_csv, read_header
 from tillcast.sources.storage import is_half_written, table_path
 
 # The unit sheet starts with a row label and the item keys. Every later column is a day.
@@ -76,11 +76,6 @@ def table_version(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return path and files.version(spark, path)
 
 
-def csv_path(folder: str, name: str) -> str:
-    """Where a named table lies in CSV form."""
-    return f"{folder}/{name}.csv"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's declared columns, in their declared types. Other columns are ignored."""
     declared = SCHEMAS[name]

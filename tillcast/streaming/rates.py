@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillcast.columns import LEAF_KEYS, RATES
+from tillcast.evaluation.markets import breaches
 from tillcast.frames import derive, summarise
 from tillcast.models.families import fit_models, forecast
-from tillcast.operators.markets import breaches
 from tillcast.operators.panel import every_month
 from tillcast.operators.series import stack_measures
 from tillcast.sources.storage import replace_output, table_path
