@@ -59,7 +59,8 @@ def test_filed_forecasts_match_the_dense_projection(result_of, data_dir, method)
         Hierarchy(product=("cat", "dept"), geography=("land", "town", "shop")),
     ],
 )
-def test_other_depths_and_a_hot_parent_match_the_dense_projection(spark, tree):
+def test_other_depths_and_a_hot_parent_match_the_dense_projection(spark, monkeypatch, tree):
+    monkeypatch.setattr(exact, "ENTRIES_PER_SUM", 400)
     places = [{"land": f"L{shop % 7 // 6}", "town": f"T{shop % 7 // 3}", "shop": f"S{shop}"} for shop in range(150)]
     products = [{"cat": f"C{dept // 2}", "dept": f"D{dept}"} for dept in range(3)]
     leaves = [tuple((place | goods)[key] for key in tree.keys) for place in places for goods in products]

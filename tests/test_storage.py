@@ -8,7 +8,7 @@ from tests.support import assert_same_rows, tuples
 from tillcast.errors import InputError, OutputError, TillcastError
 from tillcast.sources.csv_files import write_report
 from tillcast.sources.scratch import shared_dir
-from tillcast.sources.storage import PartitionedTable, write_table
+from tillcast.sources.storage import PartitionedTable, is_half_written, write_table
 from tillcast.sources.tables import read_table
 
 SCHEMA = "key string, version int, value int, period int"
@@ -41,10 +41,11 @@ def test_a_partition_lost_while_publishing_is_restored_by_the_next_merge(spark,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(PartitionedTable, "_overwrite_partitions", empty_the_partition_and_stop)
         stored.upsert(spark.createDataFrame([("a", 2, 11, 1)], SCHEMA), ["key"], ["version"])
-    assert stored.read({1}).isEmpty()
+    assert stored.read({1}).isEmpty() and is_half_written(spark, stored.path)
 
     stored.upsert(spark.createDataFrame([("c", 2, 31, 2)], SCHEMA), ["key"], ["version"])
     assert tuples(stored.read(), "key", "value") == [("a", 11), ("b", 20), ("c", 31), ("d", 40)]
+    assert not is_half_written(spark, stored.path)
 
 
 def test_what_the_library_did_not_write_is_never_replaced(spark, tmp_path):

@@ -103,6 +103,7 @@ def fit_best_order(observed: np.ndarray, diffs: int, seasonal_diffs: int) -> dic
     def difference(columns: np.ndarray) -> np.ndarray:
         return reduce(lambda result, spacing: _multiply(result, step, spacing), spacings, columns)
 
+    # The overhang is what the last observations add to the differences of the months after them.
     values, overhang = np.split(difference(observed.T)[sum(spacings) :], [length - sum(spacings)])
     used = len(values)
     size = np.abs(values).max(axis=0)

@@ -27,12 +27,14 @@ from tillcast.sources.scratch import materialise
 
 # Blocks are dense in one tree, whose nodes are collected. If the product tree has more nodes than this, the two
 # trees swap roles. If both have, only the iterative solver will do.
-MAX_BLOCK_NODES = 500
+MAX_BLOCK_NODES = 200
 
-# Matrix entries handled at once, which bounds a task's memory.
-ENTRIES_PER_STEP = 200_000
+# Matrix entries that are solved, and that are summed, at once. These bound a task's memory.
+ENTRIES_PER_SOLVE = 200_000
+ENTRIES_PER_SUM = 8_000_000
 
 _NUMBERS = pa.list_(pa.float64())
+_NODE_NUMBERS = ("nodes.slot", "nodes.mean", "nodes.variance", "nodes.weight")
 
 
 def reconcile_exactly(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str]) -> DataFrame:
@@ -49,6 +51,7 @@ def reconcile_exactly(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequenc
 
 
 def _sweep(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str], products: list) -> DataFrame:
+    """A tier is the blocks of one depth. ``below`` holds their children's partial sums and is null for stores."""
     cover = cover_matrix(products, [node for node in products if AGGREGATED not in node])
     blocks = materialise(_gather_blocks(forecasts, hierarchy, group, products))
     place_keys = [[*group, *hierarchy.geography[:depth]] for depth in range(len(hierarchy.geography) + 1)]
@@ -83,6 +86,7 @@ def _product_nodes(forecasts: DataFrame, hierarchy: Hierarchy) -> list[tuple[str
 
 
 def _gather_blocks(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str], products: list) -> DataFrame:
+    """One row per group and place, with its ``depth`` and its ``nodes``, each of which knows its product ``slot``."""
     *parents, finest = hierarchy.geography
     slots = numbering(forecasts, hierarchy.product, products, "slot")
     # The stores of one state go to a fixed number of tasks, each of which later reports one partial sum.
@@ -97,19 +101,20 @@ def _gather_blocks(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[s
     return derive(blocks.drop("salt"), depth=depth)
 
 
-_NODE_NUMBERS = ("nodes.slot", "nodes.mean", "nodes.variance", "nodes.weight")
-
-
 def _report_up(tier: DataFrame, parent_keys: list[str], cover: np.ndarray) -> DataFrame:
     """The blocks' estimates, already summed per parent within each batch."""
 
+    def sum_by_parent(*columns: pa.Array) -> pa.Table:
+        keys, numbers = columns[: len(parent_keys)], columns[len(parent_keys) :]
+        estimates = np.vstack([flatten(_load_blocks(cover, *step).estimate) for step in _in_steps(numbers, cover)])
+        parents, children = group_rows(pa.table(list(keys), parent_keys))
+        sums = np.stack([estimates[rows].sum(axis=0) for rows in children])
+        return parents.append_column("below", to_arrow(sums, _NUMBERS))
+
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            steps = _in_steps(batch.columns[len(parent_keys) :], cover)
-            estimates = np.vstack([flatten(_load_blocks(cover, *columns).estimate) for columns in steps])
-            parents, children = group_rows(pa.table(batch.select(parent_keys)))
-            sums = np.stack([estimates[rows].sum(axis=0) for rows in children])
-            yield from parents.append_column("below", to_arrow(sums, _NUMBERS)).to_batches()
+        for batch in batches:
+            for columns in _in_steps(batch.columns, cover, ENTRIES_PER_SUM):
+                yield from sum_by_parent(*columns).to_batches()
 
     schema = tier.select(*parent_keys, "below").schema.toNullable()
     return tier.selectExpr(*parent_keys, "below", *_NODE_NUMBERS).mapInArrow(report, schema)
@@ -136,8 +141,8 @@ def _settle(tier: DataFrame, keys: list[str], cover: np.ndarray) -> DataFrame:
     return tier.select(*keys, "nodes", result("above", "below", *_NODE_NUMBERS).alias("result"))
 
 
-def _in_steps(columns: Sequence[pa.Array], cover: np.ndarray) -> Iterator[list[pa.Array]]:
-    size = max(ENTRIES_PER_STEP // len(cover) ** 2, 1)
+def _in_steps(columns: Sequence[pa.Array], cover: np.ndarray, entries: int = ENTRIES_PER_SOLVE) -> Iterator[list]:
+    size = max(entries // len(cover) ** 2, 1)
     for start in range(0, len(columns[0]), size):
         yield [column.slice(start, size) for column in columns]
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tillcast.errors import OutputError
 from tillcast.frames import derive, newest, no_rows
 from tillcast.sources import files
+from tillcast.sources.scratch import cached
 
 # Replace the whole target and mark success, whatever the session's defaults are.
 _WHOLE_TARGET = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -38,8 +39,18 @@ def write_table(frame: DataFrame, path: str, partition: str | None = None) -> Da
 
 
 def is_half_written(spark: SparkSession, path: str) -> bool:
-    """Whether a job began to replace the output at ``path`` and did not finish."""
-    return files.exists(spark, _claim_marker(path)) and not files.is_complete(spark, path)
+    """Whether a job began to replace the table at ``path``, or to publish a merge into it, and did not finish."""
+    if not files.exists(spark, _claim_marker(path)):
+        return False
+    return not files.is_complete(spark, path) or _has_unpublished_merge(spark, path)
+
+
+def _staging(path: str) -> str:
+    return f"{path}.staged"
+
+
+def _has_unpublished_merge(spark: SparkSession, path: str) -> bool:
+    return files.is_complete(spark, _staging(path)) and not files.exists(spark, f"{_staging(path)}/_PUBLISHED")
 
 
 def _claim_marker(path: str) -> str:
@@ -104,31 +115,29 @@ class PartitionedTable:
         """Merge ``changes`` into the partitions they touch, and return those partitions.
 
         Per key, the row that sorts last by ``order_by`` stays; a change wins a tie. A key must determine its
-        partition. ``changes`` should hold few rows per key, and is read more than once.
+        partition. ``changes`` should hold few rows per key.
 
         Spark does not swap partitions atomically, so the merged rows are staged first. If a merge stops while
         publishing, the next one publishes the staged rows again before it reads the table.
         """
         self._publish_staged()
-        touched = {row[0] for row in changes.select(self.partition).distinct().collect()}
-        if touched:
-            both = derive(self.read(touched), is_change="false").unionByName(derive(changes, is_change="true"))
-            # One shuffle by range both pairs the keys and clusters the partitions, splitting the large ones.
-            order = list(dict.fromkeys([self.partition, *keys]))
-            merged = newest(both.repartitionByRange(*order), order, [*order_by, "is_change"])
-            replace_output(merged.drop("is_change"), self._staging)
-            self._publish_staged()
+        with cached(changes):
+            touched = {row[0] for row in changes.select(self.partition).distinct().collect()}
+            if touched:
+                replace_output(self._merged(self.read(touched), changes, keys, order_by), _staging(self.path))
+        self._publish_staged()
         return touched
 
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}.staged"
+    def _merged(self, stored: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+        """One shuffle by range both pairs the keys and clusters the partitions, splitting the large ones."""
+        both = derive(stored, is_change="false").unionByName(derive(changes, is_change="true"))
+        order = list(dict.fromkeys([self.partition, *keys]))
+        return newest(both.repartitionByRange(*order), order, [*order_by, "is_change"]).drop("is_change")
 
     def _publish_staged(self) -> None:
-        published = f"{self._staging}/_PUBLISHED"
-        if files.is_complete(self.spark, self._staging) and not files.exists(self.spark, published):
-            self._overwrite_partitions(self.spark.read.schema(self.schema).parquet(self._staging))
-            files.write_marker(self.spark, published)
+        if _has_unpublished_merge(self.spark, self.path):
+            self._overwrite_partitions(self.spark.read.schema(self.schema).parquet(_staging(self.path)))
+            files.write_marker(self.spark, f"{_staging(self.path)}/_PUBLISHED")
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         _claim(self.spark, self.path)

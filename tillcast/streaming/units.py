@@ -29,8 +29,6 @@ from tillcast.streaming.feeds import catch_up
 
 LATE_AFTER_DAYS = 7
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def keep_latest_units(reports: DataFrame, calendar: DataFrame, output_dir: str) -> DataFrame:
     """Keep ``latest_units``, the winning report per item, store and day, and quarantine invalid reports."""
@@ -54,7 +52,7 @@ def keep_monthly_totals(reports: DataFrame, calendar: DataFrame, prices: DataFra
         partition="month",
         keys=CELL_KEYS,
         order_by=REPORT_ORDER,
-        enrich=lambda winners: with_price(winners, prices),
+        prices=prices,
         total=lambda ledger: summarise(ledger, [*LEAF_KEYS, "month"], **sums),
     )
 
@@ -74,7 +72,7 @@ def keep_weekly_revenue(
         partition="week_block",
         keys=[*CELL_KEYS, "wm_yr_wk"],
         order_by=[*REPORT_ORDER, "revision_id"],
-        enrich=lambda winners: with_price(winners, prices),
+        prices=prices,
         total=_weekly_revenue,
     )
     return totals.drop("week_block")
@@ -123,18 +121,23 @@ def _keep_totals(
     partition: str,
     keys: Sequence[str],
     order_by: Sequence[str],
-    total: Step,
-    enrich: Step = lambda winners: winners,
+    total: Callable[[DataFrame], DataFrame],
+    prices: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep, at ``path``, the ``total`` of a ledger that holds the newest entry per key after ``enrich``."""
-    layout = enrich(no_rows(entries.sparkSession, entries.schema))
+    """Keep, at ``path``, the ``total`` of a ledger with the newest entry per key, priced if ``prices`` are given."""
+    layout = no_rows(entries.sparkSession, entries.schema)
+    layout = layout if prices is None else with_price(layout, prices)
     ledger = PartitionedTable.like(layout, f"{path}.ledger", partition)
     totals = PartitionedTable.like(total(layout), path, partition)
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def record(batch: DataFrame) -> set:
+        if prices is None:
+            return ledger.upsert(batch, keys, order_by)
         with cached(newest(batch, keys, order_by)) as winners:
-            touched = ledger.upsert(enrich(winners), keys, order_by)
-        totals.replace_partitions(total(ledger.read(touched)))
+            return ledger.upsert(with_price(winners, prices), keys, order_by)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        totals.replace_partitions(total(ledger.read(record(batch))))
 
     return _maintain(totals, entries, apply)
 
