@@ -20,7 +20,7 @@ logger = logging.getLogger("tillcast")
 SOURCE_WEIGHTS, MAX_REPEATS = (5, 2, 1), 3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 SHARDS, RECORD_OVERHEAD_BYTES = 40, 16
-NEIGHBOURS, QUERY_ID_STEP, PRUNING_FACTOR = 20, 20, 2.0
+NEIGHBOURS, QUERY_ID_STEP, PRUNING_FACTOR = 20, 20, 1.5
 REPEAT_BYTES = 100
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
