@@ -59,7 +59,8 @@ def near_duplicate_groups(
     named = prints.where("doc_id IS NOT NULL")
     keys = materialise(named.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n_rows")))
 
-    tries = _deal_into_tries(keys, max_distance).repartition("fixed", "root")
+    # Cutting in another order can lead to the same trie.
+    tries = _deal_into_tries(keys, max_distance).repartition("fixed", "root").distinct()
     links = tries.sortWithinPartitions("fixed", "root", "fingerprint").mapInArrow(
         partial(_link_within_tries, max_distance=max_distance), "high long, low long"
     )
