@@ -43,7 +43,7 @@ def test_the_excess_of_capped_sources_is_reshared_again_and_again(spark):
     docs = documents(spark, ["w " * size for size in sizes.values()], source=list(sizes))
     rows = records(plan_mix(docs, cyclic_weights([5, 2, 1])))
     assert {row["source"]: row["target"] for row in rows} == pytest.approx(brute_force_targets(sizes))
-    assert {row["source"]: row["copies"] for row in rows if row["rate"] % 1 == 0} == {"Z": 3, "b": 3, "\U00010000": 0}
+    assert {row["source"]: row["copies"] for row in rows if row["rate"] % 1 == 0} == {"Z": 3, "a": 3, "\U00010000": 0}
 
 
 def test_copies_come_near_the_targets_however_the_rates_are_joined(spark, monkeypatch):
