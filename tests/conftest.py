@@ -29,14 +29,29 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan as for tables that are too large to be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="session")
+def samples_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01.")
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def small_dir(samples_dir):
+    return f"{samples_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def medium_dir(samples_dir):
+    return f"{samples_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -99,10 +99,10 @@ def assert_same_rows(actual, expected):
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
-def plan_of(frame):
+def plan_of(frame, mode="formatted"):
     """A DataFrame's physical plan as text."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
+        frame.explain(mode)
     return text.getvalue()
 
 

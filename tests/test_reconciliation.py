@@ -13,9 +13,10 @@ from tillcast.evaluation.markets import GROUP_KEYS, ROW_KEYS
 from tillcast.frames import derive
 from tillcast.operators.hierarchy import DEPARTMENTS, ITEMS, Hierarchy, rollup
 from tillcast.plans import filed, hierarchy, items
-from tillcast.reconciliation import exact, iterative, trees
+from tillcast.reconciliation import exact, iterative, tiles, trees
 from tillcast.reconciliation.iterative import reconcile_leaves
 from tillcast.reconciliation.methods import reconcile
+from tillcast.sources.scratch import materialise
 
 ITEM_NODE = list(ITEMS.keys)
 JOBS = {"bu": filed.reconcile_bottom_up, "mint": filed.reconcile_wls_var, "mint_ols": filed.reconcile_ols}
@@ -34,6 +35,15 @@ def random_forecasts(spark, leaves, tree, seed=0):
     return nodes[list(tree.keys)].assign(**moments)
 
 
+def is_item(nodes):
+    return (nodes[ITEM_NODE] != AGGREGATED).all(axis=1).to_numpy()
+
+
+def assert_dense(result, nodes, keys, method="mint"):
+    result, nodes = result.sort_values(list(keys)), nodes.sort_values(list(keys))
+    assert_close([result["mean"], result.variance], brute_force.reconcile(nodes, list(keys), method))
+
+
 def test_a_worked_example(spark):
     rows = [("T", "S", "C", AGGREGATED, 100.0, 4.0), ("T", "S", "C", "A", 30.0, 1.0), ("T", "S", "C", "B", 58.0, 3.0)]
     forecasts = derive(spark.createDataFrame(rows, [*LEAF, "mean", "variance"]), resid_var="variance")
@@ -60,7 +70,7 @@ def test_filed_forecasts_match_the_dense_projection(result_of, data_dir, method)
     ],
 )
 def test_other_depths_and_a_hot_parent_match_the_dense_projection(spark, monkeypatch, tree):
-    monkeypatch.setattr(exact, "ENTRIES_PER_SUM", 400)
+    monkeypatch.setattr(exact, "NODES_PER_BUNDLE", 40)
     places = [{"land": f"L{shop % 7 // 6}", "town": f"T{shop % 7 // 3}", "shop": f"S{shop}"} for shop in range(150)]
     products = [{"cat": f"C{dept // 2}", "dept": f"D{dept}"} for dept in range(3)]
     leaves = [tuple((place | goods)[key] for key in tree.keys) for place in places for goods in products]
@@ -74,21 +84,36 @@ def test_leaves_without_aggregates_stay_as_they_are(spark):
     assert tuples(reconcile(leaves, DEPARTMENTS, []), "mean", "variance") == [(3, 2)] * 4
 
 
-def test_a_store_without_its_state_is_refused(spark):
-    nodes = spark.createDataFrame([(AGGREGATED, "S", "C", "A", 1.0, 1.0)], [*LEAF, "mean", "variance"])
-    with pytest.raises(ReconciliationError, match="keeps a finer one"):
-        reconcile(nodes, DEPARTMENTS, [], ["mint_ols"])
+def test_an_aggregate_may_keep_its_store_and_sum_over_states(spark):
+    leaves = [(state, store, "C", dept) for state in "TU" for store in "RS" for dept in "AB"]
+    nodes = random_forecasts(spark, leaves[1:], DEPARTMENTS)
+    nodes = pd.concat([nodes, nodes.query("state_id == 'U' and store_id == 'S'").assign(state_id=AGGREGATED)])
+    assert_dense(reconcile(spark.createDataFrame(nodes), DEPARTMENTS, [], ["mint"]).toPandas(), nodes, LEAF)
+
 
+def test_many_small_markets_with_keys_of_their_own(spark):
+    rows = [
+        (market, f"T{market}", f"S{market}", f"C{market}", dept, mean + market, variance, variance)
+        for market in range(201)
+        for dept, mean, variance in ((AGGREGATED, 100.0, 4.0), (f"A{market}", 30.0, 1.0), (f"B{market}", 58.0, 3.0))
+    ]
+    nodes = pd.DataFrame(rows, columns=["market", *LEAF, "mean", "variance", "resid_var"])
+    result = reconcile(spark.createDataFrame(nodes), DEPARTMENTS, ["market"], ["mint"]).toPandas()
+    for market, own in nodes.groupby("market"):
+        assert_dense(result[result.market == market], own, LEAF)
+
+
+def test_one_sparse_group_with_two_large_trees(spark):
+    pairs = {(store, (store + step) % 220) for store in range(220) for step in (0, 7, 90)}
+    leaves = [(f"T{store % 5}", f"S{store}", f"C{dept % 9}", f"D{dept}") for store, dept in pairs]
+    nodes = random_forecasts(spark, leaves, DEPARTMENTS)
+    result = reconcile(spark.createDataFrame(nodes), DEPARTMENTS, [], ["mint"])
+    assert_dense(result.toPandas(), nodes, LEAF)
 
-def test_the_trees_swap_roles_when_only_the_geography_fits_a_block(spark, assortment, monkeypatch):
-    nodes = spark.createDataFrame(assortment)
-    monkeypatch.setattr(exact, "MAX_BLOCK_NODES", 20)
-    result = reconcile(nodes, ITEMS, [], ["mint"]).toPandas().sort_values(ITEM_NODE)
-    assert_close([result["mean"], result.variance], brute_force.reconcile(assortment, ITEM_NODE, "mint"))
 
-    monkeypatch.setattr(exact, "MAX_BLOCK_NODES", 10)
-    with pytest.raises(ReconciliationError, match="Both trees"):
-        reconcile(nodes, ITEMS, [], ["mint"])
+def test_stores_hear_from_their_state_on_split_keys_and_each_tier_is_settled_once(spark, assortment, no_broadcasts):
+    plan = plan_of(reconcile(spark.createDataFrame(assortment), ITEMS, [], ["mint"]), "simple")
+    assert plan.count("ArrowEvalPython") == 1 and re.search(r"SortMergeJoin \[state_id#\d+, salt#", plan)
 
 
 def test_methods_are_compared_on_the_points_they_all_forecast(result_of, data_dir):
@@ -133,12 +158,50 @@ def test_weighted_groups_of_items_are_solved_together_and_a_null_blanks_only_its
     result = reconcile(nodes, ITEMS, ["run"], ["mint", "mint_ols"], reconcile_leaves).toPandas().sort_values(ITEM_NODE)
     assert result.groupby(["run", "method"]).ngroups == 6
     for (run, method), leaves in result.groupby(["run", "method"]):
-        is_leaf = (groups[run][ITEM_NODE] != AGGREGATED).all(axis=1)
-        assert_close(leaves["mean"], brute_force.reconcile(groups[run], ITEM_NODE, method)[0][is_leaf], 1e-4)
+        means, variances = np.array(brute_force.reconcile(groups[run], ITEM_NODE, method))[:, is_item(groups[run])]
+        assert_close(leaves["mean"], means, 1e-4)
+        assert_close(leaves.variance, variances)
+
+
+def test_item_deviations_stay_close_to_the_dense_projection_with_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "STORES_PER_TILE", 8)
+    random = np.random.default_rng(2)
+    pairs = [(store, item) for store in range(40) for item in range(60) if random.random() < 0.2]
+    leaves = [(f"T{store % 3}", f"S{store}", f"C{item % 4 // 2}", f"D{item % 4}", f"I{item}") for store, item in pairs]
+    nodes = random_forecasts(spark, leaves, ITEMS)
+    result = reconcile(spark.createDataFrame(nodes), ITEMS, [], ["mint", "mint_ols"], reconcile_leaves).toPandas()
+    for method, found in result.sort_values(ITEM_NODE).groupby("method"):
+        dense = brute_force.reconcile(nodes, ITEM_NODE, method)[1][is_item(nodes)]
+        misses = np.abs(np.sqrt(found.variance / dense) - 1)
+        assert (misses < 0.05).mean() >= 0.99 and misses.max() > 1e-6
+
+
+def test_the_item_solver_takes_many_groups_with_a_large_top(spark):
+    leaves = [(f"T{at}", f"S{at}", f"C{dept % 3}", f"D{dept}", f"I{dept}") for at in range(50) for dept in range(10)]
+    nodes = random_forecasts(spark, leaves, ITEMS)
+    runs = derive(spark.createDataFrame(nodes).drop("variance"), run="explode(sequence(1, 104))", weight="resid_var")
+    result = reconcile_leaves(derive(runs, mean="mean * run"), ITEMS, ["run"]).toPandas()
+    result = result.sort_values(["run", *ITEM_NODE])
+    expected = brute_force.reconcile(nodes, ITEM_NODE, "mint")[0][is_item(nodes)]
+    assert_close(result["mean"] / result.run, np.tile(expected, 104), 1e-4)
+
+
+def test_without_broadcasts_a_step_shuffles_the_items_once(spark, assortment, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(iterative, "MAX_BROADCAST_CELLS", 0)
+    plans, shifts = [], iterative._CellSystem.shifts
+
+    def watched(system, items, directions):
+        result = shifts(system, items, materialise(directions))
+        plans.append(plan_of(result, "simple"))
+        return result
 
-    own_tree = assortment[assortment.item_id == "I1"]
-    variances = brute_force.reconcile(own_tree, ITEM_NODE, "mint")[1][own_tree.store_id != AGGREGATED]
-    assert_close(result.query("run == 'all' and method == 'mint' and item_id == 'I1'").variance, variances)
+    monkeypatch.setattr(iterative._CellSystem, "shifts", watched)
+    result = reconcile_leaves(spark.createDataFrame(assortment.assign(weight=1.0)).drop("variance"), ITEMS, [])
+    expected = brute_force.reconcile(assortment, ITEM_NODE, "mint_ols")[0][is_item(assortment)]
+    assert_close(result.toPandas().sort_values(ITEM_NODE)["mean"], expected, 1e-4)
+    # Between the cached items and the result lie the shuffle of the items by tree and that of their sums by cell.
+    above_items = re.findall(r"Exchange hashpartitioning\((.*)\)", plans[-1].split("InMemoryTableScan")[0])
+    assert ["item_id" in keys for keys in above_items] == [False, True]
 
 
 def test_a_full_assortment_is_solved_at_once_with_split_trees_and_no_broadcast(spark, monkeypatch):
@@ -148,7 +211,7 @@ def test_a_full_assortment_is_solved_at_once_with_split_trees_and_no_broadcast(s
     nodes = random_forecasts(spark, leaves, ITEMS).assign(weight=1.0)
     result = reconcile_leaves(spark.createDataFrame(nodes), ITEMS, [], max_steps=4)
     assert not re.search("Cartesian|NestedLoop", plan_of(result))
-    expected = brute_force.reconcile(nodes, ITEM_NODE, "mint_ols")[0][(nodes[ITEM_NODE] != AGGREGATED).all(axis=1)]
+    expected = brute_force.reconcile(nodes, ITEM_NODE, "mint_ols")[0][is_item(nodes)]
     assert_close(result.toPandas().sort_values(ITEM_NODE)["mean"], expected, 1e-5)
 
 

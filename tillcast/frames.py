@@ -65,6 +65,11 @@ def with_group_sums(frame: DataFrame, keys: Sequence[str], salt_by: Sequence[str
     return salted.drop(*values).join(totals, [*keys, "salt"]).drop("salt")
 
 
+def key_hash(columns: Sequence[str]) -> str:
+    """An expression for a 64-bit id of the values in some columns, of which there may be none."""
+    return f"xxhash64({', '.join(columns)})" if columns else "1L"
+
+
 def salt(columns: Sequence[str]) -> str:
     """An expression that deals rows into :data:`SALTS` pieces by some columns, the same way on every retry."""
     return f"pmod(xxhash64({', '.join(columns)}), {SALTS})"
@@ -75,9 +80,3 @@ def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
     return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema)))
-
-
-def numbering(frame: DataFrame, keys: Sequence[str], values: Iterable[Sequence], name: str) -> DataFrame:
-    """A lookup table that gives each listed value of a frame's ``keys`` its place in the list, as ``name``."""
-    schema = f"{name} int, {frame.select(*keys).schema.toNullable().toDDL()}"
-    return lookup_table(frame.sparkSession, [(place, *value) for place, value in enumerate(values)], schema)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 # Series handled at once: enough to spread NumPy's cost per call, few enough to stay in the CPU cache.
 SERIES_PER_STEP = 512
@@ -46,6 +47,33 @@ def series_udf(compute: Callable[..., Mapping], fields: str, min_length: int = 1
     return F.arrow_udf(run, schema).asNondeterministic()
 
 
+def row_udf(compute: Callable, result_type: str) -> Callable:
+    """Wrap ``compute`` as a function of columns in which each row is a whole small problem.
+
+    An array of structs arrives as a dictionary of NumPy arrays, one per field. NaN in a result becomes null.
+    """
+    schema = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(schema)
+
+    def run(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(compute, *map(_row_values, columns))), arrow_type, from_pandas=True)
+
+    return F.arrow_udf(run, schema).asNondeterministic()
+
+
+def _row_values(column: pa.Array) -> list:
+    if not pa.types.is_list(column.type) or not pa.types.is_struct(column.type.value_type):
+        return column.to_pylist()
+    records, fields = column.flatten(), {}
+    for name, values in zip(records.type.names, records.flatten()):
+        if pa.types.is_list(values.type):
+            fields[name] = to_numpy(values.flatten()).reshape(len(values), -1 if len(values) else 0)
+        else:
+            fields[name] = to_numpy(values)
+    bounds = pairwise([0, *to_numpy(column.value_lengths()).cumsum()])
+    return [{name: values[first:last] for name, values in fields.items()} for first, last in bounds]
+
+
 def group_rows(keys: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
     """The distinct rows of a batch of keys, and for each the places where it occurs."""
     numbered = keys.append_column("place", pa.array(np.arange(len(keys))))

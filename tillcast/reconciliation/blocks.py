@@ -12,13 +12,19 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillcast.columns import AGGREGATED
+from tillcast.frames import key_hash
+from tillcast.operators.hierarchy import is_aggregated
 
 
-def cover_matrix(nodes: Sequence[tuple[str, ...]], leaves: Sequence[tuple[str, ...]]) -> np.ndarray:
-    """One row per node and one column per leaf, with 1 where the node covers the leaf."""
-    covers = [all(key in (AGGREGATED, own) for key, own in zip(node, leaf)) for node in nodes for leaf in leaves]
-    return np.array(covers, float).reshape(len(nodes), len(leaves))
+def node_code(keys: Sequence[str]) -> str:
+    """An expression for a node as an array of numbers: an id, then a hash of each key or 0 where it is summed over."""
+    return f"array({', '.join([key_hash(keys), *(f'IF({is_aggregated(key)}, 0L, xxhash64({key}))' for key in keys)])})"
+
+
+def cover_matrix(nodes: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """From rows of codes, one row per node and one column per leaf, with 1 where the node covers the leaf."""
+    kept, own = nodes[..., :, None, 1:], leaves[..., None, :, 1:]
+    return ((kept == 0) | (kept == own)).all(axis=-1).astype(float)
 
 
 class Estimate(NamedTuple):
@@ -36,9 +42,14 @@ class Estimate(NamedTuple):
     give: np.ndarray
     covariance: np.ndarray
 
+    @classmethod
+    def none(cls, leaves: int) -> Estimate:
+        """The estimate of one block with nothing in it."""
+        return cls(np.zeros((1, 2)), np.zeros((1, leaves, 1)), *np.zeros((2, 1, leaves, leaves)))
+
 
 class Pull(NamedTuple):
-    """What a block tells its children.
+    """What one block tells its children.
 
     Attributes:
         missing: whether any block of the group has a null mean, and a null variance.
@@ -55,31 +66,22 @@ class Pull(NamedTuple):
     covariance: np.ndarray
     noise: np.ndarray
 
-
-def flatten(message: Estimate | Pull) -> np.ndarray:
-    """One row of numbers per block."""
-    return np.hstack([part.reshape(len(part), -1) for part in message])
-
-
-def add_up(kind: type[Estimate | Pull], numbers: np.ndarray, lengths: np.ndarray, leaves: int) -> Estimate | Pull:
-    """Per block, the sum of the flattened messages, possibly none, that fill its next ``lengths`` numbers."""
-    sizes = [2, leaves] + [leaves**2] * (len(kind._fields) - 2)
-    sums = np.zeros((len(lengths), sum(sizes)))
-    np.add.at(sums, np.repeat(np.arange(len(sums)), lengths // sum(sizes)), numbers.reshape(-1, sum(sizes)))
-    missing, vector, *matrices = np.split(sums, np.cumsum(sizes[:-1]), axis=1)
-    return kind(missing, vector[:, :, None], *(matrix.reshape(len(sums), leaves, leaves) for matrix in matrices))
+    @classmethod
+    def none(cls, leaves: int) -> Pull:
+        """The pull on the top block."""
+        return cls(np.zeros(2), np.zeros((leaves, 1)), *np.zeros((3, leaves, leaves)))
 
 
 class Blocks:
     """Blocks that have combined their own forecasts with the estimate from below.
 
-    ``cover`` has one row per product node, leaves first, with a 1 for each leaf under it. ``present`` says which
-    of those nodes each block has, and ``forecasts`` stacks their means, variances and weights. Blocks at the
-    bottom of the tree have no ``below``: their leaf forecasts take its place.
+    ``cover`` has, per block, one row per product node with a 1 for each leaf under it. ``present`` says which
+    of those rows are not padding, and ``forecasts`` stacks their means, variances and weights. Blocks at the
+    bottom of the tree have no ``below``: their leaves, which come first, take its place.
     """
 
     def __init__(self, cover: np.ndarray, present: np.ndarray, forecasts: np.ndarray, below: Estimate | None):
-        leaves = cover.shape[1]
+        leaves = cover.shape[2]
         no_mean, no_variance, no_weight = np.isnan(forecasts).any(axis=2)
         missing = np.column_stack([no_mean | no_weight, no_variance]).astype(float)
         mean, variance, weight = np.nan_to_num(forecasts, nan=1.0)[..., None]
@@ -102,31 +104,35 @@ class Blocks:
             self._kept @ below.covariance @ self._kept.mT + gain @ (variance * gain.mT),
         )
 
-    def settle(self, above: Pull) -> tuple[np.ndarray, np.ndarray]:
-        """The reconciled mean and variance of every product node, NaN where a null has spread."""
+    def settle(self, above: Pull, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The reconciled mean and variance of every product node, NaN where a null has spread.
+
+        ``at`` gives the place of each block's leaves among those of their common parent.
+        """
         missing, totals, give, own = self.estimate
-        share, noise = give @ above.stiffness, give @ above.noise
-        echo = share @ own
+        share, noise = give @ above.stiffness[at], give @ above.noise[at]
+        echo = np.take_along_axis(share, at[:, None, :], axis=2) @ own
         covariance = own - echo - echo.mT + share @ above.covariance @ share.mT + noise @ noise.mT
-        mean = (self._cover @ (totals + give @ above.force))[:, :, 0]
+        mean = (self._cover @ (totals + give @ above.force[at]))[:, :, 0]
         variance = np.maximum(((self._cover @ covariance) * self._cover).sum(axis=2), 0)
         missing = missing + above.missing
         mean[missing[:, 0] > 0] = np.nan
         variance[missing.any(axis=1)] = np.nan
         return mean, variance
 
-    def pull(self, above: Pull) -> Pull:
-        """The message for the blocks' children."""
-        lever, kept = np.linalg.solve(self._system, self._sums).mT, self._kept
-        passed_on = kept.mT @ above.stiffness
-        spreads, axes = np.linalg.eigh(above.covariance - self.estimate.covariance)
-        from_own = (lever - passed_on @ self._gain) * np.sqrt(self._variance).mT
-        from_siblings = passed_on @ (axes * np.sqrt(np.maximum(spreads, 0))[:, None, :])
-        noise = np.concatenate([from_own, from_siblings, kept.mT @ above.noise], axis=2)
+    def pull(self, above: Pull, at: np.ndarray) -> Pull:
+        """The message for the children of a single block."""
+        lever, kept = np.linalg.solve(self._system[0], self._sums[0]).T, self._kept[0]
+        passed_on, siblings = kept.T @ above.stiffness[at], above.covariance.copy()
+        siblings[np.ix_(at, at)] -= self.estimate.covariance[0]
+        spreads, axes = np.linalg.eigh(siblings)
+        from_own = (lever - passed_on[:, at] @ self._gain[0]) * np.sqrt(self._variance[0]).T
+        from_siblings = passed_on @ (axes * np.sqrt(np.maximum(spreads, 0)))
+        noise = np.hstack([from_own, from_siblings, kept.T @ above.noise[at]])
         return Pull(
-            self.estimate.missing + above.missing,
-            lever @ self._gap + kept.mT @ above.force,
-            lever @ self._sums + passed_on @ kept,
-            self._below.covariance,
-            np.linalg.qr(noise.mT, mode="r").mT,
+            self.estimate.missing[0] + above.missing,
+            lever @ self._gap[0] + kept.T @ above.force[at],
+            lever @ self._sums[0] + passed_on[:, at] @ kept,
+            self._below.covariance[0],
+            np.linalg.qr(noise.T, mode="r").T,
         )

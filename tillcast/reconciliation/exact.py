@@ -4,162 +4,90 @@ This is the minimum-trace method of Wickramasuriya et al. (2019) for diagonal we
 a matrix as large as a whole group. Here the unit of work is a block: the product nodes of one store, of one
 state, or of the total. Blocks report to their parent through a sum and hear back through a join, so the cost
 is linear in the number of stores and no task ever holds a whole group.
+
+A block's matrices are as wide as the number of product leaves under that block, whatever other blocks and groups hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import AGGREGATED
-from tillcast.errors import ReconciliationError
-from tillcast.frames import derive, numbering, other_columns, salt, summarise, union_all
-from tillcast.functions.arrays import EMPTY
-from tillcast.operators.batches import group_rows, to_arrow, to_numpy
+from tillcast.frames import derive, other_columns, summarise, union_all
+from tillcast.operators.batches import row_udf
 from tillcast.operators.hierarchy import Hierarchy, is_aggregated
-from tillcast.reconciliation.blocks import Blocks, Estimate, Pull, add_up, cover_matrix, flatten
+from tillcast.reconciliation import bundles
+from tillcast.reconciliation.blocks import node_code
 from tillcast.sources.scratch import materialise
 
-# Blocks are dense in one tree, whose nodes are collected. If the product tree has more nodes than this, the two
-# trees swap roles. If both have, only the iterative solver will do.
-MAX_BLOCK_NODES = 200
-
-# Matrix entries that are solved, and that are summed, at once. These bound a task's memory.
-ENTRIES_PER_SOLVE = 200_000
-ENTRIES_PER_SUM = 8_000_000
-
-_NUMBERS = pa.list_(pa.float64())
-_NODE_NUMBERS = ("nodes.slot", "nodes.mean", "nodes.variance", "nodes.weight")
+# The stores of a state are dealt into bundles of about this many nodes. Each reports and hears back on its own.
+NODES_PER_BUNDLE = 4096
 
 
 def reconcile_exactly(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str]) -> DataFrame:
     """Replace ``mean`` by the coherent means with the least sum of squared changes, each divided by ``weight``.
 
-    ``variance`` becomes that of the new mean, for uncorrelated forecasts. Aggregates may be absent. A null mean
-    or weight blanks its whole group, and a null variance blanks the group's variances.
+    ``variance`` becomes that of the new mean, for uncorrelated forecasts. Aggregates may be absent, and may sum
+    over any set of keys. A null mean or weight blanks its whole group, and a null variance blanks the group's
+    variances. The tree that grows with the data should be given as the geography.
     """
-    for oriented in (hierarchy, Hierarchy(product=hierarchy.geography, geography=hierarchy.product)):
-        products = _product_nodes(forecasts, oriented)
-        if len(products) <= MAX_BLOCK_NODES:
-            return _sweep(forecasts, oriented, group, products)
-    raise ReconciliationError(f"Both trees have more than {MAX_BLOCK_NODES} nodes. Use the iterative solver.")
-
-
-def _sweep(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str], products: list) -> DataFrame:
-    """A tier is the blocks of one depth. ``below`` holds their children's partial sums and is null for stores."""
-    cover = cover_matrix(products, [node for node in products if AGGREGATED not in node])
-    blocks = materialise(_gather_blocks(forecasts, hierarchy, group, products))
-    place_keys = [[*group, *hierarchy.geography[:depth]] for depth in range(len(hierarchy.geography) + 1)]
-
-    tiers = [derive(blocks.where(f"depth = {len(hierarchy.geography)}"), below="CAST(NULL AS array<double>)")]
-    for depth in reversed(range(len(hierarchy.geography))):
-        keys = place_keys[depth]
-        parts = union_all([blocks.where(f"depth = {depth}"), _report_up(tiers[0], keys, cover)])
-        tier = summarise(parts, keys, nodes="flatten(collect_list(nodes))", below="flatten(collect_list(below))")
-        tiers.insert(0, materialise(tier) if depth else tier)
-
-    settled = [materialise(_settle(derive(tiers[0], above=EMPTY), place_keys[0], cover))]
-    for depth, tier in enumerate(tiers[1:], start=1):
-        above = settled[-1].selectExpr(*place_keys[depth - 1], "result.pull AS above")
-        settled.append(_settle(tier.join(above, place_keys[depth - 1], "left"), place_keys[depth], cover))
-
-    rows = union_all(settled).selectExpr("*", "posexplode(nodes) AS (place, node)")
-    source = {name: f"node.{name}" for name in forecasts.columns} | {name: name for name in group}
-    source |= {key: f"coalesce({key}, '{AGGREGATED}')" for key in hierarchy.geography}
+    top, *lower = geography = hierarchy.geography
+    strays = (f"{is_aggregated(parent)} AND NOT {is_aggregated(child)}" for parent, child in pairwise(geography))
+    parents = summarise(
+        forecasts, [*group, *geography[:-1]], n_nodes="count(1)", strays=f"bool_or({' OR '.join(strays) or 'false'})"
+    )
+    most_nodes, has_strays = parents.selectExpr("coalesce(max(n_nodes), 0)", "bool_or(strays)").first()
+    if has_strays:
+        # A node that keeps its store but sums over states ties the states together. Within a block that is allowed.
+        return reconcile_exactly(forecasts, Hierarchy((top, *hierarchy.product), tuple(lower)), group)
+
+    gathered = materialise(_gather(forecasts, hierarchy, group, most_nodes // NODES_PER_BUNDLE + 1))
+    settled = _sweep(gathered, [[*group, *geography[:depth]] for depth in range(len(geography))])
+    source = {name: f"node.row.{name}" for name in forecasts.columns} | {name: name for name in group}
     source |= {name: f"result.{name}[place]" for name in ("mean", "variance")}
+    rows = settled.selectExpr(*group, "result", "posexplode(nodes) AS (place, node)")
     return rows.selectExpr(*(f"{expression} AS {name}" for name, expression in source.items()))
 
 
-def _product_nodes(forecasts: DataFrame, hierarchy: Hierarchy) -> list[tuple[str, ...]]:
-    """The distinct product nodes, leaves first; or, if they are too many for a block, just enough to show that."""
-    flags = [is_aggregated(key) for key in hierarchy.geography]
-    strays = " OR ".join(["false", *(f"{parent} AND NOT {child}" for parent, child in pairwise(flags))])
-    found = summarise(forecasts, hierarchy.product, strays=f"bool_or({strays})").limit(MAX_BLOCK_NODES + 1).collect()
-    if any(row.strays for row in found):
-        raise ReconciliationError(f"A node sums over one of {hierarchy.geography} but keeps a finer one.")
-    return sorted((tuple(row[:-1]) for row in found), key=lambda node: (AGGREGATED in node, node))
-
-
-def _gather_blocks(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str], products: list) -> DataFrame:
-    """One row per group and place, with its ``depth`` and its ``nodes``, each of which knows its product ``slot``."""
+def _gather(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str], salts: int) -> DataFrame:
+    """One row of ``nodes`` per bundle of stores and per block above them, with its ``depth`` and ``salt``."""
     *parents, finest = hierarchy.geography
-    slots = numbering(forecasts, hierarchy.product, products, "slot")
-    # The stores of one state go to a fixed number of tasks, each of which later reports one partial sum.
-    placed = derive(forecasts.join(slots, list(hierarchy.product)), salt=salt([finest]))
-    node = ", ".join(other_columns(placed, *group, *hierarchy.geography, "salt"))
-    blocks = summarise(
-        placed.repartition(*group, *parents, "salt"),
-        [*group, *hierarchy.geography, "salt"],
-        nodes=f"collect_list(struct({node}))",
+    keys = [*group, *parents, "depth", "salt"]
+    placed = derive(
+        forecasts,
+        depth=" + ".join(f"int(NOT {is_aggregated(key)})" for key in hierarchy.geography),
+        salt=f"pmod(xxhash64({finest}), {salts})",
     )
-    depth = " + ".join(f"int(NOT {is_aggregated(key)})" for key in hierarchy.geography)
-    return derive(blocks.drop("salt"), depth=depth)
-
-
-def _report_up(tier: DataFrame, parent_keys: list[str], cover: np.ndarray) -> DataFrame:
-    """The blocks' estimates, already summed per parent within each batch."""
-
-    def sum_by_parent(*columns: pa.Array) -> pa.Table:
-        keys, numbers = columns[: len(parent_keys)], columns[len(parent_keys) :]
-        estimates = np.vstack([flatten(_load_blocks(cover, *step).estimate) for step in _in_steps(numbers, cover)])
-        parents, children = group_rows(pa.table(list(keys), parent_keys))
-        sums = np.stack([estimates[rows].sum(axis=0) for rows in children])
-        return parents.append_column("below", to_arrow(sums, _NUMBERS))
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for columns in _in_steps(batch.columns, cover, ENTRIES_PER_SUM):
-                yield from sum_by_parent(*columns).to_batches()
-
-    schema = tier.select(*parent_keys, "below").schema.toNullable()
-    return tier.selectExpr(*parent_keys, "below", *_NODE_NUMBERS).mapInArrow(report, schema)
-
-
-def _settle(tier: DataFrame, keys: list[str], cover: np.ndarray) -> DataFrame:
-    """Each block's ``nodes`` with a ``result``: their reconciled values, and the pull on the block's children."""
-
-    def settle_step(above: pa.Array, below: pa.Array, slots: pa.Array, *forecasts: pa.Array) -> pa.Array:
-        blocks, message = _load_blocks(cover, below, slots, *forecasts), _receive(Pull, above, cover)
-        offsets = pa.array(np.concatenate([[0], np.cumsum(to_numpy(slots.value_lengths()))]), pa.int32())
-        values = [
-            pa.ListArray.from_arrays(offsets, to_arrow(matrix[_cells(slots)], pa.float64()))
-            for matrix in blocks.settle(message)
-        ]
-        pull = below if below.null_count else to_arrow(flatten(blocks.pull(message)), _NUMBERS)
-        return pa.StructArray.from_arrays([*values, pull], ["mean", "variance", "pull"])
-
-    def settle(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([settle_step(*step) for step in _in_steps(columns, cover)])
-
-    fields = "mean array<double>, variance array<double>, pull array<double>"
-    result = F.arrow_udf(settle, fields).asNondeterministic()
-    return tier.select(*keys, "nodes", result("above", "below", *_NODE_NUMBERS).alias("result"))
-
-
-def _in_steps(columns: Sequence[pa.Array], cover: np.ndarray, entries: int = ENTRIES_PER_SOLVE) -> Iterator[list]:
-    size = max(entries // len(cover) ** 2, 1)
-    for start in range(0, len(columns[0]), size):
-        yield [column.slice(start, size) for column in columns]
-
-
-def _cells(slots: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The block and the product slot of every node."""
-    return np.repeat(np.arange(len(slots)), to_numpy(slots.value_lengths())), to_numpy(slots.flatten())
-
-
-def _load_blocks(cover: np.ndarray, below: pa.Array, slots: pa.Array, *forecasts: pa.Array) -> Blocks:
-    cells, present = _cells(slots), np.zeros((len(slots), len(cover)))
-    present[cells] = 1
-    dense = np.ones((len(forecasts), *present.shape))
-    for target, column in zip(dense, forecasts):
-        target[cells] = to_numpy(column.flatten())
-    return Blocks(cover, present, dense, None if below.null_count else _receive(Estimate, below, cover))
-
+    row = f"struct({', '.join(other_columns(forecasts, *group, 'mean', 'variance'))})"
+    numbers = f"struct(xxhash64({finest}) AS block, {node_code(hierarchy.product)} AS code, mean, variance, weight)"
+    return summarise(placed.repartition(*keys), keys, nodes=f"collect_list(struct({row} AS row, {numbers} AS numbers))")
+
+
+def _sweep(gathered: DataFrame, place_keys: list[list[str]]) -> DataFrame:
+    """Give every row its ``result``. A tier is the rows of one depth, and ``below`` holds their children's reports."""
+    report = row_udf(bundles.report, "binary")("nodes.numbers", "below")
+    settle = row_udf(bundles.settle, "mean array<double>, variance array<double>, pull binary")
+    result = settle("nodes.numbers", "below", "above")
+
+    tiers = [derive(gathered.where(f"depth = {len(place_keys)}"), below="CAST(NULL AS array<binary>)")]
+    for depth, keys in reversed(list(enumerate(place_keys))):
+        own = gathered.where(f"depth = {depth}").select(*keys, "nodes")
+        tier = summarise(
+            union_all([own, tiers[0].select(*keys, "salt", report.alias("report"))]),
+            keys,
+            nodes="flatten(collect_list(nodes))",
+            below="collect_list(report)",
+            salts="collect_set(salt)",
+        ).withColumn("salt", F.lit(0))
+        tiers.insert(0, materialise(tier) if depth else tier)
 
-def _receive(kind: type[Estimate | Pull], messages: pa.Array, cover: np.ndarray) -> Estimate | Pull:
-    return add_up(kind, to_numpy(messages.flatten()), to_numpy(messages.value_lengths()), cover.shape[1])
+    settled, tier = [], derive(tiers[0], above="CAST(NULL AS binary)")
+    for keys, children in zip(place_keys, tiers[1:]):
+        settled.append(materialise(tier.select(*keys, "nodes", "salts", result.alias("result"))))
+        # The message is copied once per bundle, so the stores of a large state do not meet on one key.
+        messages = settled[-1].selectExpr(*keys, "explode(salts) AS salt", "result.pull AS above")
+        tier = children.join(messages.hint("merge"), [*keys, "salt"])
+    return union_all([*settled, tier.select(*place_keys[0], "nodes", result.alias("result"))])

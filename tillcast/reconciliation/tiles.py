@@ -1,0 +1,65 @@
+"""Reconciled variances of single items, over all levels of the hierarchy.
+
+Exact ones take a matrix as wide as the number of stores. So the stores are cut into tiles, and each tile gets an
+exact sweep of a hierarchy of its own. That hierarchy keeps the tile's stores and items, and every node above them.
+The other stores of each state are summed into one store, and the other items of each department into one item.
+
+What this leaves out is how forecasts outside the tile differ from one another, which matters less as tiles grow.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillcast.frames import derive, salt, summarise, union_all
+from tillcast.operators.hierarchy import Hierarchy, is_aggregated
+from tillcast.reconciliation.exact import reconcile_exactly
+from tillcast.sources.scratch import materialise
+
+STORES_PER_TILE = 64
+
+_REST = "'<aggregated> outside the tile'"
+_SUMS = {"n_nodes": "sum(n_nodes)", "variance": "sum(variance)", "weight": "sum(weight)", "lightest": "min(lightest)"}
+_SUBTRACTED = {"n_nodes": "-n_nodes", "variance": "-variance", "weight": "-weight"}
+
+
+def leaf_variances(nodes: DataFrame, hierarchy: Hierarchy) -> DataFrame:
+    """The ``problem``, keys and reconciled ``variance`` of each leaf. ``nodes`` has no nulls and is read often."""
+    store, item = hierarchy.geography[-1], hierarchy.product[-1]
+    keys = ["problem", *hierarchy.keys]
+    nodes = nodes.selectExpr(*keys, "1L AS n_nodes", "variance", "weight", "weight AS lightest")
+
+    def lumped(rows: DataFrame, key: str) -> DataFrame:
+        return derive(rows, **{key: f"IF({is_aggregated(key)}, {key}, {_REST})"})
+
+    own = _with_tiles(nodes.where(f"NOT {is_aggregated(store)}"), hierarchy)
+    all_stores = materialise(summarise(lumped(nodes, store), keys, **_SUMS))
+    carried = own.where(f"NOT {is_aggregated(item)}").select("problem", *hierarchy.product, "tile").distinct()
+    own_items = all_stores.join(carried, ["problem", *hierarchy.product])
+    tiles = derive(own.select("problem", "tile").distinct(), salt=salt(["tile"]))
+    everything = summarise(lumped(all_stores, item), keys, **_SUMS)
+    everything = everything.join(tiles.drop("tile").distinct(), "problem").join(tiles, ["problem", "salt"])
+
+    # A sum over what lies outside a tile is the sum over everything, less the tile's own part.
+    less = (derive(lumped(rows, key), **_SUBTRACTED) for rows, key in ((own, store), (own_items, item)))
+    views = summarise(union_all([own, own_items, everything, *less]), [*keys, "tile"], **_SUMS).where("n_nodes > 0")
+    views = views.selectExpr(
+        *keys, "tile", "0D AS mean", "greatest(variance, 0D) AS variance", "greatest(weight, lightest) AS weight"
+    )
+    along_products = Hierarchy(product=hierarchy.geography, geography=hierarchy.product)
+    swept = reconcile_exactly(materialise(views), along_products, ["problem", "tile"])
+    return swept.where(f"{hierarchy.is_leaf} AND {_REST} NOT IN ({store}, {item})").select(*keys, "variance")
+
+
+def _with_tiles(rows: DataFrame, hierarchy: Hierarchy) -> DataFrame:
+    """Add each row's ``tile``. Stores are taken in the order of their keys, so those of a state stay together."""
+    *parents, store = hierarchy.geography
+    region, rows = ", ".join(parents) or "0", derive(rows, salt=salt(hierarchy.product))
+    stores = summarise(rows, hierarchy.geography, salts="collect_set(salt)")
+    stores = materialise(derive(stores, place=f"row_number() OVER (PARTITION BY {region} ORDER BY {store}) - 1"))
+    sizes = summarise(stores, parents, size="count(1)")
+    offsets = derive(sizes, offset=f"sum(size) OVER (ORDER BY {region}) - size")
+    tiles = stores.join(offsets, parents).selectExpr(
+        *hierarchy.geography, "explode(salts) AS salt", f"(offset + place) div {STORES_PER_TILE} AS tile"
+    )
+    return materialise(rows.join(tiles, [*hierarchy.geography, "salt"]).drop("salt"))
