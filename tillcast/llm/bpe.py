@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-import pickle
-from array import array
 from base64 import b64decode
 from collections.abc import Iterator, Mapping
 from pathlib import Path
@@ -13,24 +11,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import InputError
-from tillcast.llm.buffers import binary_array, flat_bytes, text_slices
+from tillcast.llm.buffers import SLICE_BYTES, binary_array, flat_bytes, text_slices
 from tillcast.llm.columns import column, whole_text
-from tillcast.llm.rank_queue import RankQueue, merge_by_rank
+from tillcast.llm.rank_queue import NO_RANK, merge_pieces, merge_table
 
 # The pattern that splits a text into the pieces that the public 50k vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A vocabulary is broadcast, so its size is checked.
-MAX_RANK, MAX_VOCABULARY_BYTES = 1 << 20, 32 << 20
+MAX_VOCABULARY_BYTES = 8 << 20
 
-# A worker remembers the ids of about twice this many short strings.
-CACHE_ENTRIES, CACHED_BYTES = 300_000, 48
-_SLICE_BYTES = 8 << 20
+# The bytes of text, and of distinct pieces, that a task works on at once.
+_SLICE_BYTES, _MERGE_BYTES = 12 << 20, 3 << 20
 _ID_BYTES = 4
 
 
@@ -52,11 +48,13 @@ def encode(
     is about linear in the length of a match, so a megabyte without a space is no problem. A null or empty text has
     no ids. Each row, repeated or not, is encoded alone, without a shuffle.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_WithCode(Encoder(_checked(ranks), pattern)))
+    if regex.compile(pattern).groups:
+        raise ValueError("The split pattern must not have capturing groups.")
+    shared = docs.sparkSession.sparkContext.broadcast((token_array(ranks), merge_table(ranks)))
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(shared.value.encode_all, text_slices(texts, _SLICE_BYTES))
+            yield from (encode_texts(some, *shared.value, pattern) for some in text_slices(texts, _SLICE_BYTES))
 
     return docs.withColumn("token_ids", F.arrow_udf(encode_batches, "array<int>")(whole_text(text_column)))
 
@@ -66,10 +64,7 @@ def decode(docs: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token
 
     No ids give no bytes. A null array, or one that holds a null or an id outside the vocabulary, gives null.
     """
-    by_rank = {rank: token for token, rank in _checked(ranks).items()}
-    # The last entry stands for every unknown id.
-    vocabulary = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.large_binary())
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(token_array(ranks))
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
@@ -79,22 +74,14 @@ def decode(docs: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token
     return docs.withColumn("decoded", F.arrow_udf(decode_batches, "binary")(column(ids_column)))
 
 
-class _WithCode:
-    """Arrives on a worker as the object it wraps. A plain broadcast would need this package installed there."""
-
-    def __init__(self, value: object):
-        self._pickled = cloudpickle.dumps(value)
-
-    def __reduce__(self) -> tuple:
-        return pickle.loads, (self._pickled,)
-
-
-def _checked(ranks: Mapping[bytes, int]) -> dict[bytes, int]:
+def token_array(ranks: Mapping[bytes, int]) -> pa.Array:
+    """Check a vocabulary and list its tokens by id. Unused ids are null, and so is one more entry at the end."""
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise InputError("A byte-level vocabulary needs a token for every single byte.")
-    if not all(0 <= rank < MAX_RANK for rank in ranks.values()) or sum(map(len, ranks)) > MAX_VOCABULARY_BYTES:
-        raise InputError(f"A vocabulary may have ranks below {MAX_RANK} and {MAX_VOCABULARY_BYTES} bytes of tokens.")
-    return dict(ranks)
+    if not all(0 <= rank < NO_RANK for rank in ranks.values()) or sum(map(len, ranks)) > MAX_VOCABULARY_BYTES:
+        raise InputError(f"A vocabulary may have ranks below {NO_RANK} and {MAX_VOCABULARY_BYTES} bytes of tokens.")
+    by_rank = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.large_binary())
 
 
 def _decode_all(rows: pa.Array, vocabulary: pa.Array) -> pa.Array:
@@ -106,49 +93,38 @@ def _decode_all(rows: pa.Array, vocabulary: pa.Array) -> pa.Array:
     return pc.binary_join(per_row, pa.scalar(b"", tokens.type)).cast(pa.binary())
 
 
-class Encoder:
-    """Encodes Arrow batches of texts. Each distinct word of a batch is looked at once, and recent ones are cached."""
-
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks, self._splitter = ranks, regex.compile(pattern)
-        self._queue = RankQueue(max(ranks.values()) + 1)
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-
-    def encode_all(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text."""
-        data, offsets = flat_bytes(texts)
-        cuts = self._safe_cuts(data, offsets)
-        words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        known = [self._recent.get(word) or self._packed_ids(word) for word in distinct]
-        ids, id_offsets = flat_bytes(pa.array(known, pa.large_binary()).take(words.indices))
-        return pa.ListArray.from_arrays(id_offsets[cuts.searchsorted(offsets)] // _ID_BYTES, ids.view(np.int32))
-
-    def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Offsets at which a match is sure to begin, whatever precedes it.
-
-        Under :data:`SPLIT_PATTERN` that holds for a space before anything but white space. Under any other
-        pattern, only the texts' own boundaries are known to be safe.
-        """
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._splitter.pattern == SPLIT_PATTERN:
-            spaces = (data[:-1] == ord(" ")).nonzero()[0]
-            # The bytes with which a white space character can begin in UTF-8.
-            may_be_space = np.isin(data[spaces + 1], list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"), kind="table")
-            is_cut[spaces[~may_be_space]] = True
-        is_cut[offsets] = True
-        return is_cut.nonzero()[0]
-
-    def _packed_ids(self, word: bytes) -> bytes:
-        packed = self._older.get(word)
-        if packed is None:
-            ids = array("i")
-            for match in self._splitter.finditer(word.decode()):
-                ids.extend(merge_by_rank(match[0].encode(), self._ranks, self._queue))
-            packed = ids.tobytes()
-        if len(word) <= CACHED_BYTES:
-            if len(self._recent) >= CACHE_ENTRIES:
-                self._older, self._recent = self._recent, {}
-            self._recent[word] = packed
-        return packed
+def encode_texts(texts: pa.Array, vocabulary: pa.Array, table: tuple, pattern: str = SPLIT_PATTERN) -> pa.Array:
+    """The ids of each text of a batch. Each distinct word is split once, and each distinct piece is merged once."""
+    data, offsets = flat_bytes(texts)
+    cuts = _safe_cuts(data, offsets) if pattern == SPLIT_PATTERN else offsets
+    words = binary_array(data, cuts).dictionary_encode()
+    split = regex.compile(pattern).findall
+    spellings = text_slices(words.dictionary.cast(pa.large_string()), SLICE_BYTES)
+    matches = pa.chunked_array(
+        (list(map(split, some.to_numpy(zero_copy_only=False))) for some in spellings), pa.list_(pa.large_binary())
+    ).combine_chunks()
+    pieces = matches.flatten().dictionary_encode()
+
+    merged = (_packed_ids(some, vocabulary, table) for some in text_slices(pieces.dictionary, _MERGE_BYTES))
+    per_piece = pa.chunked_array(merged, pa.large_binary()).combine_chunks()
+    ids, piece_offsets = flat_bytes(per_piece.take(pieces.indices))
+    per_word = binary_array(ids, piece_offsets[matches.offsets.to_numpy()])
+    ids, word_offsets = flat_bytes(per_word.take(words.indices))
+    return pa.ListArray.from_arrays(word_offsets[cuts.searchsorted(offsets)] // _ID_BYTES, ids.view(np.int32))
+
+
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where a match of :data:`SPLIT_PATTERN` is sure to begin: at a text, or at a space before no white space."""
+    is_cut = np.append(data == ord(" "), True)
+    # The bytes with which a white space character can begin in UTF-8.
+    is_cut[:-2] &= np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"), invert=True)[data[1:]]
+    is_cut[offsets - 1] = False
+    is_cut[offsets] = True
+    return is_cut.nonzero()[0]
+
+
+def _packed_ids(pieces: pa.Array, vocabulary: pa.Array, table: tuple) -> pa.Array:
+    """Each piece's ids as bytes. A piece that is a token is that token, even if no merges lead to it."""
+    ids, offsets = merge_pieces(*flat_bytes(pieces), table)
+    whole = pc.index_in(pieces, vocabulary).view(pa.binary(_ID_BYTES)).cast(pa.large_binary())
+    return pc.coalesce(whole, binary_array(ids, offsets * _ID_BYTES))

@@ -1,93 +1,136 @@
-"""The merge loop of byte-level BPE, driven by a bucket queue over the merge ranks."""
+"""The merge loop of byte-level BPE, driven by a bucket queue over the merge ranks.
+
+Many pieces of text share one linked list and one queue, so all pairs of one rank are merged in a single step,
+whether they lie in many words or in one very long one.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
+
+import numpy as np
+
+from tillcast.llm.buffers import run_lengths, run_starts
+
+# Above every real rank. It stands for a pair that is no token, and for the absence of a part.
+NO_RANK = 1 << 20
+# The most positions of a bucket that are merged in one step.
+_STEP = 1 << 12
 
 
 class RankQueue:
     """A queue of positions by rank: a bucket per rank, under a tree of 64-bit words that marks the filled ones.
 
-    The lowest rank is found with one find-first-set per level, so three steps serve 262,144 ranks however many
+    The lowest rank is found with one find-first-set per level, so four steps serve a million ranks however many
     positions wait.
     """
 
-    def __init__(self, ranks: int):
-        self._buckets: dict[int, list[int]] = {}
-        self._bottom_up: list[list[int]] = []
-        while ranks > 1 or not self._bottom_up:
-            ranks = (ranks + 63) >> 6
-            self._bottom_up.append([0] * ranks)
-        self._top_down = self._bottom_up[::-1]
-        self._unsorted: set[int] = set()
-
-    def push(self, rank: int, position: int) -> None:
-        """Queue a position under a rank."""
-        if rank in self._buckets:
-            self._buckets[rank].append(position)
-            self._unsorted.add(rank)
-            return
-        self._buckets[rank] = [position]
-        for words in self._bottom_up:
-            words[rank >> 6] |= 1 << (rank & 63)
-            rank >>= 6
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out (rank, position), lowest rank and then lowest position first. Pushing meanwhile is allowed."""
-        buckets, unsorted = self._buckets, self._unsorted
-        while buckets:
+    def __init__(self):
+        self._buckets: dict[int, list[np.ndarray]] = {}
+        self._levels = [[0] * (1 + (NO_RANK >> bits)) for bits in (6, 12, 18, 24)]
+
+    def push(self, rank: int, positions: np.ndarray) -> None:
+        """Queue ascending positions under one rank."""
+        bucket = self._buckets.setdefault(rank, [])
+        bucket.append(positions)
+        if len(bucket) == 1:
+            for words in self._levels:
+                words[rank >> 6] |= 1 << (rank & 63)
+                rank >>= 6
+
+    def push_each(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Queue distinct positions, each under its own rank unless that is :data:`NO_RANK`."""
+        entries = np.sort((ranks.astype(np.int64) << 32 | positions)[ranks != NO_RANK])
+        ranks, positions = entries >> 32, entries & 0xFFFFFFFF
+        firsts = run_starts(ranks)
+        for rank, (first, last) in zip(ranks[firsts].tolist(), pairwise([*firsts.tolist(), len(entries)])):
+            self.push(rank, positions[first:last])
+
+    def drain(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Take out the lowest rank with its positions in ascending order, until nothing more has been pushed."""
+        while self._buckets:
             rank = 0
-            for words in self._top_down:
-                word = words[rank]
-                rank = (rank << 6) + (word & -word).bit_length() - 1
-            bucket = buckets[rank]
-            if rank in unsorted:
-                unsorted.remove(rank)
-                bucket.sort(reverse=True)
-            position = bucket.pop()
-            if not bucket:
-                del buckets[rank]
-                bit = rank
-                for words in self._bottom_up:
-                    words[bit >> 6] = remaining = words[bit >> 6] ^ 1 << (bit & 63)
-                    if remaining:
-                        break
-                    bit >>= 6
-            yield rank, position
-
-
-def merge_by_rank(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The token ids of one piece of text. ``queue`` is empty before and after.
-
-    The parts form a doubly linked list, each named by its first byte. A merge leaves the queue entries of the pairs
-    that it destroys where they are; they are recognised as stale when their turn comes.
+            for words in reversed(self._levels):
+                rank = (rank << 6) + (words[rank] & -words[rank]).bit_length() - 1
+            bit = rank
+            for words in self._levels:
+                words[bit >> 6] ^= 1 << (bit & 63)
+                if words[bit := bit >> 6]:
+                    break
+            bucket = self._buckets.pop(rank)
+            yield rank, bucket[0] if len(bucket) == 1 else np.sort(np.concatenate(bucket))
+
+
+def merge_table(ranks: Mapping[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The id of each byte, the sorted codes of all pairs of ids that join to a token, and those tokens' ranks."""
+    pairs = sorted(
+        (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+        for token, rank in ranks.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    )
+    codes, joined = np.array([*pairs, (NO_RANK << 33, NO_RANK)]).T.copy()
+    return np.array([ranks[bytes([byte])] for byte in range(256)], np.int32), codes, joined.astype(np.int32)
+
+
+def merge_pieces(data: np.ndarray, offsets: np.ndarray, table: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of the pieces of ``data`` between ``offsets``, and the offsets of each piece's ids.
+
+    The parts form a doubly linked list, each named by its first byte; -1 is the part beyond a piece's end. A merge
+    leaves the queue entries of the pairs that it destroys where they are. They are skipped when their turn comes.
     """
-    end = len(piece)
-    if not end or piece in ranks:
-        return [ranks[piece]] if end else []
-    following, preceding = list(range(1, end + 1)), list(range(-1, end))
-    # The rank of each part joined with the next, or None.
-    pair_ranks = [ranks.get(piece[at : at + 2]) for at in range(end - 1)] + [None]
-    for at, rank in enumerate(pair_ranks):
-        if rank is not None:
-            queue.push(rank, at)
-    for rank, at in queue.drain():
-        if pair_ranks[at] != rank:
-            continue
-        absorbed, before = following[at], preceding[at]
-        following[at] = after = following[absorbed]
-        preceding[after] = at
-        pair_ranks[at] = pair_ranks[absorbed] = None
-        if after < end:
-            pair_ranks[at] = rank = ranks.get(piece[at : following[after]])
-            if rank is not None:
-                queue.push(rank, at)
-        if at:
-            pair_ranks[before] = rank = ranks.get(piece[before:after])
-            if rank is not None:
-                queue.push(rank, before)
-    ids, at = [], 0
-    while at < end:
-        ids.append(ranks[piece[at : following[at]]])
-        at = following[at]
-    return ids
+    byte_ids, codes, joined = table
+
+    def rank_of(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        wanted = np.int64(left) << 32 | right
+        places = codes.searchsorted(wanted)
+        return np.where(codes[places] == wanted, joined[places], NO_RANK)
+
+    ids = np.append(byte_ids[data], np.int32(NO_RANK))
+    following, preceding = (np.arange(shift, len(ids) + shift, dtype=np.int32) for shift in (1, -1))
+    following[offsets - 1] = preceding[offsets] = -1
+    pair_ranks = np.full(len(ids), NO_RANK, np.int32)
+    pair_ranks[:-2] = rank_of(byte_ids[:, None], byte_ids)[data[:-1], data[1:]]
+    pair_ranks[offsets - 1] = NO_RANK
+    queue = RankQueue()
+    queue.push_each(pair_ranks, np.arange(len(ids)))
+
+    for rank, bucket in queue.drain():
+        at = bucket[:_STEP]
+        done, at = at[-1], at[pair_ranks[at] == rank]
+        if len(at):
+            at = _without_overlaps(at, following)
+            absorbed, before = following[at], preceding[at]
+            after = following[absorbed]
+            touches = (after[:-1] == at[1:]).nonzero()[0]
+            before[touches + 1] = at[touches]
+            left_ids = ids[before]
+            left_ids[touches + 1] = rank
+            left_ranks, right_ranks = rank_of(left_ids, rank), rank_of(rank, ids[after])
+            # A merge that makes a pair of lower rank must be followed by that pair, so the rest of the bucket waits.
+            overtaken = (np.minimum(left_ranks, right_ranks) < rank).nonzero()[0]
+            if len(overtaken):
+                columns = (at, absorbed, before, after, left_ranks, right_ranks)
+                at, absorbed, before, after, left_ranks, right_ranks = (each[: overtaken[0] + 1] for each in columns)
+                done = at[-1]
+            ids[at], ids[absorbed], pair_ranks[absorbed] = rank, NO_RANK, NO_RANK
+            following[at], preceding[after] = after, at
+            right_ranks[touches[touches + 1 < len(at)]] = NO_RANK
+            pair_ranks[at] = right_ranks
+            pair_ranks[before] = left_ranks
+            queue.push_each(np.concatenate([left_ranks, right_ranks]), np.concatenate([before, at]))
+        if done < bucket[-1]:
+            queue.push(rank, bucket[bucket.searchsorted(done, side="right") :])
+
+    parts = (ids != NO_RANK).nonzero()[0]
+    return ids[parts], parts.searchsorted(offsets)
+
+
+def _without_overlaps(at: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Of each chain of pairs that share parts, every other one from the left."""
+    is_first = np.concatenate([[True], following[at[:-1]] != at[1:]])
+    if is_first.all():
+        return at
+    firsts = is_first.nonzero()[0]
+    return at[(np.arange(len(at)) - firsts.repeat(run_lengths(firsts, len(at)))) % 2 == 0]
