@@ -75,22 +75,25 @@ def remove_repeats(
     repeated = _later_ones(matched).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
     n_bytes = F.length("text").cast("long")
-    places = F.when(F.isnull("is_original") & (n_bytes >= window), F.array(n_bytes)).otherwise(F.col("places"))
-    marked = texts.join(repeated.hint("merge"), "doc_id", "left").select("doc_id", "text", places.alias("places"))
+    places = F.when(~F.col("is_original") & (n_bytes >= window), F.array(n_bytes)).otherwise(F.col("places"))
+    marked = texts.join(repeated.hint("merge"), "doc_id", "left")
+    # A union pins the column ids of its first input. Without new ones, Spark would not see that the shuffle is shared.
+    marked = marked.select("doc_id", "text", places).toDF("doc_id", "text", "places")
     marked = marked.unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True).withColumn("n_bytes", n_bytes)
     return with_fields(marked, F.arrow_udf(_cut_batch, from_arrow_type(_CUT))("text", "places")).drop("text", "places")
 
 
 def _flag_originals(rows: DataFrame) -> DataFrame:
-    """One row per id, with ``is_original`` true on the first of equal texts and null on the others.
+    """One row per id, with ``is_original`` true on the first of equal texts.
 
     This is the only shuffle of whole texts. The three steps that need them all read its output.
     """
     digest = F.sha2("text", 256)
     digests = rows.groupBy("doc_id").agg(F.min(digest).alias("digest"))
-    firsts = materialise(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).drop("digest"))
+    firsts = materialise(digests.groupBy("digest").agg(F.min("doc_id").alias("first_id")).drop("digest"))
     texts = rows.groupBy("doc_id").agg(F.min_by("text", digest).alias("text"))
-    return texts.join(firsts.withColumn("is_original", F.lit(True)).hint("merge"), "doc_id", "left")
+    flagged = texts.join(firsts.hint("merge"), F.col("doc_id") == F.col("first_id"), "left")
+    return flagged.select("doc_id", "text", F.isnotnull("first_id").alias("is_original"))
 
 
 def _shared(listed: DataFrame) -> DataFrame:
