@@ -11,12 +11,16 @@ from tillcast.columns import AGGREGATED
 from tillcast.errors import ReconciliationError
 from tillcast.evaluation.markets import GROUP_KEYS, ROW_KEYS
 from tillcast.frames import derive
+from tillcast.models.families import fit_models, forecast
 from tillcast.operators.hierarchy import DEPARTMENTS, ITEMS, Hierarchy, rollup
+from tillcast.operators.panel import MonthSpan, dated
+from tillcast.operators.series import node_series
 from tillcast.plans import filed, hierarchy, items
 from tillcast.reconciliation import exact, iterative, tiles, trees
 from tillcast.reconciliation.iterative import reconcile_leaves
 from tillcast.reconciliation.methods import reconcile
 from tillcast.sources.scratch import materialise
+from tillcast.sources.tables import read_table
 
 ITEM_NODE = list(ITEMS.keys)
 JOBS = {"bu": filed.reconcile_bottom_up, "mint": filed.reconcile_wls_var, "mint_ols": filed.reconcile_ols}
@@ -113,7 +117,7 @@ def test_one_sparse_group_with_two_large_trees(spark):
 
 def test_stores_hear_from_their_state_on_split_keys_and_each_tier_is_settled_once(spark, assortment, no_broadcasts):
     plan = plan_of(reconcile(spark.createDataFrame(assortment), ITEMS, [], ["mint"]), "simple")
-    assert plan.count("ArrowEvalPython") == 1 and re.search(r"SortMergeJoin \[state_id#\d+, salt#", plan)
+    assert plan.count("ArrowEvalPython") == 1 and re.search(r"SortMergeJoin \[[^]]*state_id#\d+, salt#", plan)
 
 
 def test_methods_are_compared_on_the_points_they_all_forecast(result_of, data_dir):
@@ -163,10 +167,21 @@ def test_weighted_groups_of_items_are_solved_together_and_a_null_blanks_only_its
         assert_close(leaves.variance, variances)
 
 
-def test_item_deviations_stay_close_to_the_dense_projection_with_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr(tiles, "STORES_PER_TILE", 8)
-    random = np.random.default_rng(2)
-    pairs = [(store, item) for store in range(40) for item in range(60) if random.random() < 0.2]
+@pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
+def test_fitted_items_get_the_variances_of_the_dense_projection_over_all_levels(spark, request, folder):
+    facts = dated(read_table(spark, request.getfixturevalue(folder), "item_months"))
+    series = node_series(facts, ITEMS, ["sales_amount"], MonthSpan.of(facts))
+    base = materialise(forecast(fit_models(series, ["ETS"]), steps=1))
+    nodes = base.toPandas().sort_values(ITEM_NODE)
+    result = reconcile(base, ITEMS, [], ["mint", "mint_ols"], reconcile_leaves).toPandas().sort_values(ITEM_NODE)
+    for method in ("mint", "mint_ols"):
+        expected = brute_force.reconcile(nodes, ITEM_NODE, method)[1][is_item(nodes)]
+        assert_close(result[result.method == method].variance, expected, 1e-6)
+
+
+def test_item_deviations_stay_close_to_the_dense_projection_with_several_tiles(spark):
+    random, stores = np.random.default_rng(2), range(3 * tiles.STORES_PER_TILE + 5)
+    pairs = [(store, item) for store in stores for item in range(80) if random.random() < 2 / (item + 5)]
     leaves = [(f"T{store % 3}", f"S{store}", f"C{item % 4 // 2}", f"D{item % 4}", f"I{item}") for store, item in pairs]
     nodes = random_forecasts(spark, leaves, ITEMS)
     result = reconcile(spark.createDataFrame(nodes), ITEMS, [], ["mint", "mint_ols"], reconcile_leaves).toPandas()

@@ -17,6 +17,7 @@ from tests.support import (
     write_tables,
 )
 from tillcast.errors import PanelError
+from tillcast.evaluation import selection
 from tillcast.evaluation.accuracy import score
 from tillcast.evaluation.selection import best_model, tied_for_best
 from tillcast.operators.quantiles import exact_median
@@ -149,10 +150,18 @@ def test_history_that_ends_in_december_has_an_empty_report_unless_steps_are_give
     assert tuples(longer, "key_date")[::2] == [(month,) for month in months(2016, 1, 14)]
 
 
-def test_history_that_starts_after_the_cutoff_is_still_forecast(spark, tmp_path):
+def test_history_that_starts_after_the_cutoff_is_still_forecast_with_a_warning(spark, tmp_path, caplog):
     data_dir = write_tables(tmp_path, dept_rates=rate_rows(months(2016, 2, 4)))
     assert tuples(forecast.holdout_model_selection(spark, data_dir), "model", "mape") == [("ARIMA_base", None)] * 4
     assert forecast.baseline_year_end_report(spark, data_dir).where("sales_conf_int_90_upper > 0").count() == 14
+    assert caplog.text.count("No holdout month can be scored") == 2
+
+
+def test_the_report_scores_all_sixteen_candidates(spark, tmp_path, monkeypatch):
+    scored = []
+    monkeypatch.setattr(selection, "best_model", lambda *given: scored.append(given[0]) or best_model(*given))
+    forecast.forecast_year_end_report(spark, write_tables(tmp_path, dept_rates=rate_rows(months(2013, 1, 41))))
+    assert scored[0].where("mape IS NOT NULL").select("model").distinct().count() == 16
 
 
 def test_without_a_cutoff_the_last_six_months_are_held_out(spark, tmp_path):

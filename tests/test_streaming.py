@@ -1,4 +1,5 @@
 import itertools
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,9 +7,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests import odd_tables
-from tests.support import assert_same_rows, run_sql, table, write_tables
+from tests.support import assert_same_rows, plan_of, run_sql, table, tuples, write_tables
 from tillcast.errors import InputError
+from tillcast.frames import summarise
 from tillcast.plans import feeds, feeds_sql
+from tillcast.streaming import logs, units
 from tillcast.streaming.feeds import replay_table
 
 JOBS = {
@@ -61,10 +64,9 @@ def test_tables_are_current_after_each_delivery_and_survive_a_stop(spark, tmp_pa
     assert_same_rows(job(spark, arrivals.path, output_dir, batches=1), early)
 
     arrivals.deliver_half()
-    if job is not feeds.stream_interval_breaches:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-            fail_after_writing_a_batch(patch)
-            job(spark, arrivals.path, output_dir, batches=1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        fail_after_writing_a_batch(patch)
+        job(spark, arrivals.path, output_dir, batches=1)
     final = run_sql(statement, arrivals.path)
     assert len(early) and early != final
     assert_same_rows(job(spark, arrivals.path, output_dir, batches=1), final)
@@ -84,4 +86,61 @@ def test_a_single_file_is_read_in_batches_once_and_invalid_reports_are_quarantin
                  WHERE date IS NULL OR qty_sold IS NULL"""
     rejected = spark.read.parquet(f"{tmp_path}/rejected_reports.parquet")
     assert_same_rows(rejected.select("report_id"), run_sql(invalid, odd_dir))
-    assert rejected.select("batch").distinct().count() == 2
+    assert len(list(tmp_path.glob("rejected_reports.parquet/batch=*"))) == 2
+    first, second = (pq.read_table(run)["received_at"].to_pylist() for run in sorted(tmp_path.glob("latest_units/l*")))
+    assert max(first) <= min(second)
+
+
+def stored_rows(folder):
+    files = (path for path in folder.rglob("part-*.parquet") if "rejected" not in str(path))
+    return {path: pq.read_metadata(path).num_rows for path in files}
+
+
+@pytest.mark.parametrize("job", [feeds.stream_latest_units, feeds.stream_monthly_totals], ids=lambda job: job.__name__)
+def test_one_late_report_adds_a_row_per_table_and_rewrites_nothing(spark, tmp_path, job):
+    arrivals, output_dir = Arrivals(tmp_path / "in", ["unit_reports"]), tmp_path / "out"
+    arrivals.deliver_half()
+    arrivals.deliver_half()
+    job(spark, arrivals.path, str(output_dir), batches=1)
+    before = stored_rows(output_dir)
+
+    correction = """SELECT r.* REPLACE (report_id + 9000 AS report_id, (qty_sold + 1)::INT AS qty_sold,
+                                        received_at + INTERVAL 99 DAY AS received_at)
+                    FROM unit_reports r SEMI JOIN day_calendar USING (d) WHERE qty_sold > 0 ORDER BY ALL LIMIT 1"""
+    pq.write_table(run_sql(correction, arrivals.path), tmp_path / "in/unit_reports.parquet/late.parquet")
+    assert_same_rows(job(spark, arrivals.path, str(output_dir), batches=1), run_sql(JOBS[job][1], arrivals.path))
+    after = stored_rows(output_dir)
+    assert before.items() <= after.items()
+    assert sum(after.values()) - sum(before.values()) == (1 if job is feeds.stream_latest_units else 2)
+
+
+@pytest.mark.parametrize(
+    ("job", "table_name", "period"),
+    [
+        (feeds.stream_monthly_totals, "sell_prices", "wm_yr_wk"),
+        (feeds.stream_monthly_totals, "ledger", "date"),
+        (feeds.stream_interval_breaches, "filed_forecasts", "month"),
+    ],
+)
+def test_a_batch_pushes_its_periods_into_scans_of_stored_tables(spark, odd_dir, monkeypatch, job, table_name, period):
+    plans = []
+
+    def watched(write):
+        return lambda frame, *others: plans.append(plan_of(frame)) or write(frame, *others)
+
+    monkeypatch.setattr(units, "materialise", watched(units.materialise))
+    monkeypatch.setattr(logs, "replace_output", watched(logs.replace_output))
+    job(spark, odd_dir, batches=2)
+    filters = re.findall(rf"Location: .*{table_name}.*\n(PushedFilters: .*)?", "\n".join(plans))
+    assert filters and all(re.search(rf"(In|EqualTo)\({period},", pushed) for pushed in filters)
+
+
+def test_a_log_is_compacted_and_any_batch_can_be_repeated(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "RUNS_PER_LEVEL", 2)
+    change = spark.range(3).selectExpr("id AS day", "1L AS n")
+    log = logs.log_like(change, f"{tmp_path}/log", lambda rows: summarise(rows, ["day"], n="sum(n)"), "day")
+    assert log.read().isEmpty()
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        log.append(change, batch_id)
+        assert tuples(log.read()) == [(day, batch_id + 1) for day in range(3)]
+        assert log.before(batch_id + 1).count() == 3 * (batch_id + 1).bit_count()

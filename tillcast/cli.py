@@ -25,6 +25,7 @@ from tillcast.plans import (
     models,
     prepare,
     refresh,
+    reviews,
     shipments,
     stages,
 )
@@ -34,7 +35,8 @@ from tillcast.sources.storage import table_path, write_table
 logger = logging.getLogger("tillcast")
 
 JOB_MODULES = (
-    stages, ingest, corrections, prepare, cleaning, hierarchy, models, forecast, refresh, filed, items, shipments, feeds
+    stages, ingest, corrections, prepare, cleaning, hierarchy, models, forecast, reviews, refresh, filed, items,
+    shipments, feeds,
 )
 
 
@@ -52,6 +54,7 @@ OPTIONS = {
     "origin": {"type": cutoff_month, "help": "compute this month close again, given as YYYY-MM"},
     "batches": {"type": int, "help": "the number of batches in which a feed is read"},
     "steps": {"type": int, "help": "the number of months to forecast"},
+    "report_dir": {"help": "the folder that holds a published year_end_report.csv"},
     "store_id": {"help": "the store to inspect"},
     "dept_id": {"help": "the department to inspect"},
     "measure": {"help": "the measure to inspect"},

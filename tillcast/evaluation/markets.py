@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from tillcast.columns import LEAF_KEYS, RATES
 from tillcast.evaluation.accuracy import score, with_errors
 from tillcast.evaluation.selection import best_model, training_end
-from tillcast.frames import derive, summarise
+from tillcast.frames import derive, salt, summarise
 from tillcast.functions.dates import date_literal
 from tillcast.functions.numbers import lenient_sum, whole
 from tillcast.operators.hierarchy import DEPARTMENTS, levels_in, rollup
 from tillcast.operators.intervals import bounds
 from tillcast.operators.panel import MonthSpan
 from tillcast.operators.series import node_arrays, stack_measures, to_series
-from tillcast.operators.workdays import with_working_days
+from tillcast.operators.workdays import WorkCalendar, with_working_days
 from tillcast.reconciliation.methods import ALL_METHODS, reconcile
 
 FILING_KEYS = ("market_id", "origin", "measure", "model")
@@ -61,21 +61,27 @@ def newest_winning_forecasts(filed: DataFrame, rates: DataFrame, cutoff: date |
     """The leaf rows of each market's latest origin that come from the source that won their holdout."""
     winners = best_model(holdout_scores(filed, rates, cutoff), CONTEST_KEYS)
     won = filed.where(DEPARTMENTS.is_leaf).join(winners, [*CONTEST_KEYS, "model"], "left_semi")
-    latest = summarise(filed, ["market_id"], origin="max(origin)")
-    return won.join(latest, ["market_id", "origin"], "left_semi").select(*ROW_KEYS, "mean", "variance")
+    # Markets are very uneven, so a market's latest origin is copied to each share of its stores.
+    piece = salt(["store_id"])
+    latest = summarise(filed, ["market_id"], origin="max(origin)", salts=f"collect_set({piece})")
+    latest = latest.selectExpr("market_id", "origin", "explode(salts) AS salt")
+    return derive(won, salt=piece).join(latest, latest.columns, "left_semi").select(*ROW_KEYS, "mean", "variance")
 
 
-def full_year_outlook(winning: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per market, node and measure, the origin year's actual totals so far plus the forecasts for its rest."""
+def full_year_outlook(filed: DataFrame, rates: DataFrame, cutoff: date | None, calendar: WorkCalendar) -> DataFrame:
+    """Per market, node and measure, the origin year's actual totals so far plus the winning forecasts for its rest."""
+    winning = newest_winning_forecasts(filed, rates, cutoff)
+    latest = summarise(filed, ["market_id"], origin="max(origin)")
+    needed = MonthSpan(*latest.selectExpr("trunc(min(origin), 'year')", "max(origin)").first())
     rest = summarise(
-        with_working_days(winning.where("month > origin AND year(month) = year(origin)")),
+        with_working_days(winning.where("month > origin AND year(month) = year(origin)"), calendar),
         [*CONTEST_KEYS, "origin"],
         forecast_rest=lenient_sum(whole("mean * days")),
         is_incomplete="bool_or(mean IS NULL)",
     )
     total = "IF(measure = 'daily_sales', sales_amount, qty_sold)"
     leaves = summarise(
-        rest.join(rates, list(LEAF_KEYS), "left"),
+        rest.join(rates.where(needed.holds("month")), list(LEAF_KEYS), "left"),
         [*CONTEST_KEYS, "forecast_rest", "is_incomplete"],
         actual_to_date=lenient_sum(f"IF(month BETWEEN trunc(origin, 'year') AND origin, {total}, NULL)"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -9,17 +10,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillcast.evaluation.accuracy import score, with_errors
-from tillcast.frames import derive, other_columns, summarise, union_all
-from tillcast.functions.dates import date_literal
+from tillcast.frames import derive, other_columns, summarise
+from tillcast.functions.dates import MONTHS_PER_YEAR, date_literal
 from tillcast.models.families import ALL_FAMILIES, BASELINES, TO_YEAR_END, fit_models, forecast
 from tillcast.operators.hierarchy import DEPARTMENTS, Hierarchy
 from tillcast.operators.panel import MonthSpan
 from tillcast.operators.quantiles import exact_median
 from tillcast.operators.series import node_series, series_keys, to_series, until
 from tillcast.reconciliation.exact import reconcile_exactly
-from tillcast.reconciliation.methods import ALL_METHODS, UNRECONCILED, WEIGHTS, Solver, reconcile
+from tillcast.reconciliation.methods import ALL_METHODS, UNRECONCILED, Solver, reconcile
 from tillcast.sources.scratch import materialise
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_CUTOFF = date(2015, 11, 1)
 HOLDOUT_MONTHS = 6
 
@@ -57,21 +60,25 @@ class Contest:
     solver: Solver = field(default=reconcile_exactly, repr=False)
     mape_decimals: int = MAPE_DECIMALS
 
-    def series(self, panel: DataFrame, measures: Sequence[str], span: MonthSpan) -> DataFrame:
-        """The series needed to forecast a panel's leaves: all nodes, unless nothing is reconciled."""
+    def series(self, panel: DataFrame, measures: Sequence[str], span: MonthSpan, by: Sequence[str] = ()) -> DataFrame:
+        """The series needed to forecast a panel's leaves, per ``by``: all nodes, unless nothing is reconciled."""
         if self.methods == UNRECONCILED:
-            return to_series(panel, self.hierarchy.keys, measures, span)
-        return node_series(panel, self.hierarchy, measures, span)
+            return to_series(panel, [*self.hierarchy.keys, *by], measures, span)
+        return node_series(panel, self.hierarchy, measures, span, by)
 
-    def candidates(self, series: DataFrame) -> DataFrame:
+    def candidates(self, series: DataFrame, is_stored: bool = False) -> DataFrame:
         """Every candidate's forecasts. ``model`` is the family followed by the method, such as 'ETS_mint'."""
-        base = self._base_forecasts(series)
-        return base if self.methods == UNRECONCILED else self._variants(materialise(base), self.methods)
+        base = forecast(fit_models(series, self.families, is_stored), self.steps).drop("h")
+        if self.methods == UNRECONCILED:
+            return base
+        group = other_columns(base, "level", *self.hierarchy.keys, "mean", "variance", "resid_var")
+        reconciled = reconcile(materialise(base), self.hierarchy, group, self.methods, self.solver)
+        return derive(reconciled, model="left(model, length(model) - length('base')) || method").drop("method")
 
     def holdout_scores(self, series: DataFrame, span: MonthSpan) -> DataFrame:
         """Fit and reconcile on the months through the cutoff alone, and score each candidate on those after it."""
         series, origin = materialise(series), self._cutoff_in(span)
-        forecasts = replace(self, steps=self.holdout_months).candidates(until(series, origin))
+        forecasts = replace(self, steps=self.holdout_months).candidates(until(series, origin), is_stored=True)
         return score(with_errors(forecasts, series, span, origin, ERROR_NOISE), [*series_keys(series), "model"])
 
     def winning_forecasts(self, series: DataFrame, span: MonthSpan) -> DataFrame:
@@ -81,7 +88,8 @@ class Contest:
         """
         series, keys, origin = materialise(series), series_keys(series), self._cutoff_in(span)
         both = until(derive(series, is_holdout="explode(array(true, false))"), f"IF(is_holdout, {origin}, last_month)")
-        forecasts = replace(self, steps=f"IF(is_holdout, {self.holdout_months}, {self.steps})")._contenders(both)
+        steps = f"IF(is_holdout, {self.holdout_months}, {self.steps})"
+        forecasts = replace(self, steps=steps).candidates(both, is_stored=True)
         is_leaf = self.hierarchy.is_leaf
         errors = with_errors(forecasts.where(is_leaf), series.where(is_leaf), span, origin, ERROR_NOISE)
         # Final forecasts lie beyond the span, so they have no errors and do not count in the score.
@@ -89,28 +97,22 @@ class Contest:
         scores = score(errors, [*keys, "model"], ["mape"], ahead=ahead)
         return best_model(scores, keys, self.mape_decimals).selectExpr(*keys, "model", "inline(ahead)")
 
-    def _contenders(self, series: DataFrame) -> DataFrame:
-        """The candidates without those that can only tie with their base forecast at a leaf, and so lose by name.
-
-        Summing upwards leaves a leaf as it is, and no method changes the baselines, which are coherent already.
-        """
-        if self.methods == UNRECONCILED or "base" not in self.methods:
-            return self.candidates(series)
-        base = materialise(self._base_forecasts(series))
-        methods = [method for method in self.methods if method in WEIGHTS]
-        incoherent = base.where(~base.model.isin([f"{family}_base" for family in BASELINES]))
-        return union_all([base, self._variants(incoherent, methods)]) if methods else base
-
-    def _base_forecasts(self, series: DataFrame) -> DataFrame:
-        return forecast(fit_models(series, self.families), self.steps).drop("h")
-
-    def _variants(self, base: DataFrame, methods: Sequence[str]) -> DataFrame:
-        group = other_columns(base, "level", *self.hierarchy.keys, "mean", "variance", "resid_var")
-        reconciled = reconcile(base, self.hierarchy, group, methods, self.solver)
-        return derive(reconciled, model="left(model, length(model) - length('base')) || method").drop("method")
+    def training_span(self, span: MonthSpan) -> MonthSpan:
+        """The months from the start of a span through the cutoff. Warns if that leaves nothing to score."""
+        if span.last is None:
+            return span
+        years, months = divmod(span.last.month - 1 - self.holdout_months, MONTHS_PER_YEAR)
+        end = self.cutoff.replace(day=1) if self.cutoff else date(span.last.year + years, months + 1, 1)
+        if not span.first <= end < span.last:
+            logger.warning(
+                "No holdout month can be scored: the cutoff is %s and the history runs from %s to %s. "
+                "Winners will be chosen by name. Give another cutoff, or 'latest'.",
+                *(f"{month:%Y-%m}" for month in (end, span.first, span.last)),
+            )
+        return MonthSpan(span.first, min(end, span.last))
 
     def _cutoff_in(self, span: MonthSpan) -> str:
-        return training_end(self.cutoff, date_literal(span.last), self.holdout_months)
+        return date_literal(self.training_span(span).last)
 
 
 FULL_CONTEST = Contest()
@@ -138,6 +140,20 @@ def tied_for_best(scores: DataFrame, keys: Sequence[str], decimals: int = MAPE_D
     return derive(scores, rank=f"rank() {window}", n_tied=f"count(1) {window}").where("rank = 1").drop("rank")
 
 
+def winner_changes(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and ``cutoff``: the winner, how the winner of the cutoff before does now, and how often they differ."""
+    contests = summarise(
+        mark_winners(scores.repartition(*keys), [*keys, "cutoff"]),
+        [*keys, "cutoff"],
+        model="max(IF(is_winner, model, NULL))",
+        mapes="map_from_entries(collect_list(struct(model, mape)))",
+    )
+    series = f"PARTITION BY {', '.join(keys)}"
+    compared = derive(contests, mape="mapes[model]", previous_model=f"lag(model) OVER ({series} ORDER BY cutoff)")
+    compared = derive(compared, previous_mape="mapes[previous_model]", changed="model != previous_model")
+    return derive(compared, change_rate=f"avg(int(changed)) OVER ({series})").drop("mapes")
+
+
 def leaderboard(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
     """From :func:`mark_winners`: per key, the series entered, failed and won, and the median scores."""
     marked = materialise(marked)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -65,6 +65,20 @@ def with_group_sums(frame: DataFrame, keys: Sequence[str], salt_by: Sequence[str
     return salted.drop(*values).join(totals, [*keys, "salt"]).drop("salt")
 
 
+def join_dimensions(facts: DataFrame, dimensions: Mapping[str, DataFrame], salt_by: Sequence[str]) -> DataFrame:
+    """Inner-join facts with some tables, each on the column that names it.
+
+    One pass over those columns finds at most :data:`SALTS` values each, among them all that hold more than that
+    share of the facts. Their facts are split by ``salt_by``, and only their rows of the other table are copied.
+    """
+    for (key, dimension), frequent in zip(dimensions.items(), facts.freqItems(list(dimensions), 1 / SALTS).first()):
+        is_hot = F.col(key).isin(frequent)
+        pieces = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+        salted = facts.withColumn("salt", F.when(is_hot, F.expr(salt(salt_by))).otherwise(0))
+        facts = salted.join(dimension.withColumn("salt", pieces), [key, "salt"]).drop("salt")
+    return facts
+
+
 def key_hash(columns: Sequence[str]) -> str:
     """An expression for a 64-bit id of the values in some columns, of which there may be none."""
     return f"xxhash64({', '.join(columns)})" if columns else "1L"

@@ -61,14 +61,18 @@ def is_holiday(day: str) -> str:
     return f"({' OR '.join(fixed + floating)})"
 
 
+def weekdays_in(month: str) -> str:
+    """The number of Mondays to Fridays in the month that starts on ``month``. Its first 28 days always hold 20."""
+    later = [f"int(day(last_day({month})) >= {number} AND {_is_weekday_of(month, number)})" for number in (29, 30, 31)]
+    return f"bigint(20 + {' + '.join(later)})"
+
+
 def working_days_in(month: str) -> str:
     """The number of working days in the month that starts on ``month``, without visiting its days."""
+    fixed = [f"int(month({month}) = {of} AND {_is_weekday_of(month, number)})" for of, number in FIXED_HOLIDAYS]
+    floating = [f"int(month({month}) = {of})" for of, _, _ in FLOATING_HOLIDAYS]
+    return f"({weekdays_in(month)} - {' - '.join(fixed + floating)})"
 
-    def falls_on_weekday(number: int) -> str:
-        return is_weekday(f"date_add({month}, {number - 1})")
 
-    # The first 28 days always hold 20 weekdays.
-    later = [f"int(day(last_day({month})) >= {number} AND {falls_on_weekday(number)})" for number in (29, 30, 31)]
-    fixed = [f"int(month({month}) = {of} AND {falls_on_weekday(number)})" for of, number in FIXED_HOLIDAYS]
-    floating = [f"int(month({month}) = {of})" for of, _, _ in FLOATING_HOLIDAYS]
-    return f"bigint(20 + {' + '.join(later)} - {' - '.join(fixed + floating)})"
+def _is_weekday_of(month: str, day_number: int) -> str:
+    return is_weekday(f"date_add({month}, {day_number - 1})")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tillcast.frames import derive
 from tillcast.functions.arrays import EMPTY, array_sum, differences, running_sum
 from tillcast.functions.dates import MONTHS_PER_YEAR
-from tillcast.models.arma_likelihood import MAX_TERMS, SPACINGS, Predictor, is_stable, polynomials
+from tillcast.models.arma_likelihood import MAX_TERMS, Predictor, is_stable, polynomials
 from tillcast.models.least_squares import PERFECT_FIT, corrected_aic, minimise_squares
 from tillcast.models.stationarity import with_differencing_order
 from tillcast.operators.batches import series_udf
@@ -118,6 +118,7 @@ def fit_best_order(observed: np.ndarray, diffs: int, seasonal_diffs: int) -> dic
     errors, ahead = values - predicted[:used], predicted[used:]
     ahead[: len(overhang)] -= overhang
     parameters = np.array([sum(order.free) for order in orders])
+    sigma2 = (errors**2 / variances[:used]).sum(axis=0) / np.maximum(used - parameters, 1)
     return {
         "spec": [order.spec(diffs, seasonal_diffs) for order in orders],
         "aicc": np.where(costs > PERFECT_FIT, _aicc(costs * size**2, parameters, used), np.nan),
@@ -127,7 +128,7 @@ def fit_best_order(observed: np.ndarray, diffs: int, seasonal_diffs: int) -> dic
             "ar": full_ar.T,
             "ma": ma.T,
             "intercept": intercept,
-            "sigma2": (errors**2 / variances[:used]).sum(axis=0) / np.maximum(used - parameters, 1),
+            "sigma2": np.where(np.isfinite(costs), sigma2, np.nan),
             "carried": (_multiply(ahead, ar, 1)[: len(ahead)] - intercept).T,
         },
     }
@@ -139,14 +140,14 @@ def search_orders(values: np.ndarray, with_constant: bool) -> tuple[list[Order],
     Returns the orders, a column of parameters for each, and their scaled sums of squares.
     """
     length, count = values.shape
-    limits = [min(most, (length - 1) // spacing) for most, spacing in zip(MAX_TERMS, SPACINGS)]
-    room = min(MAX_TOTAL_TERMS, max(length - 4, 0))
 
     def is_allowed(order: Order) -> bool:
-        within = all(0 <= used <= limit for used, limit in zip(order.terms, limits))
-        return within and sum(order.terms) <= room and order.constant <= with_constant
+        within = all(0 <= used <= limit for used, limit in zip(order.terms, MAX_TERMS))
+        has_finite_aicc = sum(order.terms) + order.constant + 2 < length
+        is_small = sum(order.terms) <= (MAX_TOTAL_TERMS if has_finite_aicc else 0)
+        return within and is_small and order.constant <= with_constant
 
-    first = [Order(tuple(map(min, terms, limits)), with_constant) for terms in STARTING_TERMS]
+    first = [Order(terms, with_constant) for terms in STARTING_TERMS]
     first = list(dict.fromkeys(filter(is_allowed, [*first, Order(STARTING_TERMS[0], False)])))
     orders, points = [None] * count, np.zeros((count, sum(MAX_TERMS) + 1))
     scores, costs = np.full((2, count), np.inf)

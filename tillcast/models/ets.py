@@ -51,9 +51,8 @@ class Form(NamedTuple):
     @property
     def suits_series(self) -> str:
         """An expression for whether a series' values vary, are enough for a finite AICc and have the right sign."""
-        min_length = len(self.bounds) + 3 if self.season == "N" else 2 * MONTHS_PER_YEAR
         sign = "array_min(values) > 0" if "M" in self else "true"
-        return f"size(values) >= {min_length} AND NOT {is_constant('values')} AND {sign}"
+        return f"size(values) >= {len(self.bounds) + 3} AND NOT {is_constant('values')} AND {sign}"
 
 
 # The simplest form comes first and is tried on every series. An additive error with a multiplicative season is

@@ -54,12 +54,15 @@ ALL_FAMILIES = tuple(FAMILIES)
 BASELINES = ("Naive", "Seasonal_naive")
 
 
-def fit_models(series: DataFrame, families: Sequence[str] = ALL_FAMILIES) -> DataFrame:
-    """Fit the named families to every series. A series that cannot be fitted gets the status 'failed'."""
+def fit_models(series: DataFrame, families: Sequence[str] = ALL_FAMILIES, is_stored: bool = False) -> DataFrame:
+    """Fit the named families to every series. A series that cannot be fitted gets the status 'failed'.
+
+    A search reads ``series`` more than once, and so materialises it first unless it ``is_stored``.
+    """
     if not families or not set(families) <= set(FAMILIES):
         raise ValueError(f"Choose model families from {list(FAMILIES)}, not {list(families)}.")
     if any(FAMILIES[name].searches for name in families):
-        series = _spread(series)
+        series = _spread(series if is_stored else materialise(series))
     return union_all(derive(FAMILIES[name].fit(series), model=f"'{name}_base'") for name in dict.fromkeys(families))
 
 
@@ -87,9 +90,8 @@ def _identity(fits: DataFrame, *excluded: str) -> list[str]:
     return other_columns(fits, *excluded, *FIT_COLUMNS, *(family.state for family in FAMILIES.values()))
 
 
-def _spread(series: DataFrame) -> DataFrame:
+def _spread(stored: DataFrame) -> DataFrame:
     """Size the tasks by the number of series. Sized by bytes, a long search would run on one core."""
-    stored = materialise(series)
     cores = stored.sparkSession.sparkContext.defaultParallelism
     waves = max(ceil(stored.count() / SERIES_PER_TASK / cores), 1)
     return stored.repartition(waves * cores, *series_keys(stored))

@@ -11,7 +11,8 @@ from math import ceil
 
 import numpy as np
 
-MAX_STEPS = 50
+# A problem that has not converged after this many steps has failed. Nearly all need fewer than fifty.
+MAX_STEPS = 2000
 NUDGE = 1e-7
 POINTS_PER_CALL = 960
 
@@ -29,7 +30,7 @@ Residuals = Callable[[np.ndarray, np.ndarray], np.ndarray]
 def minimise_squares(
     residuals: Residuals, start: np.ndarray, free: np.ndarray, lower: np.ndarray, upper: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The best parameters and the sum of squares of each problem, which is infinite if its start is unusable.
+    """The best parameters and the sum of squares of each problem: infinite for a bad start or without convergence.
 
     ``start`` and the mask ``free`` have one row per problem. ``residuals(problems, points)`` gets one column
     of parameters per entry of ``problems`` and returns one column of residuals for each.
@@ -57,6 +58,7 @@ def minimise_squares(
         active, trial = active[promising], np.clip(here + step, lower, upper)[promising]
         if not len(active):
             break
+    cost[active] = np.inf
     return best, cost
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillcast.frames import derive, summarise
 from tillcast.functions.numbers import not_negative, whole
-from tillcast.operators.workdays import with_working_days
+from tillcast.operators.workdays import WorkCalendar, with_working_days
 
 CONFIDENCE_LEVELS = (50, 60, 70, 80, 90)
 
@@ -43,7 +43,7 @@ def report_columns(levels: Sequence[int] = CONFIDENCE_LEVELS) -> dict[str, str]:
     return {name: text for prefix in REPORT_PREFIXES.values() for name, text in amount_columns(levels, prefix).items()}
 
 
-def side_by_side_report(forecasts: DataFrame, keys: Sequence[str], working_days: DataFrame | None = None) -> DataFrame:
+def side_by_side_report(forecasts: DataFrame, keys: Sequence[str], calendar: WorkCalendar) -> DataFrame:
     """One row per key and ``key_date`` with monthly revenue, monthly units and the intervals of both.
 
     ``forecasts`` has at most one row per key, measure and month. A forecast of units alone gives no row.
@@ -54,5 +54,5 @@ def side_by_side_report(forecasts: DataFrame, keys: Sequence[str], working_days:
         for name in ("mean", "variance")
     }
     paired = summarise(forecasts, [*keys, "month"], **moments, has_sales="bool_or(measure = 'daily_sales')")
-    amounts = derive(with_working_days(paired.where("has_sales"), working_days), **report_columns())
+    amounts = derive(with_working_days(paired.where("has_sales"), calendar), **report_columns())
     return amounts.selectExpr(*keys, "month AS key_date", *report_columns())

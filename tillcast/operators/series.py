@@ -57,9 +57,11 @@ def node_arrays(
     return join_blocks(nodes, measures, span.length, "0")
 
 
-def node_series(facts: DataFrame, hierarchy: Hierarchy, measures: Sequence[str], span: MonthSpan) -> DataFrame:
-    """One series per node of the hierarchy and measure."""
-    return stack_measures(node_arrays(facts, hierarchy, measures, span), measures, date_literal(span.last))
+def node_series(
+    facts: DataFrame, hierarchy: Hierarchy, measures: Sequence[str], span: MonthSpan, by: Sequence[str] = ()
+) -> DataFrame:
+    """One series per node of the hierarchy, value of ``by`` and measure."""
+    return stack_measures(node_arrays(facts, hierarchy, measures, span, by), measures, date_literal(span.last))
 
 
 def stack_measures(arrays: DataFrame, measures: Sequence[str], last_month: str) -> DataFrame:

@@ -8,6 +8,7 @@ only afterwards. Everything broadcast here has at most one row per day column.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Container, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from tillcast.columns import ITEM_KEYS
 from tillcast.errors import InputError
-from tillcast.frames import derive, lookup_table, summarise
+from tillcast.frames import derive, lookup_table, other_columns, summarise
 from tillcast.functions.numbers import from_cents, lenient_sum, to_cents
 from tillcast.functions.text import quoted
 from tillcast.operators.packing import fold_blocks, join_blocks
@@ -48,11 +49,18 @@ class UnitSheet:
     days: tuple[Day, ...]
 
     @classmethod
-    def pack(cls, wide: DataFrame, calendar: DataFrame) -> UnitSheet:
-        """Fold the day columns of a wide sheet into one array and look their labels up in the calendar."""
-        labels = wide.columns[SHEET_ID_COLUMNS:]
-        cells = f"CAST(array({', '.join(map(quoted, labels))}) AS array<int>) AS cells"
-        return cls(wide.selectExpr(*ITEM_KEYS, cells), _describe_days(labels, calendar))
+    def pack(
+        cls, wide: DataFrame, calendar: DataFrame, keys: Sequence[str] = ITEM_KEYS, months: Container | None = None
+    ) -> UnitSheet:
+        """Fold the day columns of a wide sheet into one array and look their labels up in the calendar.
+
+        With ``months``, the columns of all other months are never read.
+        """
+        days = _describe_days(wide.columns[SHEET_ID_COLUMNS:], calendar)
+        if months is not None:
+            days = _describe_days([day.d for day in days if day.month in months], calendar)
+        cells = f"CAST(array({', '.join(quoted(day.d) for day in days)}) AS array<int>) AS cells"
+        return cls(wide.selectExpr(*keys, cells), days)
 
     def number_weeks(self, prices: DataFrame) -> DataFrame:
         """The price rows of the sheet's weeks, as store, item, ``week`` and ``cents``."""
@@ -160,9 +168,9 @@ def daily_facts(sheet: UnitSheet, prices: DataFrame) -> DataFrame:
 
     The shuffle moves one row per item, store and month; single days exist only after it.
     """
-    slices = sheet.with_prices(prices).by_month()
+    keys, slices = other_columns(sheet.rows, "cells"), sheet.with_prices(prices).by_month()
     slices = slices.selectExpr(
-        *ITEM_KEYS,
+        *keys,
         "month AS slice_month",
         "transform(days.position, position -> cells[position]) AS units",
         "transform(days.week, week -> get(prices, week)) AS cents",
@@ -170,7 +178,7 @@ def daily_facts(sheet: UnitSheet, prices: DataFrame) -> DataFrame:
     months = sheet.month_table()
     days = slices.join(months, slices.slice_month.eqNullSafe(months.month))
     return days.selectExpr("*", "posexplode(days) AS (place, day)").selectExpr(
-        *ITEM_KEYS,
+        *keys,
         "day.d",
         "day.date",
         "units[place] AS qty_sold",

@@ -1,7 +1,7 @@
 """Typed rows from uploaded CSV files that are stored as one row per line.
 
-Every file has its own header. Lines meet it in a join and are parsed independently, so a very large file is
-spread over as many tasks as any other input.
+Every file has its own header. It is copied to each run of the file's lines, so a very large file is
+parsed by as many tasks as any other input.
 """
 
 from __future__ import annotations
@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillcast.columns import ITEM_KEYS, PRICE_KEYS
-from tillcast.frames import derive
+from tillcast.frames import derive, summarise
 from tillcast.functions.arrays import drop_first
 from tillcast.functions.text import csv_fields, matches, null_if_missing
 from tillcast.sources.tables import SCHEMAS, SHEET_ID_COLUMNS
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+LINES_PER_RUN = 10_000
 
 # The accepted spellings of a week id, a price and a count of units.
 WEEK_PATTERN = "[0-9]{1,9}"
@@ -63,7 +64,7 @@ def check_unit_lines(lines: DataFrame) -> DataFrame:
 def unfold_unit_lines(checked: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per accepted line of :func:`check_unit_lines` and day column of its file."""
     labels = _headers(lines, "units").selectExpr("file_id", f"{drop_first('header', SHEET_ID_COLUMNS)} AS d")
-    accepted = checked.where("status = 'ok'").withColumnRenamed("cells", "qty_sold").join(labels, "file_id")
+    accepted = _with_header(checked.where("status = 'ok'").withColumnRenamed("cells", "qty_sold"), labels, lines)
     return accepted.selectExpr("file_id", "line_no", *ITEM_KEYS, "inline(arrays_zip(d, qty_sold))")
 
 
@@ -88,4 +89,12 @@ def _headers(lines: DataFrame, kind: str) -> DataFrame:
 
 def _data_lines(lines: DataFrame, kind: str, headers: DataFrame) -> DataFrame:
     body = _content(lines, kind).where(r"line_no > 1 AND line NOT IN ('', '\r')")
-    return derive(body.join(headers, "file_id", "left"), fields=csv_fields("content"))
+    return derive(_with_header(body, headers, lines), fields=csv_fields("content"))
+
+
+def _with_header(rows: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the columns of ``headers`` to some rows that stand for ``lines``."""
+    run = f"line_no div {LINES_PER_RUN}"
+    runs = summarise(lines, ["file_id"], runs=f"collect_set({run})")
+    copies = derive(headers.join(runs, "file_id"), run="explode(runs)").drop("runs")
+    return derive(rows, run=run).join(copies, ["file_id", "run"], "left").drop("run")

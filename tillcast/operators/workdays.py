@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.frames import derive, summarise
-from tillcast.functions.dates import date_literal, is_holiday, is_weekday, working_days_in
+from tillcast.functions.dates import date_literal, is_holiday, is_weekday, weekdays_in, working_days_in
 from tillcast.functions.numbers import whole_quotient
 from tillcast.operators.panel import MonthSpan
 
 
+@dataclass(frozen=True)
+class WorkCalendar:
+    """Where the working days of a month come from. With neither table, that is the built-in rule.
+
+    Attributes:
+        holidays: a ``date`` column that replaces the built-in holidays in all months.
+        counts: stored ``days`` per ``month``, used without ``holidays`` for the months that they cover.
+    """
+
+    holidays: DataFrame | None = None
+    counts: DataFrame | None = None
+
+
 def day_spine(spark: SparkSession, span: MonthSpan, holidays: DataFrame | None = None) -> DataFrame:
     """One row per date from the span's first month through 31 December of its last year.
 
@@ -38,27 +52,36 @@ def count_working_days(spine: DataFrame) -> DataFrame:
     return summarise(spine, ["month"], days="count_if(is_working_day)")
 
 
-def with_working_days(panel: DataFrame, working_days: DataFrame | None = None) -> DataFrame:
-    """Add the ``days`` of each row's month: from a table where it has that month, otherwise by the built-in rule."""
-    if working_days is None:
-        return derive(panel, days=working_days_in("month"))
-    listed = panel.join(working_days, "month", "left")
-    return listed.selectExpr(*panel.columns, f"coalesce(days, {working_days_in('month')}) AS days")
+def with_working_days(panel: DataFrame, calendar: WorkCalendar) -> DataFrame:
+    """Add the working ``days`` of each row's month."""
+    rows, days = panel, working_days_in("month")
+    if calendar.holidays is not None:
+        listed = derive(calendar.holidays.where(is_weekday("date")), month="trunc(date, 'month')")
+        rows = panel.join(_per_month(summarise(listed, ["month"], days_off="count(DISTINCT date)")), "month", "left")
+        days = f"{weekdays_in('month')} - coalesce(days_off, 0)"
+    elif calendar.counts is not None:
+        rows, days = panel.join(_per_month(calendar.counts), "month", "left"), f"coalesce(days, {days})"
+    return rows.selectExpr(*panel.columns, f"{days} AS days")
+
+
+def _per_month(table: DataFrame) -> DataFrame:
+    """A table with one row per month is bounded by the calendar, and a shuffle by month would be very uneven."""
+    return table.hint("broadcast")
 
 
-def with_daily_rates(totals: DataFrame, working_days: DataFrame | None = None, rounded: bool = True) -> DataFrame:
+def with_daily_rates(totals: DataFrame, calendar: WorkCalendar, rounded: bool = True) -> DataFrame:
     """Add ``days`` and the monthly totals divided by them, by default rounded half to even."""
 
     def rate(total: str) -> str:
         return whole_quotient(total, "days") if rounded else f"try_divide(double({total}), days)"
 
-    return derive(with_working_days(totals, working_days), daily_sales=rate("sales_amount"), daily_qty=rate("qty_sold"))
+    return derive(with_working_days(totals, calendar), daily_sales=rate("sales_amount"), daily_qty=rate("qty_sold"))
 
 
-def per_working_day(series: DataFrame, span: MonthSpan) -> DataFrame:
+def per_working_day(series: DataFrame, span: MonthSpan, calendar: WorkCalendar) -> DataFrame:
     """Divide the values of a series table over ``span`` by their months' working days, without rounding."""
-    counts = series.sparkSession.sql(f"SELECT transform({span.months}, month -> {working_days_in('month')})").first()[0]
-    divisors = f"array({', '.join(map(str, counts or []))})"
+    months = with_working_days(series.sparkSession.sql(f"SELECT explode({span.months}) AS month"), calendar)
+    divisors = f"array({', '.join(str(days) for _, days in sorted(months.collect()))})"
     return derive(series, values=f"zip_with(values, {divisors}, (total, days) -> total / days)")
 
 
@@ -68,4 +91,5 @@ def open_days(stores: DataFrame, closures: DataFrame, spine: DataFrame) -> DataF
     closed = summarise(lost, ["store_id", "month"], closed_days="count(DISTINCT closed_on)")
     months = derive(stores.select("store_id").distinct(), month=f"explode({MonthSpan.of(spine).months})")
     joined = months.join(closed, ["store_id", "month"], "left").fillna({"closed_days": 0})
-    return derive(with_working_days(joined, count_working_days(spine)), days="days - closed_days")
+    calendar = WorkCalendar(counts=count_working_days(spine))
+    return derive(with_working_days(joined, calendar), days="days - closed_days")

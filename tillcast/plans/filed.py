@@ -16,6 +16,7 @@ from tillcast.operators import intervals
 from tillcast.operators.hierarchy import DEPARTMENTS
 from tillcast.operators.workdays import with_working_days
 from tillcast.plans.forecast import REPORT_KEYS
+from tillcast.plans.inputs import load_calendar
 from tillcast.reconciliation.bottom_up import with_leaf_sums
 from tillcast.reconciliation.methods import reconcile
 from tillcast.sources.csv_files import csv_path, write_report
@@ -113,18 +114,20 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_amount_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each filed leaf forecast per working day into a whole monthly amount with bounds."""
     leaves, columns = _filed(spark, data_dir).where(DEPARTMENTS.is_leaf), intervals.amount_columns()
-    return derive(with_working_days(leaves), **columns).select(*ROW_KEYS, "days", *columns)
+    dated = with_working_days(leaves, load_calendar(spark, data_dir))
+    return derive(dated, **columns).select(*ROW_KEYS, "days", *columns)
 
 
 def year_end_outlook(spark: SparkSession, data_dir: str, cutoff: date | None = DEFAULT_CUTOFF) -> DataFrame:
     """Add the winning forecasts to the year's actual totals, on every level of each market."""
     filed, rates = _filed_and_rates(spark, data_dir)
-    return markets.full_year_outlook(markets.newest_winning_forecasts(filed, rates, cutoff), rates)
+    return markets.full_year_outlook(filed, rates, cutoff, load_calendar(spark, data_dir))
 
 
 def publish_filed_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date | None = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Write ``filed_report.csv``: each leaf's winning revenue and unit forecasts side by side."""
-    report = intervals.side_by_side_report(winning_forecasts(spark, data_dir, cutoff), ["market_id", *REPORT_KEYS])
+    winners = winning_forecasts(spark, data_dir, cutoff)
+    report = intervals.side_by_side_report(winners, ["market_id", *REPORT_KEYS], load_calendar(spark, data_dir))
     return write_report(report, csv_path(output_location(spark, output_dir), "filed_report"))

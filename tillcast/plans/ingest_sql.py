@@ -9,7 +9,8 @@ FROM priced GROUP BY {ITEM}, month"""
 
 DAILY_FACTS = f"""
 WITH {CELLS}
-SELECT {ITEM}, d, date, qty_sold, sell_price, (qty_sold * sell_price)::DECIMAL(18, 2) AS sales_amount FROM priced"""
+SELECT id, {ITEM}, d, date, qty_sold, sell_price, (qty_sold * sell_price)::DECIMAL(18, 2) AS sales_amount
+FROM priced"""
 
 INPUT_DEFECTS = f"""
 WITH {CELLS}

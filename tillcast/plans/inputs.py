@@ -9,7 +9,13 @@ from tillcast.operators.hierarchy import DEPARTMENTS
 from tillcast.operators.panel import MonthSpan, dated
 from tillcast.operators.series import node_series
 from tillcast.operators.sheet import UnitSheet
-from tillcast.sources.tables import read_table, read_unit_sheet
+from tillcast.operators.workdays import WorkCalendar
+from tillcast.sources.tables import read_optional_table, read_table, read_unit_sheet
+
+
+def load_calendar(spark: SparkSession, data_dir: str) -> WorkCalendar:
+    """The working days that every job uses: by the folder's ``holidays`` or stored ``working_days``, if it has any."""
+    return WorkCalendar(*(read_optional_table(spark, data_dir, name) for name in ("holidays", "working_days")))
 
 
 def load_sheet(spark: SparkSession, data_dir: str) -> UnitSheet:

@@ -58,8 +58,7 @@ def _with_tiles(rows: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     stores = summarise(rows, hierarchy.geography, salts="collect_set(salt)")
     stores = materialise(derive(stores, place=f"row_number() OVER (PARTITION BY {region} ORDER BY {store}) - 1"))
     sizes = summarise(stores, parents, size="count(1)")
-    offsets = derive(sizes, offset=f"sum(size) OVER (ORDER BY {region}) - size")
-    tiles = stores.join(offsets, parents).selectExpr(
-        *hierarchy.geography, "explode(salts) AS salt", f"(offset + place) div {STORES_PER_TILE} AS tile"
-    )
+    offsets = derive(sizes, offset=f"sum(size) OVER (ORDER BY {region}) - size", n_stores="sum(size) OVER ()")
+    tile = f"(offset + place) * ceil(n_stores / {STORES_PER_TILE}) div n_stores"
+    tiles = stores.join(offsets, parents).selectExpr(*hierarchy.geography, "explode(salts) AS salt", f"{tile} AS tile")
     return materialise(rows.join(tiles, [*hierarchy.geography, "salt"]).drop("salt"))

@@ -36,6 +36,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def stamp_in_order(spark: SparkSession, paths: list[str]) -> None:
+    """Give files ascending times of last change, a second apart, which is the order in which a stream reads them."""
+    for age, path in enumerate(reversed(paths)):
+        file_system, location = _locate(spark, path)
+        if not age:
+            newest = file_system.getFileStatus(location).getModificationTime()
+        file_system.setTimes(location, newest - 1000 * age, -1)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file."""
     file_system, location = _locate(spark, path)

@@ -28,7 +28,7 @@ def table_path(folder: str, name: str) -> str:
 
 def replace_output(frame: DataFrame, path: str, file_format: str = "parquet", **options: str | None) -> None:
     """Write a frame in place of whatever an earlier run wrote at ``path``."""
-    _claim(frame.sparkSession, path)
+    claim(frame.sparkSession, path)
     frame.write.save(path, file_format, "overwrite", **_WHOLE_TARGET, **options)
 
 
@@ -58,7 +58,8 @@ def _claim_marker(path: str) -> str:
     return f"{folder}{separator}.{name}.tillcast"
 
 
-def _claim(spark: SparkSession, path: str) -> None:
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark a path as the library's own output, unless something else is there already."""
     if files.exists(spark, _claim_marker(path)):
         return
     if files.exists(spark, path):
@@ -87,9 +88,9 @@ class PartitionedTable:
         """Whether anything has been written."""
         return files.exists(self.spark, self.path)
 
-    def is_initialised(self) -> bool:
-        """Whether :meth:`initialise` has finished and nothing has replaced the table since."""
-        return files.exists(self.spark, f"{self.path}/_INITIALISED")
+    def is_built_from(self, version: str) -> bool:
+        """Whether :meth:`initialise` has finished with this version of its inputs, and nothing has replaced that."""
+        return files.read_marker(self.spark, f"{self.path}/_INITIALISED") == version
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All stored rows, or those of some partitions. A table not yet written is empty."""
@@ -101,15 +102,11 @@ class PartitionedTable:
         wanted = F.col(self.partition).isin([value for value in partitions if value is not None])
         return rows.where(wanted | F.isnull(self.partition) if None in partitions else wanted)
 
-    def initialise(self, rows: DataFrame) -> None:
-        """Store the first contents, in place of anything that an earlier run left."""
+    def initialise(self, rows: DataFrame, version: str = "") -> None:
+        """Store the first contents, in place of anything that an earlier run left, and note what they came from."""
         self._publish_staged()
-        replace_output(self._clustered(rows), self.path, partitionBy=self.partition)
-        files.write_marker(self.spark, f"{self.path}/_INITIALISED")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in and leave the others as stored."""
-        self._overwrite_partitions(self._clustered(rows))
+        replace_output(rows.hint("rebalance", self.partition), self.path, partitionBy=self.partition)
+        files.write_marker(self.spark, f"{self.path}/_INITIALISED", version)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> set:
         """Merge ``changes`` into the partitions they touch, and return those partitions.
@@ -140,9 +137,5 @@ class PartitionedTable:
             files.write_marker(self.spark, f"{_staging(self.path)}/_PUBLISHED")
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        _claim(self.spark, self.path)
+        claim(self.spark, self.path)
         rows.write.save(self.path, "parquet", "overwrite", self.partition, partitionOverwriteMode="dynamic")
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together; Spark splits a large partition over several tasks."""
-        return rows.hint("rebalance", self.partition)

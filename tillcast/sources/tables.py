@@ -19,6 +19,9 @@ from tillcast.sources.storage import is_half_written, table_path
 # The unit sheet starts with a row label and the item keys. Every later column is a day.
 SHEET_ID_COLUMNS = 6
 
+# The tables from which the monthly facts are made.
+RAW_TABLES = ("unit_sheet", "day_calendar", "sell_prices")
+
 _ITEM = dict.fromkeys(ITEM_KEYS, "string")
 _LEAF = dict.fromkeys(LEAF_KEYS, "string")
 _PRICE = {"store_id": "string", "item_id": "string", "wm_yr_wk": "bigint", "sell_price": MONEY}

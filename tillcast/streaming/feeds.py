@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from tillcast.errors import InputError
 from tillcast.sources import files
 from tillcast.sources.storage import replace_output, table_path
 from tillcast.sources.tables import declared_schema, read_table, table_version
+from tillcast.streaming.logs import ChangeLog
 
 DEFAULT_BATCHES = 3
 
@@ -22,7 +24,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, output_dir: str,
     """A stored feed as a stream with its declared schema, in about ``batches`` batches of whole files.
 
     A folder of Parquet files is read in place and may grow between runs. A single file, or CSV, is first split
-    into Parquet files under ``output_dir``.
+    into Parquet files under ``output_dir``, in order of arrival.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     if not files.is_folder(spark, folder):
@@ -38,13 +40,17 @@ def _split_once(table: DataFrame, version: str, folder: str, batches: int) -> Da
     landed = files.read_marker(spark, marker)
     if not landed:
         pieces = batches * max(ceil(table.rdd.getNumPartitions() / batches), 1)
-        replace_output(table.repartition(pieces), folder)
+        arrival = "received_at" if "received_at" in table.columns else "month"
+        replace_output(table.repartitionByRange(pieces, arrival, F.xxhash64(*table.columns)), folder)
+        files.stamp_in_order(spark, sorted(spark.read.schema(table.schema).parquet(folder).inputFiles()))
         files.write_marker(spark, marker, version)
     elif landed != version:
         raise InputError(f"The feed behind {folder} has changed. Deliver a feed that grows as a folder of files.")
     return spark.read.schema(table.schema).parquet(folder)
 
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has arrived since the checkpoint was last advanced, then stop."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+def catch_up(stream: DataFrame, apply: Callable[[DataFrame, int], None], table: ChangeLog) -> DataFrame:
+    """Apply every batch that has arrived since the table was last brought up to date; then stop and return it."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
+    writer.option("checkpointLocation", f"{table.path}.checkpoint").start().awaitTermination()
+    return table.read()

@@ -2,30 +2,38 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillcast.columns import LEAF_KEYS, RATES
 from tillcast.evaluation.markets import breaches
-from tillcast.frames import derive, summarise
+from tillcast.frames import derive, newest, summarise
 from tillcast.models.families import fit_models, forecast
+from tillcast.operators.corrections import matching
 from tillcast.operators.panel import every_month
 from tillcast.operators.series import stack_measures
-from tillcast.sources.storage import replace_output, table_path
+from tillcast.sources.scratch import cached
 from tillcast.streaming.feeds import catch_up
+from tillcast.streaming.logs import log_like
 
 
 def keep_breach_alerts(rates: DataFrame, filed: DataFrame, output_dir: str) -> DataFrame:
     """Append to ``interval_breaches``, exactly once, each filed forecast whose interval misses an arriving rate."""
-    alerts, path = breaches(rates, filed), table_path(output_dir, "interval_breaches")
-    catch_up(alerts.writeStream.format("parquet").option("path", path), f"{path}.checkpoint")
-    return rates.sparkSession.read.schema(alerts.schema).parquet(path)
+    alerts = log_like(breaches(rates, filed), f"{output_dir}/interval_breaches", lambda rows: rows, "month")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            alerts.append(breaches(batch, matching(filed, batch, ["month", *LEAF_KEYS])), batch_id)
+
+    return catch_up(rates, apply, alerts)
 
 
 def keep_naive_forecasts(rates: DataFrame, output_dir: str) -> DataFrame:
     """Keep ``naive_forecasts``, each leaf's forecast for the month after its latest.
 
-    The state is each leaf's months so far, so a late month takes its proper place. A month close changes every
-    leaf, so the table is replaced whole.
+    The state is each leaf's months so far, so a late month takes its proper place. A batch stores new
+    forecasts only for the leaves that it brings months of.
     """
     fields = {"month": "date", **dict.fromkeys(RATES, "bigint")}
     arrived = summarise(rates, LEAF_KEYS, present=f"collect_set(struct({', '.join(fields)}))", last_month="max(month)")
@@ -35,7 +43,10 @@ def keep_naive_forecasts(rates: DataFrame, output_dir: str) -> DataFrame:
     forecasts = forecast(fit_models(derive(series, n_months="size(values)"), ["Naive"]), steps=1).select(
         *LEAF_KEYS, "measure", "month", "n_months", "mean", "variance"
     )
-    path = table_path(output_dir, "naive_forecasts")
-    writer = forecasts.writeStream.outputMode("complete").foreachBatch(lambda batch, _: replace_output(batch, path))
-    catch_up(writer, f"{path}.checkpoint")
-    return rates.sparkSession.read.schema(forecasts.schema).parquet(path)
+    latest = partial(newest, keys=[*LEAF_KEYS, "measure"], order_by=["batch"])
+    table = log_like(derive(forecasts, batch="0L"), f"{output_dir}/naive_forecasts", latest, "month")
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        table.append(derive(changed, batch=f"{batch_id}L"), batch_id)
+
+    return catch_up(forecasts, apply, table).drop("batch")

@@ -1,59 +1,65 @@
 """Tables kept from the feeds of unit reports and price revisions.
 
-Each job merges a batch into a stored ledger with the winning entry per key, and sums again only the calendar
-partitions that the batch touched. It returns its table as stored once it has caught up.
+A batch writes only what it changes: its own winning entries to a ledger, and to a table of totals the difference
+that they make. To find that difference it reads the ledger's entries for its own keys and days. Each job returns
+its table as stored once it has caught up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillcast.columns import LEAF_KEYS, PRICE_KEYS
-from tillcast.frames import derive, newest, no_rows, summarise, union_all
+from tillcast.frames import derive, newest, no_rows, other_columns, summarise, union_all
 from tillcast.functions.numbers import lenient_sum
 from tillcast.operators.corrections import (
     CELL_KEYS,
     REPORT_ORDER,
     REVENUE,
-    WEEK_BLOCK,
     date_reports,
     invalid_reports,
+    matching,
+    reported_totals,
     valid_reports,
+    winning_reports,
     with_price,
 )
-from tillcast.sources.scratch import cached
-from tillcast.sources.storage import PartitionedTable, replace_output, table_path
+from tillcast.sources.scratch import cached, materialise
+from tillcast.sources.storage import replace_output, table_path
 from tillcast.streaming.feeds import catch_up
+from tillcast.streaming.logs import log_like
 
 LATE_AFTER_DAYS = 7
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def keep_latest_units(reports: DataFrame, calendar: DataFrame, output_dir: str) -> DataFrame:
     """Keep ``latest_units``, the winning report per item, store and day, and quarantine invalid reports."""
     dated = date_reports(reports, calendar)
-    units = PartitionedTable.like(valid_reports(dated), table_path(output_dir, "latest_units"), "month")
+    units = log_like(valid_reports(dated), f"{output_dir}/latest_units", winning_reports, "date")
     quarantine = table_path(output_dir, "rejected_reports")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         replace_output(invalid_reports(batch), f"{quarantine}/batch={batch_id}")
-        units.upsert(newest(valid_reports(batch), CELL_KEYS, REPORT_ORDER), CELL_KEYS, REPORT_ORDER)
+        units.append(winning_reports(valid_reports(batch)), batch_id)
 
-    return _maintain(units, dated, apply)
+    return catch_up(dated, apply, units)
 
 
 def keep_monthly_totals(reports: DataFrame, calendar: DataFrame, prices: DataFrame, output_dir: str) -> DataFrame:
     """Keep ``monthly_totals`` per leaf and reported month. Each report is priced once, when it arrives."""
-    sums = {"n_reports": "count(1)", "qty_sold": "sum(qty_sold)", "sales_amount": REVENUE}
     return _keep_totals(
         valid_reports(date_reports(reports, calendar)),
-        table_path(output_dir, "monthly_totals"),
-        partition="month",
-        keys=CELL_KEYS,
-        order_by=REPORT_ORDER,
+        f"{output_dir}/monthly_totals",
+        merge=winning_reports,
+        scope=["date", *CELL_KEYS],
+        total=reported_totals,
+        total_keys=[*LEAF_KEYS, "month"],
         prices=prices,
-        total=lambda ledger: summarise(ledger, [*LEAF_KEYS, "month"], **sums),
     )
 
 
@@ -65,17 +71,15 @@ def keep_weekly_revenue(
     Reports and revisions share one ledger, so a revision also reprices the reports that came before it.
     """
     valid = valid_reports(date_reports(reports, calendar)).drop("date", "month")
-    entries = union_all([valid, derive(revisions, revision="struct(sell_price)").drop("sell_price")])
-    totals = _keep_totals(
-        derive(entries, week_block=WEEK_BLOCK),
-        table_path(output_dir, "weekly_revenue"),
-        partition="week_block",
-        keys=[*CELL_KEYS, "wm_yr_wk"],
-        order_by=[*REPORT_ORDER, "revision_id"],
-        prices=prices,
+    return _keep_totals(
+        union_all([valid, derive(revisions, revision="struct(sell_price)").drop("sell_price")]),
+        f"{output_dir}/weekly_revenue",
+        merge=partial(newest, keys=[*CELL_KEYS, "wm_yr_wk"], order_by=[*REPORT_ORDER, "revision_id"]),
+        scope=["wm_yr_wk", "store_id", "item_id"],
         total=_weekly_revenue,
+        total_keys=[*LEAF_KEYS, "wm_yr_wk"],
+        prices=prices,
     )
-    return totals.drop("week_block")
 
 
 def _weekly_revenue(ledger: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def _weekly_revenue(ledger: DataFrame) -> DataFrame:
     repriced = derive(shared, sell_price="IF(revision IS NULL, sell_price, revision.sell_price)")
     return summarise(
         repriced.where("report_id IS NOT NULL"),
-        [*LEAF_KEYS, "wm_yr_wk", "week_block"],
+        [*LEAF_KEYS, "wm_yr_wk"],
         qty_sold="sum(qty_sold)",
         unpriced_units=lenient_sum("IF(sell_price IS NULL, qty_sold, 0)"),
         sales_amount=REVENUE,
@@ -96,52 +100,48 @@ def keep_intake_counts(reports: DataFrame, calendar: DataFrame, output_dir: str)
         "report_id",
         "store_id",
         "date(received_at) AS received_on",
-        "trunc(date(received_at), 'month') AS received_in",
         f"""CASE WHEN defect IS NOT NULL THEN 'invalid'
                  WHEN datediff(date(received_at), date) > {LATE_AFTER_DAYS} THEN 'late'
                  ELSE 'timely' END AS verdict""",
     )
-    counts = {"n_rows": "sum(deliveries)", "n_redelivered": "sum(deliveries - 1)"}
+    keys, counts = ["store_id", "received_on"], {"n_rows": "sum(deliveries)", "n_redelivered": "sum(deliveries - 1)"}
     counts |= {f"n_{verdict}": f"count_if(verdict = '{verdict}')" for verdict in ("invalid", "late", "timely")}
-    # Unlike dropping duplicates, counting reduces a flood of redeliveries before the shuffle.
-    totals = _keep_totals(
-        summarise(arrivals, arrivals.columns, deliveries="count(1)"),
-        table_path(output_dir, "report_intake"),
-        partition="received_in",
-        keys=arrivals.columns,
-        order_by=["deliveries"],
-        total=lambda ledger: summarise(ledger, ["store_id", "received_on", "received_in"], **counts),
+    return _keep_totals(
+        derive(arrivals, deliveries="1L"),
+        f"{output_dir}/report_intake",
+        merge=lambda entries: summarise(entries, arrivals.columns, deliveries="sum(deliveries)"),
+        scope=["received_on", "report_id"],
+        total=lambda ledger: summarise(ledger, keys, **counts),
+        total_keys=keys,
     )
-    return totals.drop("received_in")
 
 
 def _keep_totals(
     entries: DataFrame,
     path: str,
-    partition: str,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    total: Callable[[DataFrame], DataFrame],
+    merge: Step,
+    scope: Sequence[str],
+    total: Step,
+    total_keys: Sequence[str],
     prices: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep, at ``path``, the ``total`` of a ledger with the newest entry per key, priced if ``prices`` are given."""
-    layout = no_rows(entries.sparkSession, entries.schema)
-    layout = layout if prices is None else with_price(layout, prices)
-    ledger = PartitionedTable.like(layout, f"{path}.ledger", partition)
-    totals = PartitionedTable.like(total(layout), path, partition)
-
-    def record(batch: DataFrame) -> set:
-        if prices is None:
-            return ledger.upsert(batch, keys, order_by)
-        with cached(newest(batch, keys, order_by)) as winners:
-            return ledger.upsert(with_price(winners, prices), keys, order_by)
-
-    def apply(batch: DataFrame, _: int) -> None:
-        totals.replace_partitions(total(ledger.read(record(batch))))
-
-    return _maintain(totals, entries, apply)
+    """Keep, at ``path``, the ``total`` of a ledger of merged entries, which are priced if ``prices`` are given.
 
+    Entries affect each other only if they agree in ``scope``, so totals add up over its values. The first column
+    of ``scope`` and the last of ``total_keys`` are periods of the calendar.
+    """
+    price = (lambda rows: rows) if prices is None else partial(with_price, prices=prices)
+    layout = price(no_rows(entries.sparkSession, entries.schema))
+    ledger, types = log_like(layout, f"{path}.ledger", merge, scope[0]), dict(total(layout).dtypes)
+    sums = {name: f"CAST(sum({name}) AS {types[name]})" for name in other_columns(total(layout), *total_keys)}
+    totals = log_like(total(layout), path, lambda rows: summarise(rows, total_keys, **sums), total_keys[-1])
 
-def _maintain(table: PartitionedTable, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataFrame:
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(apply), f"{table.path}.checkpoint")
-    return table.read()
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(merge(batch)) as merged:
+            news = materialise(price(merged))
+        known = materialise(merge(matching(ledger.before(batch_id), news, scope)))
+        undone = derive(total(known), **{name: f"-{name}" for name in sums})
+        totals.append(totals.merge(total(merge(known.unionByName(news))).unionByName(undone)), batch_id)
+        ledger.append(news, batch_id)
+
+    return catch_up(entries, apply, totals)
