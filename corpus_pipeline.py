@@ -6,10 +6,13 @@ return the columns that they were given. An empty table passes through every sta
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import jobs, mixing, pseudonyms, simhash
+from tillcast.session import build_session
 from tillcast.sources.scratch import output_location
 from tillcast.sources.storage import replace_output, table_path
 
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         replace_output(stage(spark, docs, sf_dir), table_path(folder, name))
         docs = spark.read.parquet(table_path(folder, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
