@@ -29,6 +29,11 @@ def word_count(name: str) -> Column:
     return F.regexp_count(whole_text(name), F.lit(WORD)).cast("long")
 
 
+def uniform_draw(*values: Column) -> Column:
+    """A number from 0 up to 1 that looks random but is a hash of the values, and so the same on every retry."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / 2.0**53
+
+
 def spare_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that none of the frame's columns has."""
     taken = {name.lower() for name in frame.columns}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillcast.errors import InputError
 from tillcast.frames import lookup_table
 from tillcast.llm.buffers import SLICE_BYTES, flat_bytes
-from tillcast.llm.columns import column, let, spare_name, whole_text, with_fields
+from tillcast.llm.columns import column, let, spare_name, uniform_draw, whole_text, with_fields
 from tillcast.llm.keyed import digest_key, look_up
 from tillcast.sources.scratch import materialise
 
@@ -55,23 +55,23 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a naive Bayes model on at most ``rows_per_language`` whole texts of each label, chosen by a hash of the id.
 
-    Rows without a label or a text are left out, and rows with equal ids count once. Without any labelled row the
-    model knows no language. More than :data:`MAX_LANGUAGES` labels are an error, which bounds the model's size.
+    Rows without a label are left out, and rows with equal ids count once. Without any labelled row the model
+    knows no language. More than :data:`MAX_LANGUAGES` labels are an error, which bounds the model's size.
     """
-    label, draw = primary_tag(column(label_column)).alias("label"), F.xxhash64(column(id_column)).alias("draw")
-    labelled = docs.where(column(text_column) != "").select(label, draw, whole_text(text_column).alias("text"))
-    labelled = labelled.where(F.col("label") != UNDETERMINED)
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    drawn = labelled.withColumn("place", place).where(F.col("place") <= rows_per_language)
-    cutoffs = sorted(drawn.groupBy("label").agg(F.max("draw")).take(MAX_LANGUAGES + 1))
-    if len(cutoffs) > MAX_LANGUAGES:
+    label, draw = primary_tag(column(label_column)), uniform_draw(column(id_column))
+    labelled = docs.select(label.alias("label"), draw.alias("draw"), whole_text(text_column).alias("text"))
+    sizes = sorted(labelled.where(F.col("label") != UNDETERMINED).groupBy("label").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
         raise InputError(f"Column {label_column} holds more than {MAX_LANGUAGES} languages.")
-    sample = labelled.join(lookup_table(docs.sparkSession, cutoffs, "label string, cutoff long"), "label")
-    sample = sample.where("draw <= cutoff").groupBy("label", "draw").agg(F.min("text").alias("text"))
+    # Thinning during the scan leaves about the wanted number of rows, so the exact cut ranks only those.
+    sample = labelled.join(lookup_table(docs.sparkSession, sizes, "label string, n_rows long"), "label")
+    sample = sample.where(F.col("draw") * F.col("n_rows") < rows_per_language).groupBy("label", "draw")
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    sample = sample.agg(F.max("text").alias("text")).withColumn("is_in", place <= rows_per_language).where("is_in")
     counted = sample.mapInArrow(_count_trigrams, "label string, bucket long, n long")
     totals = counted.groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
 
-    languages = tuple(name for name, _ in cutoffs)
+    languages = tuple(name for name, _ in sizes)
     counts = np.zeros((len(languages), 1 << BUCKET_BITS))
     rows = pc.index_in(totals["label"], pa.array(languages, totals["label"].type))
     counts[rows.to_numpy(), totals["bucket"].to_numpy()] = totals["n"].to_numpy()

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.columns import column, spare_name, with_fields, word_count
+from tillcast.llm.columns import column, spare_name, uniform_draw, with_fields, word_count
 from tillcast.llm.keyed import digest_key, look_up, number_rows
 from tillcast.sources.scratch import materialise
 
@@ -69,7 +69,7 @@ def plan_mix(
 
     own = spare_name(docs, "terms")
     own_rate = F.col(own)["rate"]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), column(id_column)), 11) / 2.0**53
+    draw = uniform_draw(F.lit(seed).cast("long"), column(id_column))
     copies = F.floor(own_rate) + (draw < own_rate % 1).cast("long")
     decision = F.struct(size.alias("size"), f"{own}.*", copies.alias("copies"))
     return with_fields(look_up(docs, digest_key(source), rates, own), decision).drop(own)
