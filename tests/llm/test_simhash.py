@@ -40,13 +40,22 @@ def test_the_job_matches_brute_force(spark, corpus_dir, texts):
 
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 6])
-def test_the_trie_join_finds_every_close_pair_once(distance):
+def test_the_trie_join_connects_exactly_the_close_pairs(distance):
     draw, prints = random.Random(distance), [0, 2**64 - 1, 2**63]
     for _ in range(400):
         prints.append(draw.choice(prints) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4))))
     keys = np.unique(np.array(prints, np.uint64).view(np.int64))
-    found = [pair for left, right in simhash.close_pairs(keys, np.array([0]), distance) for pair in zip(left, right)]
-    assert sorted(found) == sorted(plain_links(keys.view(np.uint64).tolist(), distance))
+    expected = plain_components(len(keys), plain_links(keys.view(np.uint64).tolist(), distance))
+    assert simhash.join_tries(keys, np.array([0]), distance).tolist() == expected
+
+
+def test_a_dense_cluster_is_not_compared_pair_by_pair(monkeypatch):
+    visited, child_pairs = [], simhash._child_pairs
+    monkeypatch.setattr(simhash, "_child_pairs", lambda *given: visited.append(len(given[0].T)) or child_pairs(*given))
+    keys = np.arange(1 << 16)
+    assert not simhash.join_tries(keys, np.array([0]), 3).any()
+    close_pairs = len(keys) * (16 + 120 + 560) // 2
+    assert sum(visited) < close_pairs / 10
 
 
 def test_splitting_large_tries_loses_no_link(spark, monkeypatch):

@@ -25,7 +25,7 @@ HASH_SEED = 42
 # A trie with more fingerprints than this is split over several tasks.
 MAX_TRIE_KEYS = 250_000
 # The number of shingles, or of node pairs, that a task works on at once.
-_STEP = 1 << 16
+_STEP = 1 << 14
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -131,21 +131,19 @@ def _link_within_tries(batches: Iterator[pa.RecordBatch], max_distance: int) ->
     """Emit one link per fingerprint at most: to the smallest node that it reaches inside its trie."""
     for batch in whole_groups(batches, "fixed", "root"):
         fixed, root, prints, nodes = (batch[name].to_numpy() for name in ("fixed", "root", "fingerprint", "node"))
-        labels = np.arange(len(nodes))
-        for left, right in close_pairs(prints, run_starts(fixed, root), max_distance):
-            labels = merge_labels(labels, left, right)
-        smallest = nodes.copy()
+        labels, smallest = join_tries(prints, run_starts(fixed, root), max_distance), nodes.copy()
         np.minimum.at(smallest, labels, nodes)
         is_linked = nodes != smallest[labels]
         yield pa.record_batch({"high": nodes[is_linked], "low": smallest[labels][is_linked]})
 
 
-def close_pairs(prints: np.ndarray, firsts: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Join each trie with itself, yielding the indices of the pairs within ``max_distance``, some at a time.
+def join_tries(prints: np.ndarray, firsts: np.ndarray, max_distance: int) -> np.ndarray:
+    """Join each trie with itself, and label every key with the smallest index that it reaches through links.
 
     The tries begin at ``firsts`` and hold distinct longs in ascending order, so a node is a range of indices. Two
     nodes descend together, bit by bit. Taking different branches costs one error, and a pair over its budget is
     dropped with everything below it. Once both nodes are single keys, their remaining bits are counted at once.
+    A pair whose keys are all connected already is dropped too, so a dense cluster is not compared pair by pair.
     """
     keys = prints.view(np.uint64) ^ np.uint64(1 << BITS - 1)
     ones_before = np.zeros((BITS, len(keys) + 1), np.int32)
@@ -153,15 +151,22 @@ def close_pairs(prints: np.ndarray, firsts: np.ndarray, max_distance: int) -> It
         np.cumsum(keys >> np.uint64(BITS - 1 - depth) & np.uint64(1), out=ones_before[depth, 1:])
     lasts = firsts + run_lengths(firsts, len(keys))
     pending = [(0, np.stack([firsts, lasts, firsts, lasts, np.zeros_like(firsts)]))]
+    # Neighbouring keys are in the same stretch if they have the same label.
+    labels, stretches = np.arange(len(keys)), np.arange(len(keys))
     while pending:
         depth, pairs = pending.pop()
-        are_leaves = (pairs[1] - pairs[0] == 1) & (pairs[3] - pairs[2] == 1)
-        left, right = pairs[0, are_leaves], pairs[2, are_leaves]
-        are_close = (left != right) & (np.bitwise_count(keys[left] ^ keys[right]) <= max_distance)
-        yield left[are_close], right[are_close]
-        if not are_leaves.all():
-            below = _child_pairs(pairs[:, ~are_leaves], ones_before[depth], max_distance)
+        left, left_end, right, right_end, _ = pairs
+        are_uniform = (stretches[left] == stretches[left_end - 1]) & (stretches[right] == stretches[right_end - 1])
+        is_open = ~are_uniform | (labels[left] != labels[right])
+        are_leaves = (left_end - left == 1) & (right_end - right == 1)
+        are_close = is_open & are_leaves & (np.bitwise_count(keys[left] ^ keys[right]) <= max_distance)
+        if are_close.any():
+            labels = merge_labels(labels, left[are_close], right[are_close])
+            stretches = (np.diff(labels, prepend=-1) != 0).cumsum()
+        if (is_open := is_open & ~are_leaves).any():
+            below = _child_pairs(pairs[:, is_open], ones_before[depth], max_distance)
             pending += [(depth + 1, below[:, at : at + _STEP]) for at in range(0, below.shape[1], _STEP)]
+    return labels
 
 
 def _child_pairs(pairs: np.ndarray, ones_before: np.ndarray, max_distance: int) -> np.ndarray:
