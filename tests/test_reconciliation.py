@@ -154,7 +154,9 @@ def assortment(spark):
     return random_forecasts(spark, leaves, ITEMS)
 
 
-def test_weighted_groups_of_items_are_solved_together_and_a_null_blanks_only_its_own(spark, assortment):
+@pytest.mark.parametrize("direct", [True, False])
+def test_groups_of_items_are_solved_together_and_a_null_blanks_only_its_own(spark, assortment, monkeypatch, direct):
+    monkeypatch.setattr(tiles, "fit_one_tile", lambda *_: direct)
     one_state = assortment[assortment.state_id.isin(["T0", AGGREGATED])]
     groups = {"all": assortment, "part": one_state, "failed": assortment.assign(mean=assortment["mean"].shift())}
     nodes = spark.createDataFrame(pd.concat(rows.assign(run=name) for name, rows in groups.items()))
@@ -224,7 +226,7 @@ def test_a_full_assortment_is_solved_at_once_with_split_trees_and_no_broadcast(s
     monkeypatch.setattr(iterative, "MAX_BROADCAST_CELLS", 0)
     leaves = [(f"T{at % 2}", f"S{at}", "C", f"D{item % 2}", f"I{item}") for at in range(6) for item in range(8)]
     nodes = random_forecasts(spark, leaves, ITEMS).assign(weight=1.0)
-    result = reconcile_leaves(spark.createDataFrame(nodes), ITEMS, [], max_steps=4)
+    result = reconcile_leaves(spark.createDataFrame(nodes).drop("variance"), ITEMS, [], max_steps=4)
     assert not re.search("Cartesian|NestedLoop", plan_of(result))
     expected = brute_force.reconcile(nodes, ITEM_NODE, "mint_ols")[0][is_item(nodes)]
     assert_close(result.toPandas().sort_values(ITEM_NODE)["mean"], expected, 1e-5)
@@ -232,4 +234,4 @@ def test_a_full_assortment_is_solved_at_once_with_split_trees_and_no_broadcast(s
 
 def test_the_item_solver_fails_rather_than_return_a_rough_answer(spark, assortment):
     with pytest.raises(ReconciliationError, match="did not reach"):
-        reconcile_leaves(spark.createDataFrame(assortment.assign(weight=1.0)), ITEMS, [], max_steps=2)
+        reconcile_leaves(spark.createDataFrame(assortment.assign(weight=1.0)).drop("variance"), ITEMS, [], max_steps=2)

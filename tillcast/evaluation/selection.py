@@ -66,13 +66,13 @@ class Contest:
             return to_series(panel, [*self.hierarchy.keys, *by], measures, span)
         return node_series(panel, self.hierarchy, measures, span, by)
 
-    def candidates(self, series: DataFrame, is_stored: bool = False) -> DataFrame:
+    def candidates(self, series: DataFrame, is_stored: bool = False, leaves_only: bool = False) -> DataFrame:
         """Every candidate's forecasts. ``model`` is the family followed by the method, such as 'ETS_mint'."""
         base = forecast(fit_models(series, self.families, is_stored), self.steps).drop("h")
         if self.methods == UNRECONCILED:
-            return base
+            return base.where(self.hierarchy.is_leaf) if leaves_only else base
         group = other_columns(base, "level", *self.hierarchy.keys, "mean", "variance", "resid_var")
-        reconciled = reconcile(materialise(base), self.hierarchy, group, self.methods, self.solver)
+        reconciled = reconcile(materialise(base), self.hierarchy, group, self.methods, self.solver, leaves_only)
         return derive(reconciled, model="left(model, length(model) - length('base')) || method").drop("method")
 
     def holdout_scores(self, series: DataFrame, span: MonthSpan) -> DataFrame:
@@ -89,9 +89,8 @@ class Contest:
         series, keys, origin = materialise(series), series_keys(series), self._cutoff_in(span)
         both = until(derive(series, is_holdout="explode(array(true, false))"), f"IF(is_holdout, {origin}, last_month)")
         steps = f"IF(is_holdout, {self.holdout_months}, {self.steps})"
-        forecasts = replace(self, steps=steps).candidates(both, is_stored=True)
-        is_leaf = self.hierarchy.is_leaf
-        errors = with_errors(forecasts.where(is_leaf), series.where(is_leaf), span, origin, ERROR_NOISE)
+        forecasts = replace(self, steps=steps).candidates(both, is_stored=True, leaves_only=True)
+        errors = with_errors(forecasts, series.where(self.hierarchy.is_leaf), span, origin, ERROR_NOISE)
         # Final forecasts lie beyond the span, so they have no errors and do not count in the score.
         ahead = "collect_list(IF(is_holdout, NULL, struct(month, mean, variance)))"
         scores = score(errors, [*keys, "model"], ["mape"], ahead=ahead)

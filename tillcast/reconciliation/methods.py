@@ -29,22 +29,24 @@ def reconcile(
     group: Sequence[str],
     methods: Sequence[str] = ALL_METHODS,
     solver: Solver = reconcile_exactly,
+    leaves_only: bool = False,
 ) -> DataFrame:
     """The forecasts once per ``method``, each ``group`` reconciled on its own.
 
     'base' changes nothing and 'bu' sums the leaves. 'mint_ols' makes the smallest equal-weight change on all
     levels, and 'mint' moves the nodes with a small ``resid_var`` least. ``forecasts`` is read several times, so
-    it should be stored or materialised.
+    it should be stored or materialised. With ``leaves_only``, the aggregates take part but are not returned.
     """
     if not methods or not set(methods) <= set(ALL_METHODS):
         raise ValueError(f"Choose reconciliation methods from {list(ALL_METHODS)}, not {list(methods)}.")
-    results = []
+    results, is_wanted = [], hierarchy.is_leaf if leaves_only else "true"
     if "base" in methods:
         results.append(derive(forecasts, method="'base'"))
     if "bu" in methods:
-        results.append(derive(reconcile_bottom_up(forecasts, hierarchy, group), method="'bu'"))
+        summed = forecasts if leaves_only else reconcile_bottom_up(forecasts, hierarchy, group)
+        results.append(derive(summed, method="'bu'"))
     weights = [f"'{method}', {weight}" for method, weight in WEIGHTS.items() if method in methods]
     if weights:
         weighted = forecasts.selectExpr("*", f"stack({len(weights)}, {', '.join(weights)}) AS (method, weight)")
         results.append(solver(weighted, hierarchy, [*group, "method"]).drop("weight"))
-    return union_all(results)
+    return union_all(results).where(is_wanted)

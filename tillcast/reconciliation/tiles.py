@@ -9,6 +9,8 @@ What this leaves out is how forecasts outside the tile differ from one another,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillcast.frames import derive, salt, summarise, union_all
@@ -23,6 +25,18 @@ _SUMS = {"n_nodes": "sum(n_nodes)", "variance": "sum(variance)", "weight": "sum(
 _SUBTRACTED = {"n_nodes": "-n_nodes", "variance": "-variance", "weight": "-weight"}
 
 
+def fit_one_tile(nodes: DataFrame, hierarchy: Hierarchy) -> bool:
+    """Whether a single tile holds all stores. Its sweep is then that of the whole hierarchy."""
+    stores = nodes.where(hierarchy.is_leaf).select(*hierarchy.geography).distinct()
+    return stores.count() <= STORES_PER_TILE
+
+
+def sweep(nodes: DataFrame, hierarchy: Hierarchy, group: Sequence[str]) -> DataFrame:
+    """The leaves after an exact sweep along the product tree, in which a block spans all stores of its group."""
+    along_products = Hierarchy(product=hierarchy.geography, geography=hierarchy.product)
+    return reconcile_exactly(nodes, along_products, group).where(hierarchy.is_leaf)
+
+
 def leaf_variances(nodes: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     """The ``problem``, keys and reconciled ``variance`` of each leaf. ``nodes`` has no nulls and is read often."""
     store, item = hierarchy.geography[-1], hierarchy.product[-1]
@@ -46,9 +60,8 @@ def leaf_variances(nodes: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     views = views.selectExpr(
         *keys, "tile", "0D AS mean", "greatest(variance, 0D) AS variance", "greatest(weight, lightest) AS weight"
     )
-    along_products = Hierarchy(product=hierarchy.geography, geography=hierarchy.product)
-    swept = reconcile_exactly(materialise(views), along_products, ["problem", "tile"])
-    return swept.where(f"{hierarchy.is_leaf} AND {_REST} NOT IN ({store}, {item})").select(*keys, "variance")
+    swept = sweep(materialise(views), hierarchy, ["problem", "tile"])
+    return swept.where(f"{_REST} NOT IN ({store}, {item})").select(*keys, "variance")
 
 
 def _with_tiles(rows: DataFrame, hierarchy: Hierarchy) -> DataFrame:
