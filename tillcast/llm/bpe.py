@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from base64 import b64decode
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,10 +14,11 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillcast.errors import InputError
-from tillcast.llm.buffers import SLICE_BYTES, binary_array, flat_bytes, text_slices
-from tillcast.llm.columns import column, whole_text
+from tillcast.llm.buffers import SLICE_BYTES, binary_array, flat_bytes, run_starts, text_slices
+from tillcast.llm.columns import column, whole_text, with_fields
 from tillcast.llm.rank_queue import NO_RANK, merge_pieces, merge_table
 
 # The pattern that splits a text into the pieces that the public 50k vocabularies encode separately.
@@ -25,8 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A vocabulary is broadcast, so its size is checked.
 MAX_VOCABULARY_BYTES = 8 << 20
 
-# The bytes of text, and of distinct pieces, that a task works on at once.
-_SLICE_BYTES, _MERGE_BYTES = 12 << 20, 3 << 20
+# The bytes of text whose words are pooled, of distinct pieces that are merged at once, and of a batch of results.
+_SLICE_BYTES, _MERGE_BYTES, _RESULT_BYTES = 8 << 20, 1 << 20, 1 << 20
 _ID_BYTES = 4
 
 
@@ -40,23 +42,34 @@ def read_ranks(file_name: str, folder: str | None = None) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, text_column: str = "text"
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    text_column: str = "text",
+    round_trip: bool = False,
 ) -> DataFrame:
     """Add ``token_ids``: each match of ``pattern`` in the text, encoded on its own, without special tokens.
 
     Within a match, the adjacent pair with the lowest rank merges first, and of equal pairs the leftmost. The time
-    is about linear in the length of a match, so a megabyte without a space is no problem. A null or empty text has
-    no ids. Each row, repeated or not, is encoded alone, without a shuffle.
+    is about linear in the length of a match, so a megabyte without a space is no problem. ``round_trip`` also adds
+    what :func:`decode` would, without a second Python worker per task.
+
+    A null or empty text has no ids. Each row, repeated or not, is encoded alone, without a shuffle.
     """
     if regex.compile(pattern).groups:
         raise ValueError("The split pattern must not have capturing groups.")
     shared = docs.sparkSession.sparkContext.broadcast((token_array(ranks), merge_table(ranks)))
+    result = pa.struct({"token_ids": pa.list_(pa.int32())} | ({"decoded": pa.binary()} if round_trip else {}))
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from (encode_texts(some, *shared.value, pattern) for some in text_slices(texts, _SLICE_BYTES))
+        vocabulary, table = shared.value
+        for texts in (some for batch in batches for some in text_slices(batch, _SLICE_BYTES)):
+            for ids in encode_texts(texts, vocabulary, table, pattern):
+                fields = [ids, _decode_all(ids, vocabulary)] if round_trip else [ids]
+                yield pa.StructArray.from_arrays(fields, result.names)
+            pa.default_memory_pool().release_unused()
 
-    return docs.withColumn("token_ids", F.arrow_udf(encode_batches, "array<int>")(whole_text(text_column)))
+    return with_fields(docs, F.arrow_udf(encode_batches, from_arrow_type(result))(whole_text(text_column)))
 
 
 def decode(docs: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token_ids") -> DataFrame:
@@ -68,7 +81,7 @@ def decode(docs: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
-            step = max(1, len(rows) * (_SLICE_BYTES // 4) // max(rows.nbytes, 1))
+            step = max(1, len(rows) * _RESULT_BYTES // max(rows.nbytes, 1))
             yield from (_decode_all(rows[first : first + step], shared.value) for first in range(0, len(rows), step))
 
     return docs.withColumn("decoded", F.arrow_udf(decode_batches, "binary")(column(ids_column)))
@@ -93,24 +106,28 @@ def _decode_all(rows: pa.Array, vocabulary: pa.Array) -> pa.Array:
     return pc.binary_join(per_row, pa.scalar(b"", tokens.type)).cast(pa.binary())
 
 
-def encode_texts(texts: pa.Array, vocabulary: pa.Array, table: tuple, pattern: str = SPLIT_PATTERN) -> pa.Array:
-    """The ids of each text of a batch. Each distinct word is split once, and each distinct piece is merged once."""
+def encode_texts(texts: pa.Array, vocabulary: pa.Array, table: tuple, pattern: str) -> Iterator[pa.Array]:
+    """The ids of each text, some texts at a time. Each distinct word is encoded once."""
     data, offsets = flat_bytes(texts)
     cuts = _safe_cuts(data, offsets) if pattern == SPLIT_PATTERN else offsets
-    words = binary_array(data, cuts).dictionary_encode()
-    split = regex.compile(pattern).findall
-    spellings = text_slices(words.dictionary.cast(pa.large_string()), SLICE_BYTES)
+    words, first_words = binary_array(data, cuts).dictionary_encode(), cuts.searchsorted(offsets)
+    per_word = _encode_words(words.dictionary, vocabulary, table, pattern)
+    for first, last in pairwise([*run_starts(offsets[:-1] // _RESULT_BYTES), len(texts)]):
+        bounds = first_words[first : last + 1]
+        ids, word_offsets = flat_bytes(per_word.take(words.indices[bounds[0] : bounds[-1]]))
+        yield pa.ListArray.from_arrays(word_offsets[bounds - bounds[0]] // _ID_BYTES, ids.view(np.int32))
+
+
+def _encode_words(words: pa.Array, vocabulary: pa.Array, table: tuple, pattern: str) -> pa.Array:
+    """Each word's ids as bytes. The pattern splits words into pieces, and each distinct piece is merged once."""
+    split, spellings = regex.compile(pattern).findall, text_slices(words.cast(pa.large_string()), SLICE_BYTES)
     matches = pa.chunked_array(
         (list(map(split, some.to_numpy(zero_copy_only=False))) for some in spellings), pa.list_(pa.large_binary())
     ).combine_chunks()
     pieces = matches.flatten().dictionary_encode()
-
     merged = (_packed_ids(some, vocabulary, table) for some in text_slices(pieces.dictionary, _MERGE_BYTES))
-    per_piece = pa.chunked_array(merged, pa.large_binary()).combine_chunks()
-    ids, piece_offsets = flat_bytes(per_piece.take(pieces.indices))
-    per_word = binary_array(ids, piece_offsets[matches.offsets.to_numpy()])
-    ids, word_offsets = flat_bytes(per_word.take(words.indices))
-    return pa.ListArray.from_arrays(word_offsets[cuts.searchsorted(offsets)] // _ID_BYTES, ids.view(np.int32))
+    ids, offsets = flat_bytes(pa.chunked_array(merged, pa.large_binary()).combine_chunks().take(pieces.indices))
+    return binary_array(ids, offsets[matches.offsets.to_numpy()])
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

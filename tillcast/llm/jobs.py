@@ -152,8 +152,7 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def with_tokens(docs: DataFrame) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, the ``decoded`` bytes, and the digests ``ids_sha256`` and ``decoded_sha256``."""
-    ranks = bpe.read_ranks(VOCABULARY_FILE)
-    return bpe.decode(bpe.encode(docs, ranks), ranks).withColumns(
+    return bpe.encode(docs, bpe.read_ranks(VOCABULARY_FILE), round_trip=True).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
             "ids_sha256": F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256),
