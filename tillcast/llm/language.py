@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import InputError
@@ -63,11 +63,11 @@ def train_language_model(
     sizes = sorted(labelled.where(F.col("label") != UNDETERMINED).groupBy("label").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise InputError(f"Column {label_column} holds more than {MAX_LANGUAGES} languages.")
-    # Thinning during the scan leaves about the wanted number of rows, so the exact cut ranks only those.
-    sample = labelled.join(lookup_table(docs.sparkSession, sizes, "label string, n_rows long"), "label")
-    sample = sample.where(F.col("draw") * F.col("n_rows") < rows_per_language).groupBy("label", "draw")
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    sample = sample.agg(F.max("text").alias("text")).withColumn("is_in", place <= rows_per_language).where("is_in")
+    # Each row draws a seat. Only the first seats are kept, and each of them for one text.
+    seated = labelled.join(lookup_table(docs.sparkSession, sizes, "label string, n_rows long"), "label")
+    seated = seated.withColumn("seat", F.floor(F.col("draw") * F.greatest("n_rows", F.lit(rows_per_language))))
+    seats = seated.where(F.col("seat") < rows_per_language).groupBy("label", "seat")
+    sample = seats.agg(F.min(F.struct("draw", "text"))["text"].alias("text"))
     counted = sample.mapInArrow(_count_trigrams, "label string, bucket long, n long")
     totals = counted.groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
 
