@@ -5,14 +5,16 @@ the windows are grouped by their anchors, and suffix arrays are built only where
 
 1. Of equal texts, only the first goes on. Its segments are listed without their bytes.
 2. Segments whose anchor occurs once in the corpus cannot hold a repeat. The others are cut out and brought together.
-3. Equal segments count once. A suffix array over the different segments of an anchor finds their equal windows.
-4. An anchor with too many segments for one task is split. The windows that survive in its pieces meet by digest.
+3. A suffix array over the segments of an anchor finds their equal windows.
+4. Of a frequent anchor, equal segments are first reduced to one. If it has too many for one task it is split, and
+   the windows that survive in its pieces meet by digest.
 
 No step loses a repeat.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from hashlib import blake2b
@@ -141,10 +143,10 @@ def _list_segments(batches: Iterator[pa.RecordBatch], anchoring: Anchoring) -> I
 def _list_chunk(
     chunk: np.ndarray, ids: np.ndarray, data: np.ndarray, bounds: np.ndarray, anchoring: Anchoring
 ) -> Iterator[pa.RecordBatch]:
-    """Settle the segments that repeat within the chunk, and keep its frequent anchors from meeting in one task."""
+    """List a chunk's segments. Of its frequent anchors, settle the copies and keep the rest in their own group."""
     texts, starts, leads, windows, anchors = chunk
     ends, view = starts + windows + anchoring.window - 1, memoryview(data)
-    suspects = (_occurrences(anchors) > 1).nonzero()[0]
+    suspects = (_occurrences(anchors) > _ARRAY_SEGMENTS).nonzero()[0]
     is_copy, seen = np.zeros(len(anchors), bool), {}
     for row, start, end in zip(*map(memoryview, (suspects, starts[suspects], ends[suspects]))):
         is_copy[row] = seen.setdefault(view[start:end].tobytes(), row) != row
@@ -176,7 +178,7 @@ def _match_segments(batches: Iterator[pa.RecordBatch], anchoring: Anchoring) ->
         firsts = (windows + 1).cumsum() - windows
         is_repeat = np.zeros(len(windows) + windows.sum() + 1, bool)
         segments = zip(firsts.tolist(), leads.tolist(), contents)
-        rivals = _rivals(segments, range(anchoring.offsets), window, is_repeat)
+        rivals = sorted(_rivals(segments, range(anchoring.offsets), window, is_repeat), key=len)
         for groups in _gathered(rivals, len, _SORT_BYTES // window):
             is_repeat[_repeated_windows(groups, window)] = True
 
@@ -197,28 +199,36 @@ def _match_segments(batches: Iterator[pa.RecordBatch], anchoring: Anchoring) ->
 
 
 def _rivals(segments: Iterable[Segment], offsets: range, window: int, is_repeat: np.ndarray) -> Iterator[list[Segment]]:
-    """Small groups of different segments that may share windows. Copies of a segment are marked in ``is_repeat``.
+    """Small groups of segments that may share windows. In a large group, copies are marked in ``is_repeat`` instead.
 
     Only the windows whose anchor lies at ``offsets`` are looked at. They all cover one stretch around the anchor,
     on which rivals must agree. Halving the offsets lengthens that stretch, which breaks up a large group.
     """
-    low, high, by_stretch = offsets[0], offsets[-1], {}
+    low, high, by_stretch = offsets[0], offsets[-1], defaultdict(list)
     for first, lead, content in segments:
         if lead > high:
             first, lead, content = first + lead - high, high, content[lead - high :]
         content = content[: lead - low + window]
         if len(content) >= window:
-            different = by_stretch.setdefault(content[lead - low : lead - high + window], {})
-            if content in different:
-                is_repeat[first : first + len(content) - window + 1] = True
-            else:
-                different[content] = first, lead, content
-    for different in by_stretch.values():
-        if len(different) > _ARRAY_SEGMENTS:
+            by_stretch[content[lead - low : lead - high + window]].append((first, lead, content))
+    for group in by_stretch.values():
+        if len(group) > _ARRAY_SEGMENTS:
+            group = _without_copies(group, window, is_repeat)
+        if len(group) > _ARRAY_SEGMENTS:
             for half in (offsets[: len(offsets) // 2], offsets[len(offsets) // 2 :]):
-                yield from _rivals(different.values(), half, window, is_repeat)
-        elif len(different) > 1:
-            yield list(different.values())
+                yield from _rivals(group, half, window, is_repeat)
+        elif len(group) > 1:
+            yield group
+
+
+def _without_copies(segments: list[Segment], window: int, is_repeat: np.ndarray) -> list[Segment]:
+    different = {}
+    for first, lead, content in segments:
+        if content in different:
+            is_repeat[first : first + len(content) - window + 1] = True
+        else:
+            different[content] = first, lead, content
+    return list(different.values())
 
 
 def _repeated_windows(groups: list[list[Segment]], window: int) -> np.ndarray:
