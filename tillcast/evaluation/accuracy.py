@@ -34,7 +34,8 @@ def with_errors(forecasts: DataFrame, history: DataFrame, span: MonthSpan, origi
     """
     keys = series_keys(history)
     swings = running_sum(f"transform({differences('values', MONTHS_PER_YEAR)}, change -> abs(change))")
-    joined = forecasts.join(history.selectExpr(*keys, "values", f"{swings} AS swings"), keys, "left")
+    # Size estimates ignore array lengths, so Spark must not be left to broadcast the history.
+    joined = forecasts.join(history.selectExpr(*keys, "values", f"{swings} AS swings").hint("merge"), keys, "left")
     aligned = derive(
         joined,
         actual=f"IF({span.holds('month')}, coalesce(get(values, {span.position('month')}), 0D), NULL)",
