@@ -31,6 +31,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def iterating(monkeypatch):
+    """Solve as for a chain with many stores."""
+    monkeypatch.setattr(tiles, "fit_one_tile", lambda *_: False)
+
+
 def random_forecasts(spark, leaves, tree, seed=0):
     """Incoherent forecasts for every node above some leaves."""
     nodes = rollup(spark.createDataFrame(leaves, list(tree.keys)), tree, [], {"size": "count(1)"})
@@ -134,10 +140,12 @@ def test_methods_are_compared_on_the_points_they_all_forecast(result_of, data_di
     assert_close([gain.n_points, gain.rmse], [squares.size(), np.sqrt(squares.mean())])
 
 
-def test_the_item_hierarchy_matches_the_dense_projection(result_of, data_dir):
+@pytest.mark.parametrize("direct", [True, False])
+def test_the_item_hierarchy_matches_the_dense_projection(spark, result_of, data_dir, monkeypatch, direct):
+    monkeypatch.setattr(tiles, "fit_one_tile", lambda *_: direct)
     totals = result_of(hierarchy.item_hierarchy_rollup, data_dir).pivot(index=ITEM_NODE, columns="month").qty_sold
     medians = totals.fillna(0).iloc[:, -12:].median(axis=1).rename("mean").reset_index().assign(variance=0.0)
-    result = result_of(items.reconcile_item_hierarchy, data_dir).sort_values(ITEM_NODE)
+    result = items.reconcile_item_hierarchy(spark, data_dir).toPandas().sort_values(ITEM_NODE)
     assert_close(result.base_mean, medians["mean"])
     assert np.abs(result["mean"] - brute_force.reconcile(medians, ITEM_NODE, "mint_ols")[0]).max() < 1e-4
 
@@ -193,7 +201,7 @@ def test_item_deviations_stay_close_to_the_dense_projection_with_several_tiles(s
         assert (misses < 0.05).mean() >= 0.98 and 1e-6 < misses.median() < 0.01
 
 
-def test_the_item_solver_takes_many_groups_with_a_large_top(spark):
+def test_the_item_solver_takes_many_groups_with_a_large_top(spark, iterating):
     leaves = [(f"T{at}", f"S{at}", f"C{dept % 3}", f"D{dept}", f"I{dept}") for at in range(50) for dept in range(10)]
     nodes = random_forecasts(spark, leaves, ITEMS)
     runs = derive(spark.createDataFrame(nodes).drop("variance"), run="explode(sequence(1, 104))", weight="resid_var")
@@ -203,7 +211,7 @@ def test_the_item_solver_takes_many_groups_with_a_large_top(spark):
     assert_close(result["mean"] / result.run, np.tile(expected, 104), 1e-4)
 
 
-def test_without_broadcasts_a_step_shuffles_the_items_once(spark, assortment, monkeypatch, no_broadcasts):
+def test_without_broadcasts_a_step_shuffles_the_items_once(spark, assortment, monkeypatch, no_broadcasts, iterating):
     monkeypatch.setattr(iterative, "MAX_BROADCAST_CELLS", 0)
     plans, shifts = [], iterative._CellSystem.shifts
 
@@ -221,7 +229,7 @@ def test_without_broadcasts_a_step_shuffles_the_items_once(spark, assortment, mo
     assert ["item_id" in keys for keys in above_items] == [False, True]
 
 
-def test_a_full_assortment_is_solved_at_once_with_split_trees_and_no_broadcast(spark, monkeypatch):
+def test_a_full_assortment_is_solved_at_once_with_split_trees_and_no_broadcast(spark, monkeypatch, iterating):
     monkeypatch.setattr(trees, "MAX_WHOLE_TREE", 5)
     monkeypatch.setattr(iterative, "MAX_BROADCAST_CELLS", 0)
     leaves = [(f"T{at % 2}", f"S{at}", "C", f"D{item % 2}", f"I{item}") for at in range(6) for item in range(8)]
@@ -232,6 +240,6 @@ def test_a_full_assortment_is_solved_at_once_with_split_trees_and_no_broadcast(s
     assert_close(result.toPandas().sort_values(ITEM_NODE)["mean"], expected, 1e-5)
 
 
-def test_the_item_solver_fails_rather_than_return_a_rough_answer(spark, assortment):
+def test_the_item_solver_fails_rather_than_return_a_rough_answer(spark, assortment, iterating):
     with pytest.raises(ReconciliationError, match="did not reach"):
         reconcile_leaves(spark.createDataFrame(assortment.assign(weight=1.0)).drop("variance"), ITEMS, [], max_steps=2)
