@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -32,6 +32,27 @@ CARD_NETWORKS = {
     "UnionPay": r"62\d{14,17}",
     "Visa": r"4\d{12}(\d{3}){0,2}",
 }
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -152,12 +173,18 @@ def _alone(pattern: str) -> str:
 
 
 _MAILBOX = r"[\w.%+À-ɏ-]"
+# Where the country gives the length, a word or number after the account is not taken for its last group.
+_KNOWN_IBAN = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[0-9A-Z]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+_OTHER_IBAN = r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)"
 
 # Per kind of personal data: how it is written, and the function that validates a match and gives its pseudonym.
 FORMATS = {
     "email": (rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@(?:[0-9A-Za-z-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}", _email),
     "iban": (
-        _alone(r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)"),
+        _alone(rf"(?=[A-Z]{{2}}\d\d)(?:{_KNOWN_IBAN}|{_OTHER_IBAN})"),
         partial(_code, kept=2, is_valid=is_iban),
     ),
     "card": (
@@ -190,8 +217,8 @@ def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text", restore
     A match of :data:`FORMATS` is replaced only if it is valid: its check digits, ranges or calendar day are right.
     Its pseudonym is valid too and has the same length and separators. Equal values get equal pseudonyms in all
     documents and runs with the same ``key``, without any table of values or any shuffle. Mail domains, country
-    codes and a card's first digit stay. ``restore`` with the same key turns pseudonyms back; the exception is a
-    day-first date with slashes, whose pseudonym may read as month-first.
+    codes and a card's first digit stay. ``restore`` with the same key turns pseudonyms back, unless one can be read
+    in another way: a day-first date with slashes as month-first, or a number as valid with the digits before it.
 
     A null text stays null. It has no spans, like an empty or clean text. Each row, repeated or not, stands alone.
     """
@@ -214,16 +241,21 @@ def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text", restore
 
 
 def _rewrite(text: str, ciphers: dict[str, Cipher]) -> tuple[str, list[tuple[str, int, int]]]:
-    lines, spans, offset = [], [], 0
-
-    def replace(match: re.Match) -> str:
-        kind = match.lastgroup
-        pseudonym = FORMATS[kind][1](match[0], ciphers[kind])
-        if pseudonym:
-            spans.append((kind, offset + match.start(), offset + match.end()))
-        return pseudonym or match[0]
-
-    for line in text.split("\n"):
-        lines.append(_ANY_FORMAT.sub(replace, line) if re.search(_CLUE, line) else line)
-        offset += len(line) + 1
-    return "\n".join(lines), spans
+    parts, spans, copied = [], [], 0
+    for match, pseudonym in _valid_matches(text, ciphers):
+        parts += text[copied : match.start()], pseudonym
+        spans.append((match.lastgroup, *match.span()))
+        copied = match.end()
+    return "".join([*parts, text[copied:]]), spans
+
+
+def _valid_matches(text: str, ciphers: dict[str, Cipher]) -> Iterator[tuple[re.Match, str]]:
+    """Each valid value with its pseudonym. The search goes on inside an invalid match, which may overlap a value."""
+    for line in re.finditer(".+", text):
+        start, end = line.span()
+        if not re.search(_CLUE, line[0]):
+            continue
+        while match := _ANY_FORMAT.search(text, start, end):
+            if pseudonym := FORMATS[match.lastgroup][1](match[0], ciphers[match.lastgroup]):
+                yield match, pseudonym
+            start = match.end() if pseudonym else match.start() + 1
