@@ -38,6 +38,13 @@ def test_the_job_matches_brute_force_targets_without_python(spark, corpus_dir, t
         assert row["taken"] in (whole * doc["size"], min(3, whole + 1) * doc["size"])
 
 
+def test_the_job_reports_repeated_rows_one_by_one(spark, tmp_path):
+    docs = documents(spark, ["a b", "a b", "w " * 100], ids=[1, 1, 2], source=["rare", "rare", "web"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = records(jobs.source_mix(spark, str(tmp_path)))
+    assert len(rows) == 3 and [(row["size"], row["taken"]) for row in rows if row["doc_id"] == 1] == [(2, 6)] * 2
+
+
 def test_the_excess_of_capped_sources_is_reshared_again_and_again(spark):
     sizes = {"Z": 1, "a": 30, "b": 25, "￿": 300, "\U00010000": 0, None: 200}
     docs = documents(spark, ["w " * size for size in sizes.values()], source=list(sizes))

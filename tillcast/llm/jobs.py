@@ -60,11 +60,12 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mix the sources to their weights, and give the words that the mix takes from each document."""
+    """Mix the sources to their weights, and give the words that the mix takes from each row, repeated or not."""
     weigh = mixing.cyclic_weights(SOURCE_WEIGHTS)
     planned = mixing.plan_mix(read_documents(spark, sf_dir), weigh, max_repeats=MAX_REPEATS)
-    per_document = mixing.emit_copies(planned, keep_skipped=True).groupBy("doc_id", "size", "source_size", "target")
-    return per_document.agg((F.count("copy") * F.col("size")).alias("taken"))
+    emitted = F.coalesce(F.col("copy") + 1, F.lit(0))
+    last_copies = mixing.emit_copies(planned, keep_skipped=True).where(emitted == F.col("copies"))
+    return last_copies.select("doc_id", "size", "source_size", "target", (emitted * F.col("size")).alias("taken"))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
