@@ -24,6 +24,15 @@ from tillcast.llm.rank_queue import NO_RANK, merge_pieces, merge_table
 # The pattern that splits a text into the pieces that the public 50k vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or numbers after Unicode 16. To tiktoken they are still unassigned.
+NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+
 # A vocabulary is broadcast, so its size is checked.
 MAX_VOCABULARY_BYTES = 8 << 20
 
@@ -31,6 +40,9 @@ MAX_VOCABULARY_BYTES = 8 << 20
 _SLICE_BYTES, _MERGE_BYTES, _RESULT_BYTES = 8 << 20, 1 << 20, 1 << 20
 _ID_BYTES = 4
 
+_NEWER_RANGES = ("-".join(chr(int(code, 16)) for code in span.split("-")) for span in NEWER_CODE_POINTS)
+_NEWER_CHARACTER, _NEVER_ASSIGNED = f"[{''.join(_NEWER_RANGES)}]", "\uffff"
+
 
 def read_ranks(file_name: str, folder: str | None = None) -> dict[bytes, int]:
     """Read a rank file, with a token in base64 and its rank on each line, from ``folder`` or ``$TOKENIZER_DIR``."""
@@ -120,16 +132,24 @@ def encode_texts(texts: pa.Array, vocabulary: pa.Array, table: tuple, pattern: s
 
 def _encode_words(words: pa.Array, vocabulary: pa.Array, table: tuple, pattern: str) -> pa.Array:
     """Each word's ids as bytes. The pattern splits words into pieces, and each distinct piece is merged once."""
-    split, spellings = regex.compile(pattern).findall, text_slices(words.cast(pa.large_string()), SLICE_BYTES)
-    matches = pa.chunked_array(
-        (list(map(split, some.to_numpy(zero_copy_only=False))) for some in spellings), pa.list_(pa.large_binary())
-    ).combine_chunks()
+    split = (_split(some, regex.compile(pattern)) for some in text_slices(words.cast(pa.large_string()), SLICE_BYTES))
+    matches = pa.chunked_array(split, pa.list_(pa.large_binary())).combine_chunks()
     pieces = matches.flatten().dictionary_encode()
     merged = (_packed_ids(some, vocabulary, table) for some in text_slices(pieces.dictionary, _MERGE_BYTES))
     ids, offsets = flat_bytes(pa.chunked_array(merged, pa.large_binary()).combine_chunks().take(pieces.indices))
     return binary_array(ids, offsets[matches.offsets.to_numpy()])
 
 
+def _split(words: pa.Array, pattern: regex.Pattern) -> list[list[str]]:
+    """The pattern's matches in each word, with the letters and numbers of Unicode 16."""
+    spellings = words.to_numpy(zero_copy_only=False)
+    matches = list(map(pattern.findall, spellings))
+    for row in pc.indices_nonzero(pc.match_substring_regex(words, _NEWER_CHARACTER)).to_pylist():
+        masked = regex.sub(_NEWER_CHARACTER, _NEVER_ASSIGNED, spellings[row])
+        matches[row] = [spellings[row][match.start() : match.end()] for match in pattern.finditer(masked)]
+    return matches
+
+
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where a match of :data:`SPLIT_PATTERN` is sure to begin: at a text, or at a space before no white space."""
     is_cut = np.append(data == ord(" "), True)
