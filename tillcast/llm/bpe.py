@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from base64 import b64decode
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
 
@@ -39,6 +39,8 @@ MAX_VOCABULARY_BYTES = 8 << 20
 # The bytes of text whose words are pooled, of distinct pieces that are merged at once, and of a batch of results.
 _SLICE_BYTES, _MERGE_BYTES, _RESULT_BYTES = 8 << 20, 1 << 20, 1 << 20
 _ID_BYTES = 4
+# The most bytes of words and their ids that a task remembers.
+_MEMORY_BYTES = 24 << 20
 
 _NEWER_RANGES = ("-".join(chr(int(code, 16)) for code in span.split("-")) for span in NEWER_CODE_POINTS)
 _NEWER_CHARACTER, _NEVER_ASSIGNED = f"[{''.join(_NEWER_RANGES)}]", "\uffff"
@@ -74,9 +76,9 @@ def encode(
     result = pa.struct({"token_ids": pa.list_(pa.int32())} | ({"decoded": pa.binary()} if round_trip else {}))
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, table = shared.value
+        (vocabulary, table), memory = shared.value, WordMemory()
         for texts in (some for batch in batches for some in text_slices(batch, _SLICE_BYTES)):
-            for ids in encode_texts(texts, vocabulary, table, pattern):
+            for ids in encode_texts(texts, vocabulary, table, pattern, memory):
                 fields = [ids, _decode_all(ids, vocabulary)] if round_trip else [ids]
                 yield pa.StructArray.from_arrays(fields, result.names)
             pa.default_memory_pool().release_unused()
@@ -118,12 +120,32 @@ def _decode_all(rows: pa.Array, vocabulary: pa.Array) -> pa.Array:
     return pc.binary_join(per_row, pa.scalar(b"", tokens.type)).cast(pa.binary())
 
 
-def encode_texts(texts: pa.Array, vocabulary: pa.Array, table: tuple, pattern: str) -> Iterator[pa.Array]:
-    """The ids of each text, some texts at a time. Each distinct word is encoded once."""
+class WordMemory:
+    """The ids of the first words that a task meets. The frequent words are among them, so none is ever evicted."""
+
+    def __init__(self, capacity: int = _MEMORY_BYTES):
+        self._words = self._ids = pa.array([], pa.large_binary())
+        self._room = capacity
+
+    def ids_of(self, words: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. Only those that are not remembered go to ``encode_words``."""
+        places = pc.index_in(words, self._words)
+        new_words = words.filter(places.is_null())
+        new_ids = encode_words(new_words)
+        if (needed := new_words.nbytes + new_ids.nbytes) <= self._room:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
+            self._room -= needed
+        return pc.replace_with_mask(self._ids.take(places), places.is_null(), new_ids)
+
+
+def encode_texts(
+    texts: pa.Array, vocabulary: pa.Array, table: tuple, pattern: str, memory: WordMemory
+) -> Iterator[pa.Array]:
+    """The ids of each text, some texts at a time. Each distinct word is encoded once, or taken from ``memory``."""
     data, offsets = flat_bytes(texts)
     cuts = _safe_cuts(data, offsets) if pattern == SPLIT_PATTERN else offsets
     words, first_words = binary_array(data, cuts).dictionary_encode(), cuts.searchsorted(offsets)
-    per_word = _encode_words(words.dictionary, vocabulary, table, pattern)
+    per_word = memory.ids_of(words.dictionary, lambda new: _encode_words(new, vocabulary, table, pattern))
     for first, last in pairwise([*run_starts(offsets[:-1] // _RESULT_BYTES), len(texts)]):
         bounds = first_words[first : last + 1]
         ids, word_offsets = flat_bytes(per_word.take(words.indices[bounds[0] : bounds[-1]]))
@@ -151,11 +173,16 @@ def _split(words: pa.Array, pattern: regex.Pattern) -> list[list[str]]:
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where a match of :data:`SPLIT_PATTERN` is sure to begin: at a text, or at a space before no white space."""
+    """Where a match of :data:`SPLIT_PATTERN` is sure to begin.
+
+    That is at a text, at a space before no white space, and at any other ASCII character after an ASCII letter.
+    """
     is_cut = np.append(data == ord(" "), True)
     # The bytes with which a white space character can begin in UTF-8.
     is_cut[:-2] &= np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"), invert=True)[data[1:]]
     is_cut[offsets - 1] = False
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[offsets] = True
     return is_cut.nonzero()[0]
 
