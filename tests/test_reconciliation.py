@@ -203,14 +203,23 @@ def tile_misses(spark):
     }
 
 
-@pytest.mark.xfail(strict=True, reason="The estimate beyond one tile is not yet that accurate.")
 def test_with_several_tiles_99_percent_of_item_deviations_are_within_5_percent(tile_misses):
     assert all((misses < 0.05).mean() >= 0.99 for misses in tile_misses.values())
 
 
-@pytest.mark.parametrize(("method", "share"), [("mint", 0.98), ("mint_ols", 0.95)])
-def test_with_several_tiles_item_deviations_are_as_close_as_documented(tile_misses, method, share):
-    assert (tile_misses[method] < 0.05).mean() >= share
+@pytest.mark.parametrize(("method", "worst"), [("mint", 0.03), ("mint_ols", 0.05)])
+def test_with_several_tiles_item_deviations_are_as_close_as_documented(tile_misses, method, worst):
+    assert tile_misses[method].max() < worst
+
+
+@pytest.mark.parametrize("salt_by", [(), ("item_id",)])
+def test_a_store_tree_gives_its_leaves_the_variances_of_the_dense_projection(spark, assortment, salt_by):
+    store = assortment[assortment.store_id == "S0"]
+    nodes = derive(spark.createDataFrame(store), problem="1", level=ITEMS.level, weight="resid_var")
+    store_trees = trees.Trees(ITEMS, ITEMS.geography, ITEMS.product[:-1], salt_by)
+    leaves = store_trees.reconcile(nodes.where("level = 0"), nodes, with_variance=True).orderBy(ITEM_NODE).toPandas()
+    expected = np.array(brute_force.reconcile(store, ITEM_NODE, "mint"))[:, is_item(store)]
+    assert_close([leaves["mean"], leaves.variance], expected)
 
 
 def test_the_item_solver_takes_many_groups_with_a_large_top(spark, iterating):

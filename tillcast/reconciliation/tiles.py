@@ -3,8 +3,9 @@
 Exact ones take a matrix as wide as the number of stores. So the stores are cut into tiles, and each tile gets an
 exact sweep of a hierarchy of its own. That hierarchy keeps the tile's stores and items, and every node above them.
 The other stores of each state are summed into one store, and the other items of each department into one item.
+A leaf enters those sums as its own store's aggregates leave it, so an item that is alone on its shelf yields little.
 
-What this leaves out is how forecasts outside the tile differ from one another, which matters less as tiles grow.
+What this leaves out is which items share a store outside the tile, which matters less as tiles grow.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from tillcast.frames import derive, salt, summarise, union_all
 from tillcast.operators.hierarchy import Hierarchy, is_aggregated
 from tillcast.reconciliation.exact import reconcile_exactly
+from tillcast.reconciliation.trees import Trees
 from tillcast.sources.scratch import materialise
 
 STORES_PER_TILE = 64
@@ -41,13 +43,17 @@ def leaf_variances(nodes: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     """The ``problem``, keys and reconciled ``variance`` of each leaf. ``nodes`` has no nulls and is read often."""
     store, item = hierarchy.geography[-1], hierarchy.product[-1]
     keys = ["problem", *hierarchy.keys]
-    nodes = nodes.selectExpr(*keys, "1L AS n_nodes", "variance", "weight", "weight AS lightest")
+    nodes = nodes.selectExpr(*keys, "level", "0D AS mean", "variance", "weight", "struct(variance, weight) AS filed")
 
     def lumped(rows: DataFrame, key: str) -> DataFrame:
         return derive(rows, **{key: f"IF({is_aggregated(key)}, {key}, {_REST})"})
 
-    own = _with_tiles(nodes.where(f"NOT {is_aggregated(store)}"), hierarchy)
-    all_stores = materialise(summarise(lumped(nodes, store), keys, **_SUMS))
+    def summands(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*keys, "1L AS n_nodes", "variance", "weight", "weight AS lightest", "filed")
+
+    own = _with_tiles(summands(_as_seen_from_outside(nodes.where(f"NOT {is_aggregated(store)}"), hierarchy)), hierarchy)
+    all_stores = union_all([lumped(own, store), summands(nodes.where(is_aggregated(store)))])
+    all_stores = materialise(summarise(all_stores, keys, **_SUMS))
     carried = own.where(f"NOT {is_aggregated(item)}").select("problem", *hierarchy.product, "tile").distinct()
     own_items = all_stores.join(carried, ["problem", *hierarchy.product])
     tiles = derive(own.select("problem", "tile").distinct(), salt=salt(["tile"]))
@@ -56,7 +62,8 @@ def leaf_variances(nodes: DataFrame, hierarchy: Hierarchy) -> DataFrame:
 
     # A sum over what lies outside a tile is the sum over everything, less the tile's own part.
     less = (derive(lumped(rows, key), **_SUBTRACTED) for rows, key in ((own, store), (own_items, item)))
-    views = summarise(union_all([own, own_items, everything, *less]), [*keys, "tile"], **_SUMS).where("n_nodes > 0")
+    inside = derive(own, variance="filed.variance", weight="filed.weight")
+    views = summarise(union_all([inside, own_items, everything, *less]), [*keys, "tile"], **_SUMS).where("n_nodes > 0")
     views = views.selectExpr(
         *keys, "tile", "0D AS mean", "greatest(variance, 0D) AS variance", "greatest(weight, lightest) AS weight"
     )
@@ -64,6 +71,15 @@ def leaf_variances(nodes: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     return swept.where(f"{_REST} NOT IN ({store}, {item})").select(*keys, "variance")
 
 
+def _as_seen_from_outside(rows: DataFrame, hierarchy: Hierarchy) -> DataFrame:
+    """The nodes of stores, with the weight and variance that each leaf has after reconciling its store alone."""
+    leaves = rows.where("level = 0")
+    store_trees = Trees(hierarchy, hierarchy.geography, hierarchy.product[:-1]).sized_for(leaves)
+    # The give is a difference, which rounding must not bring to zero.
+    settled = derive(store_trees.reconcile(leaves, rows, with_variance=True), weight="greatest(give, 1e-12 * weight)")
+    return union_all([settled, rows.where("level != 0")])
+
+
 def _with_tiles(rows: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     """Add each row's ``tile``. Stores are taken in the order of their keys, so those of a state stay together."""
     *parents, store = hierarchy.geography
