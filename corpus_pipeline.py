@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillcast.llm import jobs, mixing, pseudonyms, simhash
 from tillcast.session import build_session
 from tillcast.sources.scratch import output_location
-from tillcast.sources.storage import replace_output, table_path
+from tillcast.sources.storage import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,10 +64,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as ``<stage>.parquet``; return the last."""
+    """Apply the stages to the folder's documents, storing each result as ``<stage>.parquet``; return the last.
+
+    Nothing is overwritten: a stage whose table exists is an error. Without ``output_dir`` each run gets a new folder.
+    """
     folder, docs = output_location(spark, output_dir), jobs.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        replace_output(stage(spark, docs, sf_dir), table_path(folder, name))
+        stage(spark, docs, sf_dir).write.parquet(table_path(folder, name))
         docs = spark.read.parquet(table_path(folder, name))
     return docs
 
