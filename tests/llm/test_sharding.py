@@ -3,6 +3,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm.support import by_id, documents, records, with_clashes
 from tillcast.llm import jobs
@@ -38,6 +39,8 @@ def test_places_do_not_depend_on_partitioning_and_are_written_in_order(spark, tm
     one, other = (assign_shards(docs.repartition(parts), 3, seed=5) for parts in (2, 7))
     assert one.exceptAll(other).isEmpty()
     write_shards(one, str(tmp_path / "shards"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(one.limit(0), str(tmp_path / "shards"))
     for shard in range(3):
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(10_000))

@@ -1,10 +1,10 @@
-"""Run one corpus job from the command line and store its result as ``<job>.parquet``."""
+"""Run one corpus job from the command line and store its result as ``<job>.parquet``, which must not exist yet."""
 
 import argparse
 
 from tillcast.llm import jobs
 from tillcast.session import build_session
-from tillcast.sources.storage import replace_output, table_path
+from tillcast.sources.storage import table_path
 
 JOBS = (
     jobs.secret_spans,
@@ -27,4 +27,4 @@ if __name__ == "__main__":
     parser.add_argument("--input", required=True, help="the folder that holds the input tables")
     parser.add_argument("--output", required=True, help="the folder for the result")
     options = parser.parse_args()
-    replace_output(by_name[options.job](build_session(), options.input), table_path(options.output, options.job))
+    by_name[options.job](build_session(), options.input).write.parquet(table_path(options.output, options.job))

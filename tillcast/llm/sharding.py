@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.columns import column, spare_name, with_fields
 from tillcast.llm.keyed import number_rows
-from tillcast.sources.storage import replace_output
 
 FEISTEL_STEPS = 8
 
@@ -95,7 +94,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, id_column: str =
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the rows of :func:`assign_shards` as Parquet, a folder per shard. Its files hold ascending ranges of slots.
 
-    A large shard is written by several tasks.
+    A large shard is written by several tasks. Nothing is overwritten: a path that exists is an error.
     """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    replace_output(ordered, path, partitionBy="shard")
+    ordered.write.parquet(path, partitionBy="shard")
