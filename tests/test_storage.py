@@ -1,14 +1,17 @@
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, tuples
 from tillcast.errors import InputError, OutputError, TillcastError
+from tillcast.sources import files
 from tillcast.sources.csv_files import write_report
 from tillcast.sources.scratch import shared_dir
-from tillcast.sources.storage import PartitionedTable, is_half_written, write_table
+from tillcast.sources.storage import SUPERSEDED, PartitionedTable, is_half_written, write_table
 from tillcast.sources.tables import read_table
 
 SCHEMA = "key string, version int, value int, period int"
@@ -33,21 +36,46 @@ def test_without_an_order_a_change_always_wins(spark, stored):
     assert tuples(stored.read({1}), "key", "value") == [("a", 10), ("b", -1)]
 
 
-def test_a_partition_lost_while_publishing_is_restored_by_the_next_merge(spark, stored, monkeypatch):
-    def empty_the_partition_and_stop(table, rows):
-        rows.drop("period").limit(0).write.mode("overwrite").parquet(f"{table.path}/period=1")
-        raise InterruptedError
+@pytest.mark.parametrize("moves_done", range(4))
+def test_a_merge_stopped_at_any_point_of_publishing_is_finished_by_the_next(spark, stored, monkeypatch, moves_done):
+    move, turns = files.move, count()
+
+    def move_or_stop(*arguments):
+        if next(turns) == moves_done:
+            raise InterruptedError
+        move(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "_overwrite_partitions", empty_the_partition_and_stop)
-        stored.upsert(spark.createDataFrame([("a", 2, 11, 1)], SCHEMA), ["key"], ["version"])
-    assert stored.read({1}).isEmpty() and is_half_written(spark, stored.path)
+        patch.setattr(files, "move", move_or_stop)
+        stored.upsert(spark.createDataFrame([("a", 2, 11, 1), ("d", 2, 41, None)], SCHEMA), ["key"], ["version"])
+    assert is_half_written(spark, stored.path)
 
     stored.upsert(spark.createDataFrame([("c", 2, 31, 2)], SCHEMA), ["key"], ["version"])
-    assert tuples(stored.read(), "key", "value") == [("a", 11), ("b", 20), ("c", 31), ("d", 40)]
+    assert tuples(stored.read(), "key", "value") == [("a", 11), ("b", 20), ("c", 31), ("d", 41)]
     assert not is_half_written(spark, stored.path)
 
 
+def test_a_move_that_was_cut_short_is_completed(spark, tmp_path):
+    for name in ("target/moved", "source/copied", "target/copied", "source/waiting"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).touch()
+    files.move(spark, f"{tmp_path}/source", f"{tmp_path}/target")
+    assert files.names_in(spark, f"{tmp_path}/target") == ["copied", "moved", "waiting"]
+
+
+def test_a_merge_writes_its_rows_once_and_archives_the_partition_that_it_replaces(spark, stored, tmp_path):
+    stored.upsert(spark.createDataFrame([("a", 2, 11, 1)], SCHEMA), ["key"], ["version"])
+    (archived,) = tmp_path.glob(f"{SUPERSEDED}/*/table")
+    assert tuples(spark.read.parquet(str(archived))) == [("a", 1, 10, 1), ("b", 5, 20, 1)]
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*")) == 4 + 2
+
+
+def test_a_rerun_replaces_a_table_and_deletes_no_earlier_version(spark, tmp_path):
+    for rows in (1, 2, 3):
+        assert write_table(spark.range(rows), f"{tmp_path}/table").count() == rows
+    assert [len(pq.read_table(path)) for path in sorted(tmp_path.glob(f"{SUPERSEDED}/*/table"))] == [1, 2]
+
+
 def test_what_the_library_did_not_write_is_never_replaced(spark, tmp_path):
     theirs = tmp_path / "item_months.parquet"
     theirs.write_text("someone else's")

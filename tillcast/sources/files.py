@@ -1,4 +1,4 @@
-"""Marker files on any file system that Spark can reach."""
+"""Folders and marker files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from tillcast.errors import OutputError
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,6 +26,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder."""
+    file_system, location = _locate(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path. A move that was cut short, as it can be on an object store, is completed."""
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if not file_system.exists(destination):
+        if not (file_system.mkdirs(destination.getParent()) and file_system.rename(origin, destination)):
+            raise OutputError(f"Cannot move {source} to {target}.")
+    elif is_folder(spark, source):
+        for name in names_in(spark, source):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def version(spark: SparkSession, path: str) -> str:
     """The location, size and time of last change of a file or folder."""
     file_system, location = _locate(spark, path)

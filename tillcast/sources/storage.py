@@ -1,12 +1,16 @@
 """Stored tables: replace one whole, replace some partitions, or upsert rows.
 
-Only the library's own earlier output is ever replaced. A job that finds anything else at its target stops.
+No data is ever deleted. The library's own earlier output is kept in a :data:`SUPERSEDED` folder beside its table,
+from where a bad run can be undone. A job that finds anything else at its target stops.
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +21,10 @@ from tillcast.frames import derive, newest, no_rows
 from tillcast.sources import files
 from tillcast.sources.scratch import cached
 
-# Replace the whole target and mark success, whatever the session's defaults are.
-_WHOLE_TARGET = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+SUPERSEDED = ".superseded"
+
+# Mark success, whatever the session's defaults are.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -27,9 +33,25 @@ def table_path(folder: str, name: str) -> str:
 
 
 def replace_output(frame: DataFrame, path: str, file_format: str = "parquet", **options: str | None) -> None:
-    """Write a frame in place of whatever an earlier run wrote at ``path``."""
+    """Write a frame in place of whatever an earlier run wrote at ``path``, which is archived."""
     claim(frame.sparkSession, path)
-    frame.write.save(path, file_format, "overwrite", **_WHOLE_TARGET, **options)
+    _archive(frame.sparkSession, path)
+    frame.write.save(path, file_format, "errorifexists", **_MARK_SUCCESS, **options)
+
+
+def _archive(spark: SparkSession, *paths: str) -> None:
+    """Keep those of some tables or partitions that exist in one new folder, named after the time."""
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}"
+    for path in paths:
+        if files.exists(spark, path):
+            folder, name = posixpath.split(path.rstrip("/"))
+            # A partition is kept outside its table, where no reader of the table can come across it.
+            folder, table = posixpath.split(folder) if _is_partition(name) else (folder, "")
+            files.move(spark, path, posixpath.join(folder, SUPERSEDED, stamp, table, name))
+
+
+def _is_partition(name: str) -> bool:
+    return "=" in name
 
 
 def write_table(frame: DataFrame, path: str, partition: str | None = None) -> DataFrame:
@@ -114,14 +136,15 @@ class PartitionedTable:
         Per key, the row that sorts last by ``order_by`` stays; a change wins a tie. A key must determine its
         partition. ``changes`` should hold few rows per key.
 
-        Spark does not swap partitions atomically, so the merged rows are staged first. If a merge stops while
-        publishing, the next one publishes the staged rows again before it reads the table.
+        The merged rows are written once, to a staging folder, and its partitions are then moved into the table.
+        If a merge stops while publishing, the next one finishes that before it reads the table.
         """
         self._publish_staged()
         with cached(changes):
             touched = {row[0] for row in changes.select(self.partition).distinct().collect()}
             if touched:
-                replace_output(self._merged(self.read(touched), changes, keys, order_by), _staging(self.path))
+                merged = self._merged(self.read(touched), changes, keys, order_by)
+                replace_output(merged, _staging(self.path), partitionBy=self.partition)
         self._publish_staged()
         return touched
 
@@ -132,10 +155,16 @@ class PartitionedTable:
         return newest(both.repartitionByRange(*order), order, [*order_by, "is_change"]).drop("is_change")
 
     def _publish_staged(self) -> None:
-        if _has_unpublished_merge(self.spark, self.path):
-            self._overwrite_partitions(self.spark.read.schema(self.schema).parquet(_staging(self.path)))
-            files.write_marker(self.spark, f"{_staging(self.path)}/_PUBLISHED")
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        claim(self.spark, self.path)
-        rows.write.save(self.path, "parquet", "overwrite", self.partition, partitionOverwriteMode="dynamic")
+        spark, staging = self.spark, _staging(self.path)
+        if not _has_unpublished_merge(spark, self.path):
+            return
+        claim(spark, self.path)
+        partitions = list(filter(_is_partition, files.names_in(spark, staging)))
+        # After this marker, whatever the table holds of these partitions came from the staging folder.
+        if not files.exists(spark, f"{staging}/_ARCHIVED"):
+            _archive(spark, *(f"{self.path}/{name}" for name in partitions))
+            files.write_marker(spark, f"{staging}/_ARCHIVED")
+        for name in partitions:
+            files.move(spark, f"{staging}/{name}", f"{self.path}/{name}")
+        files.write_marker(spark, f"{staging}/_PUBLISHED")
+        spark.catalog.refreshByPath(self.path)
