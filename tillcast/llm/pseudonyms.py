@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from hashlib import blake2b
+from ipaddress import AddressValueError, IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -22,6 +23,25 @@ from tillcast.llm.columns import column, with_fields
 FEISTEL_STEPS = 10
 # Dates outside these years are not taken for personal data.
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+# Per language: how a date is spelled out, and the names of the months.
+SPELLED_DATES = {
+    "en": (
+        r"MONTH \d\d?,? \d{4}|\d\d? MONTH,? \d{4}",
+        "January February March April May June July August September October November December",
+    ),
+    "de": (
+        r"\d\d?\. MONTH \d{4}",
+        "Januar Februar März April Mai Juni Juli August September Oktober November Dezember",
+    ),
+    "fr": (
+        r"\d\d? MONTH \d{4}",
+        "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+    ),
+    "es": (
+        r"\d\d? de MONTH de \d{4}",
+        "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
+    ),
+}
 OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 CARD_NETWORKS = {
     "American Express": r"3[47]\d{13}",
@@ -54,6 +74,9 @@ IBAN_COUNTRIES = {
     33: "RU",
 }
 
+_MONTH_NAMES = {
+    layout.replace("MONTH", f"(?:{'|'.join(names.split())})"): names.split() for layout, names in SPELLED_DATES.values()
+}
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -142,20 +165,57 @@ def _ip_address(value: str, cipher: Cipher) -> str | None:
     return _refill(value, r"\d+", cipher.permute(octets, [OCTETS_BY_WIDTH[len(str(octet))] for octet in octets]))
 
 
+def _ipv6_address(value: str, cipher: Cipher) -> str | None:
+    """Permute the groups after the first, each among those of its width. Zeros stay, so short forms stay linked."""
+    try:
+        IPv6Address(value)
+    except AddressValueError:
+        return None
+    prefix, rest, significant = value[:4], value[4:], "[1-9A-Fa-f][0-9A-Fa-f]*"
+    groups = re.findall(significant, rest)
+    if not groups:
+        return None
+    choices = [range(16 ** (len(group) - 1), 16 ** len(group)) for group in groups]
+    pseudonym = cipher.permute([int(group, 16) for group in groups], choices)
+    return prefix + _refill(rest, significant, [format(group, "X" if value.isupper() else "x") for group in pseudonym])
+
+
+def _other_day(year: int, month: int, day: int, cipher: Cipher) -> date | None:
+    """Permute the day itself, so that it stays linked however it is written; None if there is no such day.
+
+    Its month and day keep their numbers of digits, so that the pseudonym fits a layout without leading zeros too.
+    """
+
+    def fits(fields: list[int]) -> bool:
+        other = date.fromordinal(*fields)
+        return (other.month < 10, other.day < 10) == (month < 10, day < 10)
+
+    try:
+        ordinal = date(year, month, day).toordinal()
+    except ValueError:
+        return None
+    return date.fromordinal(*cipher.permute([ordinal], [DAYS], fits)) if ordinal in DAYS else None
+
+
 def _date(value: str, cipher: Cipher) -> str | None:
-    """Permute the day itself, so that it stays linked however it is written. With slashes, the month may lead."""
+    """A date in numbers or words. With slashes the month leads if it can; otherwise the year or the day does."""
+    numbers = [int(number) for number in re.findall(r"\d+", value)]
+    if len(numbers) == 2:
+        return _spelled_date(value, *numbers, cipher)
     for layout in ("ymd",) if value[:4].isdigit() else ("mdy", "dmy") if "/" in value else ("dmy",):
-        parts = dict(zip(layout, map(int, re.findall(r"\d+", value))))
-        try:
-            day = date(parts["y"], parts["m"], parts["d"]).toordinal()
-        except ValueError:
-            continue
-        if day in DAYS:
-            parts = dict(zip("ymd", date.fromordinal(*cipher.permute([day], [DAYS])).timetuple()))
-            return _refill(value, r"\d+", [parts[name] for name in layout])
+        if other := _other_day(*(numbers[layout.index(part)] for part in "ymd"), cipher):
+            parts = dict(zip("ymd", other.timetuple()))
+            return _refill(value, r"\d+", [parts[part] for part in layout])
     return None
 
 
+def _spelled_date(value: str, day: int, year: int, cipher: Cipher) -> str | None:
+    names = next(names for pattern, names in _MONTH_NAMES.items() if re.fullmatch(pattern, value))
+    name = next(word for word in re.findall(r"\w+", value) if word in names)
+    other = _other_day(year, names.index(name) + 1, day, cipher)
+    return other and _refill(value, r"\d+", [other.day, other.year]).replace(name, names[other.month - 1])
+
+
 def is_card_number(number: str) -> bool:
     """Whether digits have the prefix and length of a card network, and pass the Luhn check."""
     checksum = sum(sum(divmod(int(digit) << at % 2, 10)) for at, digit in enumerate(reversed(number)))
@@ -179,10 +239,19 @@ _KNOWN_IBAN = "|".join(
     for length, countries in IBAN_COUNTRIES.items()
 )
 _OTHER_IBAN = r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)"
+# With dots and without leading zeros, a date must stand alone, or it could be part of a version number.
+_NUMERIC_DATE = r"\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?|\d\d?/\d\d?/\d{4}|\d\d-\d\d-\d{4}|\d\d\.\d\d\.\d{4}"
+_DATE = rf"(?<![0-9A-Za-z])(?:{_NUMERIC_DATE})(?!\d)|" + _alone("|".join([r"\d\d?\.\d\d?\.\d{4}", *_MONTH_NAMES]))
+# Global, unique local and link-local addresses.
+_IPV6 = r"(?i:(?:[23][0-9a-f]|f[c-e])[0-9a-f]{2}(?:::?[0-9a-f]{1,4}){1,7}(?:::)?)"
+_PHONE = (
+    r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}|\+1(?:[ .-]?\d){10}"
+    r"|(?<!\d )\d{3} \d{3}[ -]\d{4}(?! \d)"
+)
 
 # Per kind of personal data: how it is written, and the function that validates a match and gives its pseudonym.
 FORMATS = {
-    "email": (rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@(?:[0-9A-Za-z-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}", _email),
+    "email": (rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@(?:[0-9A-Za-zÀ-ɏ-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}", _email),
     "iban": (
         _alone(rf"(?=[A-Z]{{2}}\d\d)(?:{_KNOWN_IBAN}|{_OTHER_IBAN})"),
         partial(_code, kept=2, is_valid=is_iban),
@@ -195,30 +264,29 @@ FORMATS = {
         _alone(r"\d{3}-\d\d-\d{4}"),
         partial(_code, kept=0, is_valid=re.compile(r"(?!000|666|9)...(?!00)..(?!0000)").match),
     ),
-    "phone": (
-        _alone(r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}|\+1(?:[ .-]?\d){10}"),
-        partial(_code, kept=-10, is_valid=re.compile(r"1?\d{10}").fullmatch),
-    ),
+    "phone": (_alone(_PHONE), partial(_code, kept=-10, is_valid=re.compile(r"1?\d{10}").fullmatch)),
     "international_phone": (
         _alone(r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d"),
         partial(_code, kept=2, is_valid=str.isdigit),
     ),
     "ip_address": (_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    "date": (r"(?<![0-9A-Za-z])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)", _date),
+    "ipv6_address": (_alone(_IPV6), _ipv6_address),
+    "date": (_DATE, _date),
 }
 _ANY_FORMAT = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items()), re.ASCII)
-# Every format lies within one line and holds an @ or digits close together. Such lines are quick to find.
-_CLUE = "@|[0-9][ .()-]{0,3}[0-9]"
+# Every format lies within one line, with an @, digits close together or a hex group. Such lines are quick to find.
+_CLUE = "@|[0-9][ .()-]{0,3}[0-9]|[0-9A-Fa-f]{4}:[0-9A-Fa-f:]"
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text", restore: bool = False) -> DataFrame:
-    """Replace the personal data in each text, and add ``pii_spans``: (kind, start, end) in code points.
+    """Replace the personal data in each text, and add ``pii_spans``: (kind, start, end) in code points of the result.
 
     A match of :data:`FORMATS` is replaced only if it is valid: its check digits, ranges or calendar day are right.
-    Its pseudonym is valid too and has the same length and separators. Equal values get equal pseudonyms in all
-    documents and runs with the same ``key``, without any table of values or any shuffle. Mail domains, country
-    codes and a card's first digit stay. ``restore`` with the same key turns pseudonyms back, unless one can be read
-    in another way: a day-first date with slashes as month-first, or a number as valid with the digits before it.
+    Its pseudonym is valid too and has the same separators and, but for a month's name, the same length. Equal values
+    get equal pseudonyms in all documents and runs with the same ``key``, without any table of values or any shuffle.
+    Mail domains, country codes, a card's first digit and the first group of an IPv6 address stay. ``restore`` with
+    the same key turns pseudonyms back, unless one can be read in another way: a day-first date with slashes as
+    month-first, or a number as valid with the digits before it.
 
     A null text stays null. It has no spans, like an empty or clean text. Each row, repeated or not, stands alone.
     """
@@ -241,11 +309,11 @@ def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text", restore
 
 
 def _rewrite(text: str, ciphers: dict[str, Cipher]) -> tuple[str, list[tuple[str, int, int]]]:
-    parts, spans, copied = [], [], 0
+    parts, spans, copied, growth = [], [], 0, 0
     for match, pseudonym in _valid_matches(text, ciphers):
         parts += text[copied : match.start()], pseudonym
-        spans.append((match.lastgroup, *match.span()))
-        copied = match.end()
+        spans.append((match.lastgroup, match.start() + growth, match.start() + growth + len(pseudonym)))
+        copied, growth = match.end(), growth + len(pseudonym) - len(match[0])
     return "".join([*parts, text[copied:]]), spans
 
 
