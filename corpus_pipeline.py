@@ -35,9 +35,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. Every row stays, a null text stays null, and no text changes its length."""
+    """Replace personal data by pseudonyms. Every row stays, and a null text stays null.
+
+    A text that changes has its ``n_chars`` counted anew, if the table has that column.
+    """
     rewritten = pseudonyms.pseudonymise(docs.select(F.struct("*").alias("row"), "text"), jobs.pseudonym_key(spark))
-    return rewritten.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(F.size("pii_spans") > 0, length).otherwise(F.col("row.n_chars")))
+    return rewritten.select(row.alias("row")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
