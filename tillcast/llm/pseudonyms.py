@@ -51,6 +51,7 @@ CARD_NETWORKS = {
     "Mastercard": r"(2[2-7]|5[1-5])\d{14}",
     "UnionPay": r"62\d{14,17}",
     "Visa": r"4\d{12}(\d{3}){0,2}",
+    "debit and national networks": r"[2-9]\d{15}",
 }
 # The countries whose international bank account numbers have each length.
 IBAN_COUNTRIES = {
@@ -257,7 +258,7 @@ FORMATS = {
         partial(_code, kept=2, is_valid=is_iban),
     ),
     "card": (
-        _alone(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
+        _alone(r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
         partial(_code, kept=1, is_valid=is_card_number),
     ),
     "ssn": (
