@@ -48,6 +48,24 @@ def test_a_larger_factor_prunes_more_and_finds_less(monkeypatch):
     assert strict == 1 and usual >= 0.95 and loose < 0.9
 
 
+def test_many_vectors_under_one_id_are_spread_over_the_shards_and_all_take_part(spark, monkeypatch):
+    class SmallTree(VantageTree):
+        def __init__(self, ids, vectors, copies):
+            if len(ids) > 200:
+                raise MemoryError(f"{len(ids)} vectors in one task")
+            super().__init__(ids, vectors, copies)
+
+    monkeypatch.setattr(neighbours, "VantageTree", SmallTree)
+    table = spark.range(1500).selectExpr("least(id, 1000) AS vec_id", "array(1D, double(id)) AS embedding")
+    found = nearest_neighbours(table, table.where("vec_id IN (1, 1000)"), k=2, shard_rows=100)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 1, 1000, 1 + 1499),
+        (1, 2, 1000, 1 + 1498),
+        (1000, 1, 999, 1 + 1499 * 999),
+        (1000, 2, 999, 1 + 1498 * 999),
+    ]
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [2.0, 5.0]), (1, [2.0, -1.0]), (3, [-1.0, 0.0]), (4, [1.0] * 3)]
     broken = [None, [], [0.0, -0.0], [9.0, None], [math.nan, 9.0], [math.inf, 1.0]]

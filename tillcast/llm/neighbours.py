@@ -42,7 +42,8 @@ def nearest_neighbours(
 
     A query never finds its own id, and gets fewer rows if there are fewer candidates. Rows take no part if their id
     is null or their vector is null, empty, zero, or holds a null or a number that is not finite. Vectors meet only
-    vectors of their own length. Repeated rows count once. Other columns are ignored.
+    vectors of their own length. Repeated rows count once. Different vectors under one id are candidates of their
+    own, spread over the shards like any others; as queries they share one ranking. Other columns are ignored.
     """
     if k < 1 or relax < 1:
         raise ValueError("Both k and relax must be at least 1.")
@@ -71,11 +72,12 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = rows.select(column(id_column).cast("long").alias("id"), column(vector_column).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     has_length = F.exists("vector", lambda value: value != 0)
-    return rows.where(F.isnotnull("id") & is_finite & has_length).distinct().withColumn("length", F.size("vector"))
+    rows = rows.where(F.isnotnull("id") & is_finite & has_length).distinct()
+    return rows.withColumns({"length": F.size("vector"), "digest": F.xxhash64("id", "vector")})
 
 
 def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    return F.pmod("digest", F.lit(count)).cast("int")
 
 
 def _each_of(count: int) -> Column:
@@ -84,7 +86,7 @@ def _each_of(count: int) -> Column:
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors in the order of the ids, so that a retried task builds the same tree."""
-    rows = rows.sort_by("id")
+    rows = rows.sort_by([("id", "ascending"), ("digest", "ascending")])
     values = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
     return rows["id"].to_numpy(), values.reshape(len(rows), -1)
 
