@@ -22,7 +22,7 @@ class ChangeLog:
     """A table with one writer, stored as runs of changes in Parquet and merged when it is read.
 
     Runs are compacted like the digits of a counter. So after n batches a row has been rewritten about log n times,
-    and a reader opens about log n runs. A run that was compacted stays until a later one takes its place.
+    and a reader opens about log n runs. A run that was compacted is archived once a later one takes its place.
 
     Attributes:
         merge: reduces any rows to one per key, such as the newest or the sum. Merging in steps must change nothing.
