@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.support import with_clashes
 from tillcast.llm import jobs, neighbours
@@ -18,6 +19,17 @@ def brute_force(ids, vectors, queries, k):
     return hits
 
 
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def tree_recall(vectors, queries):
+    ids, k = np.arange(len(vectors)), jobs.NEIGHBOURS
+    exact = {(hit[0], hit[2]) for hit in brute_force(ids, vectors, queries, k)}
+    asked, found, _ = VantageTree(ids, vectors, copies=k + 1).search(queries, vectors[queries], k, jobs.PRUNING_FACTOR)
+    return len(exact.intersection(zip(asked, found))) / len(exact)
+
+
 def test_factor_one_is_exact_across_shards_norms_and_ties(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LEAF_ROWS", 8)
     draw = np.random.default_rng(1)
@@ -48,6 +60,20 @@ def test_a_larger_factor_prunes_more_and_finds_less(monkeypatch):
     assert strict == 1 and usual >= 0.95 and loose < 0.9
 
 
+@pytest.mark.parametrize("stretch", [3, 10])
+@pytest.mark.parametrize("dimensions, offset", [(64, 0), (4, 0), (64, 10)], ids=["even", "few axes", "narrow cone"])
+def test_one_long_vector_does_not_hide_the_rest_of_a_full_shard(dimensions, offset, stretch):
+    vectors = unit(np.random.default_rng(5).normal(offset, size=(16_000, dimensions)))
+    vectors[-1] *= stretch
+    assert tree_recall(vectors, np.arange(399, 16_000, 400)) >= 0.99
+
+
+def test_queries_far_from_a_tight_cluster_find_their_neighbours_in_it():
+    vectors = np.random.default_rng(6).normal(size=(16_000, 64))
+    vectors[20:] += 3
+    assert tree_recall(unit(vectors), np.arange(20)) >= 0.99
+
+
 def test_many_vectors_under_one_id_are_spread_over_the_shards_and_all_take_part(spark, monkeypatch):
     class SmallTree(VantageTree):
         def __init__(self, ids, vectors, copies):

@@ -37,7 +37,8 @@ def nearest_neighbours(
 
     Vectors are dealt by hash into shards of about ``shard_rows``, and queries into blocks of about ``block_rows``.
     A task searches one shard for one block; lower both for vectors of many hundreds of components. A subtree is
-    skipped if ``relax`` times its least possible distance exceeds that of the k-th best so far. So 1 is exact, and
+    skipped if its least possible distance, stretched by ``relax``, exceeds that of the k-th best so far. The stretch
+    is bounded by the subtree's own width, so that a tight bunch far from the query is still searched. 1 is exact, and
     larger factors trade recall for time. Scores are always exact, in double precision, and ties go to the smaller id.
 
     A query never finds its own id, and gets fewer rows if there are fewer candidates. Rows take no part if their id
@@ -98,6 +99,16 @@ class _Shell(NamedTuple):
     farthest: float
     node: _Fork | np.ndarray
 
+    def gap(self, distances: np.ndarray, relax: float) -> np.ndarray:
+        """How far the subtree is taken to be from queries at ``distances`` from the vantage point.
+
+        Of the least possible distance, ``relax`` stretches no more than half the shell's width. Points can lie in a
+        bunch far from the query, as all others do when they are lifted with one long vector. Their distances are
+        then nearly equal, and stretching the part that they share would rule out the best of them with the rest.
+        """
+        least = np.maximum(self.nearest - distances, distances - self.farthest) - _DISTANCE_SLACK
+        return least + (relax - 1) * np.minimum(least, (self.farthest - self.nearest) / 2)
+
 
 class _Fork(NamedTuple):
     vantage: np.ndarray
@@ -157,8 +168,7 @@ class VantageTree:
             distances = _distance(points[walkers] @ node.vantage)
             is_inside = distances <= node.inner.farthest
             for shell, at_home in ((node.inner, home & is_inside), (node.outer, home & ~is_inside)):
-                gap = np.maximum(shell.nearest - distances, distances - shell.farthest) - _DISTANCE_SLACK
-                enter = at_home if first else gap * relax <= _distance(best[walkers, 0])
+                enter = at_home if first else shell.gap(distances, relax) <= _distance(best[walkers, 0])
                 if enter.any():
                     yield from leaves(shell.node, walkers[enter], at_home[enter], first)
 
