@@ -62,14 +62,41 @@ def test_the_battery_finds_unlabelled_keys_among_long_words(spark):
     assert not any(found[len(keys) :])
 
 
-def test_a_doubtful_key_needs_more_evidence_among_many_words(spark):
-    keys = (random_key(seed, 22, digits + ascii_lowercase) for seed in range(999))
+@pytest.mark.parametrize("numerals, prefix", [("", ""), (digits, "2")], ids=["letters", "letters and digits"])
+def test_a_doubtful_key_needs_more_evidence_among_many_words(spark, numerals, prefix):
+    keys = (random_key(seed, 22, numerals + ascii_lowercase) for seed in range(999))
     doubtful = next(key for key in keys if 21 <= assess(key).evidence <= 25)
-    words = [prose(at, 12).replace(" ", "")[:22] for at in range(200)]
+    words = [(prefix + prose(at, 12).replace(" ", ""))[:22] for at in range(200)]
     assert found_in(spark, [doubtful]) == [[("random", doubtful)]]
     assert not any(found_in(spark, [doubtful, *words]))
 
 
+@pytest.mark.parametrize(
+    "length, letters, spell",
+    [(25, ascii_lowercase, str.lower), (31, ascii_lowercase, str.lower), (20, ascii_letters, str.title)],
+    ids=["base36 of 25", "base36 of 31", "base62 of 20"],
+)
+def test_long_words_do_not_hide_keys_of_letters_and_digits(spark, length, letters, spell):
+    keys = [key for seed in range(5) if not (key := random_key(seed, length, digits + letters)).isalpha()]
+    words = " ".join(spell(prose(at, 12).replace(" ", "")[:22]) for at in range(3000))
+    alone = found_in(spark, keys)
+    assert sum(spans == [("random", key)] for spans, key in zip(alone, keys)) >= 4
+    assert found_in(spark, [*keys, words]) == [*alone, []]
+
+
+def test_keys_with_digits_still_lower_the_bar_for_one_without(spark):
+    keys = [random_key(seed, 20) for seed in range(20)]
+    plain = next(filter(str.isalpha, keys))
+    words = " ".join(prose(at, 12).replace(" ", "")[:22].title() for at in range(1000))
+    assert not any(found_in(spark, [words, plain]))
+    assert [("random", plain)] in found_in(spark, [words, *keys])
+
+
+def test_a_numbered_path_is_judged_among_the_other_paths(spark):
+    paths = " ".join(prose(at, 12).replace(" ", "/")[:22] + "-en" for at in range(1000))
+    assert not any(found_in(spark, ["org/licenses/LICENSE-2", paths]))
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS[:-1], ids=lambda encoding: encoding.name)
 def test_random_tokens_fail_each_test_about_as_often_as_promised(encoding):
     results = [assess(random_key(seed, 200, list(encoding.codes))) for seed in range(400)]
