@@ -1,12 +1,14 @@
 import re
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 
 from tests import brute_force
-from tests.support import LEAF, assert_close, plan_of, tuples
+from tests.support import LEAF, assert_close, assert_same_rows, plan_of, tuples
 from tillcast.columns import AGGREGATED
 from tillcast.errors import ReconciliationError
 from tillcast.evaluation.markets import GROUP_KEYS, ROW_KEYS
@@ -16,8 +18,9 @@ from tillcast.operators.hierarchy import DEPARTMENTS, ITEMS, Hierarchy, rollup
 from tillcast.operators.panel import MonthSpan, dated
 from tillcast.operators.series import node_series
 from tillcast.plans import filed, hierarchy, items
-from tillcast.reconciliation import exact, iterative, tiles, trees
-from tillcast.reconciliation.iterative import reconcile_leaves
+from tillcast.reconciliation import bundles, exact, inversion, iterative, trees
+from tillcast.reconciliation.iterative import iterate_means
+from tillcast.reconciliation.leaves import reconcile_leaves
 from tillcast.reconciliation.methods import reconcile
 from tillcast.sources.scratch import materialise
 from tillcast.sources.tables import read_table
@@ -31,12 +34,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
-def iterating(monkeypatch):
-    """Solve as for a chain with many stores."""
-    monkeypatch.setattr(tiles, "fit_one_tile", lambda *_: False)
-
-
 def random_forecasts(spark, leaves, tree, seed=0):
     """Incoherent forecasts for every node above some leaves."""
     nodes = rollup(spark.createDataFrame(leaves, list(tree.keys)), tree, [], {"size": "count(1)"})
@@ -89,6 +86,27 @@ def test_other_depths_and_a_hot_parent_match_the_dense_projection(spark, monkeyp
     assert_close([result["mean"], result.variance], brute_force.reconcile(nodes, list(tree.keys), "mint"))
 
 
+@pytest.mark.parametrize("states", [1, 300], ids=["one state", "many states"])
+def test_thousands_of_bundles_under_one_parent_are_added_a_few_at_a_time(spark, monkeypatch, states):
+    def limited(function, place):
+        def checked(*arguments):
+            if len(arguments[place] or []) > 16:
+                raise MemoryError(f"{len(arguments[place])} reports in one row")
+            return function(*arguments)
+
+        return checked
+
+    leaves = [(f"T{store % states}", f"S{store}", "C", f"D{dept}") for store in range(3000) for dept in range(2)]
+    forecasts = spark.createDataFrame(random_forecasts(spark, leaves, DEPARTMENTS))
+    monkeypatch.setattr(exact, "FAN_IN", 10_000)
+    at_once = reconcile(forecasts, DEPARTMENTS, [], ["mint"]).toArrow()
+    monkeypatch.setattr(exact, "NODES_PER_BUNDLE", 3)
+    monkeypatch.setattr(exact, "FAN_IN", 16)
+    for name, place in (("merge", 0), ("report", 1), ("settle", 1)):
+        monkeypatch.setattr(bundles, name, limited(getattr(bundles, name), place))
+    assert_same_rows(reconcile(forecasts, DEPARTMENTS, [], ["mint"]), at_once)
+
+
 def test_leaves_without_aggregates_stay_as_they_are(spark):
     leaves = spark.createDataFrame([("T", "S", "C", "A", 3.0, 2.0, 1.0)], [*LEAF, "mean", "variance", "resid_var"])
     assert tuples(reconcile(leaves, DEPARTMENTS, []), "mean", "variance") == [(3, 2)] * 4
@@ -142,7 +160,8 @@ def test_methods_are_compared_on_the_points_they_all_forecast(result_of, data_di
 
 @pytest.mark.parametrize("direct", [True, False])
 def test_the_item_hierarchy_matches_the_dense_projection(spark, result_of, data_dir, monkeypatch, direct):
-    monkeypatch.setattr(tiles, "fit_one_tile", lambda *_: direct)
+    if not direct:
+        monkeypatch.setattr(items, "reconcile_leaves", partial(reconcile_leaves, strip_bytes=1))
     totals = result_of(hierarchy.item_hierarchy_rollup, data_dir).pivot(index=ITEM_NODE, columns="month").qty_sold
     medians = totals.fillna(0).iloc[:, -12:].median(axis=1).rename("mean").reset_index().assign(variance=0.0)
     result = items.reconcile_item_hierarchy(spark, data_dir).toPandas().sort_values(ITEM_NODE)
@@ -162,19 +181,34 @@ def assortment(spark):
     return random_forecasts(spark, leaves, ITEMS)
 
 
-@pytest.mark.parametrize("direct", [True, False])
-def test_groups_of_items_are_solved_together_and_a_null_blanks_only_its_own(spark, assortment, monkeypatch, direct):
-    monkeypatch.setattr(tiles, "fit_one_tile", lambda *_: direct)
+@pytest.mark.parametrize("strip_bytes", [inversion.STRIP_BYTES, 800], ids=["one strip", "three strips"])
+def test_groups_of_items_are_solved_together_and_a_null_blanks_only_its_own(spark, assortment, strip_bytes):
+    groups = {
+        "all": assortment,
+        "part": assortment[assortment.state_id.isin(["T0", AGGREGATED])],
+        "one store": assortment[assortment.store_id.isin(["S1", AGGREGATED])],
+        "failed": assortment.assign(mean=assortment["mean"].shift()),
+        "no spread": assortment.assign(variance=assortment.variance.shift()),
+    }
+    nodes = spark.createDataFrame(pd.concat(rows.assign(run=name) for name, rows in groups.items()))
+    nodes = derive(nodes, mean="nanvl(mean, NULL)", variance="nanvl(variance, NULL)")
+    solver = partial(reconcile_leaves, strip_bytes=strip_bytes)
+    result = reconcile(nodes, ITEMS, ["run"], ["mint", "mint_ols"], solver).toPandas().sort_values(ITEM_NODE)
+    assert result.groupby(["run", "method"]).ngroups == 10
+    for (run, method), leaves in result.groupby(["run", "method"]):
+        expected = np.array(brute_force.reconcile(groups[run], ITEM_NODE, method))[:, is_item(groups[run])]
+        assert_close([leaves["mean"], leaves.variance], expected)
+
+
+def test_iterated_means_reach_a_tighter_tolerance_and_a_null_blanks_only_its_group(spark, assortment):
     one_state = assortment[assortment.state_id.isin(["T0", AGGREGATED])]
     groups = {"all": assortment, "part": one_state, "failed": assortment.assign(mean=assortment["mean"].shift())}
     nodes = spark.createDataFrame(pd.concat(rows.assign(run=name) for name, rows in groups.items()))
-    nodes = derive(nodes, mean="nanvl(mean, NULL)")
-    result = reconcile(nodes, ITEMS, ["run"], ["mint", "mint_ols"], reconcile_leaves).toPandas().sort_values(ITEM_NODE)
-    assert result.groupby(["run", "method"]).ngroups == 6
-    for (run, method), leaves in result.groupby(["run", "method"]):
-        means, variances = np.array(brute_force.reconcile(groups[run], ITEM_NODE, method))[:, is_item(groups[run])]
-        assert_close(leaves["mean"], means, 1e-4)
-        assert_close(leaves.variance, variances)
+    nodes = derive(nodes, mean="nanvl(mean, NULL)", weight="resid_var").drop("variance")
+    result = reconcile_leaves(nodes, ITEMS, ["run"], tolerance=1e-7, strip_bytes=1).toPandas().sort_values(ITEM_NODE)
+    for run, rows in groups.items():
+        expected = brute_force.reconcile(rows, ITEM_NODE, "mint")[0][is_item(rows)]
+        assert_close(result[result.run == run]["mean"], expected, 1e-7)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
@@ -189,50 +223,89 @@ def test_fitted_items_get_the_variances_of_the_dense_projection_over_all_levels(
         assert_close(result[result.method == method].variance, expected, 1e-6)
 
 
-@pytest.fixture(scope="module")
-def tile_misses(spark):
-    """Per method, the relative error of each leaf's standard deviation in a chain that fills four tiles."""
-    random, stores = np.random.default_rng(2), range(3 * tiles.STORES_PER_TILE + 5)
-    pairs = [(store, item) for store in stores for item in range(80) if random.random() < 2 / (item + 5)]
+def sparse_chain(spark, stores):
+    """Forecasts for a chain in which few items are sold everywhere, with spreads over six orders of magnitude."""
+    random = np.random.default_rng(2)
+    pairs = [(store, item) for store in range(stores) for item in range(80) if random.random() < 3 / (item + 3)]
     leaves = [(f"T{store % 3}", f"S{store}", f"C{item % 4 // 2}", f"D{item % 4}", f"I{item}") for store, item in pairs]
     nodes = random_forecasts(spark, leaves, ITEMS)
-    result = reconcile(spark.createDataFrame(nodes), ITEMS, [], ["mint", "mint_ols"], reconcile_leaves).toPandas()
-    return {
-        method: np.abs(np.sqrt(found.variance / brute_force.reconcile(nodes, ITEM_NODE, method)[1][is_item(nodes)]) - 1)
-        for method, found in result.sort_values(ITEM_NODE).groupby("method")
-    }
+    scale = 10 ** random.uniform(-2, 4, len(nodes))
+    return nodes.assign(variance=nodes.variance * scale, resid_var=nodes.resid_var * scale)
+
+
+def assert_dense_items(spark, nodes, solver):
+    result = reconcile(spark.createDataFrame(nodes), ITEMS, [], ["mint", "mint_ols"], solver).toPandas()
+    for method in ("mint", "mint_ols"):
+        leaves = result[result.method == method].sort_values(ITEM_NODE)
+        expected = np.array(brute_force.reconcile(nodes, ITEM_NODE, method))[:, is_item(nodes)]
+        assert_close([leaves["mean"], leaves.variance], expected, 1e-6)
+
+
+@pytest.mark.parametrize("stores", [64, 65, 200])
+def test_every_item_has_the_mean_and_variance_of_the_dense_projection_in_a_chain_of_any_size(spark, stores):
+    assert_dense_items(spark, sparse_chain(spark, stores), reconcile_leaves)
+
 
+def test_fronts_in_strips_and_departments_in_pieces_give_the_same_and_keep_tasks_small(spark, monkeypatch):
+    for name, value in (("ITEMS_PER_BUNDLE", 2), ("BUNDLES_PER_PIECE", 2), ("FAN_IN", 3)):
+        monkeypatch.setattr(inversion, name, value)
+    sizes, strip_bytes = [], 200 * 50 * 16
 
-def test_with_several_tiles_99_percent_of_item_deviations_are_within_5_percent(tile_misses):
-    assert all((misses < 0.05).mean() >= 0.99 for misses in tile_misses.values())
+    def measured(rows):
+        stored = materialise(rows)
+        if "message" in stored.columns:
+            sizes.append(stored.selectExpr("max(length(message))").first()[0])
+        return stored
+
+    monkeypatch.setattr(inversion, "materialise", measured)
+    assert_dense_items(spark, sparse_chain(spark, 200), partial(reconcile_leaves, strip_bytes=strip_bytes))
+    assert len(sizes) > 12 and max(sizes) < 6 * strip_bytes
+
+
+@pytest.mark.parametrize(
+    "tree", [Hierarchy(("item",), ("shop",)), Hierarchy(("dept", "item"), ("land", "town", "shop"))], ids=str
+)
+def test_items_in_trees_of_other_depths_match_the_dense_projection(spark, tree):
+    places = [{"land": f"L{shop % 7 // 6}", "town": f"T{shop % 7 // 3}", "shop": f"S{shop}"} for shop in range(15)]
+    products = [{"dept": f"D{item % 2}", "item": f"I{item}"} for item in range(9)]
+    leaves = [tuple((place | goods)[key] for key in tree.keys) for place in places for goods in products]
+    nodes, keys = random_forecasts(spark, leaves[::2], tree), list(tree.keys)
+    solver = partial(reconcile_leaves, strip_bytes=2000)
+    result = reconcile(spark.createDataFrame(nodes), tree, [], ["mint"], solver).toPandas().sort_values(keys)
+    expected = np.array(brute_force.reconcile(nodes, keys, "mint"))[:, (nodes[keys] != AGGREGATED).all(axis=1)]
+    assert_close([result["mean"], result.variance], expected)
 
 
-@pytest.mark.parametrize(("method", "worst"), [("mint", 0.03), ("mint_ols", 0.05)])
-def test_with_several_tiles_item_deviations_are_as_close_as_documented(tile_misses, method, worst):
-    assert tile_misses[method].max() < worst
+def test_an_item_hierarchy_with_holes_or_stray_nodes_is_refused(spark, assortment):
+    nodes = spark.createDataFrame(assortment.assign(weight=1.0))
+    department = f"dept_id = 'D0' AND item_id = '{AGGREGATED}'"
+    for hole in (department, f"{department} AND store_id = 'S0'"):
+        with pytest.raises(PythonException, match="parent"):
+            reconcile_leaves(nodes.where(f"NOT ({hole})"), ITEMS, [])
+    with pytest.raises(ReconciliationError, match="neither tree"):
+        reconcile_leaves(nodes.union(derive(nodes.where(ITEMS.is_leaf), state_id=f"'{AGGREGATED}'")), ITEMS, [])
 
 
 @pytest.mark.parametrize("salt_by", [(), ("item_id",)])
-def test_a_store_tree_gives_its_leaves_the_variances_of_the_dense_projection(spark, assortment, salt_by):
+def test_a_store_tree_gives_its_leaves_the_means_of_the_dense_projection(spark, assortment, salt_by):
     store = assortment[assortment.store_id == "S0"]
     nodes = derive(spark.createDataFrame(store), problem="1", level=ITEMS.level, weight="resid_var")
     store_trees = trees.Trees(ITEMS, ITEMS.geography, ITEMS.product[:-1], salt_by)
-    leaves = store_trees.reconcile(nodes.where("level = 0"), nodes, with_variance=True).orderBy(ITEM_NODE).toPandas()
-    expected = np.array(brute_force.reconcile(store, ITEM_NODE, "mint"))[:, is_item(store)]
-    assert_close([leaves["mean"], leaves.variance], expected)
+    leaves = store_trees.reconcile(nodes.where("level = 0"), nodes).orderBy(ITEM_NODE).toPandas()
+    assert_close(leaves["mean"], brute_force.reconcile(store, ITEM_NODE, "mint")[0][is_item(store)])
 
 
-def test_the_item_solver_takes_many_groups_with_a_large_top(spark, iterating):
+def test_the_item_solver_takes_many_groups_with_a_large_top(spark):
     leaves = [(f"T{at}", f"S{at}", f"C{dept % 3}", f"D{dept}", f"I{dept}") for at in range(50) for dept in range(10)]
     nodes = random_forecasts(spark, leaves, ITEMS)
     runs = derive(spark.createDataFrame(nodes).drop("variance"), run="explode(sequence(1, 104))", weight="resid_var")
-    result = reconcile_leaves(derive(runs, mean="mean * run"), ITEMS, ["run"]).toPandas()
+    result = iterate_means(derive(runs, mean="mean * run"), ITEMS, ["run"]).toPandas()
     result = result.sort_values(["run", *ITEM_NODE])
     expected = brute_force.reconcile(nodes, ITEM_NODE, "mint")[0][is_item(nodes)]
     assert_close(result["mean"] / result.run, np.tile(expected, 104), 1e-4)
 
 
-def test_without_broadcasts_a_step_shuffles_the_items_once(spark, assortment, monkeypatch, no_broadcasts, iterating):
+def test_without_broadcasts_a_step_shuffles_the_items_once(spark, assortment, monkeypatch, no_broadcasts):
     monkeypatch.setattr(iterative, "MAX_BROADCAST_CELLS", 0)
     plans, shifts = [], iterative._CellSystem.shifts
 
@@ -242,7 +315,7 @@ def test_without_broadcasts_a_step_shuffles_the_items_once(spark, assortment, mo
         return result
 
     monkeypatch.setattr(iterative._CellSystem, "shifts", watched)
-    result = reconcile_leaves(spark.createDataFrame(assortment.assign(weight=1.0)).drop("variance"), ITEMS, [])
+    result = iterate_means(spark.createDataFrame(assortment.assign(weight=1.0)).drop("variance"), ITEMS, [])
     expected = brute_force.reconcile(assortment, ITEM_NODE, "mint_ols")[0][is_item(assortment)]
     assert_close(result.toPandas().sort_values(ITEM_NODE)["mean"], expected, 1e-4)
     # Between the cached items and the result lie the shuffle of the items by tree and that of their sums by cell.
@@ -250,17 +323,17 @@ def test_without_broadcasts_a_step_shuffles_the_items_once(spark, assortment, mo
     assert ["item_id" in keys for keys in above_items] == [False, True]
 
 
-def test_a_full_assortment_is_solved_at_once_with_split_trees_and_no_broadcast(spark, monkeypatch, iterating):
+def test_a_full_assortment_is_solved_at_once_with_split_trees_and_no_broadcast(spark, monkeypatch):
     monkeypatch.setattr(trees, "MAX_WHOLE_TREE", 5)
     monkeypatch.setattr(iterative, "MAX_BROADCAST_CELLS", 0)
     leaves = [(f"T{at % 2}", f"S{at}", "C", f"D{item % 2}", f"I{item}") for at in range(6) for item in range(8)]
     nodes = random_forecasts(spark, leaves, ITEMS).assign(weight=1.0)
-    result = reconcile_leaves(spark.createDataFrame(nodes).drop("variance"), ITEMS, [], max_steps=4)
+    result = iterate_means(spark.createDataFrame(nodes).drop("variance"), ITEMS, [], max_steps=4)
     assert not re.search("Cartesian|NestedLoop", plan_of(result))
     expected = brute_force.reconcile(nodes, ITEM_NODE, "mint_ols")[0][is_item(nodes)]
     assert_close(result.toPandas().sort_values(ITEM_NODE)["mean"], expected, 1e-5)
 
 
-def test_the_item_solver_fails_rather_than_return_a_rough_answer(spark, assortment, iterating):
+def test_the_item_solver_fails_rather_than_return_a_rough_answer(spark, assortment):
     with pytest.raises(ReconciliationError, match="did not reach"):
-        reconcile_leaves(spark.createDataFrame(assortment.assign(weight=1.0)).drop("variance"), ITEMS, [], max_steps=2)
+        iterate_means(spark.createDataFrame(assortment.assign(weight=1.0)).drop("variance"), ITEMS, [], max_steps=2)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 # Series handled at once: enough to spread NumPy's cost per call, few enough to stay in the CPU cache.
@@ -64,14 +65,40 @@ def row_udf(compute: Callable, result_type: str) -> Callable:
 def _row_values(column: pa.Array) -> list:
     if not pa.types.is_list(column.type) or not pa.types.is_struct(column.type.value_type):
         return column.to_pylist()
-    records, fields = column.flatten(), {}
+    fields, bounds = field_arrays(column.flatten()), pairwise([0, *to_numpy(column.value_lengths()).cumsum()])
+    return [{name: values[first:last] for name, values in fields.items()} for first, last in bounds]
+
+
+def field_arrays(records: pa.StructArray) -> dict[str, np.ndarray]:
+    """Each field of some structs as a NumPy array. A field of equally long lists becomes a matrix."""
+    fields = {}
     for name, values in zip(records.type.names, records.flatten()):
         if pa.types.is_list(values.type):
             fields[name] = to_numpy(values.flatten()).reshape(len(values), -1 if len(values) else 0)
         else:
             fields[name] = to_numpy(values)
-    bounds = pairwise([0, *to_numpy(column.value_lengths()).cumsum()])
-    return [{name: values[first:last] for name, values in fields.items()} for first, last in bounds]
+    return fields
+
+
+def stream_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    compute: Callable[[Iterator[pa.StructScalar]], Iterator[list]],
+    schema: StructType,
+) -> DataFrame:
+    """Pass the rows of each group to ``compute`` one at a time and in order, so that no group is ever held whole.
+
+    ``compute`` yields batches of results, each as a list with one array per column of ``schema``.
+    """
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in batches for record in batch.to_struct_array())
+        for _, group in groupby(records, lambda record: [record[key].as_py() for key in keys]):
+            yield from (pa.record_batch(columns, schema=arrow_schema) for columns in compute(group))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order_by).mapInArrow(run, schema)
 
 
 def group_rows(keys: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:

@@ -26,6 +26,12 @@ def report(nodes: Nodes, below: list[bytes] | None) -> bytes:
     return pickle.dumps((leaves, tuple(estimate)))
 
 
+def merge(reports: list[bytes]) -> bytes:
+    """The one message that stands for those of several siblings."""
+    leaves, estimate = _add_up(map(pickle.loads, reports))
+    return pickle.dumps((leaves, tuple(estimate)))
+
+
 def settle(nodes: Nodes, below: list[bytes] | None, above: bytes | None) -> dict:
     """The nodes' reconciled means and variances, and the message to the children if there can be any."""
     values, message = np.empty((2, len(nodes["block"]) + 1)), None

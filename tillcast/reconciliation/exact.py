@@ -2,14 +2,15 @@
 
 This is the minimum-trace method of Wickramasuriya et al. (2019) for diagonal weights. Its textbook form inverts
 a matrix as large as a whole group. Here the unit of work is a block: the product nodes of one store, of one
-state, or of the total. Blocks report to their parent through a sum and hear back through a join, so the cost
-is linear in the number of stores and no task ever holds a whole group.
+state, or of the total. Blocks report to their parent through a tree of sums and hear back through the same tree, so
+the cost is linear in the number of stores and no row ever holds more than a fixed number of reports.
 
 A block's matrices are as wide as the number of product leaves under that block, whatever other blocks and groups hold.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -25,6 +26,8 @@ from tillcast.sources.scratch import materialise
 
 # The stores of a state are dealt into bundles of about this many nodes. Each reports and hears back on its own.
 NODES_PER_BUNDLE = 4096
+# The most reports that are added up in one row, and the most copies that one row makes of the answer.
+FAN_IN = 64
 
 
 def reconcile_exactly(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str]) -> DataFrame:
@@ -39,13 +42,17 @@ def reconcile_exactly(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequenc
     parents = summarise(
         forecasts, [*group, *geography[:-1]], n_nodes="count(1)", strays=f"bool_or({' OR '.join(strays) or 'false'})"
     )
-    most_nodes, has_strays = parents.selectExpr("coalesce(max(n_nodes), 0)", "bool_or(strays)").first()
+    groups = summarise(parents, group, n_parents="count(1)", n_nodes="max(n_nodes)", strays="bool_or(strays)")
+    most = groups.selectExpr("coalesce(max(n_parents), 0)", "coalesce(max(n_nodes), 0)", "bool_or(strays)")
+    most_parents, most_nodes, has_strays = most.first()
     if has_strays:
         # A node that keeps its store but sums over states ties the states together. Within a block that is allowed.
         return reconcile_exactly(forecasts, Hierarchy((top, *hierarchy.product), tuple(lower)), group)
 
-    gathered = materialise(_gather(forecasts, hierarchy, group, most_nodes // NODES_PER_BUNDLE + 1))
-    settled = _sweep(gathered, [[*group, *geography[:depth]] for depth in range(len(geography))])
+    salts = most_nodes // NODES_PER_BUNDLE + 1
+    gathered = materialise(_gather(forecasts, hierarchy, group, salts))
+    widths = [most_parents] * len(lower) + [salts]
+    settled = _sweep(gathered, [[*group, *geography[:depth]] for depth in range(len(geography))], widths)
     source = {name: f"node.row.{name}" for name in forecasts.columns} | {name: name for name in group}
     source |= {name: f"result.{name}[place]" for name in ("mean", "variance")}
     rows = settled.selectExpr(*group, "result", "posexplode(nodes) AS (place, node)")
@@ -66,28 +73,55 @@ def _gather(forecasts: DataFrame, hierarchy: Hierarchy, group: Sequence[str], sa
     return summarise(placed.repartition(*keys), keys, nodes=f"collect_list(struct({row} AS row, {numbers} AS numbers))")
 
 
-def _sweep(gathered: DataFrame, place_keys: list[list[str]]) -> DataFrame:
-    """Give every row its ``result``. A tier is the rows of one depth, and ``below`` holds their children's reports."""
+def _sweep(gathered: DataFrame, place_keys: list[list[str]], widths: list[int]) -> DataFrame:
+    """Give every row its ``result``. A tier is the rows of one depth, and ``below`` holds their children's reports.
+
+    Per depth, ``widths`` bounds the number of children of a row. Their ``salt`` tells them apart.
+    """
     report = row_udf(bundles.report, "binary")("nodes.numbers", "below")
     settle = row_udf(bundles.settle, "mean array<double>, variance array<double>, pull binary")
     result = settle("nodes.numbers", "below", "above")
 
-    tiers = [derive(gathered.where(f"depth = {len(place_keys)}"), below="CAST(NULL AS array<binary>)")]
+    tiers, trees = [derive(gathered.where(f"depth = {len(place_keys)}"), below="CAST(NULL AS array<binary>)")], []
     for depth, keys in reversed(list(enumerate(place_keys))):
         own = gathered.where(f"depth = {depth}").select(*keys, "nodes")
+        reports, relays = _add_up_in_tree(tiers[0].select(*keys, "salt", report.alias("report")), keys, widths[depth])
         tier = summarise(
-            union_all([own, tiers[0].select(*keys, "salt", report.alias("report"))]),
+            union_all([own, reports]),
             keys,
             nodes="flatten(collect_list(nodes))",
             below="collect_list(report)",
             salts="collect_set(salt)",
         ).withColumn("salt", F.lit(0))
+        if depth and widths[depth - 1] > FAN_IN:
+            tier = _numbered(materialise(tier), keys)
         tiers.insert(0, materialise(tier) if depth else tier)
+        trees.insert(0, relays)
 
     settled, tier = [], derive(tiers[0], above="CAST(NULL AS binary)")
-    for keys, children in zip(place_keys, tiers[1:]):
+    for keys, relays, children in zip(place_keys, trees, tiers[1:]):
         settled.append(materialise(tier.select(*keys, "nodes", "salts", result.alias("result"))))
         # The message is copied once per bundle, so the stores of a large state do not meet on one key.
-        messages = settled[-1].selectExpr(*keys, "explode(salts) AS salt", "result.pull AS above")
-        tier = children.join(messages.hint("merge"), [*keys, "salt"])
+        tier = derive(settled[-1], above="result.pull")
+        for listeners in [*relays, children]:
+            messages = tier.selectExpr(*keys, "explode(salts) AS salt", "above")
+            tier = listeners.join(messages.hint("merge"), [*keys, "salt"])
     return union_all([*settled, tier.select(*place_keys[0], "nodes", result.alias("result"))])
+
+
+def _add_up_in_tree(reports: DataFrame, keys: list[str], width: int) -> tuple[DataFrame, list[DataFrame]]:
+    """At most :data:`FAN_IN` reports per parent, and the tree's levels from the top down with the ``salts`` below."""
+    relays, merge = [], row_udf(bundles.merge, "binary")
+    while width > FAN_IN:
+        moved = derive(reports, child="salt", salt=f"salt div {FAN_IN}")
+        level = summarise(moved, [*keys, "salt"], below="collect_list(report)", salts="collect_list(child)")
+        level = materialise(level.select(*keys, "salt", "salts", merge("below").alias("report")))
+        relays.insert(0, level.drop("report"))
+        reports, width = level.drop("salts"), math.ceil(width / FAN_IN)
+    return reports, relays
+
+
+def _numbered(tier: DataFrame, keys: list[str]) -> DataFrame:
+    """Give sibling blocks the salts 0, 1, 2 and so on. Only their keys are brought together for that."""
+    siblings = f"PARTITION BY {', '.join(keys[:-1]) or '0'} ORDER BY {keys[-1]}"
+    return tier.drop("salt").join(derive(tier.select(*keys), salt=f"row_number() OVER ({siblings}) - 1"), keys)
