@@ -18,6 +18,9 @@ JOBS = (
     jobs.document_languages,
     jobs.page_languages,
     jobs.token_round_trip,
+    jobs.packed_sequences,
+    jobs.spelling_variants,
+    jobs.infilling_round_trip,
 )
 
 if __name__ == "__main__":

@@ -37,7 +37,7 @@ NEWER_CODE_POINTS = """
 MAX_VOCABULARY_BYTES = 8 << 20
 
 # The bytes of text whose words are pooled, of distinct pieces that are merged at once, and of a batch of results.
-_SLICE_BYTES, _MERGE_BYTES, _RESULT_BYTES = 8 << 20, 1 << 20, 1 << 20
+POOL_BYTES, _MERGE_BYTES, _RESULT_BYTES = 8 << 20, 1 << 20, 1 << 20
 _ID_BYTES = 4
 # The most bytes of words and their ids that a task remembers.
 _MEMORY_BYTES = 24 << 20
@@ -46,12 +46,17 @@ _NEWER_RANGES = ("-".join(chr(int(code, 16)) for code in span.split("-")) for sp
 _NEWER_CHARACTER, _NEVER_ASSIGNED = f"[{''.join(_NEWER_RANGES)}]", "\uffff"
 
 
-def read_ranks(file_name: str, folder: str | None = None) -> dict[bytes, int]:
-    """Read a rank file, with a token in base64 and its rank on each line, from ``folder`` or ``$TOKENIZER_DIR``."""
+def vocabulary_path(file_name: str, folder: str | None = None) -> Path:
+    """Where a tokenizer's file lies: in ``folder`` or else in ``$TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise InputError(f"Set TOKENIZER_DIR to the folder that holds {file_name}.")
-    lines = map(bytes.split, Path(folder, file_name).read_bytes().splitlines())
+    return Path(folder, file_name)
+
+
+def read_ranks(file_name: str, folder: str | None = None) -> dict[bytes, int]:
+    """Read a rank file, with a token in base64 and its rank on each line, from ``folder`` or ``$TOKENIZER_DIR``."""
+    lines = map(bytes.split, vocabulary_path(file_name, folder).read_bytes().splitlines())
     return {b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
@@ -77,7 +82,7 @@ def encode(
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         (vocabulary, table), memory = shared.value, WordMemory()
-        for texts in (some for batch in batches for some in text_slices(batch, _SLICE_BYTES)):
+        for texts in (some for batch in batches for some in text_slices(batch, POOL_BYTES)):
             for ids in encode_texts(texts, vocabulary, table, pattern, memory):
                 fields = [ids, _decode_all(ids, vocabulary)] if round_trip else [ids]
                 yield pa.StructArray.from_arrays(fields, result.names)
@@ -141,11 +146,19 @@ class WordMemory:
 def encode_texts(
     texts: pa.Array, vocabulary: pa.Array, table: tuple, pattern: str, memory: WordMemory
 ) -> Iterator[pa.Array]:
-    """The ids of each text, some texts at a time. Each distinct word is encoded once, or taken from ``memory``."""
+    """The ids of each text, some texts at a time."""
+    data, offsets = flat_bytes(texts)
+    cuts = safe_cuts(data, offsets) if pattern == SPLIT_PATTERN else offsets
+    return encode_by_words(texts, cuts, lambda new: _encode_words(new, vocabulary, table, pattern), memory)
+
+
+def encode_by_words(
+    texts: pa.Array, cuts: np.ndarray, encode_words: Callable[[pa.Array], pa.Array], memory: WordMemory
+) -> Iterator[pa.Array]:
+    """The ids of texts whose bytes are cut into words. Each distinct word is encoded once, or taken from ``memory``."""
     data, offsets = flat_bytes(texts)
-    cuts = _safe_cuts(data, offsets) if pattern == SPLIT_PATTERN else offsets
     words, first_words = binary_array(data, cuts).dictionary_encode(), cuts.searchsorted(offsets)
-    per_word = memory.ids_of(words.dictionary, lambda new: _encode_words(new, vocabulary, table, pattern))
+    per_word = memory.ids_of(words.dictionary, encode_words)
     for first, last in pairwise([*run_starts(offsets[:-1] // _RESULT_BYTES), len(texts)]):
         bounds = first_words[first : last + 1]
         ids, word_offsets = flat_bytes(per_word.take(words.indices[bounds[0] : bounds[-1]]))
@@ -172,7 +185,7 @@ def _split(words: pa.Array, pattern: regex.Pattern) -> list[list[str]]:
     return matches
 
 
-def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where a match of :data:`SPLIT_PATTERN` is sure to begin.
 
     That is at a text, at a space before no white space, and at any other ASCII character after an ASCII letter.

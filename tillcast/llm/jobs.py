@@ -1,7 +1,7 @@
 """Each operator, with its production settings, over a whole table of a folder.
 
-A job returns one row per document (or per neighbour). Bulky outputs such as token ids are reduced to digests, which
-makes two runs or two versions cheap to compare.
+A job returns one row per document, piece, word or neighbour. Bulky outputs such as token ids are reduced to digests,
+which makes two runs or two versions cheap to compare.
 """
 
 from __future__ import annotations
@@ -11,7 +11,22 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import bpe, language, mixing, neighbours, pseudonyms, quality, repeats, secret_scan, sharding, simhash
+from tillcast.llm import (
+    bpe,
+    infilling,
+    language,
+    mixing,
+    neighbours,
+    packing,
+    pseudonyms,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    simhash,
+    spelling,
+    tokenizing,
+)
 from tillcast.llm.columns import whole_text
 from tillcast.sources.storage import table_path
 
@@ -23,6 +38,9 @@ SHARDS, RECORD_OVERHEAD_BYTES = 40, 16
 NEIGHBOURS, QUERY_ID_STEP, PRUNING_FACTOR = 20, 20, 1.5
 REPEAT_BYTES = 100
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+PACKING_TOKENIZER_FILE, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 0, 2048
+MIN_WORD_LENGTH, MIN_WORD_COUNT, FORM_DOMINANCE = 6, 5, 5
+INFILLING_SEED, INFILLING_PERCENT, SUFFIX_FIRST_PERCENT = 7, 100, 50
 
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.tillcast.pseudonym.secret"
@@ -160,3 +178,25 @@ def with_tokens(docs: DataFrame) -> DataFrame:
             "decoded_sha256": F.sha2("decoded", 256),
         }
     )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack the documents into training sequences, and list each piece's place, length and checksum."""
+    docs = tokenizing.with_token_bytes(read_documents(spark, sf_dir), PACKING_TOKENIZER_FILE, END_OF_DOCUMENT_ID)
+    pieces = packing.cut_pieces(docs, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("tokens"))
+    return packing.pack(pieces.drop("tokens"), SEQUENCE_TOKENS)
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give each word of the documents its usual spelling, if a much more frequent word is one edit away."""
+    words = spelling.letter_runs(read_documents(spark, sf_dir), MIN_WORD_LENGTH)
+    return spelling.group_variants(words, MIN_WORD_LENGTH, MIN_WORD_COUNT, FORM_DOMINANCE)
+
+
+def infilling_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rearrange each document for fill-in-the-middle training and restore it, giving its cuts and both digests."""
+    docs = read_documents(spark, sf_dir)
+    output = infilling.output_pieces(docs, INFILLING_SEED, INFILLING_PERCENT, SUFFIX_FIRST_PERCENT)
+    return infilling.round_trip(output).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )
