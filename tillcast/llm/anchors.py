@@ -7,11 +7,11 @@ offsets. A segment is a run of consecutive windows with the same anchor. Every w
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from tillcast.llm.buffers import SLICE_BYTES, run_lengths
+from tillcast.llm.buffers import SLICE_BYTES, run_lengths, run_starts
 
 MAX_WINDOW = SLICE_BYTES
 
@@ -22,32 +22,30 @@ _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 @dataclass(frozen=True)
 class Anchoring:
-    """The geometry of segments for windows of ``window`` bytes."""
+    """The geometry of segments for windows of ``window`` bytes and anchors of ``anchor_bytes``."""
 
     window: int
+    anchor_bytes: int
 
-    @property
-    def anchor_bytes(self) -> int:
-        """Long enough to be rare, and short enough to serve many windows."""
-        return max(1, self.window // 3)
+    @classmethod
+    def coarsest(cls, window: int) -> Anchoring:
+        """Anchors long enough to be rare, and short enough to serve many windows."""
+        return cls(window, max(1, window // 3))
+
+    def finer(self) -> Anchoring:
+        """Longer anchors, which tell more windows apart. In the end an anchor is its whole window."""
+        return replace(self, anchor_bytes=self.window - (self.offsets - 1) // 5)
 
     @property
     def offsets(self) -> int:
         """The number of places that an anchor can have in a window."""
         return self.window - self.anchor_bytes + 1
 
-    def pack(self, start, lead, windows):
-        """As one number: where a segment starts, the offset of the anchor in it, and how many windows it holds."""
-        return (start * self.window + lead) * self.window + windows - 1
-
-    def unpack(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The inverse of :meth:`pack`."""
-        return places // self.window**2, places // self.window % self.window, places % self.window + 1
-
     def segments(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """The segments of the texts between ``bounds``, in order and a slice at a time.
 
-        The five rows of an array are the text, the start in ``data``, the lead, the windows and the anchor's hash.
+        The five rows of an array are the text, the start in it, the windows, the anchor's hash, and whether the anchor
+        occurs more than once, as it does in a periodic stretch.
         """
         # A segment also ends where a text's windows begin or end.
         cuts = np.sort(np.concatenate([bounds, bounds - self.window + 1]))
@@ -56,14 +54,15 @@ class Anchoring:
             least = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
             for step in _doubling_steps(self.offsets):
                 least = np.minimum(least[:-step], least[step:])
-            is_start = np.concatenate([[True], least[1:] != least[:-1]])
-            is_start[cuts[slice(*cuts.searchsorted([first, first + len(least)]))] - first] = True
-            starts = is_start.nonzero()[0]
-            anchors = (least[starts] & _POSITION_MASK).view(np.int64)
+            is_cut = np.zeros(len(least), bool)
+            is_cut[cuts[slice(*cuts.searchsorted([first, first + len(least)]))] - first] = True
+            starts = (is_cut | np.concatenate([[True], least[1:] != least[:-1]])).nonzero()[0]
+            anchors = hashes[(least[starts] & _POSITION_MASK).view(np.int64)].view(np.int64)
+            heads = run_starts(anchors, is_cut[starts].cumsum(), starts // (2 * self.window))
+            recurs, starts, anchors = run_lengths(heads, len(starts)) > 1, starts[heads], anchors[heads]
             texts = bounds.searchsorted(first + starts, side="right") - 1
-            rows = [texts, first + starts, anchors - starts, run_lengths(starts, len(least))]
-            fits = first + starts + self.window <= bounds[texts + 1]
-            yield np.stack([*rows, hashes[anchors].view(np.int64)])[:, fits]
+            rows = [texts, first + starts - bounds[texts], run_lengths(starts, len(least)), anchors, recurs]
+            yield np.stack(rows)[:, first + starts + self.window <= bounds[texts + 1]]
 
     def _hashes(self, data: np.ndarray) -> np.ndarray:
         """A hash of the anchor-sized string at each position. A collision costs time but changes no result."""

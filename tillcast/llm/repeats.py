@@ -4,50 +4,55 @@ One suffix array of the corpus would not fit anywhere, and most of it would orde
 the windows are grouped by their anchors, and suffix arrays are built only where an anchor is shared:
 
 1. Of equal texts, only the first goes on. Its segments are listed without their bytes.
-2. Segments whose anchor occurs once in the corpus cannot hold a repeat. The others are cut out and brought together.
-3. A suffix array over the segments of an anchor finds their equal windows.
-4. Of a frequent anchor, equal segments are first reduced to one. If it has too many for one task it is split, and
-   the windows that survive in its pieces meet by digest.
+2. Segments whose anchor occurs once in the corpus cannot hold a repeat. The others are dealt into pieces of bounded
+   size by where their anchor first occurs, so that the neighbouring segments of a passage stay one stretch.
+3. Each piece gets one suffix array. Neighbours in it with a whole window in common are equal windows.
+4. A frequent anchor fills many pieces. The windows that are first in their piece go through steps 2 and 3 again,
+   with longer anchors, until no anchor has to be split.
 
-No step loses a repeat.
+No step loses a repeat, and every removal but that of a whole copy is read off a suffix array.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
-from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tillcast.frames import derive, summarise, union_all
 from tillcast.llm.anchors import MAX_WINDOW, Anchoring
-from tillcast.llm.buffers import flat_bytes, ranges, run_lengths, run_starts, whole_groups
-from tillcast.llm.columns import column, let, whole_text, with_fields
+from tillcast.llm.buffers import binary_array, flat_bytes, ranges, run_lengths, run_starts, whole_groups
+from tillcast.llm.columns import column, whole_text, with_fields
+from tillcast.llm.keyed import look_up
 from tillcast.llm.suffix_array import suffix_arrays
 from tillcast.sources.scratch import materialise
 
-# An anchor is split if it has more segments than this in the corpus, or in one chunk of a task's input.
-PIECE_SEGMENTS, CHUNK_SEGMENTS_PER_ANCHOR = 16_384, 256
-_CHUNK_SEGMENTS = 1 << 19
-# The most segments that share one suffix array, and about the most bytes that are sorted at once.
-_ARRAY_SEGMENTS, _SORT_BYTES = 8, 1 << 18
-
-# A row is a segment, the notice that an anchor is split (no doc_id), or bytes known to be repeated (no anchor).
-_LISTED = pa.schema({name: pa.int64() for name in ("anchor", "chunk", "doc_id", "place")})
-# A row is bytes known to be repeated (no digest), or a window that is repeated if an earlier one has its digest.
-_MATCHED = pa.schema({"digest": pa.binary(), "doc_id": pa.int64(), "place": pa.int64()})
-_CUT = pa.struct({"removed_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "kept": pa.binary()})
-
+# About the most segments of one anchor that share a suffix array, and that are counted by one task.
+PIECE_SEGMENTS, COUNTED_SEGMENTS = 32, 1 << 15
+# Anchors too frequent for one task are found in one text out of this many. That choice changes no result.
+SAMPLE_STEP = 64
+# Anchors share a piece if their first occurrences lie within the same block of this many windows' length.
+_BLOCK_WINDOWS = 4
+# About the most pieces, and the most bytes, that are sorted at once.
+_SORT_PIECES, _SORT_BYTES = 1024, 1 << 19
+
+# The place of a segment holds its start above this many bits. Below are its windows and whether its anchor recurs.
+_START_BITS = MAX_WINDOW.bit_length() + 1
 # The place of repeated bytes holds their start above this many bits, and their number below.
 _LENGTH_BITS = 31
 
-# Of a segment inside a task: the number of its first window, the anchor's offset in that window, and its bytes.
-Segment = tuple[int, int, bytes]
+_LISTED = "anchor long, doc_id long, base long, place long"
+# A stretch is the bytes of a document from ``base`` on.
+_STRETCHES = "piece long, is_split boolean, doc_id long, base long, text binary"
+# A row is ``length`` repeated bytes or, if it has a text, a stretch whose windows are still in question.
+_MATCHED = "doc_id long, base long, length long, text binary"
+_CUT = pa.struct({"removed_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "kept": pa.binary()})
 
 
 def remove_repeats(
@@ -65,31 +70,29 @@ def remove_repeats(
     """
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"The window must have between 1 and {MAX_WINDOW} bytes.")
-    anchoring = Anchoring(window)
     text = whole_text(text_column).cast("binary")
     rows = docs.select(column(id_column).cast("long").alias("doc_id"), text.alias("text"))
     texts = _flag_originals(rows.where("doc_id IS NOT NULL"))
 
-    originals = texts.where("is_original").select("doc_id", "text")
-    listed = originals.mapInArrow(partial(_list_segments, anchoring=anchoring), from_arrow_type(pa.struct(_LISTED)))
-    segments = _cut_out(texts, _shared(listed), window).repartition("piece").sortWithinPartitions("piece")
-    matched = segments.mapInArrow(partial(_match_segments, anchoring=anchoring), from_arrow_type(pa.struct(_MATCHED)))
-    repeated = _later_ones(matched).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    stretches, unsorted = derive(texts.where("is_original").drop("is_original"), base="0L"), derive(rows, base="0L")
+    anchoring, found = Anchoring.coarsest(window), []
+    while not (found and stretches.isEmpty()):
+        matched = materialise(_search(stretches, _frequent_anchors(unsorted, anchoring), anchoring))
+        found.append(matched.where("text IS NULL"))
+        stretches = unsorted = matched.where("text IS NOT NULL").select("doc_id", "text", "base")
+        anchoring = anchoring.finer()
+    repeated = summarise(union_all(found), ["doc_id"], places=f"collect_list(base << {_LENGTH_BITS} | length)")
 
     n_bytes = F.length("text").cast("long")
     places = F.when(~F.col("is_original") & (n_bytes >= window), F.array(n_bytes)).otherwise(F.col("places"))
     marked = texts.join(repeated.hint("merge"), "doc_id", "left")
-    # A union pins the column ids of its first input. Without new ones, Spark would not see that the shuffle is shared.
-    marked = marked.select("doc_id", "text", places).toDF("doc_id", "text", "places")
+    marked = marked.select("doc_id", "text", places.alias("places"))
     marked = marked.unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True).withColumn("n_bytes", n_bytes)
     return with_fields(marked, F.arrow_udf(_cut_batch, from_arrow_type(_CUT))("text", "places")).drop("text", "places")
 
 
 def _flag_originals(rows: DataFrame) -> DataFrame:
-    """One row per id, with ``is_original`` true on the first of equal texts.
-
-    This is the only shuffle of whole texts. The three steps that need them all read its output.
-    """
+    """One row per id, with ``is_original`` true on the first of equal texts."""
     digest = F.sha2("text", 256)
     digests = rows.groupBy("doc_id").agg(F.min(digest).alias("digest"))
     firsts = materialise(digests.groupBy("digest").agg(F.min("doc_id").alias("first_id")).drop("digest"))
@@ -98,158 +101,116 @@ def _flag_originals(rows: DataFrame) -> DataFrame:
     return flagged.select("doc_id", "text", F.isnotnull("first_id").alias("is_original"))
 
 
-def _shared(listed: DataFrame) -> DataFrame:
-    """Drop the segments whose anchor is unique, and deal the others into pieces of bounded size."""
-    group = Window.partitionBy("anchor", "chunk")
-    counted = listed.withColumns({"rows": F.count("*").over(group), "segments": F.count("doc_id").over(group)})
-    part = F.pmod(F.xxhash64("doc_id", "place"), F.ceil(F.col("rows") / PIECE_SEGMENTS))
-    return counted.where("doc_id IS NOT NULL AND (rows > 1 OR chunk IS NOT NULL)").select(
-        "doc_id",
-        "place",
-        F.xxhash64("anchor", "chunk", part).alias("piece"),
-        F.expr(f"chunk IS NOT NULL OR rows > segments OR rows > {PIECE_SEGMENTS}").alias("is_split"),
-        F.isnull("anchor").alias("is_settled"),
-    )
+def _search(stretches: DataFrame, frequent: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """One pass: the repeats among some stretches that their pieces show, and the stretches left for the next pass."""
+    shared = _deal_into_pieces(_segments(stretches, anchoring), frequent, anchoring.window).repartition("doc_id")
+    wanted = summarise(shared, ["doc_id", "base"], wanted="sort_array(collect_list(struct(place, piece, is_split)))")
+    pieces = stretches.join(wanted.hint("merge"), ["doc_id", "base"])
+    pieces = pieces.mapInArrow(partial(_cut_out, window=anchoring.window), _STRETCHES)
+    in_corpus_order = pieces.repartition("piece").sortWithinPartitions("piece", "doc_id", "base")
+    return in_corpus_order.mapInArrow(partial(_match_pieces, window=anchoring.window), _MATCHED)
+
+
+def _segments(stretches: DataFrame, anchoring: Anchoring) -> DataFrame:
+    def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, bases = batch["doc_id"].to_numpy(), batch["base"].to_numpy()
+            for rows, starts, windows, anchors, recurs in anchoring.segments(*flat_bytes(batch["text"])):
+                places = starts << _START_BITS | windows << 1 | recurs
+                yield pa.record_batch({"anchor": anchors, "doc_id": ids[rows], "base": bases[rows], "place": places})
+
+    return stretches.mapInArrow(list_batches, _LISTED)
 
 
-def _cut_out(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
-    """Add to each shared segment its bytes, as ``segment``."""
+def _frequent_anchors(stretches: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """The anchors that one task should not count, each with the number of tasks to spread it over."""
+    sample = _segments(stretches.where(f"pmod(xxhash64(doc_id, base), {SAMPLE_STEP}) = 0"), anchoring)
+    counts = summarise(sample.selectExpr("anchor AS key"), ["key"], n_rows=f"count(1) * {SAMPLE_STEP}")
+    return materialise(derive(counts.where(f"n_rows > {COUNTED_SEGMENTS}"), value=_parts("n_rows", COUNTED_SEGMENTS)))
 
-    def cut(text: Column, wanted: Column) -> Column:
-        start = F.call_function("div", wanted["place"], F.lit(window**2))
-        segment = F.substring(text, (start + 1).cast("int"), (wanted["place"] % window + window).cast("int"))
-        fields = (wanted[name].alias(name) for name in ("place", "piece", "is_split"))
-        return F.struct(*fields, F.when(~wanted["is_settled"], segment).alias("segment"))
 
-    per_text = shared.groupBy("doc_id").agg(F.collect_list(F.struct(*shared.columns[1:])).alias("wanted"))
-    segments = let(F.col("text"), lambda text: F.transform("wanted", lambda wanted: cut(text, wanted)))
-    return texts.join(per_text.hint("merge"), "doc_id").select("doc_id", F.inline(segments))
+def _parts(count: str, size: int) -> str:
+    """An expression for a number of parts of at most ``size``. It is a power of two, so that similar counts agree."""
+    return f"shiftleft(1L, int(greatest(ceil(log2({count} / {size})), 0)))"
 
 
-def _later_ones(matched: DataFrame) -> DataFrame:
-    """The known repeats, and every window but the first of its digest. A digest has one row per piece at most."""
-    group = Window.partitionBy("digest", F.when(F.isnull("digest"), F.col("doc_id"))).orderBy("doc_id", "place")
-    return matched.withColumn("turn", F.row_number().over(group)).where("digest IS NULL OR turn > 1")
+def _deal_into_pieces(segments: DataFrame, frequent: DataFrame, window: int) -> DataFrame:
+    """Drop the segments whose anchor is unique, and give the others a ``piece``. Small pieces sort first."""
+    salted = derive(look_up(segments, F.col("anchor"), frequent, "salt"), salt="pmod(hash(doc_id, base), salt)")
+    group = "OVER (PARTITION BY anchor, salt ORDER BY doc_id, base, place"
+    group += " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    start = f"(base + (place >> {_START_BITS}))"
+    shared = derive(
+        salted, n=f"count(1) {group}", first_id=f"first(doc_id) {group}", first_start=f"first({start}) {group}"
+    ).where("n > 1 OR salt IS NOT NULL OR place % 2 = 1")
+    shared = derive(shared, parts=_parts("n", PIECE_SEGMENTS), is_split=f"n > {PIECE_SEGMENTS} OR salt IS NOT NULL")
+    part = f"pmod(xxhash64(doc_id, {start} - first_start), parts)"
+    name = f"xxhash64(first_id, first_start div {_BLOCK_WINDOWS * window}, parts, {part})"
+    piece = f"shiftleft(ceil(log2(n / parts) / 2), 56) | shiftrightunsigned({name}, 8)"
+    return shared.selectExpr("doc_id", "base", "place", f"{piece} AS piece", "is_split")
 
 
-def _list_segments(batches: Iterator[pa.RecordBatch], anchoring: Anchoring) -> Iterator[pa.RecordBatch]:
+def _cut_out(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of the wanted segments. Neighbours that go to the same piece become one stretch."""
     for batch in batches:
-        batch = batch.sort_by("doc_id")
-        ids, (data, bounds) = batch["doc_id"].to_numpy(), flat_bytes(batch["text"])
-        for chunk in _gathered(anchoring.segments(data, bounds), lambda rows: rows.shape[1], _CHUNK_SEGMENTS):
-            yield from _list_chunk(np.hstack(chunk), ids, data, bounds, anchoring)
-
-
-def _list_chunk(
-    chunk: np.ndarray, ids: np.ndarray, data: np.ndarray, bounds: np.ndarray, anchoring: Anchoring
-) -> Iterator[pa.RecordBatch]:
-    """List a chunk's segments. Of its frequent anchors, settle the copies and keep the rest in their own group."""
-    texts, starts, leads, windows, anchors = chunk
-    ends, view = starts + windows + anchoring.window - 1, memoryview(data)
-    suspects = (_occurrences(anchors) > _ARRAY_SEGMENTS).nonzero()[0]
-    is_copy, seen = np.zeros(len(anchors), bool), {}
-    for row, start, end in zip(*map(memoryview, (suspects, starts[suspects], ends[suspects]))):
-        is_copy[row] = seen.setdefault(view[start:end].tobytes(), row) != row
-
-    copies, own_starts = is_copy.nonzero()[0], starts - bounds[texts]
-    firsts = run_starts(copies - np.arange(len(copies)), texts[copies])
-    heads, tails = copies[firsts], copies[firsts + run_lengths(firsts, len(copies)) - 1]
-    settled = own_starts[heads] << _LENGTH_BITS | ends[tails] - starts[heads]
-    yield _batch(_LISTED, chunk=ids[texts[heads]], doc_id=ids[texts[heads]], place=settled)
-
-    anchors, doc_ids = anchors[~is_copy], ids[texts[~is_copy]]
-    places = anchoring.pack(own_starts, leads, windows)[~is_copy]
-    is_hot = _occurrences(anchors) > CHUNK_SEGMENTS_PER_ANCHOR
-    own_group = pa.array(doc_ids[:1].repeat(len(doc_ids)), mask=~is_hot)
-    yield _batch(_LISTED, anchor=anchors, chunk=own_group, doc_id=doc_ids, place=places)
-    yield _batch(_LISTED, anchor=np.unique(anchors[is_hot]))
-
-
-def _match_segments(batches: Iterator[pa.RecordBatch], anchoring: Anchoring) -> Iterator[pa.RecordBatch]:
-    window = anchoring.window
+        (data, bounds), rows = flat_bytes(batch["text"]), batch["wanted"].value_parent_indices().to_numpy()
+        places, pieces, is_split = map(np.asarray, batch["wanted"].flatten().flatten())
+        starts, windows = places >> _START_BITS, places % (1 << _START_BITS) >> 1
+        heads = run_starts(rows, pieces, is_split, starts + windows - windows.cumsum())
+        lengths = np.add.reduceat(windows, heads) + window - 1
+        for first, last in pairwise([*run_starts(lengths.cumsum() // _SORT_BYTES), len(heads)]):
+            some, own = heads[first:last], rows[heads[first:last]]
+            where = {"doc_id": batch["doc_id"].take(own), "base": batch["base"].to_numpy()[own] + starts[some]}
+            text = _excerpts(data, bounds[own] + starts[some], lengths[first:last])
+            yield pa.record_batch({"piece": pieces[some], "is_split": is_split[some], **where, "text": text})
+
+
+def _match_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "piece"):
-        settled = batch.filter(batch["segment"].is_null())
-        yield _batch(_MATCHED, doc_id=settled["doc_id"], place=settled["place"])
-
-        batch = batch.drop_null().sort_by([("doc_id", "ascending"), ("place", "ascending")])
-        ids, contents = batch["doc_id"].to_numpy(), batch["segment"].to_numpy(zero_copy_only=False)
-        starts, leads, windows = anchoring.unpack(batch["place"].to_numpy())
-        # Windows are numbered in corpus order, with one number unused between two segments.
-        firsts = (windows + 1).cumsum() - windows
-        is_repeat = np.zeros(len(windows) + windows.sum() + 1, bool)
-        segments = zip(firsts.tolist(), leads.tolist(), contents)
-        rivals = sorted(_rivals(segments, range(anchoring.offsets), window, is_repeat), key=len)
-        for groups in _gathered(rivals, len, _SORT_BYTES // window):
-            is_repeat[_repeated_windows(groups, window)] = True
-
-        begin, end = (is_repeat[1:] != is_repeat[:-1]).nonzero()[0].reshape(-1, 2).T + 1
-        rows = firsts.searchsorted(begin, side="right") - 1
-        places = (starts[rows] + begin - firsts[rows]) << _LENGTH_BITS | end - begin + window - 1
-        yield _batch(_MATCHED, doc_id=ids[rows], place=places)
-
-        split = batch["is_split"].to_numpy(zero_copy_only=False).nonzero()[0]
-        numbers = ranges(firsts[split], windows[split])
-        rows, numbers = split.repeat(windows[split])[~is_repeat[numbers]], numbers[~is_repeat[numbers]]
-        skips = numbers - firsts[rows]
-        digests = [
-            blake2b(content[skip : skip + window], digest_size=16).digest()
-            for content, skip in zip(contents[rows], skips.tolist())
-        ]
-        yield _batch(_MATCHED, digest=digests, doc_id=ids[rows], place=(starts[rows] + skips) << _LENGTH_BITS | window)
-
-
-def _rivals(segments: Iterable[Segment], offsets: range, window: int, is_repeat: np.ndarray) -> Iterator[list[Segment]]:
-    """Small groups of segments that may share windows. In a large group, copies are marked in ``is_repeat`` instead.
-
-    Only the windows whose anchor lies at ``offsets`` are looked at. They all cover one stretch around the anchor,
-    on which rivals must agree. Halving the offsets lengthens that stretch, which breaks up a large group.
+        firsts = run_starts(batch["piece"].to_numpy())
+        steps = run_starts(np.arange(len(firsts)) // _SORT_PIECES, flat_bytes(batch["text"])[1][firsts] // _SORT_BYTES)
+        for first, last in pairwise([*firsts[steps], len(batch)]):
+            yield from _match(batch[first:last], window)
+
+
+def _match(stretches: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    """The runs of repeated windows in some whole pieces, and the runs of other windows whose anchor is split."""
+    data, bounds = flat_bytes(stretches["text"])
+    is_window, lengths = np.zeros(len(data), bool), np.diff(bounds)
+    is_window[ranges(bounds[:-1], lengths - window + 1)] = True
+    piece_ends = np.append(bounds[run_starts(stretches["piece"].to_numpy())[1:]], len(data))
+    is_repeat = repeated_windows(data, piece_ends, is_window, window)
+    is_open = is_window & ~is_repeat & stretches["is_split"].to_numpy(zero_copy_only=False).repeat(lengths)
+    row_of = np.arange(len(stretches)).repeat(lengths)
+    for is_chosen in (is_repeat, is_open):
+        chosen = is_chosen.nonzero()[0]
+        heads = run_starts(chosen - np.arange(len(chosen)), row_of[chosen])
+        starts, sizes, rows = chosen[heads], run_lengths(heads, len(chosen)) + window - 1, row_of[chosen[heads]]
+        base = stretches["base"].to_numpy()[rows] + starts - bounds[rows]
+        text = _excerpts(data, starts, sizes) if is_chosen is is_open else pa.nulls(len(rows), pa.binary())
+        yield pa.record_batch({"doc_id": stretches["doc_id"].take(rows), "base": base, "length": sizes, "text": text})
+
+
+def repeated_windows(data: np.ndarray, piece_ends: np.ndarray, is_window: np.ndarray, window: int) -> np.ndarray:
+    """Mark the windows that equal an earlier one of their piece.
+
+    A scan of the piece's suffix array finds the runs of suffixes with a common prefix of a whole window.
     """
-    low, high, by_stretch = offsets[0], offsets[-1], defaultdict(list)
-    for first, lead, content in segments:
-        if lead > high:
-            first, lead, content = first + lead - high, high, content[lead - high :]
-        content = content[: lead - low + window]
-        if len(content) >= window:
-            by_stretch[content[lead - low : lead - high + window]].append((first, lead, content))
-    for group in by_stretch.values():
-        if len(group) > _ARRAY_SEGMENTS:
-            group = _without_copies(group, window, is_repeat)
-        if len(group) > _ARRAY_SEGMENTS:
-            for half in (offsets[: len(offsets) // 2], offsets[len(offsets) // 2 :]):
-                yield from _rivals(group, half, window, is_repeat)
-        elif len(group) > 1:
-            yield group
-
-
-def _without_copies(segments: list[Segment], window: int, is_repeat: np.ndarray) -> list[Segment]:
-    different = {}
-    for first, lead, content in segments:
-        if content in different:
-            is_repeat[first : first + len(content) - window + 1] = True
-        else:
-            different[content] = first, lead, content
-    return list(different.values())
-
-
-def _repeated_windows(groups: list[list[Segment]], window: int) -> np.ndarray:
-    """The numbers of the windows that equal an earlier one of their group: neighbours in its suffix array."""
-    firsts, _, contents = zip(*(segment for group in groups for segment in group))
-    lengths = np.fromiter(map(len, contents), np.intp)
-    group_of = np.arange(len(groups)).repeat(list(map(len, groups)))
-    begins = lengths.cumsum() - lengths + group_of
-    symbols = np.zeros(lengths.sum() + len(groups), np.int16)
-    symbols[ranges(begins, lengths)] = np.frombuffer(b"".join(contents), np.uint8) + np.int16(1)
-    # Only suffixes that begin a whole window of their own segment have a number.
-    numbers, windows = np.zeros(len(symbols), np.intp), lengths - window + 1
-    numbers[ranges(begins, windows)] = ranges(np.array(firsts), windows)
-
-    suffixes = suffix_arrays(symbols)
-    suffixes = suffixes[numbers[suffixes] > 0]
-    strings = np.lib.stride_tricks.sliding_window_view(symbols.astype(np.uint8), window)[suffixes]
-    equal_runs = run_starts(strings.view(f"V{window}").ravel())
-    numbers = numbers[suffixes]
-    earliest = np.minimum.reduceat(numbers, equal_runs).repeat(run_lengths(equal_runs, len(numbers)))
-    return numbers[numbers != earliest]
+    places = np.insert(np.where(is_window, np.arange(len(data)), -1), piece_ends, -1)
+    suffixes = places[suffix_arrays(np.insert(data + np.int16(1), piece_ends, 0))]
+    suffixes, prefixes = suffixes[suffixes >= 0], np.lib.stride_tricks.sliding_window_view(data, window)
+    starts_run, step = np.ones(len(suffixes), bool), _SORT_BYTES // window
+    for first in range(0, len(suffixes), step):
+        some = prefixes[suffixes[first : first + step + 1]]
+        starts_run[first + 1 : first + len(some)] = (some[1:] != some[:-1]).any(axis=1)
+    starts_run[is_window.cumsum()[piece_ends[:-1] - 1]] = True
+    is_repeat = is_window.copy()
+    is_repeat[np.minimum.reduceat(suffixes, starts_run.nonzero()[0])] = False
+    return is_repeat
+
+
+def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return binary_array(data[ranges(starts, lengths)], np.append(0, lengths.cumsum())).cast(pa.binary())
 
 
 def _cut_batch(texts: pa.Array, places: pa.Array) -> pa.Array:
@@ -266,27 +227,3 @@ def _cut(text: bytes, places: list[int]) -> tuple[list[tuple[int, int]], bytes]:
             edges[-1] = start + length
     starts, ends = edges[::2], edges[1::2]
     return list(zip(starts, ends)), b"".join(text[low:high] for low, high in zip([0, *ends], [*starts, len(text)]))
-
-
-def _occurrences(values: np.ndarray) -> np.ndarray:
-    _, kinds, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[kinds]
-
-
-def _gathered(items: Iterable, size_of: Callable, limit: int) -> Iterator[list]:
-    """Consecutive items in lists that stop growing at a total size of ``limit``."""
-    gathered, size = [], 0
-    for item in items:
-        gathered.append(item)
-        size += size_of(item)
-        if size >= limit:
-            yield gathered
-            gathered, size = [], 0
-    if gathered:
-        yield gathered
-
-
-def _batch(schema: pa.Schema, **columns: Sequence) -> pa.RecordBatch:
-    """A batch of the schema in which the columns not given are null."""
-    rows = len(next(iter(columns.values())))
-    return pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in schema], schema=schema)

@@ -2,14 +2,14 @@
 
 The Lyndon prefix of a suffix runs up to the next smaller suffix. Suffixes with equal Lyndon prefixes form a group,
 and the groups lie one after the other in the suffix array. The first phase finds the groups from the largest down;
-the second orders each group from the smallest up. Nothing is renamed and nothing recurses.
+the second fills them by induction, without comparing anything. Nothing is renamed and nothing recurses.
 
-Both phases are sequential within a text. So every step here takes the next group of all texts together.
+Both phases are sequential within a text. So every step here takes the next group, or slot, of all texts together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +17,16 @@ import numpy as np
 from tillcast.llm.buffers import ranges, run_lengths, run_starts
 
 
-class _Groups(NamedTuple):
-    """One finished group per text. A member is its Lyndon prefix ``1 + repeats`` times, then the suffix ``after``."""
+class _Grouping(NamedTuple):
+    """Per position: the first ``slot`` of its group, and its next smaller suffix, which is its ``inducer``.
 
-    slots: np.ndarray
-    sizes: np.ndarray
-    members: np.ndarray
-    repeats: np.ndarray
-    after: np.ndarray
+    ``n_induced`` counts the positions that each one induces, and ``turn`` numbers those with the same inducer.
+    """
+
+    slot: np.ndarray
+    inducer: np.ndarray
+    turn: np.ndarray
+    n_induced: np.ndarray
 
 
 def suffix_arrays(symbols: np.ndarray) -> np.ndarray:
@@ -34,18 +36,26 @@ def suffix_arrays(symbols: np.ndarray) -> np.ndarray:
     """
     ends = (symbols == 0).nonzero()[0] + 1
     starts = np.concatenate([[0], ends])[:-1]
-    rank = np.empty(len(symbols), np.intp)
-    rank[ends - 1] = starts
-    for slots, sizes, members, repeats, after in reversed(list(_lyndon_groups(symbols, starts, ends))):
-        # What follows the repeats is in a smaller group and so is ranked already. Fewer repeats sort first.
-        order = ((slots.repeat(sizes) + repeats) * len(symbols) + rank[after]).argsort(kind="stable")
-        rank[members[order]] = ranges(slots, sizes)
-    suffixes = np.empty_like(rank)
-    suffixes[rank] = np.arange(len(rank))
+    slot, inducer, turn, n_induced = _lyndon_groups(symbols, starts, ends)
+    listed_at, inner = n_induced.cumsum() - n_induced, symbols.nonzero()[0]
+    induced, suffixes, free = np.empty_like(inner), np.empty(len(symbols), np.intp), np.arange(len(symbols))
+    induced[listed_at[inducer[inner]] + turn[inner]], suffixes[starts] = inner, ends - 1
+    groups, lengths = slot[induced], ends - starts
+
+    # The members of a group differ only in their inducers. So going up the suffix array, each suffix can put those
+    # that it induces into the first free slots of their groups, which all lie ahead and are all different.
+    for done, length in pairwise([0, *np.bincount(lengths).nonzero()[0]]):
+        firsts = starts[lengths >= length]
+        for step in range(done, length):
+            inducers = suffixes[firsts + step]
+            listed = ranges(listed_at[inducers], n_induced[inducers])
+            targets = groups[listed]
+            slots = free[targets]
+            suffixes[slots], free[targets] = induced[listed], slots + 1
     return suffixes
 
 
-def _lyndon_groups(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[_Groups]:
+def _lyndon_groups(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> _Grouping:
     """Finish the groups in descending order.
 
     Unfinished positions are kept in a linked list. When a group's turn comes, all larger suffixes have left that
@@ -54,19 +64,21 @@ def _lyndon_groups(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     """
     groups = _Partition(np.arange(len(starts)).repeat(ends - starts) * 257 + symbols)
     previous, following = np.arange(-1, len(symbols) - 1), np.arange(1, len(symbols) + 1)
-    tops = ends
+    (turn, n_induced), tops = np.zeros((2, len(symbols)), np.intp), ends
     while (is_open := tops > starts + 1).any():
         starts, tops = starts[is_open], tops[is_open]
         slots, members = groups.ending_at(tops)
         before = previous[members]
         heads = np.concatenate([[True], before[1:] != members[:-1]]).nonzero()[0]
         runs = run_lengths(heads, len(members))
-        tails = heads + runs - 1
-        smaller, after = before[heads], following[members[tails]]
+        inducers = following[members]
+        turn[members] = earlier = n_induced[inducers]
+        n_induced[inducers] = earlier + 1
+        smaller, after = before[heads], inducers[heads + runs - 1]
         following[smaller], previous[after] = after, smaller
         groups.promote(smaller, runs)
-        yield _Groups(slots, tops - slots, members, tails.repeat(runs) - np.arange(len(members)), after.repeat(runs))
         tops = slots
+    return _Grouping(groups.group_of, following, turn, n_induced)
 
 
 class _Partition:
