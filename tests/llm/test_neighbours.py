@@ -92,6 +92,24 @@ def test_many_vectors_under_one_id_are_spread_over_the_shards_and_all_take_part(
     ]
 
 
+def test_on_clustered_vectors_a_query_visits_a_falling_share_of_the_shards(spark, monkeypatch):
+    draw, ids, visits, visit = np.random.default_rng(7), np.arange(8000), [], neighbours._visit
+    vectors = unit(unit(draw.normal(size=(24, 32)))[ids % 24] + draw.normal(0, 0.02, (8000, 32)))
+    table = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors.tolist()}))
+
+    def counted(trees, routes, **options):
+        assert trees.count() == trees.select("shard").distinct().count()
+        visits.append(routes.selectExpr("avg(size(shards))").first()[0] / trees.count())
+        return visit(trees, routes, **options)
+
+    monkeypatch.setattr(neighbours, "_visit", counted)
+    for shard_rows in (2000, 200):
+        found = nearest_neighbours(table, table.where("vec_id % 97 = 0"), k=10, shard_rows=shard_rows)
+        assert sorted(map(tuple, found.collect())) == brute_force(ids, vectors, ids[::97], 10)
+    of_few, of_many = np.reshape(visits, (2, 2)).sum(axis=1)
+    assert of_many < min(of_few / 3, 0.1)
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [2.0, 5.0]), (1, [2.0, -1.0]), (3, [-1.0, 0.0]), (4, [1.0] * 3)]
     broken = [None, [], [0.0, -0.0], [9.0, None], [math.nan, 9.0], [math.inf, 1.0]]

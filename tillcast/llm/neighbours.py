@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.frames import derive, summarise
 from tillcast.llm.buffers import ranges, run_lengths, run_starts
 from tillcast.llm.columns import column
+from tillcast.llm.keyed import look_up
+from tillcast.llm.vantage_cells import cut_shards
+from tillcast.sources.scratch import materialise
 
 LEAF_ROWS = 256
 # The number of queries that walk a tree together.
@@ -35,8 +42,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Return ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` for each query's ``k`` largest inner products.
 
-    Vectors are dealt by hash into shards of about ``shard_rows``, and queries into blocks of about ``block_rows``.
-    A task searches one shard for one block; lower both for vectors of many hundreds of components. A subtree is
+    Vantage points cut the vectors into shards of about ``shard_rows``, and each shard's tree is built once. A query
+    searches its most promising shard first, and then only those that could beat what it has found. A task searches
+    one tree for at most about ``block_rows`` queries; lower both for vectors of many hundred components. A subtree is
     skipped if its least possible distance, stretched by ``relax``, exceeds that of the k-th best so far. The stretch
     is bounded by the subtree's own width, so that a tight bunch far from the query is still searched. 1 is exact, and
     larger factors trade recall for time. Scores are always exact, in double precision, and ties go to the smaller id.
@@ -48,23 +56,52 @@ def nearest_neighbours(
     """
     if k < 1 or relax < 1:
         raise ValueError("Both k and relax must be at least 1.")
-    shards, blocks = vectors.count() // shard_rows + 1, queries.count() // block_rows + 1
-    indexed, asked = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))
-    indexed = indexed.withColumns({"shard": _one_of(shards), "block": _each_of(blocks)})
-    asked = asked.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)})
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
+    sharded, cells = cut_shards(_usable(vectors, id_column, vector_column), shard_rows)
+    if not len(cells.points):
+        return _ranked(vectors.sparkSession.createDataFrame(_HITS.empty_table()), k)
+
+    def build(shard: pa.Table) -> pa.Table:
+        tree = cloudpickle.dumps(VantageTree(*_matrix(shard), copies=k + 1))
+        return pa.table({"shard": shard["shard"][:1], "length": shard["length"][:1], "tree": [tree]})
+
+    trees = materialise(sharded.groupBy("shard", "length").applyInArrow(build, "shard long, length int, tree binary"))
+    visit = partial(_visit, trees, k=k, relax=relax, block_rows=block_rows)
+    asked = _usable(queries, id_column, vector_column).distinct()
+    asked = materialise(asked.withColumn("shards", F.array(cells.home_shard(F.col("vector"), F.col("digest")))))
+    at_home = _ranked(visit(asked), k)
+    if cells.first_shards[-1] + cells.n_shards[-1] == 1:
+        return at_home
+
+    at_home = materialise(at_home)
+    bars = at_home.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS bar")
+    others = F.array_except(cells.shards_reaching(F.col("vector"), F.col("bar")), "shards")
+    abroad = visit(materialise(asked.join(bars, "id", "left").withColumn("shards", others).drop("bar")))
+    return _ranked(at_home.drop("rank").unionByName(abroad), k)
+
+
+def _visit(trees: DataFrame, routes: DataFrame, k: int, relax: float, block_rows: int) -> DataFrame:
+    """The best hits of each query in each of its ``shards``. A tree is copied once per block of its visitors."""
+
+    def search(stored: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(stored) or not len(block):
             return _HITS.empty_table()
-        tree, (query_ids, points) = VantageTree(*_matrix(shard), copies=k + 1), _matrix(block)
+        tree, (query_ids, points) = pickle.loads(stored["tree"][0].as_buffer()), _matrix(block)
         walkers = (slice(first, first + _WALKERS) for first in range(0, len(query_ids), _WALKERS))
         return pa.concat_tables(
             pa.table(list(tree.search(query_ids[some], points[some], k, relax)), schema=_HITS) for some in walkers
         )
 
+    visits = derive(routes, shard="explode(shards)").drop("shards")
+    demand = summarise(visits.selectExpr("shard AS key"), ["key"], n_rows="count(1)")
+    demand = materialise(derive(demand, value=f"ceil(n_rows / {block_rows})"))
+    visits = derive(look_up(visits, F.col("shard"), demand, "block"), block="pmod(xxhash64(digest), block)")
+    blocks = demand.selectExpr("key AS shard", "explode(sequence(0L, value - 1)) AS block")
     task = ("shard", "block", "length")
-    tasks = indexed.groupBy(*task).cogroup(asked.groupBy(*task))
-    hits = tasks.applyInArrow(search, "query_id long, vec_id long, score double")
+    tasks = trees.join(blocks.hint("merge"), "shard").groupBy(*task).cogroup(visits.groupBy(*task))
+    return tasks.applyInArrow(search, "query_id long, vec_id long, score double")
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -73,18 +110,10 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = rows.select(column(id_column).cast("long").alias("id"), column(vector_column).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     has_length = F.exists("vector", lambda value: value != 0)
-    rows = rows.where(F.isnotnull("id") & is_finite & has_length).distinct()
+    rows = rows.where(F.isnotnull("id") & is_finite & has_length)
     return rows.withColumns({"length": F.size("vector"), "digest": F.xxhash64("id", "vector")})
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod("digest", F.lit(count)).cast("int")
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors in the order of the ids, so that a retried task builds the same tree."""
     rows = rows.sort_by([("id", "ascending"), ("digest", "ascending")])
@@ -162,7 +191,7 @@ class VantageTree:
 
         def leaves(node: _Fork | np.ndarray, walkers: np.ndarray, home: np.ndarray, first: bool) -> Iterator[tuple]:
             """On the first walk a query goes to its home leaf, on the second to all others that may beat it."""
-            if not isinstance(node, _Fork):
+            if isinstance(node, np.ndarray):
                 yield node, walkers[home == first]
                 return
             distances = _distance(points[walkers] @ node.vantage)
