@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.support import by_id, documents, prose, records, with_clashes
+from tests.support import plan_of as formatted_plan
 from tillcast.llm import jobs, keyed, simhash
 from tillcast.llm.components import smallest_reachable
 
@@ -78,6 +80,14 @@ def test_components_of_chains_and_random_graphs(spark):
     assert stars == [(node, label) for node, label in enumerate(plain_components(200, links)) if node != label]
 
 
+@pytest.mark.parametrize("removals, shuffles", [(keyed.MAX_BROADCAST_REMOVALS, 0), (4, 1)], ids=["list", "bitmap"])
+def test_losers_are_removed_without_moving_the_other_texts(spark, monkeypatch, no_broadcasts, removals, shuffles):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_REMOVALS", removals)
+    kept = simhash.drop_near_duplicates(documents(spark, [prose(at % 300, 30) for at in range(320)]))
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*\btext#", formatted_plan(kept))) == shuffles
+    assert sorted(by_id(kept)) == list(range(300))
+
+
 def test_odd_rows(spark):
     text = prose("odd", 40)
     texts = [text, text, text.upper().replace(" ", "\n\t"), text, None, "", "other words"]

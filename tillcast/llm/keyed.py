@@ -1,4 +1,4 @@
-"""Look-ups and row numbers that stay even when one key holds much of a table."""
+"""Look-ups, removals and row numbers that stay even when one key holds much of a table."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from tillcast.llm.columns import spare_name
 from tillcast.sources.scratch import materialise
 
 MAX_BROADCAST_KEYS = 20_000
+# The most keys, or else words of a bitmap of keys, that are broadcast in order to remove rows where they lie.
+MAX_BROADCAST_REMOVALS = 1 << 21
 
 # monotonically_increasing_id() keeps the partition above this many bits and counts its rows below them.
 _ROW_BITS = 33
@@ -23,12 +25,13 @@ def digest_key(value: Column) -> Column:
     return F.coalesce(F.sha2(value.cast("string"), 256), F.lit(""))
 
 
-def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
+def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str, width: int = 1) -> DataFrame:
     """Add the column ``name``: the table's ``value`` for each row's key, or null.
 
     ``table`` is stored and has one row of fixed width per ``key``; ``n_rows`` says how many rows have that key.
     At most :data:`MAX_BROADCAST_KEYS` of its rows are broadcast: all, or else those of the hot keys. The others
-    are joined through a shuffle, in which the rows of hot keys stay as spread out as they came.
+    are joined through a shuffle, in which the rows of hot keys stay as spread out as they came. If a value can be
+    ``width`` times as large as a few numbers, that many times fewer rows are broadcast.
     """
     own, theirs, cold_value = (spare_name(rows, stem) for stem in ("key", "table_key", "cold_value"))
 
@@ -36,16 +39,40 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFr
         right = right.select(F.col("key").alias(theirs), F.col("value").alias(value_name)).hint(strategy)
         return left.join(right, F.col(own) == F.col(theirs), "left").drop(theirs)
 
-    rows = rows.withColumn(own, key)
+    rows, max_keys = rows.withColumn(own, key), max(MAX_BROADCAST_KEYS // width, 1)
     n_keys, n_rows = table.agg(F.count("*"), F.sum("n_rows")).first()
-    if n_keys <= MAX_BROADCAST_KEYS:
+    if n_keys <= max_keys:
         return joined(rows, table, name, "broadcast").drop(own)
-    rows = joined(rows, table.where(F.col("n_rows") > n_rows / MAX_BROADCAST_KEYS), name, "broadcast")
+    rows = joined(rows, table.where(F.col("n_rows") > n_rows / max_keys), name, "broadcast")
     scattered = F.spark_partition_id().cast(table.schema["key"].dataType)
     rows = rows.withColumn(own, F.when(F.isnull(name), F.col(own)).otherwise(scattered))
     return joined(rows, table, cold_value, "merge").withColumn(name, F.coalesce(name, cold_value)).drop(own, cold_value)
 
 
+def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in the one column of ``unwanted``, which is stored and of fixed width.
+
+    No row is shuffled if the list can be broadcast. A longer list is first hashed into a bitmap of bounded size, and
+    only the rows that hit a set bit are shuffled to be compared with the list itself.
+    """
+    theirs, word = spare_name(rows, "unwanted"), spare_name(rows, "word")
+    listed = unwanted.toDF(theirs)
+    if listed.count() <= MAX_BROADCAST_REMOVALS:
+        return rows.join(F.broadcast(listed), key == F.col(theirs), "left_anti")
+
+    def place(value: Column) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(value), 6), F.lit(MAX_BROADCAST_REMOVALS))
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(value).bitwiseAND(63).cast("int"))
+
+    bitmap = listed.groupBy(place(F.col(theirs))).agg(F.bit_or(bit(F.col(theirs)))).toDF(theirs, word)
+    marked = rows.join(F.broadcast(bitmap), place(key) == F.col(theirs), "left")
+    is_suspect = F.coalesce(word, F.lit(0)).bitwiseAND(bit(key)) != 0
+    clear, suspects = (marked.where(condition).drop(theirs, word) for condition in (~is_suspect, is_suspect))
+    return clear.union(suspects.join(listed.hint("merge"), key == F.col(theirs), "left_anti"))
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, int]:
     """Number the rows from 0 in the given order, as column ``name``, and count them.
 

@@ -16,7 +16,7 @@ from tillcast.frames import union_all
 from tillcast.llm.buffers import run_lengths, run_starts, whole_groups
 from tillcast.llm.columns import column, spare_name, whole_text
 from tillcast.llm.components import merge_labels, smallest_reachable
-from tillcast.llm.keyed import look_up
+from tillcast.llm.keyed import look_up, without
 from tillcast.sources.scratch import materialise
 
 BITS = 64
@@ -77,12 +77,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, one row of each group of :func:`near_duplicate_groups`: that with the smallest id.
 
-    Of repeated rows one stays. Rows with a null id belong to no group and go.
+    Of rows with one id, one stays. Rows with a null id belong to no group and go. The losers are found on the narrow
+    table of fingerprints and removed where they lie, so only rows whose id is repeated have to meet.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, id_column, text_column)
-    keeper = spare_name(docs, "keeper")
-    keepers = groups.where("doc_id = component_id").select(F.col("doc_id").alias(keeper)).distinct()
-    return docs.dropDuplicates([id_column]).join(keepers, column(id_column) == F.col(keeper), "left_semi")
+    ids = groups.where("doc_id IS NOT NULL").groupBy("doc_id")
+    ids = ids.agg(F.expr("bool_or(doc_id = component_id) AS wins"), F.count("*").alias("n_rows"))
+    exceptions, own_id = materialise(ids.where("NOT wins OR n_rows > 1")), column(id_column).cast("long")
+    kept = without(docs.where(own_id.isNotNull()), own_id, exceptions.select("doc_id"))
+    repeated = exceptions.where("wins").select(F.col("doc_id").alias(name := spare_name(docs, "repeated")))
+    if repeated.isEmpty():
+        return kept
+    twins = docs.join(repeated, own_id == F.col(name), "left_semi")
+    return kept.union(twins.dropDuplicates([id_column]))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
