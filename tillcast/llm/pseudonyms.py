@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
+from calendar import monthrange
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
 from functools import partial
 from hashlib import blake2b
 from ipaddress import AddressValueError, IPv6Address
@@ -14,6 +15,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -22,11 +24,11 @@ from tillcast.llm.columns import column, with_fields
 
 FEISTEL_STEPS = 10
 # Dates outside these years are not taken for personal data.
-DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+YEARS = range(1900, 2100)
 # Per language: how a date is spelled out, and the names of the months.
 SPELLED_DATES = {
     "en": (
-        r"MONTH \d\d?,? \d{4}|\d\d? MONTH,? \d{4}",
+        r"MONTH \d\d?(?:st|nd|rd|th)?,? \d{4}|\d\d?(?:(?:st|nd|rd|th)(?: of)?)? MONTH,? \d{4}|\d\d?-MONTH-\d{4}",
         "January February March April May June July August September October November December",
     ),
     "de": (
@@ -34,14 +36,27 @@ SPELLED_DATES = {
         "Januar Februar März April Mai Juni Juli August September Oktober November Dezember",
     ),
     "fr": (
-        r"\d\d? MONTH \d{4}",
+        r"(?:1er|\d\d?) MONTH \d{4}",
         "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
     ),
     "es": (
-        r"\d\d? de MONTH de \d{4}",
+        r"\d\d? de MONTH del? \d{4}",
         "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
     ),
 }
+# Per language, the ways of shortening the names of the months.
+SHORT_MONTHS = {
+    "en": (
+        "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec",
+        "Jan. Feb. Mar. Apr. May Jun. Jul. Aug. Sep. Oct. Nov. Dec.",
+        "Jan Feb Mar Apr May June July Aug Sept Oct Nov Dec",
+        "Jan. Feb. Mar. Apr. May June July Aug. Sept. Oct. Nov. Dec.",
+        "JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC",
+    ),
+    "de": ("Jan. Feb. Mär. Apr. Mai Jun. Jul. Aug. Sep. Okt. Nov. Dez.",),
+    "fr": ("janv. févr. mars avr. mai juin juil. août sept. oct. nov. déc.",),
+    "es": ("ene. feb. mar. abr. may. jun. jul. ago. sep. oct. nov. dic.",),
+}
 OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 CARD_NETWORKS = {
     "American Express": r"3[47]\d{13}",
@@ -76,8 +91,12 @@ IBAN_COUNTRIES = {
 }
 
 _MONTH_NAMES = {
-    layout.replace("MONTH", f"(?:{'|'.join(names.split())})"): names.split() for layout, names in SPELLED_DATES.values()
+    layout.replace("MONTH", f"(?:{'|'.join(map(re.escape, names.split()))})"): names.split()
+    for language, (layout, full_names) in SPELLED_DATES.items()
+    for names in (full_names, *SHORT_MONTHS[language])
 }
+# A longer mailbox is permuted in parts of this many symbols, which keeps the time linear in its length.
+_MAILBOX_PART = 64
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -137,26 +156,50 @@ def _refill(layout: str, pattern: str, fields: Sequence) -> str:
 
 
 def _code(value: str, cipher: Cipher, kept: int, is_valid: Callable[[str], object]) -> str | None:
-    """Permute the digits and capitals of a code after the first ``kept``, whatever separates them."""
-    symbols = re.sub("[^0-9A-Z]", "", value)
+    """Permute the digits and letters of a code after the first ``kept``, whatever their case and their separators."""
+    symbols = re.sub("[^0-9A-Z]", "", value.upper())
     if not is_valid(symbols):
         return None
     prefix, rest = symbols[:kept], symbols[kept:]
     choices = [digits if symbol in digits else ascii_uppercase for symbol in rest]
     pseudonym = cipher.permute(rest, choices, lambda fields: bool(is_valid(prefix + "".join(fields))))
-    return _refill(value, "[0-9A-Z]", [*prefix, *pseudonym])
+    return _respelled(value, [*prefix, *pseudonym])
+
+
+def _respelled(value: str, symbols: Sequence[str]) -> str:
+    """``value`` with its letters and digits replaced by ``symbols``, each in the case of the one it replaces."""
+    remaining = map(_small, symbols)
+    spelled = ((old, next(remaining) if old.isalnum() else old) for old in value)
+    return "".join(new if _small(old) == old else new.upper() for old, new in spelled)
+
+
+def _small(symbol: str) -> str:
+    """A symbol in lower case, if upper case leads back to it."""
+    return symbol.lower() if symbol.lower().upper() == symbol and len(symbol.lower()) == 1 else symbol
+
+
+def _alphabet_of(symbol: str) -> str:
+    """What can stand for a small letter or a digit: the symbols of its kind among the 128 code points around it."""
+
+    def kind(other: str) -> tuple:
+        has_capital = other.upper() != other and _small(other.upper()) == other
+        return unicodedata.category(other), unicodedata.name(other, "")[:4], has_capital, _small(other) == other
+
+    if symbol.isascii():
+        return digits if symbol.isdigit() else ascii_lowercase
+    own, first = kind(symbol), ord(symbol) // 128 * 128
+    return "".join(other for other in map(chr, range(first, first + 128)) if kind(other) == own)
 
 
 def _email(value: str, cipher: Cipher) -> str | None:
-    """Permute the letters and digits before the @, each within its class and regardless of case."""
-    places = [match.start() for match in re.finditer("[0-9A-Za-z]", value[: value.index("@")])]
-    if not places:
-        return None
-    symbols, pseudonym = [value[at].lower() for at in places], list(value)
-    choices = [digits if symbol in digits else ascii_lowercase for symbol in symbols]
-    for at, symbol in zip(places, cipher.permute(symbols, choices)):
-        pseudonym[at] = symbol.upper() if value[at].isupper() else symbol
-    return "".join(pseudonym)
+    """Permute the letters and digits before the @, each within its alphabet and regardless of case."""
+    mailbox, _, domain = value.partition("@")
+    symbols, pseudonym = [_small(symbol) for symbol in mailbox if symbol.isalnum()], []
+    alphabets = {symbol: _alphabet_of(symbol) for symbol in set(symbols)}
+    for first in range(0, len(symbols), _MAILBOX_PART):
+        part, own = symbols[first : first + _MAILBOX_PART], replace(cipher, kind=f"{cipher.kind}{first or ''}")
+        pseudonym += own.permute(part, [alphabets[symbol] for symbol in part])
+    return f"{_respelled(mailbox, pseudonym)}@{domain}" if symbols else None
 
 
 def _ip_address(value: str, cipher: Cipher) -> str | None:
@@ -181,40 +224,56 @@ def _ipv6_address(value: str, cipher: Cipher) -> str | None:
     return prefix + _refill(rest, significant, [format(group, "X" if value.isupper() else "x") for group in pseudonym])
 
 
-def _other_day(year: int, month: int, day: int, cipher: Cipher) -> date | None:
-    """Permute the day itself, so that it stays linked however it is written; None if there is no such day.
+def _day_class(month: int, day: int) -> tuple[bool, ...]:
+    """What the layouts of a day depend on: its numbers of digits, and whether it can be read the other way round."""
+    return month < 10, day < 10, day > 12, day < month, day == month
 
-    Its month and day keep their numbers of digits, so that the pseudonym fits a layout without leading zeros too.
-    """
 
-    def fits(fields: list[int]) -> bool:
-        other = date.fromordinal(*fields)
-        return (other.month < 10, other.day < 10) == (month < 10, day < 10)
+_DAYS_OF_THE_YEAR = [(month, day) for month in range(1, 13) for day in range(1, monthrange(2000, month)[1] + 1)]
+_DAYS_BY_CLASS = {
+    own: [other for other in _DAYS_OF_THE_YEAR if _day_class(*other) == own]
+    for own in {_day_class(*day) for day in _DAYS_OF_THE_YEAR}
+}
 
-    try:
-        ordinal = date(year, month, day).toordinal()
-    except ValueError:
+
+def _exists(year: int, month: int, day: int) -> bool:
+    return year in YEARS and 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
+
+
+def _other_day(year: int, month: int, day: int, cipher: Cipher) -> dict[str, int] | None:
+    """Permute the day itself within its class, so that it stays linked however it is written.
+
+    Swapping the day and the month of a date swaps those of its pseudonym. So 11/09/1981 gets the right pseudonym
+    whichever of the two its author put first. The result is None if there is no such day.
+    """
+    if not _exists(year, month, day):
         return None
-    return date.fromordinal(*cipher.permute([ordinal], [DAYS], fits)) if ordinal in DAYS else None
+    parts, pair = ("ydm", (day, month)) if day < month else ("ymd", (month, day))
+    choices = [YEARS, _DAYS_BY_CLASS[_day_class(*pair)]]
+    year, pair = cipher.permute([year, pair], choices, lambda fields: _exists(fields[0], *fields[1]))
+    return dict(zip(parts, (year, *pair)))
 
 
 def _date(value: str, cipher: Cipher) -> str | None:
-    """A date in numbers or words. With slashes the month leads if it can; otherwise the year or the day does."""
+    """A date in numbers, with the year first or last."""
     numbers = [int(number) for number in re.findall(r"\d+", value)]
-    if len(numbers) == 2:
-        return _spelled_date(value, *numbers, cipher)
-    for layout in ("ymd",) if value[:4].isdigit() else ("mdy", "dmy") if "/" in value else ("dmy",):
+    for layout in ("ymd",) if value[:4].isdigit() else ("mdy", "dmy"):
         if other := _other_day(*(numbers[layout.index(part)] for part in "ymd"), cipher):
-            parts = dict(zip("ymd", other.timetuple()))
-            return _refill(value, r"\d+", [parts[part] for part in layout])
+            return _refill(value, r"\d+", [other[part] for part in layout])
     return None
 
 
-def _spelled_date(value: str, day: int, year: int, cipher: Cipher) -> str | None:
-    names = next(names for pattern, names in _MONTH_NAMES.items() if re.fullmatch(pattern, value))
-    name = next(word for word in re.findall(r"\w+", value) if word in names)
-    other = _other_day(year, names.index(name) + 1, day, cipher)
-    return other and _refill(value, r"\d+", [other.day, other.year]).replace(name, names[other.month - 1])
+def _spelled_date(value: str, cipher: Cipher) -> str | None:
+    """A month such as May, whose short name is its full one, counts as short only between dashes."""
+    fitting = [names for pattern, names in _MONTH_NAMES.items() if re.fullmatch(pattern, value)]
+    names = min(fitting, key=lambda names: len("".join(names))) if "-" in value else fitting[0]
+    name = next(word for word in re.split("[ ,-]", value) if word in names)
+    day, year = map(int, re.findall(r"\d+", value))
+    if not (other := _other_day(year, names.index(name) + 1, day, cipher)):
+        return None
+    ordinal = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}.get(other["d"], "th")
+    layout = re.sub(r"(?<=\d)(?:st|nd|rd|th)", ordinal, value if other["d"] == 1 else value.replace("1er", "1"))
+    return _refill(layout, r"\d+", [other["d"], other["y"]]).replace(name, names[other["m"] - 1])
 
 
 def is_card_number(number: str) -> bool:
@@ -233,48 +292,64 @@ def _alone(pattern: str) -> str:
     return rf"(?<![0-9A-Za-z])(?<!\d\.)(?:{pattern})(?![0-9A-Za-z]|\.\d)"
 
 
-_MAILBOX = r"[\w.%+À-ɏ-]"
+def _address(symbol: str) -> str:
+    """A mail address whose mailbox, of any length, is made of ``symbol``. Three signs in a row are not part of it."""
+    sign, label = "[.'’-]", rf"(?:{_SPACED_SYMBOL}|-)++"
+    mailbox = rf"(?<!{symbol}{sign}{{0,2}}){symbol}++(?:{sign}{{1,2}}{symbol}++)*+{sign}*+"
+    return rf"{mailbox}@(?:(?:{label}|{_UNSPACED_SYMBOL}++)\.)+(?:[A-Za-z]{{2,}}|\p{{L}}{{2}})"
+
+
+# Prose in these scripts runs into an address without a space, so a mailbox is in them wholly or not at all.
+_UNSPACED_SCRIPTS = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
+_SPACED_SYMBOL, _UNSPACED_SYMBOL = rf"[[\w%+]--[{_UNSPACED_SCRIPTS}]]", rf"[\d_{_UNSPACED_SCRIPTS}]"
+# A space, a no-break, figure, thin or narrow space, a dot or a dash.
+_GAP = r"[ \u00a0\u2007\u2009\u202f.-]"
 # Where the country gives the length, a word or number after the account is not taken for its last group.
 _KNOWN_IBAN = "|".join(
-    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[0-9A-Z]){{{length - 4}}}"
+    rf"(?:{'|'.join(countries.split())})\d\d(?:{_GAP}?[0-9A-Z]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+# In lower case the groups must have four symbols each, or any words would do.
+_GROUPED_IBAN = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?:{_GAP}?[0-9A-Z]{{4}}){{{(length - 5) // 4}}}"
+    rf"{_GAP}?[0-9A-Z]{{{(length - 1) % 4 + 1}}}"
     for length, countries in IBAN_COUNTRIES.items()
 )
 _OTHER_IBAN = r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)"
+_IBANS = [rf"(?=[A-Za-z]{{2}}\d\d)(?:{layout})" for layout in (_KNOWN_IBAN, f"(?i:{_GROUPED_IBAN})", _OTHER_IBAN)]
+# The digits in the groups of a card after its first four.
+_CARD_GROUPS = ("4 4 4", "4 4 4 1,3", "4 4 1,3", "6 4,5")
+_CARDS = [
+    r"[2-9]\d{12,18}",
+    *(r"[2-9]\d{3}" + "".join(rf"{_GAP}\d{{{size}}}" for size in groups.split()) for groups in _CARD_GROUPS),
+]
 # With dots and without leading zeros, a date must stand alone, or it could be part of a version number.
 _NUMERIC_DATE = r"\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?|\d\d?/\d\d?/\d{4}|\d\d-\d\d-\d{4}|\d\d\.\d\d\.\d{4}"
-_DATE = rf"(?<![0-9A-Za-z])(?:{_NUMERIC_DATE})(?!\d)|" + _alone("|".join([r"\d\d?\.\d\d?\.\d{4}", *_MONTH_NAMES]))
+_DATE = rf"(?<![0-9A-Za-z])(?:{_NUMERIC_DATE})(?!\d)|" + _alone(r"\d\d?\.(?:\d|1[0-2]|0\d)\.\d{4}")
 # Global, unique local and link-local addresses.
 _IPV6 = r"(?i:(?:[23][0-9a-f]|f[c-e])[0-9a-f]{2}(?:::?[0-9a-f]{1,4}){1,7}(?:::)?)"
 _PHONE = (
     r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}|\+1(?:[ .-]?\d){10}"
     r"|(?<!\d )\d{3} \d{3}[ -]\d{4}(?! \d)"
 )
-
-# Per kind of personal data: how it is written, and the function that validates a match and gives its pseudonym.
-FORMATS = {
-    "email": (rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@(?:[0-9A-Za-zÀ-ɏ-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}", _email),
-    "iban": (
-        _alone(rf"(?=[A-Z]{{2}}\d\d)(?:{_KNOWN_IBAN}|{_OTHER_IBAN})"),
-        partial(_code, kept=2, is_valid=is_iban),
-    ),
-    "card": (
-        _alone(r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
-        partial(_code, kept=1, is_valid=is_card_number),
-    ),
-    "ssn": (
-        _alone(r"\d{3}-\d\d-\d{4}"),
-        partial(_code, kept=0, is_valid=re.compile(r"(?!000|666|9)...(?!00)..(?!0000)").match),
-    ),
-    "phone": (_alone(_PHONE), partial(_code, kept=-10, is_valid=re.compile(r"1?\d{10}").fullmatch)),
-    "international_phone": (
-        _alone(r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d"),
-        partial(_code, kept=2, is_valid=str.isdigit),
-    ),
-    "ip_address": (_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    "ipv6_address": (_alone(_IPV6), _ipv6_address),
-    "date": (_DATE, _date),
-}
-_ANY_FORMAT = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items()), re.ASCII)
+_INTERNATIONAL_PHONE = r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d"
+_SSN = r"(?!000|666|9)...(?!00)..(?!0000)"
+
+# The kind of a value, one way of writing it, and the function that validates a match and gives its pseudonym.
+FORMATS = (
+    *(("iban", _alone(layout), partial(_code, kept=2, is_valid=is_iban)) for layout in _IBANS),
+    *(("card", _alone(layout), partial(_code, kept=1, is_valid=is_card_number)) for layout in _CARDS),
+    ("ssn", _alone(r"\d{3}-\d\d-\d{4}"), partial(_code, kept=0, is_valid=re.compile(_SSN).match)),
+    ("phone", _alone(_PHONE), partial(_code, kept=-10, is_valid=re.compile(r"1?\d{10}").fullmatch)),
+    ("international_phone", _alone(_INTERNATIONAL_PHONE), partial(_code, kept=2, is_valid=str.isdigit)),
+    ("ip_address", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+    ("ipv6_address", _alone(_IPV6), _ipv6_address),
+    ("date", _DATE, _date),
+    ("date", _alone(rf"(?=[0-9ADFJMNOS])(?:{'|'.join(_MONTH_NAMES)})"), _spelled_date),
+)
+_LAYOUTS = [(kind, re.compile(pattern, re.ASCII), function) for kind, pattern, function in FORMATS]
+_ANY_LAYOUT = re.compile(f"(?<![0-9A-Za-z])(?={'|'.join(pattern for _, pattern, _ in FORMATS)})", re.ASCII)
+_EMAIL = regex.compile(f"{_address(_SPACED_SYMBOL)}|{_address(_UNSPACED_SYMBOL)}", regex.VERSION1)
 # Every format lies within one line, with an @, digits close together or a hex group. Such lines are quick to find.
 _CLUE = "@|[0-9][ .()-]{0,3}[0-9]|[0-9A-Fa-f]{4}:[0-9A-Fa-f:]"
 
@@ -282,25 +357,27 @@ _CLUE = "@|[0-9][ .()-]{0,3}[0-9]|[0-9A-Fa-f]{4}:[0-9A-Fa-f:]"
 def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text", restore: bool = False) -> DataFrame:
     """Replace the personal data in each text, and add ``pii_spans``: (kind, start, end) in code points of the result.
 
-    A match of :data:`FORMATS` is replaced only if it is valid: its check digits, ranges or calendar day are right.
-    Its pseudonym is valid too and has the same separators and, but for a month's name, the same length. Equal values
-    get equal pseudonyms in all documents and runs with the same ``key``, without any table of values or any shuffle.
-    Mail domains, country codes, a card's first digit and the first group of an IPv6 address stay. ``restore`` with
-    the same key turns pseudonyms back, unless one can be read in another way: a day-first date with slashes as
-    month-first, or a number as valid with the digits before it.
+    A mail address is always replaced, and a match of :data:`FORMATS` if it is valid: its check digits, ranges or
+    calendar day are right. Where valid values overlap, the longest wins, and of equally long ones the leftmost. A
+    pseudonym is valid too and has the same separators and, but for a spelled-out date, the same length. Equal values
+    get equal pseudonyms and different values different ones, in all documents and runs with the same ``key``, without
+    any table of values or any shuffle. Mail domains, country codes, a card's first digit and the first group of an
+    IPv6 address stay.
+
+    ``restore`` with the same key turns pseudonyms back, unless a number now reads as valid together with the digits
+    beside it. A date always gets its day back, but may lose the shortening of its month or the "er" of "1er".
 
     A null text stays null. It has no spans, like an empty or clean text. Each row, repeated or not, stands alone.
     """
     if not key:
         raise ValueError("Pseudonyms need a key.")
-    ciphers = {kind: Cipher(blake2b(key).digest(), kind, -1 if restore else 1) for kind in FORMATS}
     result = pa.struct([(text_column, pa.string()), ("pii_spans", _SPANS)])
 
     def rewrite_batch(texts: pa.Array) -> pa.Array:
         has_clue = pc.match_substring_regex(texts, _CLUE).fill_null(False)
         rewritten, spans = [], [[]] * len(texts)
         for row in pc.indices_nonzero(has_clue).to_pylist():
-            text, spans[row] = _rewrite(texts[row].as_py(), ciphers)
+            text, spans[row] = rewrite_text(texts[row].as_py(), key, restore)
             rewritten.append(text)
         texts = pc.replace_with_mask(texts, has_clue, pa.array(rewritten, texts.type))
         return pa.StructArray.from_arrays([texts, pa.array(spans, _SPANS)], result.names)
@@ -309,22 +386,34 @@ def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text", restore
     return with_fields(docs, rewrite(F.make_valid_utf8(column(text_column).cast("string"))))
 
 
-def _rewrite(text: str, ciphers: dict[str, Cipher]) -> tuple[str, list[tuple[str, int, int]]]:
+def rewrite_text(text: str, key: bytes, restore: bool = False) -> tuple[str, list[tuple[str, int, int]]]:
+    """One text as :func:`pseudonymise` leaves it, and its spans."""
+    cipher_for = partial(Cipher, blake2b(key).digest(), direction=-1 if restore else 1)
     parts, spans, copied, growth = [], [], 0, 0
-    for match, pseudonym in _valid_matches(text, ciphers):
-        parts += text[copied : match.start()], pseudonym
-        spans.append((match.lastgroup, match.start() + growth, match.start() + growth + len(pseudonym)))
-        copied, growth = match.end(), growth + len(pseudonym) - len(match[0])
+    for line in re.finditer(".+", text):
+        values = _longest_first(_valid_values(line[0], cipher_for), len(line[0])) if re.search(_CLUE, line[0]) else []
+        for start, end, kind, pseudonym in values:
+            start, end = line.start() + start, line.start() + end
+            parts += text[copied:start], pseudonym
+            spans.append((kind, start + growth, start + growth + len(pseudonym)))
+            copied, growth = end, growth + len(pseudonym) - (end - start)
     return "".join([*parts, text[copied:]]), spans
 
 
-def _valid_matches(text: str, ciphers: dict[str, Cipher]) -> Iterator[tuple[re.Match, str]]:
-    """Each valid value with its pseudonym. The search goes on inside an invalid match, which may overlap a value."""
-    for line in re.finditer(".+", text):
-        start, end = line.span()
-        if not re.search(_CLUE, line[0]):
-            continue
-        while match := _ANY_FORMAT.search(text, start, end):
-            if pseudonym := FORMATS[match.lastgroup][1](match[0], ciphers[match.lastgroup]):
-                yield match, pseudonym
-            start = match.end() if pseudonym else match.start() + 1
+def _valid_values(line: str, cipher_for: Callable[[str], Cipher]) -> Iterator[tuple[int, int, str, str]]:
+    """The start, end, kind and pseudonym of every valid reading in a line, overlapping ones included."""
+    readings = [("email", match, _email) for match in _EMAIL.finditer(line, overlapped=True)] if "@" in line else []
+    for place in _ANY_LAYOUT.finditer(line):
+        readings += [(kind, layout.match(line, place.start()), function) for kind, layout, function in _LAYOUTS]
+    for kind, match, function in readings:
+        if match and (pseudonym := function(match[0], cipher_for(kind))):
+            yield *match.span(), kind, pseudonym
+
+
+def _longest_first(values: Iterator[tuple], length: int) -> list[tuple]:
+    chosen, taken = [], bytearray(length)
+    for start, end, *rest in sorted(values, key=lambda value: (value[0] - value[1], value[0])):
+        if not any(taken[start:end]):
+            taken[start:end] = b"\1" * (end - start)
+            chosen.append((start, end, *rest))
+    return sorted(chosen)
