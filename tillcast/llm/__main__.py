@@ -17,6 +17,7 @@ JOBS = (
     jobs.repeated_passages,
     jobs.document_languages,
     jobs.page_languages,
+    jobs.language_model,
     jobs.token_round_trip,
     jobs.packed_sequences,
     jobs.spelling_variants,

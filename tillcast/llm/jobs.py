@@ -7,6 +7,8 @@ which makes two runs or two versions cheap to compare.
 from __future__ import annotations
 
 import logging
+import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from tillcast.llm import (
     tokenizing,
 )
 from tillcast.llm.columns import whole_text
+from tillcast.llm.language_model import LanguageModel, train_language_model
 from tillcast.sources.storage import table_path
 
 logger = logging.getLogger("tillcast")
@@ -43,8 +46,9 @@ MIN_WORD_LENGTH, MIN_WORD_COUNT, FORM_DOMINANCE = 6, 5, 5
 INFILLING_SEED, INFILLING_PERCENT, SUFFIX_FIRST_PERCENT = 7, 100, 50
 
 # Spark hides settings with "secret" in their name from its logs.
-PSEUDONYM_KEY_SETTING = "spark.tillcast.pseudonym.secret"
-TRIAL_PSEUDONYM_KEY = "public key for trial runs"
+PSEUDONYM_KEY_SETTING, PSEUDONYM_KEY_VARIABLE = "spark.tillcast.pseudonym.secret", "TILLCAST_PSEUDONYM_SECRET"
+_DRAWN_KEY_SETTING = "spark.tillcast.pseudonym.drawn.secret"
+LANGUAGE_MODEL_SETTING = "spark.tillcast.language.model"
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,11 +103,13 @@ def pseudonymised_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The session's key for pseudonyms. Without one, a public key is used, with which anyone can undo them."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    """The key in the session's settings or the environment. Without one, the session draws a key that ends with it."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None) or os.environ.get(PSEUDONYM_KEY_VARIABLE)
     if not key:
-        logger.warning("%s is not set, so anyone can undo these pseudonyms.", PSEUDONYM_KEY_SETTING)
-    return (key or TRIAL_PSEUDONYM_KEY).encode()
+        logger.warning("Without %s, pseudonyms cannot be restored or linked across runs.", PSEUDONYM_KEY_SETTING)
+        key = spark.conf.get(_DRAWN_KEY_SETTING, None) or secrets.token_hex(32)
+        spark.conf.set(_DRAWN_KEY_SETTING, key)
+    return key.encode()
 
 
 def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,29 +145,46 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Identify each document's language, and say whether that is certain enough to keep it."""
-    identified = with_languages(read_documents(spark, sf_dir))
+    docs = read_documents(spark, sf_dir)
+    identified = language.identify_language(docs, *language_evidence(docs), keep=["doc_id"])
     return identified.select("doc_id", "language", "confidence", "kept", "text_language")
 
 
-def with_languages(docs: DataFrame) -> DataFrame:
-    """Identify the language of documents with a model fitted on a sample of them.
+def language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit a model of languages on the documents, as a table to store and to name in the settings of later runs."""
+    return _fitted_model(read_documents(spark, sf_dir)).to_table(spark)
+
+
+def language_evidence(docs: DataFrame) -> tuple[LanguageModel, Column, Column]:
+    """The model for some documents, the language that each declares, and its source, which stands for its host.
 
-    A document's source stands for its host. It declares its language in its markup if it has any, else in ``lang``.
+    The model is the stored one that the session names, or else one fitted on the documents. A document declares its
+    language in its markup. Failing that ``lang`` does, unless the model has just learnt from that column.
     """
-    declared = F.coalesce(language.markup_language(F.col("text")), "lang")
-    return language.identify_language(docs, language.train_language_model(docs), declared, F.col("source"))
+    spark, declared = docs.sparkSession, language.markup_language(F.col("text"))
+    if stored := spark.conf.get(LANGUAGE_MODEL_SETTING, None):
+        return LanguageModel.from_table(spark.read.parquet(stored)), F.coalesce(declared, "lang"), F.col("source")
+    return _fitted_model(docs), declared, F.col("source")
+
+
+def _fitted_model(docs: DataFrame) -> LanguageModel:
+    if (model := train_language_model(docs)).languages:
+        return model
+    logger.warning("No document has a language, so only %s are learnt.", ", ".join(language.MARKER_WORDS))
+    return train_language_model(docs.withColumn("lang", language.marker_language(whole_text("text"))))
 
 
 def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Identify each web page's language from its visible text, markup and address, by a model of the documents."""
-    model = language.train_language_model(read_documents(spark, sf_dir))
+    model, *_ = language_evidence(read_documents(spark, sf_dir))
     pages = spark.read.parquet(table_path(sf_dir, "pages")).select(
         "page_id",
         language.visible_text(F.col("html")).alias("text"),
         language.markup_language(F.col("html")).alias("declared"),
         language.url_host(F.col("url")).alias("host"),
     )
-    return language.identify_language(pages, model, F.col("declared"), F.col("host")).drop("text")
+    narrow = ["page_id", "declared", "host"]
+    return language.identify_language(pages, model, F.col("declared"), F.col("host"), keep=narrow)
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import InputError
-from tillcast.frames import lookup_table
-from tillcast.llm.buffers import SLICE_BYTES, flat_bytes
-from tillcast.llm.columns import column, let, spare_name, uniform_draw, whole_text, with_fields
-from tillcast.llm.keyed import digest_key, look_up
+from tillcast.frames import summarise
+from tillcast.llm.columns import column, let, spare_name, whole_text, with_fields
+from tillcast.llm.keyed import digest_key, look_up, without
+from tillcast.llm.language_model import UNDETERMINED, LanguageModel, Scorer, primary_tag
 from tillcast.sources.scratch import materialise
 
-UNDETERMINED = "und"
-MAX_LANGUAGES = 256
-BUCKET_BITS = 16
-
-# The share of a text's trigrams that may be foreign to its language, such as names and quotations.
-NOISE_SHARE = 0.05
 # How many pages of its own a host, domain or suffix needs before they count as much as the level above it.
 SMOOTHING_PAGES = 10.0
 # The part of every prior that is spread evenly, so that no host can rule a language out.
@@ -37,46 +30,20 @@ SUFFIX_LANGUAGES = {
 }
 SUFFIX_ODDS = 10.0
 
+# Frequent words by which the clear cases of a corpus without labels are recognised.
+MARKER_WORDS = {
+    "de": "der die und das ist nicht mit den von zu ein auf",
+    "en": "the of and to that with is for have be it was",
+    "es": "el los las y del por con una para es se al",
+    "fr": "le les et des du une est dans pour qui pas avec",
+}
+MIN_MARKER_WORDS = 5
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """Per language and hashed byte trigram, the log odds of that language against uniform noise."""
-
-    languages: tuple[str, ...]
-    log_odds: np.ndarray
-
-
-def train_language_model(
-    docs: DataFrame,
-    rows_per_language: int = 1000,
-    label_column: str = "lang",
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> LanguageModel:
-    """Fit a naive Bayes model on at most ``rows_per_language`` whole texts of each label, chosen by a hash of the id.
-
-    Rows without a label are left out, and rows with equal ids count once. Without any labelled row the model
-    knows no language. More than :data:`MAX_LANGUAGES` labels are an error, which bounds the model's size.
-    """
-    label, draw = primary_tag(column(label_column)), uniform_draw(column(id_column))
-    labelled = docs.select(label.alias("label"), draw.alias("draw"), whole_text(text_column).alias("text"))
-    sizes = sorted(labelled.where(F.col("label") != UNDETERMINED).groupBy("label").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise InputError(f"Column {label_column} holds more than {MAX_LANGUAGES} languages.")
-    # Each row draws a seat. Only the first seats are kept, and each of them for one text.
-    seated = labelled.join(lookup_table(docs.sparkSession, sizes, "label string, n_rows long"), "label")
-    seated = seated.withColumn("seat", F.floor(F.col("draw") * F.greatest("n_rows", F.lit(rows_per_language))))
-    seats = seated.where(F.col("seat") < rows_per_language).groupBy("label", "seat")
-    sample = seats.agg(F.min(F.struct("draw", "text"))["text"].alias("text"))
-    counted = sample.mapInArrow(_count_trigrams, "label string, bucket long, n long")
-    totals = counted.groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
-
-    languages = tuple(name for name, _ in sizes)
-    counts = np.zeros((len(languages), 1 << BUCKET_BITS))
-    rows = pc.index_in(totals["label"], pa.array(languages, totals["label"].type))
-    counts[rows.to_numpy(), totals["bucket"].to_numpy()] = totals["n"].to_numpy()
-    against_uniform = counts * counts.shape[1] / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return LanguageModel(languages, np.log((1 - NOISE_SHARE) * against_uniform + NOISE_SHARE).astype(np.float32))
+# No context makes up for a likelihood under this share of the best, so such classes are not carried along.
+_NEGLIGIBLE_FIT = 1e-16
+# The votes for this many classes take about the room of a key.
+_CLASSES_PER_WIDTH = 16
+_SCORES_PER_STEP = 1 << 20
 
 
 def identify_language(
@@ -88,6 +55,7 @@ def identify_language(
     min_confidence: float = 0.65,
     declared_odds: float = 20.0,
     text_column: str = "text",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``text_language`` (by the text alone), ``language`` and its posterior ``confidence``, and ``kept``.
 
@@ -100,39 +68,78 @@ def identify_language(
     than any language of the model is ``und`` too. A row is kept if its language is in ``accepted`` (by default,
     any of the model's) with at least ``min_confidence``. A null or unknown declaration is no evidence, and rows
     without a host share one. Ties go to ``und``, then to the first language by name. Repeated rows each count.
+    A model without languages is an error unless the table is empty.
+
+    Each text is scored once, and the scores are stored with the columns to ``keep``. Those are all by default, so
+    name only the ones you need.
     """
-    classes = (UNDETERMINED, *model.languages)
-    absent = F.lit(None).cast("string")
-    declared = primary_tag(absent if declared is None else declared)
-    host = F.lower(absent if host is None else host.cast("string"))
-    text, context = spare_name(docs, "text"), spare_name(docs, "context")
-    scored = docs.withColumn(text, _text_posteriors(docs, model, text_column))
-    rows = look_up(scored, digest_key(host), _host_context(scored.select(host, text), classes), context)
-
-    prior = _prior(F.col(context), F.col(text), _suffix(host), classes)
-    with_text = F.zip_with(prior, text, lambda share, fit: (share + PRIOR_FLOOR / len(classes)) * fit)
-    posterior = _normalised(_favouring(with_text, declared, declared_odds, classes))
-
-    def likeliest(shares: Column) -> Column:
-        best = F.array_position(shares, F.array_max(shares)).cast("int")
-        return F.coalesce(F.get(F.lit(list(classes)), best - 1), F.lit(UNDETERMINED))
-
-    def verdict(shares: Column) -> Column:
-        language, confidence = likeliest(shares), F.coalesce(F.array_max(shares), F.lit(0.0))
+    if not model.languages and not docs.isEmpty():
+        raise InputError("The model knows no language. Label some of the documents, or use a stored model.")
+    classes, absent = (UNDETERMINED, *model.languages), F.lit(None).cast("string")
+    declared, host = (absent if given is None else given.cast("string") for given in (declared, host))
+    own, context = spare_name(docs, "evidence"), {level: spare_name(docs, level) for level in _LEVELS}
+    evidence = F.struct(
+        _text_fits(docs, model, text_column).alias("text"),
+        _class_of(primary_tag(declared), model).alias("declared"),
+        F.lower(host).alias("host"),
+    )
+    rows = materialise(docs.select(*map(column, docs.columns if keep is None else keep), evidence.alias(own)))
+    text, declared, host = (F.col(own)[name] for name in ("text", "declared", "host"))
+    votes, width = _votes(rows.select(host, text["best"])), len(classes) // _CLASSES_PER_WIDTH + 1
+    for level, name_at in _LEVELS.items():
+        rows = look_up(rows, digest_key(name_at(host)), votes.where(F.col("level") == level), context[level], width)
+
+    countries = F.map_from_arrays(F.lit(list(SUFFIX_LANGUAGES)), F.lit(list(SUFFIX_LANGUAGES.values())))
+    country = _class_of(F.try_element_at(countries, _suffix(host)), model)
+
+    def weighed(candidate: Column, country: Column) -> Column:
+        prior = _prior(candidate["class"], text["best"], country, context, len(classes))
+        weight = prior * candidate["fit"] * F.when(candidate["class"] == declared, declared_odds).otherwise(1.0)
+        return F.struct(weight.alias("weight"), (-candidate["class"]).alias("precedence"))
+
+    def name_of(number: Column) -> Column:
+        return F.get(F.lit(list(classes)), F.coalesce(number, F.lit(0)))
+
+    def verdict(candidates: Column) -> Column:
+        winner, total = F.array_max(candidates), F.aggregate(candidates["weight"], F.lit(0.0), lambda a, b: a + b)
+        language, confidence = name_of(-winner["precedence"]), F.coalesce(winner["weight"] / total, F.lit(0.0))
         is_accepted = language.isin(list(model.languages if accepted is None else accepted))
         return F.struct(
-            likeliest(F.col(text)).alias("text_language"),
+            name_of(text["best"]).alias("text_language"),
             language.alias("language"),
             confidence.alias("confidence"),
             (is_accepted & (confidence >= min_confidence)).alias("kept"),
         )
 
-    return with_fields(rows, let(posterior, verdict)).drop(text, context)
+    candidates = let(country, lambda known: F.transform(text["fits"], lambda candidate: weighed(candidate, known)))
+    return with_fields(rows, let(candidates, verdict)).drop(own, *context.values())
 
 
-def primary_tag(tag: Column) -> Column:
-    """The language of a tag such as ``en-GB`` in lower case, or null."""
-    return F.nullif(F.lower(F.regexp_extract(tag.cast("string"), r"^\s*([A-Za-z]{2,8})(?![A-Za-z])", 1)), F.lit(""))
+def drop_rejected(docs: DataFrame, model: LanguageModel, declared: Column, host: Column, **options) -> DataFrame:
+    """The rows, with their own columns, that :func:`identify_language` keeps. No text is stored for that.
+
+    Rows with equal ``text``, declaration and host share their verdict, so a 96-bit hash of those names the rejects.
+    """
+    evidence = [whole_text("text"), *(digest_key(given) for given in (declared, host))]
+    key, name = F.struct(F.xxhash64(*evidence).alias("high"), F.hash(*evidence).alias("low")), spare_name(docs, "row")
+    judged = identify_language(docs.withColumn(name, key), model, declared, host, keep=[name], **options)
+    rejects = judged.select(F.explode(F.when(~F.col("kept"), F.array(name))))
+    return without(docs, key, materialise(rejects.distinct()))
+
+
+def marker_language(text: Column) -> Column:
+    """The language of :data:`MARKER_WORDS` that a text has most words of, if it has enough of them; else null."""
+
+    def likeliest(words: Column) -> Column:
+        best = F.greatest(
+            *(
+                F.struct(F.size(F.array_intersect(words, F.lit(markers.split()))).alias("n"), F.lit(name).alias("name"))
+                for name, markers in MARKER_WORDS.items()
+            )
+        )
+        return let(best, lambda found: F.when(found["n"] >= MIN_MARKER_WORDS, found["name"]))
+
+    return let(F.split(text, r"\s+"), likeliest)
 
 
 def markup_language(html: Column) -> Column:
@@ -154,6 +161,11 @@ def url_host(url: Column) -> Column:
     return F.nullif(host, F.lit(""))
 
 
+def _corpus(host: Column) -> Column:
+    """The empty name that all hosts share. A constant would keep Spark from joining on it by hash."""
+    return F.substring_index(F.concat_ws("", host), ".", 0)
+
+
 def _suffix(host: Column) -> Column:
     return F.when(host.contains("."), F.substring_index(host, ".", -1))
 
@@ -165,105 +177,60 @@ def _domain(host: Column) -> Column:
     return longer.when(host.contains("."), F.substring_index(host, ".", -2))
 
 
-def _host_context(votes: DataFrame, classes: tuple[str, ...]) -> DataFrame:
-    """Per host, the votes for each class in the corpus, under its suffix, in its domain and on the host itself.
-
-    ``votes`` has a host and a text posterior per row. A row votes for its likeliest class, so the sums are whole
-    numbers that do not depend on the order of the rows.
-    """
-
-    def totals(counts: str) -> Column:
-        return F.array(*(F.coalesce(F.sum(F.col(counts)[at]), F.lit(0)) for at in range(len(classes))))
-
-    votes = votes.toDF("name", "text").select("name", _vote(F.col("text")).alias("vote"))
-    hosts = materialise(votes.groupBy("name").agg(totals("vote").alias("host"), F.count("*").alias("n_rows")))
-    context = hosts.withColumn("corpus", F.lit(hosts.agg(totals("host")).first()[0]).cast("array<long>"))
-    for level, name_at in (("suffix", _suffix), ("domain", _domain)):
-        key = digest_key(name_at(F.col("name")))
-        sums = hosts.groupBy(key.alias("key")).agg(totals("host").alias("value"), F.count("*").alias("n_rows"))
-        context = look_up(context, key, materialise(sums), level)
-    levels = F.struct("corpus", "suffix", "domain", "host")
-    return materialise(context.select(digest_key(F.col("name")).alias("key"), "n_rows", levels.alias("value")))
+# From the top down, the groups of rows whose verdicts make up a host's prior, and how each is named.
+_LEVELS = {"corpus": _corpus, "suffix": _suffix, "domain": _domain, "host": lambda host: host}
 
 
-def _vote(text: Column) -> Column:
-    winner = F.array_position(text, F.array_max(text)) - 1
-    return let(winner, lambda best: F.transform(text, lambda _, at: (at == best).cast("long")))
+def _class_of(language: Column, model: LanguageModel) -> Column:
+    """The number of one of the model's languages, or null. Class 0 is noise."""
+    languages = F.lit(list(model.languages)).cast("array<string>")
+    return F.nullif(F.array_position(languages, language), F.lit(0)).cast("int")
 
 
-def _prior(context: Column, text: Column, suffix: Column, classes: tuple[str, ...]) -> Column:
-    """Dirichlet smoothing down the levels. The row's own vote is left out, or its text would count twice."""
-
-    def refined(above: Column, level: str) -> Column:
-        others = F.zip_with(context[level], _vote(text), lambda votes, own: votes - own)
-        return _normalised(F.zip_with(others, above, lambda votes, share: votes + SMOOTHING_PAGES * share))
-
-    countries = F.map_from_arrays(F.lit(list(SUFFIX_LANGUAGES)), F.lit(list(SUFFIX_LANGUAGES.values())))
-    corpus = refined(F.lit([1 / len(classes)] * len(classes)), "corpus")
-    country = _normalised(_favouring(corpus, F.try_element_at(countries, suffix), SUFFIX_ODDS, classes))
-    return refined(refined(refined(country, "suffix"), "domain"), "host")
-
-
-def _favouring(weights: Column, language: Column, odds: float, classes: tuple[str, ...]) -> Column:
-    names = F.lit([None, *classes[1:]]).cast("array<string>")
-    return let(
-        language,
-        lambda favoured: F.zip_with(
-            weights, names, lambda weight, name: F.when(name == favoured, weight * odds).otherwise(weight)
-        ),
+def _votes(verdicts: DataFrame) -> DataFrame:
+    """From a host and a likeliest class per row: per level and group, the ``votes`` by class and their ``total``."""
+    hosts = summarise(verdicts.toDF("host", "best"), ["host", "best"], n="count(1)")
+    groups = (
+        F.struct(F.lit(level).alias("level"), digest_key(name_at(F.col("host"))).alias("key"))
+        for level, name_at in _LEVELS.items()
     )
+    by_class = summarise(hosts.select(F.inline(F.array(*groups)), "best", "n"), ["level", "key", "best"], n="sum(n)")
+    cast = "FILTER (WHERE best IS NOT NULL)"
+    value = f"struct(map_from_entries(collect_list(struct(best, n)) {cast}) AS votes, sum(n) {cast} AS total)"
+    return materialise(summarise(by_class, ["level", "key"], n_rows="sum(n)", value=value))
 
 
-def _normalised(weights: Column) -> Column:
-    def shares(values: Column) -> Column:
-        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-        return let(total, lambda whole: F.transform(values, lambda value: value / whole))
-
-    return let(weights, shares)
-
-
-def _text_posteriors(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
-    """The probabilities of noise and of each language by the text alone; null for a text without letters."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.log_odds)
-
-    def of_batch(texts: pa.Array) -> pa.Array:
-        scores = np.zeros((len(texts), 1 + len(shared.value)))
-        for rows, firsts, buckets in _trigrams(texts):
-            for at, log_odds in enumerate(shared.value, start=1):
-                scores[rows, at] += np.add.reduceat(log_odds.take(buckets), firsts, dtype=np.float64)
-        # Every byte lies in three trigrams, so the plain sum would count its evidence three times.
-        odds = np.exp((scores - scores.max(axis=1, keepdims=True)) / 3)
-        shares = (odds / odds.sum(axis=1, keepdims=True)).ravel()
-        lacks_letters = pc.invert(pc.match_substring_regex(texts, r"\pL"))
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * scores.shape[1], shares, mask=lacks_letters)
-
-    return F.arrow_udf(of_batch, "array<double>")(whole_text(text_column))
-
-
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for label in batch["label"].unique():
-            counts = np.zeros(1 << BUCKET_BITS, np.int64)
-            for _, _, buckets in _trigrams(batch["text"].filter(pc.equal(batch["label"], label))):
-                counts += np.bincount(buckets, minlength=len(counts))
-            seen = counts.nonzero()[0]
-            yield pa.record_batch({"label": pa.repeat(label, len(seen)), "bucket": seen, "n": counts[seen]})
-
-
-def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Slice by slice: the rows that have trigrams, where those of each row begin, and the trigrams' buckets.
+def _prior(number: Column, own_vote: Column, country: Column, context: dict[str, str], n_classes: int) -> Column:
+    """Dirichlet smoothing down the levels. The row's own vote is left out, or its text would count twice."""
 
-    Texts are lower-cased and ASCII other than letters reads as zero. A trigram counts unless its middle is zero.
-    """
-    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    data, offsets = flat_bytes(pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing))
-    folded = np.array([byte if byte > 127 or chr(byte).isalpha() else 0 for byte in range(256)], np.uint32)
-    for first in range(0, len(data) - 2, SLICE_BYTES):
-        codes = folded.take(data[first : first + SLICE_BYTES + 2])
-        places = (codes[1:-1] != 0).nonzero()[0]
-        trigrams = (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]).take(places)
-        low, high = offsets.searchsorted([first, first + SLICE_BYTES], side="right")
-        bounds = places.searchsorted(offsets[low - 1 : high + 1] - first)
-        rows = np.diff(bounds).nonzero()[0]
-        # Fibonacci hashing: the multiplier is 2^32 divided by the golden ratio.
-        yield low - 1 + rows, bounds[rows], (trigrams * np.uint32(0x9E3779B1) >> 32 - BUCKET_BITS).astype(np.intp)
+    def refined(of: Column, above: Column | float, level: str) -> Column:
+        group = F.col(context[level])
+        others = F.coalesce(F.try_element_at(group["votes"], of), F.lit(0)) - (of == own_vote).cast("int")
+        return (others + SMOOTHING_PAGES * above) / (group["total"] - 1 + SMOOTHING_PAGES)
+
+    favoured = F.coalesce(refined(country, 1 / n_classes, "corpus"), F.lit(0.0))
+    odds = F.when(number == country, SUFFIX_ODDS).otherwise(1.0) / (1 + (SUFFIX_ODDS - 1) * favoured)
+    share = refined(number, 1 / n_classes, "corpus") * odds
+    for level in ("suffix", "domain", "host"):
+        share = refined(number, share, level)
+    return share + PRIOR_FLOOR / n_classes
+
+
+def _text_fits(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
+    """The ``best`` class by the text alone, and the ``fits`` of the classes relative to it; null without letters."""
+    shared = docs.sparkSession.sparkContext.broadcast(model.counts)
+
+    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer, step = Scorer(LanguageModel(shared.value)), _SCORES_PER_STEP // (len(shared.value) + 1) + 1
+        for texts in (batch[first : first + step] for batch in batches for first in range(0, len(batch), step)):
+            scores = np.pad(scorer.log_odds(texts)[0], ((0, 0), (1, 0)))
+            # Every byte lies in three trigrams, so the plain sum would count its evidence three times.
+            fits = np.exp((scores - scores.max(axis=1, keepdims=True)) / 3)
+            rows, numbers = (fits >= _NEGLIGIBLE_FIT).nonzero()
+            entries = pa.StructArray.from_arrays([numbers.astype(np.int32), fits[rows, numbers]], ["class", "fit"])
+            listed = pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(texts) + 1)), entries)
+            best, has_letters = scores.argmax(axis=1).astype(np.int32), pc.match_substring_regex(texts, r"\pL")
+            yield pa.StructArray.from_arrays([best, listed], ["best", "fits"], mask=pc.invert(has_letters))
+
+    fits_type = "struct<best: int, fits: array<struct<class: int, fit: double>>>"
+    return F.arrow_udf(of_batches, fits_type)(whole_text(text_column))
