@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify languages, drop near copies, hide personal data, mix, and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but the last
-return the columns that they were given. An empty table passes through every stage.
+return the columns that they were given. In every stage an empty table passes through, a text of any length is read
+whole, and extra columns have no effect whatever their names.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import jobs, mixing, pseudonyms, simhash
+from tillcast.llm import jobs, language, mixing, pseudonyms, simhash
 from tillcast.session import build_session
 from tillcast.sources.scratch import output_location
 from tillcast.sources.storage import table_path
@@ -20,16 +21,17 @@ from tillcast.sources.storage import table_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is unknown or uncertain, null and empty texts among them.
 
-    The others stay as they are, repeated rows included.
+    The others stay as they are, with repeated rows, very long texts and extra columns of any name. A corpus without
+    any ``lang`` is classified by a stored model or by marker words. If neither knows a language, that is an error.
     """
-    identified = jobs.with_languages(docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang", "source"))
-    return identified.where("kept").select("row.*")
+    return language.drop_rejected(docs, *jobs.language_evidence(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Null and empty texts are one group, of repeated rows one stays, and rows without an id go.
+    Null and empty texts are one group, of repeated rows one stays, and rows without an id go. Very long texts are
+    hashed whole, and extra columns of any name stay.
     """
     return simhash.drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
@@ -37,7 +39,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms. Every row stays, and a null text stays null.
 
-    A text that changes has its ``n_chars`` counted anew, if the table has that column.
+    A text that changes has its ``n_chars`` counted anew, if the table has that column. Very long texts are searched
+    whole, and extra columns of any name stay.
     """
     rewritten = pseudonyms.pseudonymise(docs.select(F.struct("*").alias("row"), "text"), jobs.pseudonym_key(spark))
     row = F.col("row").withField("text", F.col("text"))
@@ -50,13 +53,17 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their weights. Repeats keep their ``doc_id``.
 
-    A null source is a source of its own, and a null or empty text has no words.
+    A null source is a source of its own, and a null or empty text has no words. A very long text is taken whole or
+    not at all, and extra columns of any name stay.
     """
     return mixing.mix_sources(docs, mixing.cyclic_weights(jobs.SOURCE_WEIGHTS), max_repeats=jobs.MAX_REPEATS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, its token ids and digests of the round trip. A null text has no tokens."""
+    """Give every row, repeats included, its token ids and digests of the round trip. A null text has no tokens.
+
+    Very long texts are encoded whole. Extra columns of any name are left behind.
+    """
     tokens = ("token_ids", "n_tokens", "ids_sha256", "decoded_sha256")
     return jobs.with_tokens(docs).select("doc_id", "lang", "source", *tokens)
 
