@@ -23,6 +23,7 @@ from tillcast.plans import (
     ingest,
     items,
     models,
+    month_close,
     prepare,
     refresh,
     reviews,
@@ -35,8 +36,8 @@ from tillcast.sources.storage import table_path, write_table
 logger = logging.getLogger("tillcast")
 
 JOB_MODULES = (
-    stages, ingest, corrections, prepare, cleaning, hierarchy, models, forecast, reviews, refresh, filed, items,
-    shipments, feeds,
+    stages, month_close, ingest, corrections, prepare, cleaning, hierarchy, models, forecast, reviews, refresh, filed,
+    items, shipments, feeds,
 )
 
 
@@ -54,6 +55,8 @@ OPTIONS = {
     "origin": {"type": cutoff_month, "help": "compute this month close again, given as YYYY-MM"},
     "batches": {"type": int, "help": "the number of batches in which a feed is read"},
     "steps": {"type": int, "help": "the number of months to forecast"},
+    "tolerance": {"type": float, "help": "the error that reconciled means may have in all, or 0 for exact ones"},
+    "delivery_dir": {"help": "the folder that holds new unit_reports or price_revisions, if not the input folder"},
     "report_dir": {"help": "the folder that holds a published year_end_report.csv"},
     "store_id": {"help": "the store to inspect"},
     "dept_id": {"help": "the department to inspect"},

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 MONTHS_PER_YEAR = 12
 MONDAY, THURSDAY, SATURDAY = 0, 3, 5
@@ -26,6 +26,17 @@ FLOATING_HOLIDAYS = (
 )
 
 
+def shift_month(day: date, months: int) -> date:
+    """The first day of the month that lies some months after a date's, or before it."""
+    years, month = divmod(day.month - 1 + months, MONTHS_PER_YEAR)
+    return date(day.year + years, month + 1, 1)
+
+
+def last_finished_month(day: date) -> date:
+    """The latest month that ends on or before a date."""
+    return shift_month(day + timedelta(days=1), -1)
+
+
 def date_literal(day: date | None) -> str:
     """A Python date, or None, as a constant."""
     return "CAST(NULL AS date)" if day is None else f"DATE'{day.isoformat()}'"

@@ -2,15 +2,23 @@
 
 from tillcast.plans.shared_sql import CELLS, ITEM, LEAF, PRICES, REVENUE, REVISED_PRICES, WINNING_REPORTS
 
-CORRECTED_MONTHLY_FACTS = f"""
-WITH {CELLS}, {WINNING_REPORTS},
+_CORRECTED_CELLS = f"""{CELLS}, {WINNING_REPORTS},
 corrected AS (
     SELECT {ITEM}, d, qty_sold FROM cells ANTI JOIN winning_reports USING ({ITEM}, d)
-    UNION ALL SELECT {ITEM}, d, qty_sold FROM winning_reports)
+    UNION ALL SELECT {ITEM}, d, qty_sold FROM winning_reports)"""
+
+
+def _monthly_facts(prices: str) -> str:
+    return f"""
 SELECT {ITEM}, month, coalesce(sum(qty_sold), 0)::BIGINT AS qty_sold, {REVENUE} AS sales_amount
-FROM corrected LEFT JOIN days USING (d) LEFT JOIN prices USING (store_id, item_id, wm_yr_wk)
+FROM corrected LEFT JOIN days USING (d) LEFT JOIN {prices} USING (store_id, item_id, wm_yr_wk)
 GROUP BY {ITEM}, month"""
 
+
+CORRECTED_MONTHLY_FACTS = f"WITH {_CORRECTED_CELLS} {_monthly_facts('prices')}"
+
+REPRICED_MONTHLY_FACTS = f"WITH {_CORRECTED_CELLS}, {REVISED_PRICES} {_monthly_facts('revised_prices')}"
+
 PRICES_IN_FORCE = f"WITH {PRICES}, {REVISED_PRICES} FROM revised_prices"
 
 RESTATED_REVENUE = f"""

@@ -1,11 +1,11 @@
 """The report of the two naive models, stated in DuckDB SQL."""
 
-from tillcast.plans.shared_sql import LEAF, better_baseline, calendar_for, series_of, side_by_side
+from tillcast.plans.shared_sql import DEFAULT_CUTOFF, LEAF, better_baseline, calendar_for, series_of, side_by_side
 
 
-def baseline_report(panel: str) -> str:
+def baseline_report(panel: str, cutoff: str = DEFAULT_CUTOFF) -> str:
     """Table definitions followed by a query for the report of a rate panel. It needs ``working_days``."""
-    return f"""{series_of(panel)}, {better_baseline("leaf_series", f"{LEAF}, measure", 9)}
+    return f"""{series_of(panel)}, {better_baseline("leaf_series", f"{LEAF}, measure", 9, cutoff)}
 {side_by_side("chosen", "store_id, state_id, dept_id, cat_id")}"""
 
 

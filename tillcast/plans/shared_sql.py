@@ -13,6 +13,8 @@ Z_SCORES = {
     90: 1.6448536269514715,
 }
 
+DEFAULT_CUTOFF = "DATE '2015-11-01'"
+
 MAPE = "100 * avg(CASE WHEN actual <> 0 THEN abs(error / actual) WHEN error <> 0 THEN 'inf'::DOUBLE END)"
 
 
@@ -95,7 +97,7 @@ def naive_forecast(lag: int, series: str = "series", keys: str = NODE, steps: st
                 GROUP BY ALL))"""
 
 
-def better_baseline(series: str, keys: str, decimals: int) -> str:
+def better_baseline(series: str, keys: str, decimals: int, cutoff: str = DEFAULT_CUTOFF) -> str:
     """The table ``chosen``: each series' year-end forecast by the naive model that won the holdout."""
 
     def both(source: str, steps: str) -> str:
@@ -105,7 +107,7 @@ def better_baseline(series: str, keys: str, decimals: int) -> str:
         )
 
     return f"""
-training AS (FROM {series} WHERE month <= DATE '2015-11-01'),
+training AS (FROM {series} WHERE month <= {cutoff}),
 holdout AS (
     SELECT {keys}, model, y AS actual, y - mean AS error
     FROM ({both("training", "6")}) LEFT JOIN {series} USING ({keys}, month)),

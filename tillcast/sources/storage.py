@@ -36,6 +36,11 @@ def replace_output(frame: DataFrame, path: str, file_format: str = "parquet", **
     """Write a frame in place of whatever an earlier run wrote at ``path``, which is archived."""
     claim(frame.sparkSession, path)
     _archive(frame.sparkSession, path)
+    write_new(frame, path, file_format, **options)
+
+
+def write_new(frame: DataFrame, path: str, file_format: str = "parquet", **options: str | None) -> None:
+    """Write a frame to a path that must not exist yet, and mark it as complete."""
     frame.write.save(path, file_format, "errorifexists", **_MARK_SUCCESS, **options)
 
 
@@ -130,6 +135,12 @@ class PartitionedTable:
         replace_output(rows.hint("rebalance", self.partition), self.path, partitionBy=self.partition)
         files.write_marker(self.spark, f"{self.path}/_INITIALISED", version)
 
+    def retire(self) -> None:
+        """Archive all that is stored, so that the table reads as empty."""
+        self._publish_staged()
+        claim(self.spark, self.path)
+        _archive(self.spark, self.path)
+
     def upsert(self, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> set:
         """Merge ``changes`` into the partitions they touch, and return those partitions.
 

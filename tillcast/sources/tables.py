@@ -79,6 +79,11 @@ def table_version(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return path and files.version(spark, path)
 
 
+def tables_version(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A text that changes when any of some tables does."""
+    return repr([table_version(spark, data_dir, name) for name in names])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's declared columns, in their declared types. Other columns are ignored."""
     declared = SCHEMAS[name]
