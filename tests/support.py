@@ -83,7 +83,7 @@ def assert_close(actual, expected, tolerance=1e-8):
     np.testing.assert_allclose(np.asarray(actual, float), np.asarray(expected, float), rtol=tolerance, atol=tolerance)
 
 
-def assert_same_rows(actual, expected):
+def assert_same_rows(actual, expected, tolerance=1e-8):
     """Two results have the same columns, types and rows, in any order."""
     actual, expected = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected))
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
@@ -94,7 +94,7 @@ def assert_same_rows(actual, expected):
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
             assert actual[name].is_null().equals(expected[name].is_null()), name
-            assert_close(actual[name].to_numpy(), expected[name].to_numpy())
+            assert_close(actual[name].to_numpy(), expected[name].to_numpy(), tolerance)
         elif not actual[name].equals(expected[name]):
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 

@@ -1,5 +1,6 @@
 """The results of the jobs on filed forecasts, stated in DuckDB SQL."""
 
+from tillcast.plans.projection_sql import projection, weighted
 from tillcast.plans.shared_sql import (
     LEAF,
     MAPE,
@@ -126,3 +127,14 @@ SELECT * REPLACE ({labelled(LEAF)}) FROM rolled"""
 FILED_REPORT = f"""
 WITH {_WINNING}, {calendar_for("winning")}
 {side_by_side("winning", "market_id, store_id, state_id, dept_id, cat_id")}"""
+
+
+def _least_squares(method: str) -> str:
+    return f"""
+WITH RECURSIVE {projection(weighted("filed_forecasts", method), "market_id, origin, measure, model, month", LEAF)}
+SELECT {ROW}, new_mean AS mean, new_variance AS variance FROM projected"""
+
+
+EQUAL_WEIGHT_PROJECTION = _least_squares("mint_ols")
+
+VARIANCE_WEIGHT_PROJECTION = _least_squares("mint")

@@ -1,6 +1,18 @@
-"""The result of the naive item forecast, stated in DuckDB SQL."""
+"""The results of the item forecasts that need no model search, stated in DuckDB SQL."""
 
-from tillcast.plans.shared_sql import ITEM, better_baseline, calendar_for, each_month
+from tillcast.plans.projection_sql import WEIGHTS, projection, weighted
+from tillcast.plans.shared_sql import (
+    ITEM,
+    LEAF,
+    Z_SCORES,
+    add_months,
+    better_baseline,
+    calendar_for,
+    each_month,
+    labelled,
+)
+
+ITEM_NODE = f"{LEAF}, item_id"
 
 ITEM_UNITS = f"""
 units AS (
@@ -16,3 +28,37 @@ rates AS (
     LEFT JOIN units USING ({ITEM}, month) JOIN working_days USING (month)),
 {better_baseline("rates", ITEM, 6)}
 SELECT {ITEM}, month, model, mean * days AS qty_forecast FROM chosen JOIN working_days USING (month)"""
+
+
+def median_forecasts(facts: str, months_ahead: str = "1") -> str:
+    """The table ``medians``: each node's forecasts for some months after the facts' last, from the year before each."""
+    return f"""
+node_totals AS (
+    SELECT {labelled(ITEM_NODE)}, month AS past, total
+    FROM (SELECT {ITEM_NODE}, month, sum(qty_sold)::DOUBLE AS total FROM {facts} WHERE month IS NOT NULL
+          GROUP BY month, ROLLUP (cat_id, dept_id, item_id), ROLLUP (state_id, store_id))),
+targets AS (
+    SELECT *, {add_months("(SELECT max(past) FROM node_totals)", months_ahead)} AS month
+    FROM (SELECT DISTINCT {ITEM_NODE} FROM node_totals)),
+medians AS (
+    SELECT {ITEM_NODE}, month, totals[13] AS actual, list_median(totals[:12]) AS mean,
+           list_var_pop(totals[:12]) + (list_avg(totals[:12]) - mean) ** 2 AS variance, variance AS resid_var
+    FROM (SELECT {ITEM_NODE}, month, list(coalesce(total, 0) ORDER BY past) AS totals
+          FROM (SELECT *, {each_month(add_months("month", "-12"), "month")} AS past FROM targets)
+          LEFT JOIN node_totals USING ({ITEM_NODE}, past) GROUP BY ALL))"""
+
+
+def reconciled_medians(facts: str) -> str:
+    """Table definitions for a recursive WITH, and a query for the leaves' forecasts by both least-squares methods."""
+    margin = f"'{Z_SCORES[90]}'::DOUBLE * sqrt(new_variance)"
+    return f"""{median_forecasts(facts)}, {projection(weighted("medians", *WEIGHTS), "method", ITEM_NODE)}
+SELECT {ITEM}, month, method, mean AS base_mean, variance AS base_variance, new_mean AS mean, new_variance AS variance,
+       greatest(new_mean - {margin}, 0) AS lower_90, greatest(new_mean + {margin}, 0) AS upper_90
+FROM projected WHERE is_leaf"""
+
+
+COHERENT_MEDIANS = f"""
+WITH RECURSIVE {median_forecasts("item_months")}, {projection(weighted("medians", "mint_ols"), "method", ITEM_NODE)}
+SELECT {ITEM_NODE}, mean AS base_mean, new_mean AS mean FROM projected"""
+
+RECONCILED_ITEM_MEDIANS = f"WITH RECURSIVE {reconciled_medians('item_months')}"

@@ -1,5 +1,6 @@
 """The results of the order-line jobs, stated in DuckDB SQL."""
 
+from tillcast.plans.items_sql import median_forecasts, reconciled_medians
 from tillcast.plans.prepare_sql import DAILY_RATES
 from tillcast.plans.shared_sql import NODE, calendar_for, naive_forecast, series_of
 
@@ -25,3 +26,17 @@ SHIPMENT_FORECASTS = f"""
 WITH {_PANEL}, {series_of("panel")}
 SELECT {NODE}, month, mean, variance, (mean * days)::BIGINT AS amount
 FROM ({naive_forecast(12, steps="6")}) JOIN working_days USING (month)"""
+
+_PART_MONTHS = f"""
+part_months AS (
+    SELECT n_name AS state_id, l_suppkey::VARCHAR AS store_id, p_type AS cat_id,
+           p_type || if(p_size <= 25, '_1', '_2') AS dept_id, l_partkey::VARCHAR AS item_id,
+           date_trunc('month', l_shipdate)::DATE AS month, {_exact_sum("l_quantity")} AS qty_sold
+    FROM lineitem JOIN part ON l_partkey = p_partkey JOIN supplier ON l_suppkey = s_suppkey
+    JOIN nation ON s_nationkey = n_nationkey JOIN region ON n_regionkey = r_regionkey
+    WHERE l_shipdate IS NOT NULL AND p_type IS NOT NULL AND p_size IS NOT NULL AND n_name IS NOT NULL GROUP BY ALL)"""
+
+PART_MEDIANS = f"WITH {_PART_MONTHS}, {median_forecasts('part_months')} FROM medians"
+
+# The dense projection can only be run on a few parts and suppliers.
+RECONCILED_PART_MEDIANS = f"WITH RECURSIVE {_PART_MONTHS}, {reconciled_medians('part_months')}"
