@@ -1,8 +1,11 @@
+import math
 import re
+import struct
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.support import by_id, documents, plan_of, records, with_clashes
 from tillcast.llm import jobs, keyed
@@ -22,7 +25,12 @@ def brute_force_targets(sizes):
             del weights[name]
 
 
-def test_the_job_matches_brute_force_targets_without_python(spark, corpus_dir, texts):
+def plain_draw(doc_id, seed=0):
+    """The top 53 bits of the id's XXH64, seeded by that of the seed, as a fraction."""
+    return (xxh64_intdigest(struct.pack("<q", doc_id), xxh64_intdigest(struct.pack("<q", seed), 42)) >> 11) / 2**53
+
+
+def test_the_job_matches_brute_force_targets_and_draws_without_python(spark, corpus_dir, texts):
     result = jobs.source_mix(spark, corpus_dir)
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
     found, docs, sizes = by_id(result), records(jobs.read_documents(spark, corpus_dir)), Counter()
@@ -34,8 +42,16 @@ def test_the_job_matches_brute_force_targets_without_python(spark, corpus_dir, t
         row, source = found[doc["doc_id"]], doc["source"]
         assert (row["size"], row["source_size"]) == (doc["size"], sizes[source])
         assert row["target"] == pytest.approx(targets[source])
-        whole = int(targets[source] / sizes[source])
-        assert row["taken"] in (whole * doc["size"], min(3, whole + 1) * doc["size"])
+        whole, fraction = divmod(targets[source] / sizes[source], 1)
+        assert row["taken"] == (whole + (plain_draw(doc["doc_id"]) < fraction)) * doc["size"] <= 3 * doc["size"]
+
+
+def test_sources_miss_their_targets_as_independent_draws_would_and_never_by_four_deviations(spark):
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "string(id % 200) AS source", "1 + id % 97 AS n")
+    planned = plan_mix(docs, cyclic_weights(jobs.SOURCE_WEIGHTS), size=F.col("n"))
+    miss = "sum((copies - rate) * size) / sqrt(sum(rate % 1 * (1 - rate % 1) * size * size)) AS deviations"
+    misses = [row["deviations"] for row in records(planned.groupBy("source").agg(F.expr(miss)))]
+    assert max(map(abs, misses)) < 4 and 0.85 < math.hypot(*misses) / math.sqrt(len(misses)) < 1.15
 
 
 def test_the_job_reports_repeated_rows_one_by_one(spark, tmp_path):

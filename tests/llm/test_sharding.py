@@ -1,3 +1,5 @@
+import struct
+from hashlib import shake_128
 from zlib import crc32
 
 import numpy as np
@@ -10,6 +12,29 @@ from tillcast.llm import jobs
 from tillcast.llm.sharding import Shuffle, assign_shards, write_shards
 
 
+def plain_position(row_number, rows, seed=0):
+    """One number through eight Feistel steps on the halves of a square, again and again until it is a row's."""
+    side = 2
+    while side * side < rows:
+        side *= 2
+    while True:
+        left, right = divmod(row_number, side)
+        for key in struct.unpack("<8Q", shake_128(str(seed).encode()).digest(64)):
+            noise = (right + key) % 2**64
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+                noise = (noise ^ (noise // 2**shift)) * factor % 2**64
+            left, right = right, left ^ (noise % side)
+        row_number = right * side + left
+        if row_number < rows:
+            return row_number
+
+
+@pytest.mark.parametrize("rows", [1, 2, 4, 5, 17, 1000, 4097, 3 * 10**12])
+def test_the_shuffle_equals_a_scalar_feistel_network_with_cycle_walking(rows):
+    numbers = range(0, rows, rows // 500 + 1)
+    assert Shuffle(rows, 3).position_of(numbers).tolist() == [plain_position(number, rows, 3) for number in numbers]
+
+
 @pytest.mark.parametrize("rows", [0, 1, 2, 5, 16, 17, 1000, 4097])
 def test_the_shuffle_is_a_permutation_with_an_inverse(rows):
     shuffle = Shuffle(rows, seed=3)
@@ -28,8 +53,8 @@ def test_the_shuffle_mixes_well_and_reaches_trillions_of_rows():
 
 def test_the_job_fills_the_shards_evenly_and_without_gaps(spark, corpus_dir, texts):
     found = by_id(jobs.shard_manifest(spark, corpus_dir))
-    for doc_id, position in enumerate(Shuffle(len(texts)).position_of(np.arange(len(texts)))):
-        data = (texts[doc_id] or "").encode()
+    for doc_id, text in enumerate(texts):
+        data, position = (text or "").encode(), plain_position(doc_id, len(texts))
         expected = [doc_id, len(data) + 16, crc32(data), "rows", position % 40, position // 40, None, doc_id]
         assert list(found[doc_id].values()) == expected
 
