@@ -37,6 +37,11 @@ def test_the_job_matches_a_plain_version_with_one_shuffle_and_two_sorts(spark, c
     assert in_any_order(result) == sorted(expected, key=repr)
 
 
+def test_the_texts_for_training_are_the_plain_versions_outputs(spark, corpus_dir, texts):
+    found = {row["doc_id"]: row["text"] for row in records(jobs.infilling_texts(spark, corpus_dir))}
+    assert found == {doc_id: plain_infilling(doc_id, text)[-1] for doc_id, text in enumerate(texts)}
+
+
 @pytest.mark.parametrize("piece_bytes", [1, 7])
 def test_odd_rows_are_rearranged_and_restored_from_pieces_of_any_size(spark, piece_bytes):
     texts = [None, "", "\n", "\n\n\n", "é\r\n日本\n\U0001f600", "<\nP>\n<", "a <M> b\nc", "<P>", "x" * 300 + "\ny\n"] * 12

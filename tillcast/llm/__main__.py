@@ -20,8 +20,10 @@ JOBS = (
     jobs.language_model,
     jobs.token_round_trip,
     jobs.packed_sequences,
+    jobs.training_sequences,
     jobs.spelling_variants,
     jobs.infilling_round_trip,
+    jobs.infilling_texts,
 )
 
 if __name__ == "__main__":

@@ -1,6 +1,6 @@
 """Each operator, with its production settings, over a whole table of a folder.
 
-A job returns one row per document, piece, word or neighbour. Bulky outputs such as token ids are reduced to digests,
+A job returns one row per document, piece, word or neighbour. Most reduce bulky outputs such as token ids to digests,
 which makes two runs or two versions cheap to compare.
 """
 
@@ -205,11 +205,20 @@ def with_tokens(docs: DataFrame) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack the documents into training sequences, and list each piece's place, length and checksum."""
-    docs = tokenizing.with_token_bytes(read_documents(spark, sf_dir), PACKING_TOKENIZER_FILE, END_OF_DOCUMENT_ID)
-    pieces = packing.cut_pieces(docs, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("tokens"))
+    pieces = _token_pieces(read_documents(spark, sf_dir)).withColumn("ids_crc32", F.crc32("tokens"))
     return packing.pack(pieces.drop("tokens"), SEQUENCE_TOKENS)
 
 
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give the packed sequences themselves: their tokens, and where each document's piece begins."""
+    return packing.assemble_sequences(packing.pack(_token_pieces(read_documents(spark, sf_dir)), SEQUENCE_TOKENS))
+
+
+def _token_pieces(docs: DataFrame) -> DataFrame:
+    encoded = tokenizing.with_token_bytes(docs, PACKING_TOKENIZER_FILE, END_OF_DOCUMENT_ID)
+    return packing.cut_pieces(encoded, SEQUENCE_TOKENS)
+
+
 def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each word of the documents its usual spelling, if a much more frequent word is one edit away."""
     words = spelling.letter_runs(read_documents(spark, sf_dir), MIN_WORD_LENGTH)
@@ -218,8 +227,15 @@ def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def infilling_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rearrange each document for fill-in-the-middle training and restore it, giving its cuts and both digests."""
-    docs = read_documents(spark, sf_dir)
-    output = infilling.output_pieces(docs, INFILLING_SEED, INFILLING_PERCENT, SUFFIX_FIRST_PERCENT)
-    return infilling.round_trip(output).select(
+    return infilling.round_trip(_infilling_pieces(read_documents(spark, sf_dir))).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
     )
+
+
+def infilling_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give the rearranged texts themselves, each with its form."""
+    return infilling.join_pieces(_infilling_pieces(read_documents(spark, sf_dir)))
+
+
+def _infilling_pieces(docs: DataFrame) -> DataFrame:
+    return infilling.output_pieces(docs, INFILLING_SEED, INFILLING_PERCENT, SUFFIX_FIRST_PERCENT)
