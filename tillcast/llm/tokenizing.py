@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillcast.errors import InputError
 from tillcast.llm.bpe import POOL_BYTES, WordMemory, encode_by_words, safe_cuts, vocabulary_path
@@ -24,6 +25,8 @@ from tillcast.llm.columns import whole_text
 TOKEN = np.dtype("<u4")
 # A tokenizer file is broadcast, so its size is checked.
 MAX_FILE_BYTES = 64 << 20
+# The library spends as long on each input as on a word, so up to this many words share one.
+_WORDS_PER_INPUT = 32
 
 
 def with_token_bytes(
@@ -45,7 +48,10 @@ def with_token_bytes(
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode_words, memory = partial(_encode_words, Tokenizer.from_str(shared.value)), WordMemory()
+        tokenizer, memory = Tokenizer.from_str(shared.value), WordMemory()
+        encode_words = partial(_encode_each, tokenizer)
+        if splits_words:
+            encode_words = partial(_encode_together, tokenizer, _token_sizes(tokenizer), added_tokens)
         for texts in (some for batch in batches for some in text_slices(batch, POOL_BYTES)):
             cuts = _word_cuts(texts, added_tokens) if splits_words else flat_bytes(texts)[1]
             for ids in encode_by_words(texts, cuts, encode_words, memory):
@@ -58,9 +64,18 @@ def with_token_bytes(
 
 def _splits_words(settings: dict) -> bool:
     """Whether a tokenizer does nothing to a text but split it by the usual byte-level pattern before it merges."""
-    step = settings["pre_tokenizer"] or {}
+    step, model = settings["pre_tokenizer"] or {}, settings["model"]
     is_plain = step.get("type") == "ByteLevel" and step.get("use_regex", True) and not step["add_prefix_space"]
-    return is_plain and not settings["normalizer"] and not settings["model"].get("dropout")
+    extras = [settings["normalizer"], *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))]
+    return is_plain and not any(extras) and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of each token by id. A byte-level vocabulary spells every byte as one character."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.ones(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
 
 
 def _word_cuts(texts: pa.Array, added_tokens: list[str]) -> np.ndarray:
@@ -75,7 +90,21 @@ def _word_cuts(texts: pa.Array, added_tokens: list[str]) -> np.ndarray:
     return cuts[~has_added[owners] | (cuts == offsets[owners])]
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+def _encode_together(tokenizer: Tokenizer, sizes: np.ndarray, added_tokens: list[str], words: pa.Array) -> pa.Array:
+    """Like :func:`_encode_each`, but join words wherever they could be cut again, and part their ids by size."""
+    data, offsets = flat_bytes(words)
+    is_start = np.append(np.arange(len(words)) % _WORDS_PER_INPUT == 0, True)
+    is_start |= ~np.isin(offsets, _word_cuts(binary_array(data, offsets[is_start]), added_tokens))
+    # The cut before a lone space rests on the word after it.
+    is_start[:-1] |= np.diff(offsets) == 1
+    ids, firsts = flat_bytes(_encode_each(tokenizer, binary_array(data, offsets[is_start])))
+    starts = np.append(0, sizes[ids.view(TOKEN)].cumsum())
+    # An added token can take up white space beyond its own size.
+    drifts = starts[firsts // TOKEN.itemsize] - offsets[is_start]
+    return binary_array(ids, starts.searchsorted(offsets + drifts[is_start.cumsum() - 1]) * TOKEN.itemsize)
+
+
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     """Each word's ids as bytes."""
     parts = []
     for some in text_slices(words.cast(pa.large_string()), SLICE_BYTES):
