@@ -146,7 +146,9 @@ def markup_language(html: Column) -> Column:
     """The language that a page declares in its ``html`` element or else in a ``meta`` element, or null."""
     root = r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?([\w-]+)"""
     meta = r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([\w-]+)"""
-    return F.coalesce(*(primary_tag(F.regexp_extract(html, pattern, 1)) for pattern in (root, meta)))
+    declared = F.coalesce(*(primary_tag(F.regexp_extract(html, pattern, 1)) for pattern in (root, meta)))
+    # Most plain texts have no tag at all, which is far quicker to see without the patterns.
+    return F.when(html.contains("<"), declared)
 
 
 def visible_text(html: Column) -> Column:

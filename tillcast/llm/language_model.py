@@ -106,8 +106,9 @@ def train_language_model(
     label, draw = primary_tag(column(label_column)), uniform_draw(column(id_column))
     labelled = docs.select(label.alias("label"), draw.alias("draw"), whole_text(text_column).alias("text"))
     labelled = labelled.where(F.col("label") != UNDETERMINED)
-    is_rare = f"count(1) * {RARE_LABEL_ROWS} < {labelled.count()}"
-    sizes = summarise(labelled, ["label"], n_rows="count(1)", is_rare=is_rare)
+    sizes = materialise(summarise(labelled, ["label"], n_rows="count(1)"))
+    n_labelled = sizes.selectExpr("coalesce(sum(n_rows), 0)").first()[0]
+    sizes = derive(sizes, is_rare=f"n_rows * {RARE_LABEL_ROWS} < {n_labelled}")
     sizes = sizes.where(f"NOT is_rare OR length(label) <= 3 AND n_rows >= {min_rare_rows}").collect()
 
     # Each row draws a seat. Only the first seats are kept, and each of them for one text.
