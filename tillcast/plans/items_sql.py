@@ -62,3 +62,24 @@ WITH RECURSIVE {median_forecasts("item_months")}, {projection(weighted("medians"
 SELECT {ITEM_NODE}, mean AS base_mean, new_mean AS mean FROM projected"""
 
 RECONCILED_ITEM_MEDIANS = f"WITH RECURSIVE {reconciled_medians('item_months')}"
+
+ITEM_BACKTEST_BY_LEVEL = f"""
+WITH RECURSIVE {median_forecasts("item_months", "unnest(generate_series(-5, 0))")},
+{projection(weighted("medians", *WEIGHTS), "method, month", ITEM_NODE)},
+forecasts AS (
+    SELECT {ITEM_NODE}, method, actual, new_mean AS mean, new_variance AS variance FROM projected
+    UNION ALL SELECT {ITEM_NODE}, 'base', actual, mean, variance FROM medians
+    UNION ALL
+    SELECT {labelled(ITEM_NODE)}, 'bu', actual, mean, variance
+    FROM (SELECT {ITEM_NODE}, sum(actual) AS actual, sum(mean) AS mean, sum(variance) AS variance
+          FROM (FROM medians WHERE '<aggregated>' NOT IN ({ITEM_NODE}))
+          GROUP BY month, ROLLUP (cat_id, dept_id, item_id), ROLLUP (state_id, store_id)))
+SELECT method,
+       ['all', 'cat', 'dept', 'item'][coalesce(list_position([cat_id, dept_id, item_id], '<aggregated>'), 4)]
+           AS product_level,
+       ['all', 'state', 'store'][coalesce(list_position([state_id, store_id], '<aggregated>'), 3)] AS geo_level,
+       count(*) AS n_points, sqrt(avg((mean - actual) ** 2)) AS rmse, avg(mean - actual) AS bias,
+       avg((abs(mean - actual) <= margin)::INT) AS coverage_90, avg(2 * margin) AS width_90
+FROM (SELECT *, if('<aggregated>' IN ({ITEM_NODE}), NULL, '{Z_SCORES[90]}'::DOUBLE * sqrt(variance)) AS margin
+      FROM forecasts)
+GROUP BY ALL"""
