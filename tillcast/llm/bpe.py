@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillcast.errors import InputError
-from tillcast.llm.buffers import SLICE_BYTES, binary_array, flat_bytes, run_starts, text_slices
+from tillcast.llm.buffers import SLICE_BYTES, binary_array, flat_bytes, giving_memory_back, run_starts, text_slices
 from tillcast.llm.columns import column, whole_text, with_fields
 from tillcast.llm.rank_queue import NO_RANK, merge_pieces, merge_table
 
@@ -37,7 +37,7 @@ NEWER_CODE_POINTS = """
 MAX_VOCABULARY_BYTES = 8 << 20
 
 # The bytes of text whose words are pooled, of distinct pieces that are merged at once, and of a batch of results.
-POOL_BYTES, _MERGE_BYTES, _RESULT_BYTES = 8 << 20, 1 << 20, 1 << 20
+POOL_BYTES, _MERGE_BYTES, _RESULT_BYTES = 8 << 20, 1 << 19, 1 << 20
 _ID_BYTES = 4
 # The most bytes of words and their ids that a task remembers.
 _MEMORY_BYTES = 24 << 20
@@ -80,13 +80,13 @@ def encode(
     shared = docs.sparkSession.sparkContext.broadcast((token_array(ranks), merge_table(ranks)))
     result = pa.struct({"token_ids": pa.list_(pa.int32())} | ({"decoded": pa.binary()} if round_trip else {}))
 
+    @giving_memory_back
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         (vocabulary, table), memory = shared.value, WordMemory()
         for texts in (some for batch in batches for some in text_slices(batch, POOL_BYTES)):
             for ids in encode_texts(texts, vocabulary, table, pattern, memory):
                 fields = [ids, _decode_all(ids, vocabulary)] if round_trip else [ids]
                 yield pa.StructArray.from_arrays(fields, result.names)
-            pa.default_memory_pool().release_unused()
 
     return with_fields(docs, F.arrow_udf(encode_batches, from_arrow_type(result))(whole_text(text_column)))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +12,25 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 16
 
 
+def giving_memory_back(kernel: Callable[[Iterator[pa.Array]], Iterator[pa.Array]]) -> Callable:
+    """Let a kernel take Arrow's memory from the heap that NumPy uses too, and trim that heap when its task ends.
+
+    A Python worker outlives its task, and Arrow's own allocator would keep much of the task's peak for good.
+    """
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        usual, heap = pa.default_memory_pool(), pa.system_memory_pool()
+        usual.release_unused()
+        pa.set_memory_pool(heap)
+        try:
+            yield from kernel(batches)
+        finally:
+            pa.set_memory_pool(usual)
+            heap.release_unused()
+
+    return run
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, and the offsets of its values in them."""
     texts = texts.cast(pa.large_binary())
