@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -95,9 +95,9 @@ def _visit(trees: DataFrame, routes: DataFrame, k: int, relax: float, block_rows
     demand = summarise(visits.selectExpr("shard AS key"), ["key"], n_rows="count(1)")
     demand = materialise(derive(demand, value=f"ceil(n_rows / {block_rows})"))
     visits = derive(look_up(visits, F.col("shard"), demand, "block"), block="pmod(xxhash64(digest), block)")
-    blocks = demand.selectExpr("key AS shard", "explode(sequence(0L, value - 1)) AS block")
+    copies = derive(look_up(trees, F.col("shard"), demand, "block"), block="explode(sequence(0L, block - 1))")
     task = ("shard", "block", "length")
-    tasks = trees.join(blocks.hint("merge"), "shard").groupBy(*task).cogroup(visits.groupBy(*task))
+    tasks = copies.groupBy(*task).cogroup(visits.groupBy(*task))
     return tasks.applyInArrow(search, "query_id long, vec_id long, score double")
 
 
@@ -117,7 +117,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors in the order of the ids, so that a retried task builds the same tree."""
     rows = rows.sort_by([("id", "ascending"), ("digest", "ascending")])
-    values = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
+    values = rows["vector"].combine_chunks().flatten().to_numpy()
     return rows["id"].to_numpy(), values.reshape(len(rows), -1)
 
 
@@ -157,11 +157,20 @@ class VantageTree:
         kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
         rows = _first_per_run(np.argsort(kinds, kind="stable"), kinds, copies)
         self.ids, self.vectors = ids[rows], vectors[rows]
-        scaled = self.vectors / np.abs(self.vectors).max()
-        squares = np.square(scaled).sum(axis=1)
-        self.points = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
         self.root = self._grow(np.arange(len(rows)))
 
+    def __getstate__(self) -> dict:
+        """A stored tree leaves out its lifted points, which are larger than the vectors and quick to compute."""
+        return {name: value for name, value in vars(self).items() if name != "points"}
+
+    @cached_property
+    def points(self) -> np.ndarray:
+        """The vectors on the unit sphere."""
+        scaled = self.vectors.astype(np.float64)
+        scaled /= np.abs(scaled).max()
+        squares = np.square(scaled).sum(axis=1)
+        return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+
     def _grow(self, rows: np.ndarray) -> _Fork | np.ndarray:
         if len(rows) <= LEAF_ROWS:
             return rows
@@ -173,6 +182,7 @@ class VantageTree:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, ...]:
         """The query ids, vector ids and scores of up to ``k`` hits per query."""
+        queries = queries.astype(np.float64)
         asked, found = self._candidates(query_ids, queries, k, relax)
         # Summed component by component, so that equal vectors tie exactly wherever they lie.
         scores = np.zeros(len(asked))
