@@ -59,6 +59,29 @@ def reconcile(nodes, keys, method):
     return projection @ mean, projection**2 @ variance
 
 
+def non_negative_leaves(nodes, keys, method):
+    """The leaves of one group's least-squares solution without negatives, freed one at a time (Lawson and Hanson)."""
+    root = np.sqrt(np.maximum(nodes["resid_var"].to_numpy(), 0.01) if method == "mint" else np.ones(len(nodes)))
+    design, target = summing_matrix(nodes, keys) / root[:, None], nodes["mean"].to_numpy() / root
+    leaves = np.zeros(design.shape[1])
+    if np.isnan(target).any():
+        return leaves + np.nan
+    while True:
+        moves = np.where(leaves > 0, 0, design.T @ (target - design @ leaves) / np.square(design).sum(axis=0))
+        if moves.max(initial=0) < 1e-10:
+            return leaves
+        is_free = (leaves > 0) | (np.arange(len(leaves)) == moves.argmax())
+        while True:
+            trial = np.zeros(len(leaves))
+            trial[is_free] = np.linalg.lstsq(design[:, is_free], target)[0]
+            if (trial >= 0).all():
+                break
+            reach = np.where(trial < 0, leaves / np.maximum(leaves - trial, 1e-300), np.inf)
+            leaves += reach.min() * (trial - leaves)
+            is_free[reach.argmin()] = False
+        leaves = trial
+
+
 def scores(actual, mean, training):
     """RMSE, MASE and MAPE of one series' holdout."""
     error = np.where(np.abs(actual - mean) < 1e-6, 0, actual - mean)

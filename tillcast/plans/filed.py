@@ -18,7 +18,8 @@ from tillcast.operators.workdays import with_working_days
 from tillcast.plans.forecast import REPORT_KEYS
 from tillcast.plans.inputs import load_calendar
 from tillcast.reconciliation.bottom_up import with_leaf_sums
-from tillcast.reconciliation.methods import reconcile
+from tillcast.reconciliation.methods import WEIGHTS, reconcile
+from tillcast.reconciliation.non_negative import on_all_levels, reconcile_non_negative
 from tillcast.sources.csv_files import csv_path, write_report
 from tillcast.sources.scratch import output_location
 from tillcast.sources.tables import read_table
@@ -58,6 +59,15 @@ def reconcile_wls_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reconciled(spark, data_dir, "mint")
 
 
+def non_negative_filed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the filed forecasts coherent in both least-squares ways, on all nine levels, with no leaf below zero.
+
+    ``signed_mean`` is what the same method gives if leaves may be negative, and ``n_negative`` counts those that are.
+    """
+    leaves = reconcile(_filed(spark, data_dir), DEPARTMENTS, GROUP_KEYS, list(WEIGHTS), reconcile_non_negative)
+    return on_all_levels(leaves, DEPARTMENTS, [*GROUP_KEYS, "method"])
+
+
 def reconciliation_gain(spark: SparkSession, data_dir: str, cutoff: date | None = DEFAULT_CUTOFF) -> DataFrame:
     """Show on which levels each reconciliation method improves each source's holdout RMSE."""
     return markets.method_comparison(*_filed_and_rates(spark, data_dir), cutoff)
