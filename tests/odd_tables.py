@@ -209,12 +209,16 @@ def _order_lines(random):
 
     lines = [
         (_maybe(random, int(random.integers(6))), _maybe(random, int(random.integers(6))), amount(), amount(),
-         _maybe(random, datetime(1999, 8, 31, 23, 30) + timedelta(days=int(random.integers(450)))))
-        for _ in range(900)
+         _maybe(random, datetime(1999, 8, 31, 23, 30) + timedelta(days=int(random.integers(450)))), number % 9)
+        for number in range(900)
     ]
     return {
         "lineitem": lines + lines[::10],
-        "part": [(0, "BOLT", 25), (1, "BOLT", 26), (2, "nut ", 1), (3, None, 4), (4, "BOLT", None)],
+        "orders": [(0, 0), (1, 0), (2, 1), (3, 2), (4, 3), (5, 4), (6, 9), (7, None)],
+        "customer": [(0, 0), (1, 0), (2, 1), (3, 3), (4, None)],
+        "part": [
+            (0, "BOLT", 25, "A"), (1, "BOLT", 26, "A"), (2, "nut ", 1, None), (3, None, 4, "B"), (4, "BOLT", None, "B"),
+        ],
         "supplier": [(0, 0), (1, 1), (2, 2), (3, 3), (4, None)],
         "nation": [(0, "ALPHA", 0), (1, "BETA", 0), (2, "GAMMA", 1), (3, "DELTA", 9)],
         "region": [(0, "EAST"), (1, "WEST")],

@@ -262,7 +262,34 @@ def test_every_item_has_the_mean_and_variance_of_the_dense_projection_in_a_chain
     assert_dense_items(spark, sparse_chain(spark, stores), reconcile_leaves)
 
 
+@pytest.mark.parametrize(
+    ("stores", "strip_bytes", "route"),
+    [(200, 80 * 80 * 16, (ITEMS.turned, 1)), (200, 80 * 30 * 16, (ITEMS.turned, 3)), (20, 20 * 10 * 16, (ITEMS, 2))],
+    ids=["turned", "turned, in strips", "more items than stores"],
+)
+def test_fronts_run_along_the_narrower_tree_and_give_the_same(spark, monkeypatch, stores, strip_bytes, route):
+    routes = []
+
+    def watched(nodes, trees, group, layout):
+        routes.append((trees, layout.strips))
+        return inversion.invert(nodes, trees, group, layout)
+
+    monkeypatch.setattr("tillcast.reconciliation.leaves.invert", watched)
+    assert_dense_items(spark, sparse_chain(spark, stores), partial(reconcile_leaves, strip_bytes=strip_bytes))
+    assert routes == [route]
+
+
+def test_thousands_of_stores_with_few_items_need_no_iteration_and_agree_with_the_sweep(spark):
+    pairs = [(store, item) for store in range(3000) for item in range(6) if (store + item) % 4]
+    leaves = [(f"T{store % 7 // 3}", f"S{store}", f"C{item // 4}", f"D{item // 2}", f"I{item}") for store, item in pairs]
+    nodes = derive(spark.createDataFrame(random_forecasts(spark, leaves, ITEMS)), weight="resid_var")
+    swept = materialise(exact.reconcile_exactly(nodes, ITEMS, []).where(ITEMS.is_leaf).select(*nodes.columns))
+    assert_same_rows(reconcile_leaves(nodes, ITEMS, []), swept.toArrow())
+    assert_same_rows(reconcile_leaves(nodes.drop("variance"), ITEMS, [], max_steps=0), swept.drop("variance").toArrow())
+
+
 def test_fronts_in_strips_and_departments_in_pieces_give_the_same_and_keep_tasks_and_rows_small(spark, monkeypatch):
+    monkeypatch.setattr(Hierarchy, "turned", ITEMS)
     limits = {"ITEMS_PER_BUNDLE": 2, "BUNDLES_PER_PIECE": 2, "FAN_IN": 3, "CHUNK_BYTES": 30_000, "CHUNK_LEAVES": 20}
     for name, value in limits.items():
         monkeypatch.setattr(inversion, name, value)
@@ -283,7 +310,10 @@ def test_fronts_in_strips_and_departments_in_pieces_give_the_same_and_keep_tasks
 @pytest.mark.parametrize(
     "tree", [Hierarchy(("item",), ("shop",)), Hierarchy(("dept", "item"), ("land", "town", "shop"))], ids=str
 )
-def test_items_in_trees_of_other_depths_match_the_dense_projection(spark, tree):
+@pytest.mark.parametrize("may_turn", [False, True], ids=["upright", "turned"])
+def test_items_in_trees_of_other_depths_match_the_dense_projection(spark, monkeypatch, tree, may_turn):
+    if not may_turn:
+        monkeypatch.setattr(Hierarchy, "turned", tree)
     places = [{"land": f"L{shop % 7 // 6}", "town": f"T{shop % 7 // 3}", "shop": f"S{shop}"} for shop in range(15)]
     products = [{"dept": f"D{item % 2}", "item": f"I{item}"} for item in range(9)]
     leaves = [tuple((place | goods)[key] for key in tree.keys) for place in places for goods in products]

@@ -31,6 +31,11 @@ class Hierarchy:
         """All key columns, in table order."""
         return self.geography + self.product
 
+    @property
+    def turned(self) -> Hierarchy:
+        """The same nodes, with the two trees in each other's role."""
+        return Hierarchy(product=self.geography, geography=self.product)
+
     @property
     def bits(self) -> dict[str, int]:
         """What each key adds to the level when it is summed over."""

@@ -40,3 +40,16 @@ PART_MEDIANS = f"WITH {_PART_MONTHS}, {median_forecasts('part_months')} FROM med
 
 # The dense projection can only be run on a few parts and suppliers.
 RECONCILED_PART_MEDIANS = f"WITH RECURSIVE {_PART_MONTHS}, {reconciled_medians('part_months')}"
+
+_CUSTOMER_MONTHS = f"""
+customer_months AS (
+    SELECT n_name AS state_id, c_custkey::VARCHAR AS store_id, p_type AS cat_id,
+           p_type || if(p_size <= 25, '_1', '_2') AS dept_id, p_brand AS item_id,
+           date_trunc('month', l_shipdate)::DATE AS month, {_exact_sum("l_quantity")} AS qty_sold
+    FROM lineitem JOIN part ON l_partkey = p_partkey JOIN orders ON l_orderkey = o_orderkey
+    JOIN customer ON o_custkey = c_custkey JOIN nation ON c_nationkey = n_nationkey
+    WHERE l_shipdate IS NOT NULL AND p_type || p_size || p_brand || n_name IS NOT NULL GROUP BY ALL)"""
+
+CUSTOMER_MEDIANS = f"WITH {_CUSTOMER_MONTHS}, {median_forecasts('customer_months')} FROM medians"
+
+RECONCILED_CUSTOMER_MEDIANS = f"WITH RECURSIVE {_CUSTOMER_MONTHS}, {reconciled_medians('customer_months')}"

@@ -54,8 +54,11 @@ SCHEMAS = {
         "l_quantity": "double",
         "l_extendedprice": "double",
         "l_shipdate": "timestamp_ntz",
+        "l_orderkey": "bigint",
     },
-    "part": {"p_partkey": "bigint", "p_type": "string", "p_size": "int"},
+    "orders": {"o_orderkey": "bigint", "o_custkey": "bigint"},
+    "customer": {"c_custkey": "bigint", "c_nationkey": "int"},
+    "part": {"p_partkey": "bigint", "p_type": "string", "p_size": "int", "p_brand": "string"},
     "supplier": {"s_suppkey": "bigint", "s_nationkey": "int"},
     "nation": {"n_nationkey": "int", "n_name": "string", "n_regionkey": "int"},
     "region": {"r_regionkey": "int", "r_name": "string"},
