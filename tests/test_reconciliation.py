@@ -270,18 +270,42 @@ def test_every_item_has_the_mean_and_variance_of_the_dense_projection_in_a_chain
 def test_fronts_run_along_the_narrower_tree_and_give_the_same(spark, monkeypatch, stores, strip_bytes, route):
     routes = []
 
-    def watched(nodes, trees, group, layout):
+    def watched(nodes, trees, group, layout, *rest):
         routes.append((trees, layout.strips))
-        return inversion.invert(nodes, trees, group, layout)
+        return inversion.invert(nodes, trees, group, layout, *rest)
 
     monkeypatch.setattr("tillcast.reconciliation.leaves.invert", watched)
     assert_dense_items(spark, sparse_chain(spark, stores), partial(reconcile_leaves, strip_bytes=strip_bytes))
     assert routes == [route]
 
 
+@pytest.mark.parametrize(
+    ("stores", "strip_bytes"),
+    [(65, inversion.STRIP_BYTES), (20, 20 * 10 * 16), (200, 80 * 40 * 16)],
+    ids=["whole fronts", "in strips", "turned, in strips"],
+)
+def test_all_twelve_levels_have_the_means_and_variances_of_the_dense_projection(spark, stores, strip_bytes):
+    nodes, solver = sparse_chain(spark, stores), partial(reconcile_leaves, strip_bytes=strip_bytes, all_levels=True)
+    result = reconcile(spark.createDataFrame(nodes), ITEMS, [], ["mint", "mint_ols"], solver).toPandas()
+    for method in ("mint", "mint_ols"):
+        own = result[result.method == method].sort_values(ITEM_NODE)
+        assert_close([own["mean"], own.variance], brute_force.reconcile(nodes, ITEM_NODE, method), 1e-6)
+
+
+def test_on_all_levels_a_null_blanks_only_its_own_group_and_means_alone_are_refused(spark, assortment):
+    groups = {"all": assortment, "no spread": assortment.assign(variance=assortment.variance.shift())}
+    nodes = spark.createDataFrame(pd.concat(rows.assign(run=name) for name, rows in groups.items()))
+    nodes = derive(nodes, variance="nanvl(variance, NULL)", weight="resid_var")
+    result = reconcile_leaves(nodes, ITEMS, ["run"], all_levels=True).toPandas()
+    for run, rows in groups.items():
+        assert_dense(result[result.run == run], rows, ITEM_NODE)
+    with pytest.raises(ValueError, match="plain sums"):
+        reconcile_leaves(nodes.drop("variance"), ITEMS, ["run"], all_levels=True)
+
+
 def test_thousands_of_stores_with_few_items_need_no_iteration_and_agree_with_the_sweep(spark):
-    pairs = [(store, item) for store in range(3000) for item in range(6) if (store + item) % 4]
-    leaves = [(f"T{store % 7 // 3}", f"S{store}", f"C{item // 4}", f"D{item // 2}", f"I{item}") for store, item in pairs]
+    pairs = [(at, item) for at in range(3000) for item in range(6) if (at + item) % 4]
+    leaves = [(f"T{at % 7 // 3}", f"S{at}", f"C{item // 4}", f"D{item // 2}", f"I{item}") for at, item in pairs]
     nodes = derive(spark.createDataFrame(random_forecasts(spark, leaves, ITEMS)), weight="resid_var")
     swept = materialise(exact.reconcile_exactly(nodes, ITEMS, []).where(ITEMS.is_leaf).select(*nodes.columns))
     assert_same_rows(reconcile_leaves(nodes, ITEMS, []), swept.toArrow())

@@ -48,13 +48,13 @@ medians AS (
           LEFT JOIN node_totals USING ({ITEM_NODE}, past) GROUP BY ALL))"""
 
 
-def reconciled_medians(facts: str) -> str:
-    """Table definitions for a recursive WITH, and a query for the leaves' forecasts by both least-squares methods."""
+def reconciled_medians(facts: str, wanted: str = "is_leaf") -> str:
+    """Table definitions for a recursive WITH, and a query for some nodes' forecasts by both least-squares methods."""
     margin = f"'{Z_SCORES[90]}'::DOUBLE * sqrt(new_variance)"
     return f"""{median_forecasts(facts)}, {projection(weighted("medians", *WEIGHTS), "method", ITEM_NODE)}
 SELECT {ITEM}, month, method, mean AS base_mean, variance AS base_variance, new_mean AS mean, new_variance AS variance,
        greatest(new_mean - {margin}, 0) AS lower_90, greatest(new_mean + {margin}, 0) AS upper_90
-FROM projected WHERE is_leaf"""
+FROM projected WHERE {wanted}"""
 
 
 COHERENT_MEDIANS = f"""
@@ -63,6 +63,8 @@ SELECT {ITEM_NODE}, mean AS base_mean, new_mean AS mean FROM projected"""
 
 RECONCILED_ITEM_MEDIANS = f"WITH RECURSIVE {reconciled_medians('item_months')}"
 
+RECONCILED_NODE_MEDIANS = f"WITH RECURSIVE {reconciled_medians('item_months', wanted='true')}"
+
 ITEM_BACKTEST_BY_LEVEL = f"""
 WITH RECURSIVE {median_forecasts("item_months", "unnest(generate_series(-5, 0))")},
 {projection(weighted("medians", *WEIGHTS), "method, month", ITEM_NODE)},
@@ -80,6 +82,5 @@ SELECT method,
        ['all', 'state', 'store'][coalesce(list_position([state_id, store_id], '<aggregated>'), 3)] AS geo_level,
        count(*) AS n_points, sqrt(avg((mean - actual) ** 2)) AS rmse, avg(mean - actual) AS bias,
        avg((abs(mean - actual) <= margin)::INT) AS coverage_90, avg(2 * margin) AS width_90
-FROM (SELECT *, if('<aggregated>' IN ({ITEM_NODE}), NULL, '{Z_SCORES[90]}'::DOUBLE * sqrt(variance)) AS margin
-      FROM forecasts)
+FROM (SELECT *, '{Z_SCORES[90]}'::DOUBLE * sqrt(variance) AS margin FROM forecasts)
 GROUP BY ALL"""
