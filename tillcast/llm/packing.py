@@ -2,7 +2,8 @@
 
 The pieces are dealt into partitions of bounded size, and each is packed by best-fit decreasing. Bins that are nearly
 full become sequences. The underfull ones move up a tree of partitions, where they are packed again as items, until
-one partition is left. Only lengths travel through the tree; the tokens meet their places once, at the end.
+one partition is left. Only lengths travel through the tree; the tokens meet their places once, at the end. A piece
+that fills a sequence by itself does not travel at all.
 """
 
 from __future__ import annotations
@@ -65,7 +66,8 @@ def pack(
 
     A partition has about ``partition_items`` items, and ``fan_in`` partitions share a parent. A bin is closed once
     it reaches ``full_share`` of the capacity. Where more bins stay under that than the parent has room for, the
-    emptiest move up and the others are closed too, so no partition ever outgrows its bound.
+    emptiest move up and the others are closed too, so no partition ever outgrows its bound. No two bins of one
+    partition fit together, so only its emptiest can join another's, and the emptiest of those have the most room.
 
     Every row is placed exactly once, whatever its other columns hold, and they are all kept. Of equally long pieces
     the earlier one goes first. A length that is null, under 1 or over the capacity is an error.
@@ -75,13 +77,14 @@ def pack(
     item, place, length = spare_name(pieces, "item"), spare_name(pieces, "place"), column(length_column).cast("long")
     # The numbers are stored, so that a retry cannot deal the pieces differently.
     stored = materialise(pieces.withColumn(item, F.monotonically_increasing_id()))
-    n_items, n_fitting = stored.agg(F.count("*"), F.count_if(length.between(1, capacity))).first()
-    if n_fitting < n_items:
-        raise InputError(f"{n_items - n_fitting} pieces do not have between 1 and {capacity} tokens.")
+    tallies = F.count("*"), F.count_if(length == capacity), F.count_if(length.between(1, capacity - 1))
+    n_pieces, n_full, n_items = stored.agg(*tallies).first()
+    if n_unfit := n_pieces - n_full - n_items:
+        raise InputError(f"{n_unfit} pieces do not have between 1 and {capacity} tokens.")
 
-    n_parts, levels = n_items // partition_items + 1, []
+    n_parts, levels, short = n_items // partition_items + 1, [], stored.where(length < capacity)
     part = F.pmod(F.xxhash64(item), F.lit(n_parts))
-    items = stored.select(part.alias("part"), F.col(item).alias("item"), length.alias("length"))
+    items = short.select(part.alias("part"), F.col(item).alias("item"), length.alias("length"))
     while n_parts > 1:
         levels.append(materialise(_pack_parts(items, capacity, full_share * capacity, partition_items // fan_in)))
         residuals = levels[-1].where("residual IS NOT NULL")
@@ -95,7 +98,8 @@ def pack(
             "item", "coalesce(new_bin, bin) AS bin", "offset + coalesce(shift, 0) AS offset"
         )
     places = places.selectExpr(f"item AS {item}", f"struct(bin AS sequence_id, offset) AS {place}")
-    return with_fields(stored.join(places.hint("merge"), item), F.col(place)).drop(item, place)
+    alone = stored.where(length == capacity).withColumn(place, F.expr(f"struct({item} AS sequence_id, 0L AS offset)"))
+    return with_fields(short.join(places.hint("merge"), item).unionByName(alone), F.col(place)).drop(item, place)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
