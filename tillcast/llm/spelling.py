@@ -21,8 +21,10 @@ from tillcast.sources.scratch import materialise
 
 LETTERS = r"A-Za-zÀ-ÿ"
 
-# A pair of lengths with more words than this is spread over several trees.
-MAX_TREE_WORDS = 50_000
+# A pair of lengths with more words or more letters than this is spread over several trees.
+MAX_TREE_WORDS, MAX_TREE_LETTERS = 50_000, 1 << 21
+# This many words may always share a tree, however long they are.
+_FEW_WORDS = 8
 
 
 def letter_runs(
@@ -73,9 +75,10 @@ def _deal_into_trees(words: DataFrame) -> DataFrame:
     """
     rows = derive(words, length="explode(array(length(word) - 1, length(word)))").where("length > 0")
     rows, dealt = derive(rows, low="0", high="length", tree="xxhash64(length)"), []
+    room = f"least({MAX_TREE_WORDS}, greatest({MAX_TREE_LETTERS} div (max(length) + 1), {_FEW_WORDS}))"
     while True:
-        sizes = rows.where("high - low > 1").groupBy(F.col("tree").alias("key")).agg(F.count("*").alias("n_rows"))
-        large = materialise(derive(sizes.where(f"n_rows > {MAX_TREE_WORDS}"), value=f"2 * n_rows div {MAX_TREE_WORDS}"))
+        sizes = summarise(rows.where("high - low > 1"), ["tree"], n_rows="count(1)", room=room).where("n_rows > room")
+        large = materialise(sizes.selectExpr("tree AS key", "n_rows", "2 * n_rows div room AS value"))
         if large.isEmpty():
             return union_all([*dealt, rows]).select("length", "tree", "word", "n")
         rows = materialise(look_up(rows, F.col("tree"), large, "n_trees"))
