@@ -35,7 +35,7 @@ def test_the_job_matches_the_plain_patterns_and_leaves_prose_alone(spark, corpus
     found = by_id(jobs.secret_spans(spark, corpus_dir))
     for doc_id, text in enumerate(texts):
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, pattern, group, least in PATTERNS
             for match in re.finditer(pattern, text or "", re.ASCII)
             if len(match[group]) >= least
@@ -53,7 +53,18 @@ def test_known_kinds(spark):
         "secret: token: hidden-by-the-short-match",
         "toKen=abcdefg passwd=12345 passwd=123456",
     ]
-    expected = [[("assign", hexes), ("hex", hexes)], [("access", access)], [], [("assign", "123456")]]
+    expected = [
+        [("assign", f"API_KEY' : \"{hexes}"), ("hex", hexes)],
+        [("access", access)],
+        [],
+        [("assign", "passwd=123456")],
+    ]
+    assert found_in(spark, texts) == expected
+
+
+def test_an_assignment_starts_at_its_name_but_only_its_value_counts_for_the_length(spark):
+    texts = ["\0\U0001f600 my_Token = abcdef;", "password   =   abcde", "0" * 23 + "apikey=abcdef"]
+    expected = [[("assign", "Token = abcdef")], [], [("hex", "0" * 23 + "a"), ("assign", "apikey=abcdef")]]
     assert found_in(spark, texts) == expected
 
 
