@@ -409,3 +409,17 @@ def test_a_full_assortment_is_solved_at_once_with_split_trees_and_no_broadcast(s
 def test_the_item_solver_fails_rather_than_return_a_rough_answer(spark, assortment):
     with pytest.raises(ReconciliationError, match="did not reach"):
         iterate_means(spark.createDataFrame(assortment.assign(weight=1.0)).drop("variance"), ITEMS, [], max_steps=2)
+
+
+def test_the_estimated_size_of_the_cells_does_not_compound_from_step_to_step(spark, assortment, monkeypatch):
+    digits, with_image = [], iterative._CellSystem._with_image
+
+    def watched(*arguments):
+        state = with_image(*arguments)
+        digits.append(max(map(int, re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", plan_of(state, "cost"))), default=0))
+        return state
+
+    monkeypatch.setattr(iterative._CellSystem, "_with_image", watched)
+    with pytest.raises(ReconciliationError, match="did not reach"):
+        iterate_means(spark.createDataFrame(assortment.assign(weight=1.0)).drop("variance"), ITEMS, [], 0, max_steps=4)
+    assert digits[-1] <= digits[1] + 30
