@@ -6,7 +6,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import LEAF, assert_close, run_sql, tuples
-from tests.test_reconciliation import ITEM_NODE, is_item, sparse_chain
+from tests.test_reconciliation import ITEM_NODE, is_item, random_forecasts, sparse_chain
 from tillcast.columns import AGGREGATED
 from tillcast.errors import ReconciliationError
 from tillcast.evaluation.markets import GROUP_KEYS
@@ -82,6 +82,20 @@ def test_a_wide_chain_with_uneven_weights_meets_the_conditions_of_the_optimum(sp
     assert ((result.signed_mean < 0) & (result["mean"] > 0)).any()
 
 
+def test_a_chain_too_wide_for_fronts_gets_the_dense_solution_without_them(spark, monkeypatch):
+    monkeypatch.setattr("tillcast.reconciliation.leaves.MAX_STRIPS_FOR_MEANS", 0)
+    monkeypatch.setattr("tillcast.reconciliation.leaves.invert", lambda *_: pytest.fail("A front was inverted."))
+    listed = [(f"T{store // 2}", f"S{store}", "C", "D", f"I{item}") for store in range(3) for item in range(2)]
+    nodes = random_forecasts(spark, listed, ITEMS)
+    # All leaves of one state are held, and with them a whole cell and a whole zone.
+    nodes.loc[nodes.state_id == "T1", "mean"] = -100.0
+    forecasts = spark.createDataFrame(nodes).drop("variance")
+    leaves = reconcile(forecasts, ITEMS, [], ["mint"], non_negative.non_negative_items).orderBy(ITEM_NODE).toPandas()
+    assert_close(leaves["mean"], brute_force.non_negative_leaves(nodes, ITEM_NODE, "mint"), 1e-7)
+    assert_close(leaves.signed_mean, brute_force.reconcile(nodes, ITEM_NODE, "mint")[0][is_item(nodes)], 1e-7)
+    assert list(leaves["mean"][leaves.state_id == "T1"]) == [0, 0]
+
+
 def test_filed_forecasts_match_the_dense_solution_on_all_levels(result_of, data_dir):
     rows = pd.read_parquet(f"{data_dir}/filed_forecasts.parquet").sort_values(LEAF).groupby(list(GROUP_KEYS))
     result = result_of(filed.non_negative_filed_forecasts, data_dir).sort_values(LEAF)
