@@ -31,6 +31,21 @@ def test_upsert_keeps_the_newest_row_per_key(spark, stored):
     assert tuples(stored.read(), "key", "value") == [("a", 11), ("b", 20), ("c", 30), ("d", 40), ("e", 50), ("f", 60)]
 
 
+def test_large_tables_are_stored_and_merged_in_tasks_sized_by_their_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillcast.sources.storage.ROWS_PER_TASK", 100)
+    rows = spark.range(1600).selectExpr("id AS key", "1 AS period")
+    table = PartitionedTable.like(rows, f"{tmp_path}/table", "period")
+
+    def assert_spread(total):
+        sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("table/*/part-*")]
+        assert sum(sizes) == total and max(sizes) < 200
+
+    table.initialise(rows.union(rows), keys=["key"])
+    assert_spread(1600)
+    table.upsert(spark.createDataFrame([(-1, 1)], rows.schema), ["key"])
+    assert_spread(1601)
+
+
 def test_without_an_order_a_change_always_wins(spark, stored):
     stored.upsert(spark.createDataFrame([("b", 0, -1, 1)], SCHEMA), ["key"])
     assert tuples(stored.read({1}), "key", "value") == [("a", 10), ("b", -1)]
