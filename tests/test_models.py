@@ -276,3 +276,20 @@ def test_each_item_gets_its_best_smoothing_weight(request, result_of, folder):
         values, fit = list(row[row.first_valid_index() :].fillna(0)), fitted.loc[key]
         assert_close([fit.n_months, fit.sse, fit.forecast], [len(values), *smooth(values, fit.alpha)])
         assert fit.sse <= min(smooth(values, step / 100)[0] for step in range(1, 100)) + 1e-6
+
+
+def test_a_large_search_takes_no_derivatives_at_rejected_points_and_finds_the_same(monkeypatch):
+    starts, evaluated = np.linspace(3, 30, 40)[:, None] * [1, -1, 2], []
+
+    def flattening(problems, points):
+        evaluated[-1] += len(problems)
+        return np.vstack([np.arctan(points), np.ones(len(problems))])
+
+    def search(points_per_call):
+        monkeypatch.setattr(least_squares, "POINTS_PER_CALL", points_per_call)
+        evaluated.append(0)
+        return minimise_squares(flattening, starts, np.ones(starts.shape, bool), np.full(3, -1e3), np.full(3, 1e3))
+
+    in_one_call, in_many = search(1000), search(16)
+    assert all(map(np.array_equal, in_one_call, in_many))
+    assert evaluated[1] < 0.95 * evaluated[0]
