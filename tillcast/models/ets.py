@@ -1,7 +1,7 @@
 """Exponential smoothing state space models, with the form chosen by AICc (Hyndman et al., 2008).
 
-Spark decides which forms suit each series, has each form estimated on vectorised batches of series and keeps
-every series' best. Forecasts are Spark expressions over the final states.
+Spark decides which forms suit each series. Those are estimated on vectorised batches of series, and only each
+series' best is sent back. Forecasts are Spark expressions over the final states.
 """
 
 from __future__ import annotations
@@ -65,18 +65,11 @@ FORMS = sorted(
 
 def fit(series: DataFrame) -> DataFrame:
     """Fit every suitable form to each series by maximum likelihood and keep the one with the lowest AICc."""
-    estimate = series_udf(
-        lambda observed, number: fit_form(observed, FORMS[number]),
-        f"spec string, aicc double, resid_var double, residuals array<double>, ets {STATE_TYPE}",
-    )
-    offered = (F.expr(f"IF({number == 0} OR {form.suits_series}, {number}, NULL)") for number, form in enumerate(FORMS))
-    fits = series.withColumn("fits", F.array(*(estimate("values", form) for form in offered)))
-    # A perfect fit has no AICc and so sorts first.
-    best = let(
-        "get(usable, array_min(transform(usable, (fit, place) -> struct(fit.aicc AS aicc, place AS place))).place)",
-        usable="filter(fits, fit -> fit.ets.sigma2 IS NOT NULL)",
-    )
-    return derive(fits, fit=best).selectExpr(
+    fields = f"spec string, aicc double, resid_var double, residuals array<double>, ets {STATE_TYPE}"
+    estimate = series_udf(fit_best_form, fields)
+    bits = (f"IF({number == 0} OR {form.suits_series}, {1 << number}, 0)" for number, form in enumerate(FORMS))
+    fits = series.withColumn("fit", estimate("values", F.expr(" + ".join(bits))))
+    return derive(fits, fit="IF(fit.ets.sigma2 IS NOT NULL, fit, NULL)").selectExpr(
         *series_keys(series), "last_month AS origin", "fit.*", "IF(fit IS NULL, 'failed', 'ok') AS status"
     )
 
@@ -113,6 +106,23 @@ PATH = f"""aggregate(
     path -> transform(path, point -> struct(point.mean AS mean, point.variance AS variance)))"""
 
 
+def fit_best_form(observed: np.ndarray, offered: int) -> dict:
+    """For each row of a matrix, the fit with the lowest AICc among the forms whose bits are set in ``offered``."""
+    fits = [fit_form(observed, form) for number, form in enumerate(FORMS) if offered >> number & 1]
+    aicc, sigma2 = np.array([(fit["aicc"], fit["ets"]["sigma2"]) for fit in fits]).swapaxes(0, 1)
+    # A perfect fit has no AICc and so sorts first.
+    scores = np.where(np.isfinite(sigma2), np.where(np.isfinite(aicc), aicc, -np.inf), np.inf)
+    return _chosen(fits, scores.argmin(axis=0))
+
+
+def _chosen(options: list, choices: np.ndarray) -> dict | np.ndarray | list:
+    """Each row from the option that is chosen for it."""
+    if isinstance(options[0], dict):
+        return {name: _chosen([option[name] for option in options], choices) for name in options[0]}
+    rows = np.array(options)[choices, np.arange(len(choices))]
+    return rows if rows.dtype == float else rows.tolist()
+
+
 def fit_form(observed: np.ndarray, form: Form) -> dict:
     """Estimate the smoothing weights and starting states of one form for each row of a matrix."""
     count, length = observed.shape
@@ -130,7 +140,8 @@ def fit_form(observed: np.ndarray, form: Form) -> dict:
 
     starts = _starting_points(values, form)
     lower, upper = np.array(list(form.bounds.values())).T
-    points, costs = minimise_squares(likelihood_residuals, starts, np.ones(starts.shape, bool), lower, upper)
+    free = np.ones(starts.shape, bool)
+    points, costs = minimise_squares(likelihood_residuals, starts, free, lower, upper)
 
     fitted, state = _smooth(values, points.T, form)
     errors = (values - fitted) * size
