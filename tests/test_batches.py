@@ -1,5 +1,7 @@
 import tracemalloc
 
+import pyarrow as pa
+
 from tests.support import tuples
 from tillcast.operators.batches import row_udf
 
@@ -9,6 +11,8 @@ def test_a_large_batch_of_problems_is_unpacked_a_part_at_a_time(spark):
 
     def solve(message):
         if not held:
+            # In a fresh worker Arrow imports pandas on first use, which is no part of a batch.
+            pa.array([0], from_pandas=True)
             tracemalloc.start()
         held.append(tracemalloc.get_traced_memory()[0])
         if len(held) == 200:
